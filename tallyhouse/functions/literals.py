@@ -11,7 +11,8 @@ def literal(value: str | date | datetime) -> str:
         return f"TIMESTAMP_NTZ '{value.isoformat(sep=' ')}'"
     if isinstance(value, date):
         return f"DATE '{value.isoformat()}'"
-    escaped = value.replace("\\", "\\\\").replace("'", "\\'")
+    # Spark would put a setting's value in place of ${...}, even inside quotes.
+    escaped = value.replace("\\", "\\\\").replace("'", "\\'").replace("${", "$\\{")
     return f"'{escaped}'"
 
 

@@ -128,4 +128,5 @@ def _slice_hot_keys(
     is_hot = key_hash.isin(*hot_sizes)
     numbered = checkpoint(rows.where(is_hot).withColumn("_row", F.monotonically_increasing_id()))
     in_order = numbered.repartitionByRange(slices, *keys, *order, "_row")
-    return rows.where(~is_hot), in_order.withColumn("_slice", F.spark_partition_id())
+    sliced = in_order.withColumn("_slice", F.spark_partition_id())
+    return rows.where(~is_hot), sliced.repartitionById(slices, "_slice")

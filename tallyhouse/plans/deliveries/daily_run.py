@@ -28,7 +28,7 @@ def load_and_report(
 
     Every step commits whole or not at all, and a load passes over the files that it has already
     taken. After a stop at any point, running the job again therefore finishes the work. Bad
-    records and broken files are logged, and kept in each table's companion tables.
+    records and broken files are logged; ``rejected_records`` and ``load_history`` list them.
     """
     load_companies(warehouse, company_stage)
     load_filings(warehouse, filing_stage)

@@ -1,7 +1,7 @@
 """Bulk loads from a stage into a warehouse table: atomic, restartable, and once per file.
 
-A load keeps two companion tables beside its target. ``<table>__files`` has a row for every file
-that was read, and ``<table>__rejects`` holds the bad records. All three change in one commit.
+A load adds its rows and its report to the target's state, and its bad records to the companion
+table ``<table>__rejects``, all in one commit.
 """
 
 from __future__ import annotations
@@ -27,6 +27,12 @@ ORIGIN_COLUMNS = {
 }
 ORIGIN_SCHEMA = ", ".join(f"{name} {kind}" for name, kind in ORIGIN_COLUMNS.items())
 
+_REPORT_SCHEMA = (
+    "file_path string, size_bytes bigint, modified_at timestamp_ntz, status string,"
+    " record_count bigint, short_records bigint, long_records bigint, good_records bigint,"
+    " bad_records bigint, error string, rows_loaded bigint"
+)
+
 
 class OnError(Enum):
     """What a bad record does to a load. A file that cannot be read to its end never loads."""
@@ -50,46 +56,44 @@ def copy_into(
 ) -> DataFrame:
     """Append the listed files to an existing table, and return a report with a row per file.
 
-    Files that were loaded since the table was last empty are passed over, unless ``force`` is
-    set. A file that failed is tried again once its size or modification time has changed.
+    Files that were loaded before are passed over, unless ``force`` is set or the table has since
+    been truncated or replaced. A file that failed is tried again once it has been modified.
 
     The files are parsed once. That pass writes good and bad records to separate directories,
     which the target and the reject table then take over as they are.
     """
     with warehouse.statement(f"COPY INTO {table} ON_ERROR = {on_error.name}"):
         target = warehouse.current(table)
-        columns = warehouse.read(table).schema
+        columns = StructType.fromDDL(target.schema_ddl)
         schema = StructType([field for field in columns if field.name not in ORIGIN_COLUMNS])
-        records = file_format.read(files if force else _new_files(warehouse, table, files), schema)
-        records = records.selectExpr(
+        if target.load_reports and not force:
+            files = _new_files(files, load_history(warehouse, table))
+        records = file_format.read(files, schema).selectExpr(
             "* EXCEPT (_record)",
             "if(_bad_column IS NOT NULL, _record, NULL) AS _record",
-            "CASE WHEN _record IS NULL THEN 'file' WHEN _bad_column IS NULL THEN 'good'"
-            " ELSE 'bad' END AS _outcome",
+            "if(_record IS NULL, 'file', if(_bad_column IS NULL, 'good', 'bad')) AS _outcome",
         )
         written = warehouse.write_directories(records, partition_by="_outcome")
+        warehouse.create_if_missing(f"{table}__rejects", records.schema)
+        if not written:
+            return warehouse.read_directories([], _REPORT_SCHEMA)
 
-        def read_back(*outcomes: str) -> DataFrame:
-            paths = [written[outcome] for outcome in outcomes if outcome in written]
-            return warehouse.read_directories(paths, records.schema)
-
-        report = _report(read_back("file", "good", "bad"), len(schema), on_error)
-        report = report.selectExpr("*", f"{target.seq}L AS onto_seq")
-        report_paths = list(warehouse.write_directories(report).values())
-        report = warehouse.read_directories(report_paths, report.schema)
+        parsed = warehouse.read_directories(list(written.values()), records.schema)
+        report_paths = warehouse.write_directories(_report(parsed, len(schema), on_error)).values()
+        report = warehouse.read_directories(list(report_paths), _REPORT_SCHEMA)
         totals = _check(table, report, on_error)
 
+        paths = [written["good"]] if "good" in written else []
         if totals.rows_loaded < totals.good_records or target.partition_by:
             failed = report.where("status = 'failed'").selectExpr("file_path AS _file_path")
-            warehouse.append(table, read_back("good").join(failed, "_file_path", "anti"))
-        elif "good" in written:
-            warehouse.attach(table, [written["good"]])
-        warehouse.create_if_missing(f"{table}__files", report.schema)
-        warehouse.attach(f"{table}__files", report_paths)
-        warehouse.create_if_missing(f"{table}__rejects", records.schema)
+            good = warehouse.read_directories(paths, records.schema)
+            paths = warehouse.write_for(table, good.join(failed, "_file_path", "anti"))
+        warehouse.change(
+            table, "load", target.paths + paths, load_reports=[*target.load_reports, *report_paths]
+        )
         if "bad" in written:
             warehouse.attach(f"{table}__rejects", [written["bad"]])
-    return report.drop("onto_seq")
+    return report
 
 
 def query_files(files: DataFrame, file_format: CsvFormat | JsonFormat, schema: str) -> DataFrame:
@@ -110,8 +114,8 @@ def query_files(files: DataFrame, file_format: CsvFormat | JsonFormat, schema: s
 
 
 def load_history(warehouse: Warehouse, table: str) -> DataFrame:
-    """The reports of all loads into a table."""
-    return warehouse.read(f"{table}__files").drop("onto_seq")
+    """The reports of the loads behind a table's present state."""
+    return warehouse.read_directories(warehouse.current(table).load_reports, _REPORT_SCHEMA)
 
 
 def rejected_records(warehouse: Warehouse, table: str) -> DataFrame:
@@ -128,11 +132,7 @@ def rejected_records(warehouse: Warehouse, table: str) -> DataFrame:
     )
 
 
-def _new_files(warehouse: Warehouse, table: str, files: DataFrame) -> DataFrame:
-    if not warehouse.exists(f"{table}__files"):
-        return files
-    emptied = warehouse.current(table).emptied_seq
-    seen = warehouse.read(f"{table}__files").where(f"onto_seq >= {emptied}")
+def _new_files(files: DataFrame, seen: DataFrame) -> DataFrame:
     same_file = """staged.file_path = seen.file_path AND (seen.status = 'loaded'
         OR staged.size_bytes = seen.size_bytes AND staged.modified_at = seen.modified_at)"""
     return files.alias("staged").join(seen.alias("seen"), F.expr(same_file), "anti")

@@ -8,7 +8,7 @@ worth a Spark job, so they are written directly, as one file that appears whole
 from __future__ import annotations
 
 import uuid
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from datetime import datetime
 
 import pyarrow as pa
@@ -33,7 +33,7 @@ SNAPSHOT_SCHEMA = pa.schema(
         "schema_ddl": pa.string(),
         "committed_at": pa.timestamp("us"),
         "source_seq": pa.int64(),
-        "emptied_seq": pa.int64(),
+        "load_reports": pa.list_(pa.string()),
         "partition_by": pa.string(),
         "retention_hours": pa.int64(),
         "built_from": pa.string(),
@@ -70,8 +70,9 @@ class Snapshot:
     source_seq: int | None = None
     # For a stored result, a JSON description of its inputs.
     built_from: str | None = None
-    # When the table last started afresh. Files loaded before that may be loaded again.
-    emptied_seq: int | None = None
+    # Directories that list the files loaded so far. As part of the state, this record follows
+    # the rows through a clone, a rollback and a truncation.
+    load_reports: list[str] = field(default_factory=list)
     seq: int | None = None
     query_id: str | None = None
     committed_at: datetime | None = None

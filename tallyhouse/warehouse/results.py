@@ -80,7 +80,7 @@ class MaterializedView:
                 added = sorted(set(now["paths"]) - set(before["paths"]))
                 rows = self.query(warehouse.read_directories(added, now["schema"]))
                 paths = warehouse.current(self.name).paths + warehouse.write_for(self.name, rows)
-                warehouse.change(self.name, "load", paths, _json(now))
+                warehouse.change(self.name, "load", paths, built_from=_json(now))
             else:
                 _store(warehouse, self.name, self.query(warehouse.read(self.source)), _json(now))
 
@@ -105,4 +105,4 @@ def _only_grew(before: dict, now: dict) -> bool:
 
 def _store(warehouse: Warehouse, table: str, rows: DataFrame, built_from: str) -> None:
     warehouse.create(table, rows.schema, or_replace=True)
-    warehouse.change(table, "load", list(warehouse.write_directories(rows).values()), built_from)
+    warehouse.change(table, "load", warehouse.write_for(table, rows), built_from=built_from)

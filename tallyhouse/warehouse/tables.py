@@ -234,9 +234,9 @@ class Warehouse:
             self.change(table, "update", kept + self.write_for(table, rows.withColumns(updated)))
 
     def truncate(self, table: str) -> None:
-        """Empty a table, keeping its schema."""
+        """Empty a table, keeping its schema. The files that it held can be loaded again."""
         with self.statement(f"TRUNCATE TABLE {table}"):
-            self.change(table, "truncate", [])
+            self.change(table, "truncate", [], load_reports=[])
 
     def drop(self, table: str) -> None:
         """Make a table unreadable, and free its name."""
@@ -299,19 +299,15 @@ class Warehouse:
                 self._log_job(statement, text, start_time, status, elapsed_ms)
             self._refresh_views({(s.namespace, s.table_name) for s in statement.changes})
 
-    def change(self, table: str, op: str, paths: list[str], built_from: str | None = None) -> None:
-        """Within a statement, give a live table a new list of directories."""
-        state = self.current(table)
-        self.record(replace(state, op=op, paths=paths, source_seq=None, built_from=built_from))
+    def change(self, table: str, op: str, paths: list[str], **details: object) -> None:
+        """Within a statement, give a live table new directories and other ``Snapshot`` fields."""
+        details = {"source_seq": None, "built_from": None} | details
+        self.record(replace(self.current(table), op=op, paths=paths, **details))
 
     def record(self, state: Snapshot) -> None:
         """Within a statement, set a table's whole state."""
         seq = self._next_commit * _SEQ_PER_COMMIT + len(self._open.changes)
-        afresh = not state.paths or state.emptied_seq is None
-        emptied_seq = seq if afresh else state.emptied_seq
-        self._open.changes.append(
-            replace(state, seq=seq, emptied_seq=emptied_seq, query_id=self._open.query_id)
-        )
+        self._open.changes.append(replace(state, seq=seq, query_id=self._open.query_id))
 
     def _commit(self, statement: _Statement) -> None:
         if not statement.changes:

@@ -102,7 +102,13 @@ def assert_matches_sql(actual: DataFrame, sql: str, folder: str) -> None:
 def final_plan(rows: DataFrame) -> str:
     """The physical plan that was actually run."""
     rows.collect()
-    return rows._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    kept, skipped_depth = [], math.inf
+    for line in rows._jdf.queryExecution().executedPlan().toString().splitlines():
+        depth = len(line) - len(line.lstrip(" :+-"))
+        if depth < skipped_depth:
+            skipped_depth = depth if line.endswith("== Initial Plan ==") else math.inf
+            kept.append(line)
+    return "\n".join(kept)
 
 
 def _hashable(row: tuple) -> tuple:
