@@ -1,10 +1,11 @@
-"""JSON held in Spark's variant type."""
+"""JSON, as text and in Spark's variant type."""
 
 from __future__ import annotations
 
 import uuid
+from collections.abc import Sequence
 
-from tallyhouse.functions.literals import literal
+from tallyhouse.functions.literals import identifier, literal
 
 _END_MARK = uuid.uuid4().hex
 
@@ -22,6 +23,20 @@ def parse_json(text: str) -> str:
     return f"transform(array({marked}), parsed -> {value})[0]"
 
 
+def pick_members(text: str, keys: Sequence[str]) -> str:
+    """An array of at most one struct: the texts of some members, if ``text`` is a JSON object.
+
+    This is three times as fast as building a variant to read the members from. The end of the
+    text is checked with a mark, as in :func:`parse_json`.
+    """
+    marked = f"""concat('{{"members":', {text}, ',"mark":"{_END_MARK}"}}')"""
+    wanted = ", ".join(f"{identifier(key)}: string" for key in keys)
+    schema = literal(f"members struct<{wanted}>, mark string")
+    options = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false')"
+    parsed = f"array(from_json({marked}, {schema}, {options}))"
+    return f"filter({parsed}, parsed -> parsed.mark = '{_END_MARK}').members"
+
+
 def text_of(value: str, key: str | None = None) -> str:
     """A string's content or any other value's compact JSON; NULL for JSON null.
 

@@ -8,10 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions import dates, variant
-from tallyhouse.functions.literals import literal
+from tallyhouse.functions.literals import identifier, literal
 from tallyhouse.operators.joins import labelled_union
 from tallyhouse.plans.filings.views import ATTRIBUTES, FIELDS, INDEX, read_documents, read_facts
-from tallyhouse.sources.documents import Fields, field_text, is_unfit, parsed, typed
+from tallyhouse.sources.documents import Fields, as_variant, is_unfit, typed, with_field_texts
 from tallyhouse.warehouse.tables import Warehouse
 
 SOURCES = {"index": INDEX, "attributes": ATTRIBUTES}
@@ -24,10 +24,10 @@ def key_profile(documents: DataFrame) -> DataFrame:
     shape are counted together first, and only one of each shape is taken apart.
     """
     shapes = (
-        parsed(documents)
-        .groupBy(F.expr("schema_of_variant(document) AS shape"))
+        as_variant(documents)
+        .groupBy(F.expr("schema_of_variant(v) AS shape"))
         .agg(
-            F.expr("first(document) AS example"),
+            F.expr("first(v) AS example"),
             F.expr("count(*) AS documents"),
             F.expr("min(received_at) AS first_seen"),
             F.expr("max(received_at) AS last_seen"),
@@ -53,14 +53,13 @@ def cast_failures(documents: DataFrame, fields: Fields) -> DataFrame:
     A document that is not an object fails as a whole, under the column name 'v'.
     """
     failures = ", ".join(
-        f"if({is_unfit(name, kind)}, array({literal(name)}, {field_text(name)}), NULL)"
+        f"if({is_unfit(name, kind)}, array({literal(name)}, {identifier(name)}), NULL)"
         for name, kind in fields.items()
         if kind != "string"
     )
-    found = f"""if({variant.is_object("document")},
-        array_compact(array({failures})), array(array('v', string(v))))"""
+    found = f"if(is_object, array_compact(array({failures})), array(array('v', string(v))))"
     return (
-        parsed(documents)
+        with_field_texts(documents, fields)
         .selectExpr("doc_id", f"explode({found}) AS failure")
         .selectExpr("doc_id", "failure[0] AS column_name", "failure[1] AS raw_text")
     )

@@ -40,7 +40,7 @@ def segment_facts(
     return (
         facts.where(f"lower(measure_description) = lower({literal(measure)})")
         .where("covered_qtrs IN (1, 4)")
-        .where(f"metadata IS NULL OR {keys} = array({literal(segment_key)})")
+        .where(f"coalesce({keys} = array({literal(segment_key)}), metadata IS NULL)")
         .selectExpr(
             *FILING_KEY,
             "measure_description",

@@ -28,10 +28,8 @@ CONVERSIONS = {
     "json": variant.parse_json,
 }
 
-
-def parsed(documents: DataFrame) -> DataFrame:
-    """The table with one more column, ``document``: ``v`` as a variant, or NULL if invalid."""
-    return documents.selectExpr("*", _document(documents))
+# Texts that may stand for an array, an object or a long fraction, whose compact JSON differs.
+_MAY_NEED_COMPACTING = literal(r"\A(?:[\[{]|-?\d\.\d+E)")
 
 
 def typed(documents: DataFrame, fields: Fields, strict: bool = False) -> DataFrame:
@@ -39,7 +37,7 @@ def typed(documents: DataFrame, fields: Fields, strict: bool = False) -> DataFra
 
     A ``strict`` read fails on an unfit number, date or timestamp instead of giving NULL.
     """
-    return parsed(documents).selectExpr(*_columns(fields, strict))
+    return with_field_texts(documents, fields).selectExpr(*_conversions(fields, strict))
 
 
 def create_view(
@@ -49,16 +47,28 @@ def create_view(
 
     The view stores no rows and looks ``table`` up on every use, so it shows later changes.
     """
-    spark.sql(
-        f"CREATE OR REPLACE TEMP VIEW {view} AS SELECT {', '.join(_columns(fields, strict))}"
-        f" FROM (SELECT *, {_document(spark.table(table))} FROM {table})"
-    )
+    query = table
+    for columns in [*_extraction(spark.table(table), fields), _conversions(fields, strict)]:
+        query = f"(SELECT {', '.join(columns)} FROM {query})"
+    spark.sql(f"CREATE OR REPLACE TEMP VIEW {view} AS {query}")
     return spark.table(view)
 
 
+def with_field_texts(documents: DataFrame, fields: Fields) -> DataFrame:
+    """Add each field's unconverted text under the field's name, and ``is_object``."""
+    for columns in _extraction(documents, fields):
+        documents = documents.selectExpr(*columns)
+    return documents
+
+
+def is_unfit(name: str, kind: str) -> str:
+    """Over :func:`with_field_texts`: whether a field has a value that cannot be converted."""
+    return f"{identifier(name)} IS NOT NULL AND {CONVERSIONS[kind](identifier(name))} IS NULL"
+
+
 def as_variant(documents: DataFrame) -> DataFrame:
     """A table of JSON texts with ``v`` parsed, ready to be stored. Invalid text becomes null."""
-    return parsed(documents).drop("v").withColumnRenamed("document", "v")
+    return documents.withColumn("v", F.expr(variant.parse_json("v")))
 
 
 def with_json_text(rows: DataFrame) -> DataFrame:
@@ -67,30 +77,34 @@ def with_json_text(rows: DataFrame) -> DataFrame:
     return rows.withColumns({name: F.to_json(identifier(name)) for name in variants})
 
 
-def field_text(name: str) -> str:
-    """The text of the value behind a view column, over the result of :func:`parsed`."""
-    return variant.text_of("document", name.upper())
-
-
-def is_unfit(name: str, kind: str) -> str:
-    """Whether a column's value is there, yet cannot be converted."""
-    text = field_text(name)
-    return f"{text} IS NOT NULL AND {CONVERSIONS[kind](text)} IS NULL"
-
-
-def _document(documents: DataFrame) -> str:
+def _extraction(documents: DataFrame, fields: Fields) -> list[list[str]]:
+    """The select lists that, applied in turn, add the fields' texts and ``is_object``."""
     if documents.schema["v"].dataType == VariantType():
-        return "v AS document"
-    # Filters are not pushed through a generator, so they cannot each parse the text again.
-    return f"explode(array({variant.parse_json('v')})) AS document"
-
-
-def _columns(fields: Fields, strict: bool) -> list[str]:
-    columns = ["* EXCEPT (v, document)"]
+        texts = (f"{variant.text_of('v', name.upper())} AS {identifier(name)}" for name in fields)
+        return [["*", f"{variant.is_object('v')} AS is_object", *texts]]
+
+    def text(name: str, kind: str) -> str:
+        found = f"_members.{identifier(name.upper())}"
+        if kind == "string":
+            compact = variant.text_of("try_parse_json(v)", name.upper())
+            found = f"if({found} RLIKE {_MAY_NEED_COMPACTING}, {compact}, {found})"
+        return f"{found} AS {identifier(name)}"
+
+    texts = (text(name, kind) for name, kind in fields.items())
+    return [
+        ["*", f"{variant.pick_members('v', [name.upper() for name in fields])} AS _members"],
+        # Filters are not pushed through a generator, so they cannot each parse the text again.
+        ["* EXCEPT (_members)", "explode_outer(_members) AS _members"],
+        ["* EXCEPT (_members)", "_members IS NOT NULL AS is_object", *texts],
+    ]
+
+
+def _conversions(fields: Fields, strict: bool) -> list[str]:
+    columns = [f"* EXCEPT (v, is_object, {', '.join(map(identifier, fields))})"]
     for name, kind in fields.items():
-        value = CONVERSIONS[kind](field_text(name))
+        value = CONVERSIONS[kind](identifier(name))
         if strict and kind not in ("string", "json"):
-            message = f"{literal(f'{name} is not a {kind}: ')} || {field_text(name)}"
+            message = f"{literal(f'{name} is not a {kind}: ')} || {identifier(name)}"
             value = f"if({is_unfit(name, kind)}, raise_error({message}), {value})"
         columns.append(f"{value} AS {identifier(name)}")
     return columns

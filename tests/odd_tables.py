@@ -64,7 +64,7 @@ FACT_VALUES = {
     "TAG": ["NetSales", "Other", "", None],
     "UNIT_OF_MEASURE": ["USD", "USD", "USD", None],
     "VALUE": ["100", "120.5", 130, "2.5E2", " 40 ", "+7", ".5", "9."] * 2
-    + ["0", "-5", "1e999", "NaN", "1,250", "1d", "\t4", "", None],
+    + [12345678.5, "[1, 2]", "0", "-5", "1e999", "NaN", "1,250", "1d", "\t4", "", None],
     "REPORT": [2, "2", "two", None],
     "STATEMENT": ["Income Statement", "Income Statement", "Equity", None],
     "PERIOD_START_DATE": ["2023-01-01", "2023-01-01", "2023-10-01", "", None],
@@ -78,7 +78,8 @@ FACT_VALUES = {
     + ['{"ProductOrService":""}', '{"ProductOrService":"Jam","Geography":"Île"}', '{"é":1,"Z":2}']
     + ["{}", "null", "[]", '"x"', "", "{broken", '{"ProductOrService":"Jam"} x'],
 }
-NOT_OBJECTS = ["[]", "null", '"beat"', "7", "{}", "", "{broken", '{"CIK":"0050000000"} x']
+NOT_OBJECTS = ["[]", "null", '"beat"', "7", "{}", "", "{broken", '{"CIK":"0050000000"} x', '""']
+NOT_OBJECTS += ['[{"CIK":"1"}]', "{'CIK':'1'}", '{"CIK":"1","X":NaN}', '{"CIK":"1"},"x":1']
 CSV_TEXTS = ["S1", "S2", "AA", "", '""', " pad ", '"x,y"', '"q ""z"""', 'mid"quote', "es\\,c"]
 CSV_TEXTS += ['"two\n\nlines"', '"b\\s"', "a\\\nb", '\\"a', "\\\\", "é\r", '"\\"']
 CSV_LISTS = ['["A"]', '"[""A"", 1]"', '"{""b"":1,""a"":null}"', "null", "7", ""] * 4

@@ -26,7 +26,7 @@ def test_price_trends_push_their_filter_and_shuffle_each_table_once(spark):
 
 def test_revenue_parses_each_document_once_and_runs_no_python(spark):
     plan = plan_of(spark, "quarterly_segment_revenue")
-    assert plan.count("concat([, v#") == 2
+    assert plan.count("from_json(") == 2
     assert not any(node in plan for node in ("Python", "Arrow", "Cartesian", "NestedLoop"))
 
 
