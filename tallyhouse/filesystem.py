@@ -14,7 +14,7 @@ _ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
 
 
 def qualify(spark: SparkSession, path: str | os.PathLike) -> str:
-    """``path`` as the URI that Spark resolves it to, on the default file system if it names none."""
+    """``path`` as the full URI that Spark would resolve it to."""
     context = spark.sparkContext
     hadoop_path = context._jvm.org.apache.hadoop.fs.Path(os.fspath(path))
     filesystem = hadoop_path.getFileSystem(context._jsc.hadoopConfiguration())

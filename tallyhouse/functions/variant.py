@@ -24,17 +24,17 @@ def parse_json(text: str) -> str:
 
 
 def pick_members(text: str, keys: Sequence[str]) -> str:
-    """An array of at most one struct: the texts of some members, if ``text`` is a JSON object.
+    """A struct with the texts of some members; NULL unless ``text`` is a valid JSON object.
 
     This is three times as fast as building a variant to read the members from. The end of the
     text is checked with a mark, as in :func:`parse_json`.
     """
-    marked = f"""concat('{{"members":', {text}, ',"mark":"{_END_MARK}"}}')"""
-    wanted = ", ".join(f"{identifier(key)}: string" for key in keys)
-    schema = literal(f"members struct<{wanted}>, mark string")
+    marked = f"""concat('[', {text}, ',{{"{_END_MARK}":""}}]')"""
+    wanted = ", ".join(f"{identifier(key)}: string" for key in [*keys, _END_MARK])
     options = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false')"
-    parsed = f"array(from_json({marked}, {schema}, {options}))"
-    return f"filter({parsed}, parsed -> parsed.mark = '{_END_MARK}').members"
+    parsed = f"from_json({marked}, {literal(f'array<struct<{wanted}>>')}, {options})"
+    complete = f"get(parsed, 1).{identifier(_END_MARK)} IS NOT NULL"
+    return f"transform(array({parsed}), parsed -> if({complete}, parsed[0], NULL))[0]"
 
 
 def text_of(value: str, key: str | None = None) -> str:

@@ -6,7 +6,7 @@ These jobs take any log with a warehouse's columns, such as ``Warehouse.snapshot
 from __future__ import annotations
 
 from collections.abc import Sequence
-from datetime import date, datetime, timedelta
+from datetime import date, datetime, time, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,19 +29,26 @@ MONTH_STARTS = tuple(date(2025, month, 1) for month in range(1, 5))
 
 
 def catalog_on(snapshot_log: DataFrame, days: Sequence[date]) -> DataFrame:
-    """The state of every table that was live at the midnight starting each of the days."""
-    states = (
-        snapshot_log.selectExpr(
-            f"explode(array({', '.join(map(literal, days))})) AS as_of",
-            *TABLE_KEY,
-            "seq",
-            "op",
-            "committed_at",
-            "schema_ddl",
-            f"bigint(size({DISTINCT_PATHS})) AS path_count",
-        )
-    ).where("committed_at <= CAST(as_of AS TIMESTAMP_NTZ)")
-    return latest_per_key(states, ["as_of", *TABLE_KEY], COMMIT_ORDER).where("op != 'drop'")
+    """The state of every table that was live at the midnight starting each of the days.
+
+    The log is first cut down to each table's last row between one day and the next, so that only
+    those few rows are repeated for the later days.
+    """
+    midnights = ", ".join(literal(datetime.combine(day, time())) for day in days)
+    later_days = f"filter(array({midnights}), midnight -> midnight >= committed_at)"
+    states = snapshot_log.selectExpr(
+        *TABLE_KEY,
+        "seq",
+        "op",
+        "committed_at",
+        "schema_ddl",
+        f"bigint(size({DISTINCT_PATHS})) AS path_count",
+        f"size({later_days}) AS period",
+    )
+    closing = latest_per_key(states, [*TABLE_KEY, "period"], COMMIT_ORDER).drop("period")
+    repeated = closing.selectExpr("*", f"explode(CAST({later_days} AS ARRAY<DATE>)) AS as_of")
+    latest = latest_per_key(repeated, [*TABLE_KEY, "as_of"], COMMIT_ORDER)
+    return latest.where("op != 'drop'").select("as_of", *closing.columns)
 
 
 def expired_paths(
@@ -79,11 +86,15 @@ def expired_paths(
 
 
 def restorable_changes(snapshot_log: DataFrame, job_log: DataFrame, now: datetime) -> DataFrame:
-    """Every destructive change, who made it, the state before it, and whether that is restorable."""
+    """Each destructive change, its author, the state before it, and whether that is restorable."""
     log = snapshot_log.select(*TABLE_KEY, *COMMIT_ORDER, "op", "query_id")
     readable = F.expr("if(op = 'drop', NULL, seq)")
     changes = with_trailing_columns(
-        log, TABLE_KEY, COMMIT_ORDER, 1, lambda window: {"restore_seq": F.lag(readable).over(window)}
+        log,
+        TABLE_KEY,
+        COMMIT_ORDER,
+        lookback=1,
+        columns=lambda window: {"restore_seq": F.lag(readable).over(window)},
     ).where("op IN ('update', 'truncate', 'replace', 'drop')")
 
     last_ops = latest_per_key(log.drop("query_id"), TABLE_KEY, COMMIT_ORDER)

@@ -16,7 +16,7 @@ from tallyhouse.plans.account import REPORT_TIME
 from tallyhouse.plans.account.catalog import DISTINCT_PATHS
 from tallyhouse.session import checkpoint, new_folder
 from tallyhouse.sources.tables import SCHEMAS, read_table
-from tallyhouse.warehouse.branches import TABLE_KEY, live_tables
+from tallyhouse.warehouse.branches import COMMIT_ORDER, TABLE_KEY, live_tables
 
 
 def lineage(snapshot_log: DataFrame) -> DataFrame:
@@ -47,7 +47,7 @@ def lineage(snapshot_log: DataFrame) -> DataFrame:
 
 def storage_sharing(snapshot_log: DataFrame) -> DataFrame:
     """Per live table: its directories, how many are shared, and its fair part of them."""
-    holdings = _holdings(live_tables(snapshot_log))
+    holdings = _holdings(live_tables(snapshot_log.select(*TABLE_KEY, *COMMIT_ORDER, "op", "paths")))
     holders = holdings.groupBy("path").agg(F.expr("count(*) AS holders"))
     return (
         lookup_join(holdings, holders, ["path"], "left")

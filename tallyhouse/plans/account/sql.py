@@ -164,3 +164,34 @@ SELECT role, privilege, object_type, object_name, count(DISTINCT request_id) AS
 FROM role_grants g LEFT JOIN uses USING (role, privilege, object_type, object_name)
 WHERE {in_force("g", _NOW)} GROUP BY 1, 2, 3, 4
 """
+
+WAREHOUSE_UTILISATION = """
+WITH runs AS (
+    SELECT seq, warehouse_name, epoch_ms(start_time) AS began, began + elapsed_ms AS ended
+    FROM job_log WHERE warehouse_name IS NOT NULL AND elapsed_ms > 0),
+covered AS (
+    SELECT *, max(ended) OVER earlier AS busy_until FROM runs
+    WINDOW earlier AS (
+        PARTITION BY warehouse_name ORDER BY began, seq
+        ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)),
+crowds AS (
+    SELECT a.seq, count(*) AS running FROM runs a JOIN runs b USING (warehouse_name)
+    WHERE b.began <= a.began AND a.began < b.ended GROUP BY 1)
+SELECT warehouse_name, count(*) FILTER (coalesce(began > busy_until + 120000, true)) AS resumes,
+    sum(greatest(0, ended + 120000 - greatest(began, busy_until + 120000))) / 1000 AS awake_seconds,
+    sum(greatest(0, ended - greatest(began, busy_until))) / 1000 AS busy_seconds,
+    max(running) AS peak_statements, 1 - busy_seconds / awake_seconds AS idle_share
+FROM covered JOIN crowds USING (seq) GROUP BY 1
+"""
+
+TABLE_ACTIVITY = f"""
+WITH {TABLE_STATES},
+reads AS (
+    SELECT seq AS job, user_name, start_time, unnest(tables_read) AS name
+    FROM job_log WHERE status = 'success')
+SELECT namespace, table_name, count(DISTINCT job) AS read_count,
+    count(DISTINCT user_name) AS reader_count, max(start_time) AS last_read,
+    max(committed_at) AS last_changed,
+    greatest(last_read, last_changed) < {_NOW} - INTERVAL 30 DAYS AS dormant
+FROM live LEFT JOIN reads ON name = namespace || '.' || table_name GROUP BY 1, 2
+"""

@@ -69,7 +69,7 @@ def reuse_verdicts(job_log: DataFrame, snapshot_log: DataFrame, hours: int = 24)
         "explode_outer(if(settled IS NULL, array_distinct(tables_read), NULL)) AS table_read",
     )
 
-    commits = snapshot_log.selectExpr("namespace || '.' || table_name AS table_read", "committed_at")
+    commits = snapshot_log.selectExpr("*", "namespace || '.' || table_name AS table_read")
     timeline = Timeline(commits, ["table_read"], time="committed_at", value="committed_at")
     changed = "bool_or(last_commit > previous.start_time)"
     return (

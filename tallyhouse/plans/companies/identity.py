@@ -29,7 +29,8 @@ def identity_groups(companies: DataFrame) -> DataFrame:
         .selectExpr("company_id", f"{variant.text_of('quote')} AS code")
     )
     tickers = companies.selectExpr("company_id", "primary_ticker AS code")
-    held = labelled_union("kind", {"ticker": tickers, "quote": quotes}).where("code != ''")
+    held = labelled_union("kind", {"ticker": tickers, "quote": quotes})
+    held = checkpoint(held.where("code != ''"))
     hubs = held.groupBy("kind", "code").agg(F.expr("min(company_id) AS hub"))
     edges = lookup_join(held, hubs, ["kind", "code"]).selectExpr("company_id AS a", "hub AS b")
 
@@ -53,7 +54,7 @@ def match_filers(entries: DataFrame, companies: DataFrame, threshold: float = 0.
     common. Each distinct name is compared once, however many records carry it.
     """
     filer_names = checkpoint(_names(entries, "cik", "left_id"))
-    company_names = _names(companies, "company_id", "right_id")
+    company_names = checkpoint(_names(companies, "company_id", "right_id"))
     pairs = jaccard_join(
         _trigram_sets(filer_names, "left_id"), _trigram_sets(company_names, "right_id"), threshold
     )

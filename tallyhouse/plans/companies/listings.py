@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import VariantType
 
 from tallyhouse.functions import variant
 from tallyhouse.plans.prices.feed import read_feed
@@ -13,7 +12,7 @@ from tallyhouse.sources.tables import COMPANY_JSON_COLUMNS, read_table
 
 def with_variants(companies: DataFrame) -> DataFrame:
     """The company table with its JSON columns as variants. Invalid JSON text becomes null."""
-    texts = [name for name in COMPANY_JSON_COLUMNS if companies.schema[name].dataType != VariantType()]
+    texts = [name for name in COMPANY_JSON_COLUMNS if (name, "string") in companies.dtypes]
     return companies.withColumns({name: F.expr(variant.parse_json(name)) for name in texts})
 
 

@@ -35,34 +35,35 @@ def classify_statements(facts: DataFrame, held_out: str = HELD_OUT_FILERS) -> Da
     wordings. One that training has seen often keeps its majority label. The others are left to a
     naive Bayes model of their words, in which every wording counts once: the few very common
     measures would otherwise drown out what the words of the long tail mean.
+
+    ``commonest_statement`` is the answer that needs no model, for comparison.
     """
     split = f"""CASE WHEN statement IS NULL THEN 'unlabelled'
         WHEN {held_out} THEN 'test' ELSE 'train' END AS split"""
     described = facts.selectExpr("*", split, "covered_qtrs = 0 AS is_balance")
     examples = checkpoint(described.select("doc_id", "split", "statement", *_WORDING))
-    votes = examples.groupBy(*_WORDING, F.expr("if(split = 'train', statement, NULL) AS majority"))
-    votes = votes.agg(F.expr("count_if(split = 'train') AS votes"))
+    label = F.expr("if(split = 'train', statement, NULL) AS majority")
+    votes = checkpoint(
+        examples.groupBy(*_WORDING, label).agg(F.expr("count_if(split = 'train') AS votes"))
+    )
+    totals = votes.groupBy("majority").agg(F.expr("sum(votes) AS votes"))
+    commonest = totals.selectExpr("max(struct(votes, majority)).majority").scalar()
     wordings = _with_guess(checkpoint(latest_per_key(votes, _WORDING, ["votes", "majority"])))
-    answers = wordings.selectExpr(
-        *_WORDING, f"if(votes >= {_SETTLED_VOTES}, majority, guess) AS predicted_statement"
+    answers = wordings.select(
+        *_WORDING,
+        F.expr(f"if(votes >= {_SETTLED_VOTES}, majority, guess) AS predicted_statement"),
+        commonest.alias("commonest_statement"),
     )
     asked = examples.where("split != 'train'")
     return lookup_join(asked, checkpoint(answers), _WORDING, match_nulls=True).drop(*_WORDING)
 
 
 def error_rates(predictions: DataFrame) -> Row:
-    """The share of test facts that the model gets wrong, and that the best fixed answer would."""
-    by_label = (
-        predictions.where("split = 'test'")
-        .groupBy("statement")
-        .agg(
-            F.expr("count(*) AS facts"),
-            F.expr("count_if(NOT statement <=> predicted_statement) AS errors"),
-        )
-    )
-    return by_label.selectExpr(
-        "sum(errors) / sum(facts) AS model_error",
-        "1 - max(facts) / sum(facts) AS commonest_label_error",
+    """The share of test facts that the model gets wrong, and that the commonest label does."""
+    tested = predictions.where("split = 'test'")
+    return tested.selectExpr(
+        "avg(int(NOT statement <=> predicted_statement)) AS model_error",
+        "avg(int(NOT statement <=> commonest_statement)) AS commonest_label_error",
     ).first()
 
 
@@ -70,7 +71,7 @@ def fact_statement_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predicted statements for unlabelled facts and test filers. The test errors are logged."""
     predictions = classify_statements(read_facts(spark, data_dir))
     logger.info("test error: model %s, commonest label %s", *error_rates(predictions))
-    return predictions
+    return predictions.drop("commonest_statement")
 
 
 def _with_guess(wordings: DataFrame) -> DataFrame:

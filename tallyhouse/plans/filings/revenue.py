@@ -42,30 +42,14 @@ def segment_facts(
         .where("covered_qtrs IN (1, 4)")
         .where(f"coalesce({keys} = array({literal(segment_key)}), metadata IS NULL)")
         .selectExpr(
-            *FILING_KEY,
-            "measure_description",
+            "* EXCEPT (value, metadata)",
             f"{numbers.to_double('value')} AS value",
-            "period_start_date",
-            "period_end_date",
-            "covered_qtrs",
             f"trim({variant.text_of('metadata', segment_key)}) AS product",
         )
         .where("value > 0")
     )
 
 
-def periodic_filings(entries: DataFrame) -> DataFrame:
-    """Annual and quarterly filings, once per name, so that repeated entries multiply no facts."""
-    named = [*FILING_KEY, "company_name"]
-    filings = entries.where(IS_PERIODIC).select(*named, "filed_date", "form_type")
-    return latest_per_key(filings, named, ["filed_date", "form_type"])
-
-
-def latest_filed(segments: DataFrame, filings: DataFrame) -> DataFrame:
-    """The most recently filed of :func:`segment_facts` for each figure, given its filings."""
-    return latest_per_key(lookup_join(segments, filings, FILING_KEY), FIGURE_KEY, FILING_ORDER)
-
-
 def latest_segment_figures(
     facts: DataFrame,
     entries: DataFrame,
@@ -76,7 +60,12 @@ def latest_segment_figures(
     """The most recently filed value per period and segment, of one filer or of all."""
     if cik is not None:
         facts, entries = (rows.where(f"cik = {literal(cik)}") for rows in (facts, entries))
-    return latest_filed(segment_facts(facts, measure, segment_key), periodic_filings(entries))
+    # Each filing enters once per name, so that repeated entries multiply no facts.
+    named = [*FILING_KEY, "company_name"]
+    filings = entries.where(IS_PERIODIC).select(*named, "filed_date", "form_type")
+    filings = latest_per_key(filings, named, ["filed_date", "form_type"])
+    filed = lookup_join(segment_facts(facts, measure, segment_key), filings, FILING_KEY)
+    return latest_per_key(filed.select(*FIGURE_KEY, *FILING_ORDER), FIGURE_KEY, FILING_ORDER)
 
 
 def as_quarters(figures: DataFrame) -> DataFrame:

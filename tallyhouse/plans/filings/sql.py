@@ -212,7 +212,8 @@ FROM wide
 
 FILING_JOIN_RECONCILIATION = f"""
 WITH {ENTRIES}, {FACTS},
-e AS (SELECT cik, adsh, count(*) AS n, count(DISTINCT filed_date) AS days FROM entries GROUP BY 1, 2),
+e AS (
+    SELECT cik, adsh, count(*) AS n, count(DISTINCT filed_date) AS days FROM entries GROUP BY 1, 2),
 f AS (SELECT cik, adsh, count(*) AS n FROM facts GROUP BY 1, 2)
 SELECT coalesce(e.cik, f.cik) AS cik, coalesce(e.adsh, f.adsh) AS adsh,
     coalesce(e.n, 0) AS entry_count, coalesce(f.n, 0) AS fact_count,
@@ -247,7 +248,8 @@ filings AS (
     SELECT DISTINCT ON (cik, adsh) *, {name_key("company_name")} AS name FROM entries
     WHERE form_type IN ('10-K', '10-Q') AND cik || adsh IS NOT NULL AND filed_date IS NOT NULL
     ORDER BY doc_id DESC),
-tickers AS (SELECT DISTINCT {name_key("company_name")} AS name, primary_ticker FROM company_metadata)
+tickers AS (
+    SELECT DISTINCT {name_key("company_name")} AS name, primary_ticker FROM company_metadata)
 SELECT cik, adsh, primary_ticker, form_type, filed_date, b.date AS date_before,
     b.close AS close_before, a.date AS date_after, a.close AS close_after,
     a.close / b.close AS price_ratio
@@ -324,7 +326,7 @@ parts AS (
 SELECT doc_id, try_strptime(filed, {_DAY_FORMATS})::DATE AS filed_date,
     CASE WHEN filed_date IS NULL THEN NULL WHEN filed[3] = '/' THEN 'MM/dd/yyyy'
         WHEN filed[3] = '-' THEN 'dd-MMM-yyyy' ELSE 'yyyy-MM-dd' END AS date_pattern,
-    try_cast(try_strptime(accepted_day, {_DAY_FORMATS})::DATE::VARCHAR || accepted_time AS TIMESTAMP)
-        AS timestamp_accepted
+    try_cast(try_strptime(accepted_day, {_DAY_FORMATS})::DATE::VARCHAR || accepted_time
+        AS TIMESTAMP) AS timestamp_accepted
 FROM parts
 """

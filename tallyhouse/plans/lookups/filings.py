@@ -13,7 +13,7 @@ from tallyhouse.plans.filings.views import IS_PERIODIC, read_entries, read_facts
 
 
 def filer_names(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The names that each filer used in each fiscal year, which is text even if sent as a number."""
+    """Each filer's names in each fiscal year, which is text even if sent as a number."""
     return read_entries(spark, data_dir).select("cik", "fiscal_year", "company_name").distinct()
 
 
@@ -36,7 +36,8 @@ def periodic_entries(spark: SparkSession, data_dir: str) -> DataFrame:
 def entries_per_year(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number of entries of each form type by calendar year of filing."""
     year = F.expr("bigint(year(filed_date)) AS filed_year")
-    return read_entries(spark, data_dir).groupBy(year, "form_type").agg(F.expr("count(*) AS entries"))
+    entries = read_entries(spark, data_dir)
+    return entries.groupBy(year, "form_type").agg(F.expr("count(*) AS entries"))
 
 
 def fact_periods(spark: SparkSession, data_dir: str) -> DataFrame:

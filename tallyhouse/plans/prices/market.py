@@ -23,7 +23,9 @@ def daily_movers(feed: DataFrame, companies: DataFrame, places: int = 5) -> Data
     moves = ratios(feed).where("ratio != 1").join(names, "ticker")
     moves = moves.selectExpr("*", "if(ratio > 1, 'gainer', 'loser') AS side")
     top = top_per_key(moves, ["date", "side"], "if(ratio > 1, -ratio, ratio), ticker", places)
-    return top.selectExpr("date", "side", "place", "ticker", "company_name", "ratio AS daily_return")
+    return top.selectExpr(
+        "date", "side", "place", "ticker", "company_name", "ratio AS daily_return"
+    )
 
 
 def exchange_indexes(feed: DataFrame, companies: DataFrame, base: float = 100.0) -> DataFrame:

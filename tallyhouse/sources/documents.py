@@ -94,7 +94,7 @@ def _extraction(documents: DataFrame, fields: Fields) -> list[list[str]]:
     return [
         ["*", f"{variant.pick_members('v', [name.upper() for name in fields])} AS _members"],
         # Filters are not pushed through a generator, so they cannot each parse the text again.
-        ["* EXCEPT (_members)", "explode_outer(_members) AS _members"],
+        ["* EXCEPT (_members)", "explode(array(_members)) AS _members"],
         ["* EXCEPT (_members)", "_members IS NOT NULL AS is_object", *texts],
     ]
 

@@ -113,9 +113,19 @@ def query_files(files: DataFrame, file_format: CsvFormat | JsonFormat, schema: s
     )
 
 
-def load_history(warehouse: Warehouse, table: str) -> DataFrame:
-    """The reports of the loads behind a table's present state."""
-    return warehouse.read_directories(warehouse.current(table).load_reports, _REPORT_SCHEMA)
+def load_history(warehouse: Warehouse, table: str, recount: bool = False) -> DataFrame:
+    """The reports of the loads behind a table's present state.
+
+    With ``recount``, ``rows_loaded`` is the number of each file's rows that the table holds now.
+    That needs the table to have the column ``_file_path``.
+    """
+    reports = warehouse.read_directories(warehouse.current(table).load_reports, _REPORT_SCHEMA)
+    if not recount:
+        return reports
+    held = warehouse.read(table).groupBy(F.expr("_file_path AS file_path")).count()
+    return reports.join(held, "file_path", "left").selectExpr(
+        "* EXCEPT (rows_loaded, count)", "coalesce(count, 0) AS rows_loaded"
+    )
 
 
 def rejected_records(warehouse: Warehouse, table: str) -> DataFrame:
@@ -160,6 +170,7 @@ def _report(records: DataFrame, column_count: int, on_error: OnError) -> DataFra
 
 def _check(table: str, report: DataFrame, on_error: OnError) -> Row:
     """Log the load's totals and return them, if it may go ahead."""
+    adds_up = "good_records + bad_records <=> record_count"
     totals = report.selectExpr(
         "count(*) AS files",
         "count_if(status = 'failed') AS failed_files",
@@ -167,14 +178,15 @@ def _check(table: str, report: DataFrame, on_error: OnError) -> Row:
         "coalesce(sum(bad_records), 0) AS bad_records",
         "coalesce(sum(rows_loaded), 0) AS rows_loaded",
         "min(file_path) FILTER (WHERE status = 'failed') AS first_failed",
-        "min(file_path) FILTER (WHERE NOT good_records + bad_records <=> record_count) AS unbalanced",
+        f"min(file_path) FILTER (WHERE NOT {adds_up}) AS unbalanced",
     ).first()
     if totals.unbalanced is not None:
         raise LoadError(f"the good and bad records of {totals.unbalanced} are not all those read")
     if totals.failed_files and on_error is OnError.ABORT:
         raise LoadError(f"{totals.first_failed} is unreadable or has a bad record")
     logger.info(
-        "%s: %d rows loaded from %d files; %d bad records, %d failed files",
-        *(table, totals.rows_loaded, totals.files, totals.bad_records, totals.failed_files),
+        "%(table)s: %(rows_loaded)d rows loaded from %(files)d files;"
+        " %(bad_records)d bad records, %(failed_files)d failed files",
+        totals.asDict() | {"table": table},
     )
     return totals

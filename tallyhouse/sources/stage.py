@@ -70,7 +70,7 @@ def list_files(
                 )
 
     files = (
-        spark.createDataFrame(pa.Table.from_pylist(work))
+        spark.createDataFrame(work, "path string, recursive boolean")
         .mapInArrow(list_paths, "file_path string, size_bytes bigint, modified_at timestamp_ntz")
         .select(F.lit(folder).alias("folder"), "*")
     )
@@ -173,14 +173,14 @@ def _entries(filesystem: FileSystem, path: str, recursive: bool) -> list[FileInf
     return filesystem.get_file_info(FileSelector(path, recursive=recursive))
 
 
-def _listing_work(filesystem: FileSystem, start: str, tasks: int) -> list[dict]:
-    """Descend until there is a sub-folder for every task to list in depth."""
+def _listing_work(filesystem: FileSystem, start: str, tasks: int) -> list[tuple[str, bool]]:
+    """Paths to list, and whether in depth. Descends until there is a sub-folder for each task."""
     work, level = [], [start]
     while 0 < len(level) < tasks:
-        work += [{"path": path, "recursive": False} for path in level]
+        work += [(path, False) for path in level]
         entries = (entry for path in level for entry in _entries(filesystem, path, False))
         level = [entry.path for entry in entries if entry.type == FileType.Directory]
-    return work + [{"path": path, "recursive": True} for path in level]
+    return work + [(path, True) for path in level]
 
 
 def _deal_to_tasks(files: DataFrame) -> tuple[DataFrame, int]:

@@ -5,54 +5,37 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
-from tallyhouse.plans.filings import revenue
+from tallyhouse.plans.filings.revenue import FIGURE_KEY, FILING_ORDER, segment_facts
 from tallyhouse.plans.filings.views import FILING_KEY, IS_PERIODIC
 from tallyhouse.session import checkpoint
 from tallyhouse.streaming.sink import into_warehouse
 from tallyhouse.warehouse.merge import upsert_latest
 from tallyhouse.warehouse.tables import Warehouse
 
-_FIGURE_SCHEMA = (
-    "cik string, company_name string, measure_description string, period_start_date date,"
-    " period_end_date date, covered_qtrs bigint, product string, filed_date date, adsh string,"
-    " value double, form_type string"
-)
-
 
 def track_segment_figures(
-    facts: DataFrame, entries: DataFrame, warehouse: Warehouse, table: str
+    facts: DataFrame, entries: DataFrame, warehouse: Warehouse, table: str, salts: int = 8
 ) -> DataStreamWriter:
     """Keep the most recently filed net sales per filer, period and product, from typed streams.
 
     Either side may arrive any time after the other, and a later entry can still change a filing's
-    date or name. The few columns that the join needs are therefore held in ``<table>__facts`` and
-    ``<table>__filings``. A batch joins its new facts to all filings, and its new filings to the
-    facts held from before.
+    date or name, so the join has no watermark. Its state holds only the qualifying rows and the
+    columns needed; on a cluster, keep it on disk with Spark's RocksDB state store.
+
+    A stateful join cannot be rebalanced while it runs, so each filing's facts are spread over
+    ``salts`` keys by their ``doc_id``. That number must stay the same once the job has run.
     """
-    facts = revenue.segment_facts(facts)
-    entries = entries.where(IS_PERIODIC)
-    entries = entries.select(*FILING_KEY, "company_name", "filed_date", "form_type")
-    held_facts, held_filings = f"{table}__facts", f"{table}__filings"
-    warehouse.create_if_missing(table, _FIGURE_SCHEMA, partition_by="year(period_end_date)")
-    warehouse.create_if_missing(held_facts, facts.schema)
-    warehouse.create_if_missing(held_filings, entries.schema)
+    sales = segment_facts(facts).selectExpr("*", f"pmod(hash(doc_id), {salts:d}) AS salt")
+    filings = (
+        entries.where(IS_PERIODIC)
+        .select(*FILING_KEY, "company_name", "filed_date", "form_type")
+        .distinct()
+        .selectExpr("*", f"explode(sequence(0, {salts - 1:d})) AS salt")
+    )
+    filed = sales.join(filings, [*FILING_KEY, "salt"]).select(*FIGURE_KEY, *FILING_ORDER)
+    warehouse.create_if_missing(table, filed.schema, partition_by="year(period_end_date)")
 
     def merge(batch: DataFrame) -> None:
-        batch = checkpoint(batch)
-        new_facts = batch.where("is_fact").select(*facts.columns)
-        new_filings = revenue.periodic_filings(batch.where("NOT is_fact"))
-        earlier_facts = warehouse.read(held_facts)
-        warehouse.append(held_facts, new_facts)
-        warehouse.append(held_filings, new_filings)
-        all_filings = revenue.periodic_filings(warehouse.read(held_filings))
-        contenders = revenue.latest_filed(new_facts, all_filings).unionByName(
-            revenue.latest_filed(earlier_facts, new_filings)
-        )
-        upsert_latest(
-            warehouse, table, checkpoint(contenders), revenue.FIGURE_KEY, revenue.FILING_ORDER
-        )
-
-    both = facts.selectExpr("*", "true AS is_fact").unionByName(
-        entries.selectExpr("*", "false AS is_fact"), allowMissingColumns=True
-    )
-    return into_warehouse(both, warehouse, table, merge)
+        upsert_latest(warehouse, table, checkpoint(batch), FIGURE_KEY, FILING_ORDER)
+
+    return into_warehouse(filed, warehouse, table, merge)

@@ -6,17 +6,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from tallyhouse.operators.ranking import latest_per_key, top_per_key
-from tallyhouse.plans.prices.feed import BY_DATE, closes, volumes
+from tallyhouse.operators.ranking import latest_per_key
+from tallyhouse.plans.prices.feed import closes, volumes
 from tallyhouse.session import checkpoint
 from tallyhouse.streaming.sink import into_warehouse
 from tallyhouse.warehouse.merge import by_month, rewrite, touched_partitions, upsert
-from tallyhouse.warehouse.tables import Warehouse
+from tallyhouse.warehouse.tables import NULL_PARTITION, Warehouse
 
 _DAY = ["ticker", "date"]
 _PERFORMANCE_SCHEMA = (
     "ticker string, date date, post_market_close double, daily_return double,"
-    " five_day_moving_avg_price double, received_at timestamp_ntz"
+    " five_day_moving_avg_price double, received_at timestamp_ntz, earlier array<double>"
 )
 _WEEKLY_SCHEMA = (
     "ticker string, week_start date, volume_days bigint, total_volume double, peak_volume double,"
@@ -29,20 +29,28 @@ def track_performance(
 ) -> DataStreamWriter:
     """Keep each company ticker's closes, daily returns and moving averages current.
 
-    A late or corrected close also revises the rows after it. A ticker is recomputed from its
-    first date in the batch onwards, and only the rows that come out different are merged.
+    A late or corrected close also revises the rows after it. Every row stores the few closes
+    before it, and every ticker ends in an undated row that stores its last few. A batch therefore
+    never reads the months before its earliest date, and rewrites only those that change.
     """
     warehouse.create_if_missing(table, _PERFORMANCE_SCHEMA, partition_by=by_month("date"))
     tickers = companies.selectExpr("primary_ticker AS ticker").distinct()
 
     def merge(batch: DataFrame) -> None:
-        arrived = closes(batch).withColumnRenamed("close", "post_market_close")
-        arrived = checkpoint(arrived.join(tickers, "ticker", "semi"))
-        upsert(warehouse, table, checkpoint(_revised(warehouse.read(table), arrived, days)), _DAY)
+        arrived = checkpoint(closes(batch).join(tickers, "ticker", "semi"))
+        if months := touched_partitions(warehouse, table, arrived):
+            later = {month for month in warehouse.partitions(table) if month >= min(months)}
+            stored = warehouse.read(table, later | {NULL_PARTITION})
+            upsert(warehouse, table, checkpoint(_revised(stored, arrived, days)), _DAY)
 
     return into_warehouse(feed, warehouse, table, merge)
 
 
+def current_performance(warehouse: Warehouse, table: str) -> DataFrame:
+    """The result of :func:`track_performance` so far."""
+    return warehouse.read(table).where("date IS NOT NULL").drop("received_at", "earlier")
+
+
 def track_weekly_volume(feed: DataFrame, warehouse: Warehouse, table: str) -> DataStreamWriter:
     """Keep each ticker's total and peak volume per week, from Monday to Sunday, current.
 
@@ -68,35 +76,41 @@ def track_weekly_volume(feed: DataFrame, warehouse: Warehouse, table: str) -> Da
     return into_warehouse(feed, warehouse, table, merge)
 
 
+def weekly_volume(warehouse: Warehouse, table: str) -> DataFrame:
+    """The result of :func:`track_weekly_volume` so far."""
+    return warehouse.read(table).drop("days")
+
+
 def _revised(stored: DataFrame, arrived: DataFrame, days: int) -> DataFrame:
     """The rows of the performance table that the arrived closes add or change."""
-    outcome = "struct(post_market_close, received_at, daily_return, five_day_moving_avg_price)"
-    reach = arrived.groupBy("ticker").agg(F.expr("min(date) AS first_date"))
-    stored = stored.join(reach, "ticker").selectExpr(
-        *_DAY,
-        "post_market_close",
-        "received_at",
-        f"{outcome} AS before",
-        "date < first_date AS is_context",
-    )
-    context = top_per_key(stored.where("is_context"), ["ticker"], "date DESC", max(days - 1, 1))
+    tickers = arrived.select("ticker").distinct()
+    stored = stored.join(tickers, "ticker", "semi").withColumnRenamed("post_market_close", "close")
+    state = "struct(received_at, close, earlier)"
     daily = (
-        stored.where("NOT is_context")
-        .unionByName(context.drop("place"))
+        stored.selectExpr(*_DAY, "received_at", "close", f"{state} AS before")
         .unionByName(arrived, allowMissingColumns=True)
+        .unionByName(tickers, allowMissingColumns=True)
         .groupBy(*_DAY)
-        .agg(
-            F.expr("max(struct(received_at, post_market_close)) AS winner"),
-            F.expr("max(before) AS before"),
-            F.expr("count_if(is_context) > 0 AS is_context"),
-        )
-        .select("*", "winner.*")
+        .agg(F.expr("max(struct(received_at, close)) AS winner"), F.expr("max(before) AS before"))
+        .select(*_DAY, "before", "winner.*")
     )
-    recent = f"{BY_DATE} ROWS {days - 1:d} PRECEDING"
-    recomputed = daily.selectExpr(
-        "*",
-        f"post_market_close / lag(post_market_close) OVER ({BY_DATE}) AS daily_return",
-        f"avg(post_market_close) OVER ({recent}) AS five_day_moving_avg_price",
+    # Earlier closes are listed newest first. A ticker's first stored row has those not read here.
+    kept, in_order = max(days - 1, 1), "PARTITION BY ticker ORDER BY date NULLS LAST ROWS BETWEEN"
+    read = f"collect_list(close) OVER ({in_order} {kept:d} PRECEDING AND 1 PRECEDING)"
+    unread = f"""first(before.earlier) IGNORE NULLS
+        OVER ({in_order} UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING)"""
+    earlier = f"slice(reverse({read}) || coalesce({unread}, array()), 1, {kept:d}) AS earlier"
+    averaged = f"slice(earlier, 1, {days - 1:d})"
+    total = f"aggregate({averaged}, close, (total, price) -> total + price)"
+    return (
+        daily.selectExpr("*", earlier)
+        .where(f"NOT before <=> {state}")
+        .selectExpr(
+            *_DAY,
+            "close AS post_market_close",
+            "close / get(earlier, 0) AS daily_return",
+            f"{total} / (size({averaged}) + 1) AS five_day_moving_avg_price",
+            "received_at",
+            "earlier",
+        )
     )
-    changed = recomputed.where(f"NOT is_context AND NOT before <=> {outcome}")
-    return changed.drop("winner", "before", "is_context")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Callable, Collection, Sequence
 
 from pyspark.sql import DataFrame
@@ -40,6 +41,22 @@ def rewrite(
         warehouse.change(table, "update", kept + written)
 
 
+def compact(warehouse: Warehouse, table: str) -> None:
+    """Rewrite the partitions that many appends have scattered, into files of a good size."""
+    state = warehouse.current(table)
+    directories = Counter(map(partition_of, state.paths))
+    scattered = {partition for partition, count in directories.items() if count > 1}
+
+    def rebalanced(rows: DataFrame) -> DataFrame:
+        if state.partition_by is None:
+            return rows.hint("rebalance")
+        labelled = rows.withColumn("_label", partition_label(state.partition_by))
+        return labelled.hint("rebalance", "_label")
+
+    with warehouse.statement(f"COMPACT TABLE {table}"):
+        rewrite(warehouse, table, scattered, rebalanced)
+
+
 def upsert(warehouse: Warehouse, table: str, changes: DataFrame, keys: Sequence[str]) -> None:
     """Replace all stored rows that share a key with ``changes``, and add the rest.
 

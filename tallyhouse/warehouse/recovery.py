@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.literals import identifier, literal
+from tallyhouse.sources.documents import with_json_text
 from tallyhouse.warehouse.logs import Snapshot
 from tallyhouse.warehouse.tables import TableError, Warehouse
 
@@ -28,6 +29,27 @@ def read_before(warehouse: Warehouse, table: str, query_id: str | None) -> DataF
     return warehouse.read_directories(state.paths, state.schema_ddl)
 
 
+def changes_made_by(warehouse: Warehouse, table: str, query_id: str | None) -> DataFrame:
+    """The rows that a statement 'removed' and 'added', each with its number of ``copies``.
+
+    This shows what a rollback would undo. Only the directories that differ are read.
+    """
+    before = _state_before(warehouse, table, query_id)
+    after = warehouse.newest_snapshot(table, F.col("query_id") == query_id)
+
+    def only_in(state: Snapshot, other: Snapshot, sign: int) -> DataFrame:
+        paths = sorted(set(state.paths) - set(other.paths))
+        rows = with_json_text(warehouse.read_directories(paths, state.schema_ddl))
+        return rows.withColumn("_sign", F.lit(sign))
+
+    new, old = only_in(after, before, sign=1), only_in(before, after, sign=-1)
+    both = new.unionByName(old, allowMissingColumns=True)
+    columns = [identifier(name) for name in both.columns if name != "_sign"]
+    net = both.groupBy(*columns).agg(F.expr("sum(_sign) AS _net")).where("_net != 0")
+    change = "if(_net > 0, 'added', 'removed') AS change"
+    return net.selectExpr(change, "abs(_net) AS copies", *columns)
+
+
 def roll_back(warehouse: Warehouse, table: str, query_id: str | None) -> None:
     """Replace a table with its state just before a statement. This can itself be undone."""
     with warehouse.statement(f"RESTORE TABLE {table} BEFORE STATEMENT {query_id}"):

@@ -30,6 +30,8 @@ from tallyhouse.session import new_folder
 from tallyhouse.warehouse import logs
 from tallyhouse.warehouse.logs import Snapshot
 
+NULL_PARTITION = "none"
+
 # A snapshot's seq is its commit's number times this, plus its place within the commit.
 _SEQ_PER_COMMIT = 1_000_000_000
 _PARTITION_COLUMN = "_partition"
@@ -53,7 +55,7 @@ def utc_now() -> datetime:
 
 def partition_label(partition_by: str) -> Column:
     """The name of the partition that a row belongs to."""
-    return F.expr(f"coalesce(nullif(string({partition_by}), ''), 'none')")
+    return F.expr(f"coalesce(nullif(string({partition_by}), ''), '{NULL_PARTITION}')")
 
 
 def partition_of(path: str) -> str:
@@ -150,6 +152,10 @@ class Warehouse:
         paths = [p for p in state.paths if partitions is None or partition_of(p) in partitions]
         return self.read_directories(paths, state.schema_ddl)
 
+    def partitions(self, table: str) -> set[str]:
+        """The names of the partitions that hold a table's rows."""
+        return set(map(partition_of, self.current(table).paths))
+
     def read_directories(self, paths: Sequence[str], schema: StructType | str) -> DataFrame:
         """Scan data directories, given relative to the root."""
         return self.spark.read.schema(schema).parquet(*(f"{self.root}/{p}" for p in paths))

@@ -29,6 +29,11 @@ def odd_dir(tmp_path_factory):
     return write_odd_tables(tmp_path_factory.mktemp("odd"))
 
 
+@pytest.fixture(scope="session")
+def empty_dir(tmp_path_factory):
+    return write_odd_tables(tmp_path_factory.mktemp("empty"), empty=True)
+
+
 @pytest.fixture
 def clock():
     return Clock()

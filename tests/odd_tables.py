@@ -34,8 +34,8 @@ LISTS = ['["AA"]', '["Q1", "Q2"]', '["Q2",null,7,{"b":1,"a":[]}]', '[""]', "[]",
 LISTS += ['["7"]', "null", '{"k":"Q3"}', '["Q1",]', '["Q3"] x', "NaN", "[", "", None]
 # These include the reports' own cut-offs, and a time that New York's clocks skipped.
 MOMENTS = [datetime(2025, *parts) for parts in [(1, 1), (2, 1), (3, 1), (3, 2), (3, 9, 2, 30)]]
-MOMENTS += [datetime(2025, *parts) for parts in [(3, 30, 12), (3, 31), (3, 31, 12), (4, 1), (4, 2)]]
-MOMENTS += [datetime(2024, 12, 1), datetime(2025, 3, 31, 0, 0, 0, 1)]
+MOMENTS += [datetime(2025, *parts) for parts in [(3, 30, 12), (3, 31), (3, 31, 12), (4, 1)]]
+MOMENTS += [datetime(2024, 12, 1), datetime(2025, 4, 2), datetime(2025, 3, 31, 0, 0, 0, 1)]
 CIKS = ["0050000000", "0050000000", "0050000000", "0000000007", 7, None, ABSENT]
 FILINGS = ["a1", "a2", "a3", "a4", "a5", "A1", "", None]
 
@@ -86,13 +86,13 @@ CSV_LISTS = ['["A"]', '"[""A"", 1]"', '"{""b"":1,""a"":null}"', "null", "7", ""]
 CSV_LISTS += ['["A"', '["A"]]', "1 2", " ", '"[1,]"', "NaN"]
 
 
-def write_odd_tables(folder: Path, seed: int = 1) -> str:
-    """Write all input tables to a folder, and return it."""
+def write_odd_tables(folder: Path, seed: int = 1, empty: bool = False) -> str:
+    """Write all input tables, or only their schemas, to a folder, and return it."""
     for name, rows in _OddRows(seed).tables().items():
         columns = (column.split() for column in SCHEMAS[name].split(", "))
         schema = pa.schema({column: _ARROW_TYPES[kind] for column, kind in columns})
         table = pa.Table.from_pylist([dict(zip(schema.names, row)) for row in rows], schema)
-        pq.write_table(table, folder / f"{name}.parquet")
+        pq.write_table(schema.empty_table() if empty else table, folder / f"{name}.parquet")
     return str(folder)
 
 
@@ -194,7 +194,7 @@ class _OddRows:
         layouts = ["[{0},\n{1}]", " [ {0} , {1}, null, [1], 7 ]\n", "{0}", "{0}\n\n{1}\n"] * 3
         layouts += ["[{0},", "[{0},]", "[{0}] x", "[NaN]", "[]", "", "null", "{0}\n \n", "prose"]
         names, bodies = [], []
-        for prefix, values in {"report_index": ENTRY_VALUES, "report_attributes": FACT_VALUES}.items():
+        for prefix, values in [("report_index", ENTRY_VALUES), ("report_attributes", FACT_VALUES)]:
             for layout in layouts * 2:
                 ending = self.random.choice([".json.gz", ".json", "_2.jsonl", "/manifest.json"])
                 names.append(prefix + ending)

@@ -37,7 +37,7 @@ def test_the_newest_delivery_of_a_security_wins(spark, warehouse, tmp_path):
 
 def test_validation_describes_every_file(spark, tmp_path):
     cases = {
-        "array.json": ('[{}, [{}, {}], null]', "array", 3, 2),
+        "array.json": ("[{}, [{}, {}], null]", "array", 3, 2),
         "none.json": ("[]", "array", 0, 0),
         "single.json": (' {"a": []}\n', "single", 1, 0),
         "lines.jsonl.gz": (" {}\n\n7", "lines", 2, 1),
@@ -66,7 +66,8 @@ def test_the_daily_run_finishes_after_a_stop(spark, odd_dir, tmp_path, monkeypat
     cli.main(command)
 
     summary = spark.read.parquet(str(tmp_path / "out"))
-    rows = dict(read_feed(spark, odd_dir).where("ticker = 'BB'").groupBy("variable_name").count().collect())
+    prices = read_feed(spark, odd_dir).where("ticker = 'BB'")
+    rows = dict(prices.groupBy("variable_name").count().collect())
     expected = [
         ("price_performance", "BB", rows["Post-Market Close"]),
         ("volume_change", "BB", rows["Nasdaq Volume"]),

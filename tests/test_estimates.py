@@ -21,8 +21,9 @@ def folder(request, odd_dir):
 
 
 def test_return_quantiles_are_ratios_of_nearly_the_right_rank(spark, folder):
-    sql = "SELECT date_trunc('month', date)::DATE, list(ratio ORDER BY ratio) FROM ratios GROUP BY 1"
-    months = dict(run_sql(f"WITH {DAILY_VALUES} {sql}", folder).fetchall())
+    sql = f"""WITH {DAILY_VALUES}
+        SELECT date_trunc('month', date)::DATE, list(ratio ORDER BY ratio) FROM ratios GROUP BY 1"""
+    months = dict(run_sql(sql, folder).fetchall())
     for month, count, *quantiles in market.approx_return_quantiles(spark, folder).collect():
         ratios = months.pop(month)
         assert count == len(ratios) and quantiles == sorted(quantiles)
@@ -47,7 +48,8 @@ def test_tag_usage_is_within_five_percent(spark, folder):
 def test_frequent_measures_are_counted_exactly(spark, folder):
     sql = f"""WITH {FACTS}
         SELECT trim(lower(measure_description), ' ') AS measure, count(*) AS approx_count
-        FROM facts WHERE measure != '' GROUP BY 1 QUALIFY count(*) >= 0.0015 * sum(count(*)) OVER ()"""
+        FROM facts WHERE measure != '' GROUP BY 1
+        QUALIFY count(*) >= 0.0015 * sum(count(*)) OVER ()"""
     assert_matches_sql(vocabulary.frequent_measures(spark, folder), sql, folder)
 
 
@@ -73,8 +75,8 @@ def test_clusters_are_settled_and_beat_three_equal_bands(spark, folder):
     groups = [points[clusters == number] for number in range(3)]
     distances = np.array([((points - group.mean(0)) ** 2).sum(1) for group in groups])
     assert (distances.argmin(0) == clusters).all()
-    bands = np.array_split(points, 3)
-    assert distances.min(0).sum() <= sum(((band - band.mean(0)) ** 2).sum() for band in bands) + 1e-9
+    banded = sum(((band - band.mean(0)) ** 2).sum() for band in np.array_split(points, 3))
+    assert distances.min(0).sum() <= banded + 1e-9
 
 
 def test_split_adjustment_removes_every_halving_of_the_supplied_prices(spark):
@@ -110,7 +112,8 @@ def test_every_test_and_unlabelled_fact_gets_a_prediction(spark, folder):
     sql = f"""WITH {FACTS}
         SELECT doc_id, if(statement IS NULL, 'unlabelled', 'test') AS split, statement
         FROM facts WHERE statement IS NULL OR ends_with(cik, '7')"""
-    predicted = classifier.fact_statement_classifier(spark, folder).dropna(subset="predicted_statement")
+    predictions = classifier.fact_statement_classifier(spark, folder)
+    predicted = predictions.dropna(subset="predicted_statement")
     assert_matches_sql(predicted.drop("predicted_statement"), sql, folder)
 
 
@@ -129,5 +132,6 @@ def test_the_classifier_beats_the_commonest_label_without_seeing_test_labels(spa
 @pytest.mark.parametrize("label", [None, "Equity"])
 def test_the_classifier_copes_with_one_label_or_none(spark, odd_dir, label):
     only_label = F.when(F.col("statement").isNotNull(), F.lit(label).cast("string"))
-    predictions = classifier.classify_statements(read_facts(spark, odd_dir).withColumn("statement", only_label))
+    facts = read_facts(spark, odd_dir).withColumn("statement", only_label)
+    predictions = classifier.classify_statements(facts)
     assert_rows(predictions.select("predicted_statement").distinct(), [(label,)])

@@ -30,7 +30,8 @@ def test_json_types_and_keys(check):
     types = {'"7"': "string", "1.5": "number", "true": "boolean", "null": "null", None: None}
     check(variant.json_type(value), types | {"[{}]": "array", "{}": "object"})
     check(variant.is_object(value), {"{}": True, '{"a":1}': True, "[]": False, "null": False})
-    check(variant.object_keys(value), {'{"😀":1,"ｚ":null,"a":2}': ["a", "ｚ", "😀"], "[]": None})
+    keys = {'{"😀":1,"ｚ":null,"a":2}': ["a", "ｚ", "😀"], "[]": None}
+    check(variant.object_keys(value), keys)
 
 
 def test_text_of_a_member(check):

@@ -4,7 +4,6 @@ import bz2
 import gzip
 import hashlib
 import json
-import os
 
 import pyarrow as pa
 import pytest
@@ -84,7 +83,8 @@ def test_a_skipped_file_loads_once_it_is_repaired(warehouse, load):
     load(FILES, OnError.SKIP_FILE)
     assert numbers(warehouse) == [1, 2]
     assert load({}, OnError.SKIP_FILE).isEmpty()
-    assert_rows(load({"mixed.csv": "n\n3\n4\n"}, OnError.SKIP_FILE), [("mixed.csv", "loaded", 0, 2)])
+    repaired = load({"mixed.csv": "n\n3\n4\n"}, OnError.SKIP_FILE)
+    assert_rows(repaired, [("mixed.csv", "loaded", 0, 2)])
     assert numbers(warehouse) == [1, 2, 3, 4]
     assert load_history(warehouse, "numbers").count() == 4
 
@@ -141,5 +141,6 @@ def test_large_arrays_are_shared_out_and_a_late_break_voids_the_file(spark, ware
         listed = list_files(spark, write_files(stage, files))
         copy_into(warehouse, "documents", listed, JsonFormat(), OnError.SKIP_FILE)
     loaded = warehouse.read("documents")
-    assert_rows(loaded.selectExpr("count(*)", "count_if(v:n::int = _record_number)"), [(30001, 30000)])
+    counts = loaded.selectExpr("count(*)", "count_if(v:n::int = _record_number)")
+    assert_rows(counts, [(30_001, 30_000)])
     assert len(loaded.inputFiles()) > 1

@@ -43,7 +43,8 @@ def test_trailing_columns_equal_a_plain_window(skewed, lookback):
 
 
 @pytest.mark.parametrize(
-    ("operator", "aggregate"), [(windows.with_running_sum, F.sum), (windows.with_running_max, F.max)]
+    ("operator", "aggregate"),
+    [(windows.with_running_sum, F.sum), (windows.with_running_max, F.max)],
 )
 def test_running_columns_equal_a_plain_window(skewed, operator, aggregate):
     order = ["value", "time"]
@@ -115,9 +116,8 @@ def test_jaccard_join_finds_exactly_the_similar_pairs(spark, threshold):
     scores = (
         (i, j, len(x & y) / len(x | y)) for i, x in enumerate(left) for j, y in enumerate(right)
     )
-    sides = (
-        frame(spark, "id int, tokens array<int>", enumerate(map(list, sets))) for sets in (left, right)
-    )
+    schema = "id int, tokens array<int>"
+    sides = (frame(spark, schema, enumerate(map(list, sets))) for sets in (left, right))
     assert_rows(jaccard_join(*sides, threshold), [row for row in scores if row[2] >= threshold])
 
 

@@ -41,7 +41,8 @@ def test_an_input_that_is_needed_twice_is_scanned_once(spark, name):
 
 
 def test_a_lookup_in_a_summary_splits_a_hot_key(spark):
-    rows = spark.range(0, 60_000, 1, 8).selectExpr("if(id % 3 = 0, 0, id % 100) AS key", "sha1(string(id))")
+    key = "if(id % 3 = 0, 0, id % 100) AS key"
+    rows = spark.range(0, 60_000, 1, 8).selectExpr(key, "sha1(string(id))")
     small_tasks = {
         "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "100k",
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": "100k",

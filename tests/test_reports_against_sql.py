@@ -30,6 +30,7 @@ WITH_HOT_KEY_PATH = [
     "clone_lineage",
     "result_reuse_audit",
     "access_audit",
+    "warehouse_utilisation",
 ]
 
 
@@ -48,3 +49,8 @@ def test_on_odd_rows(spark, odd_dir, name):
 def test_when_nearly_every_key_counts_as_hot(spark, odd_dir, name):
     with configured(spark, {HOT_KEY_ROWS_SETTING: 2, SHORT_TIMELINE_SETTING: 1}):
         assert_matches_sql(REPORTS[name](spark, odd_dir), sql_of(name), odd_dir)
+
+
+@pytest.mark.parametrize("name", sorted(REPORTS))
+def test_empty_tables_give_an_empty_report(spark, empty_dir, name):
+    assert REPORTS[name](spark, empty_dir).collect() == []

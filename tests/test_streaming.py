@@ -5,7 +5,6 @@ from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
-from pyspark.sql import functions as F
 
 from tallyhouse.plans.account.access import AccessPolicy, audit, read_roles
 from tallyhouse.plans.filings.revenue import latest_segment_facts
@@ -41,8 +40,9 @@ def replay(spark, odd_dir, tmp_path, monkeypatch):
         job = define(*(spark.readStream.schema(SCHEMAS[t]).parquet(inboxes[t]) for t in tables))
         for part in ("= 0", "BETWEEN 1 AND 8", "= 9"):
             for table, inbox in inboxes.items():
-                rows = read_table(spark, odd_dir, table).withColumn("n", F.monotonically_increasing_id())
-                rows.where(f"n % 10 {part}").drop("n").write.mode("append").parquet(inbox)
+                rows = read_table(spark, odd_dir, table)
+                rows = rows.where(f"monotonically_increasing_id() % 10 {part}")
+                rows.write.mode("append").parquet(inbox)
             if part == "= 9":
                 die_after_next_commit(job, monkeypatch)
             catch_up(job)
@@ -58,7 +58,7 @@ def test_price_performance(spark, odd_dir, warehouse, replay):
             avg(close) OVER (PARTITION BY ticker ORDER BY date ROWS 4 PRECEDING)
                 AS five_day_moving_avg_price
         FROM closes SEMI JOIN company_metadata ON ticker = primary_ticker"""
-    assert_matches_sql(warehouse.read("daily").drop("received_at"), sql, odd_dir)
+    assert_matches_sql(prices.current_performance(warehouse, "daily"), sql, odd_dir)
 
 
 def test_weekly_volume(odd_dir, warehouse, replay):
@@ -67,7 +67,7 @@ def test_weekly_volume(odd_dir, warehouse, replay):
         SELECT ticker, date_trunc('week', date)::DATE AS week_start, count(*) AS volume_days,
             sum(volume) AS total_volume, max(volume) AS peak_volume
         FROM volumes GROUP BY 1, 2"""
-    assert_matches_sql(warehouse.read("weekly").drop("days"), sql, odd_dir)
+    assert_matches_sql(prices.weekly_volume(warehouse, "weekly"), sql, odd_dir)
 
 
 def test_segment_figures(spark, odd_dir, warehouse, replay):
@@ -82,9 +82,11 @@ def test_segment_figures(spark, odd_dir, warehouse, replay):
 
 def test_denials(spark, odd_dir, warehouse, replay):
     roles = read_roles(spark, odd_dir)
-    policy = AccessPolicy(*roles)
-    replay(["access_requests"], lambda rows: access.track_requests(rows, policy, warehouse, "hourly"))
 
+    def job(requests):
+        return access.track_requests(requests, AccessPolicy(*roles), warehouse, "hourly")
+
+    replay(["access_requests"], job)
     groups = {}
     for row in audit(read_table(spark, odd_dir, "access_requests"), *roles).collect():
         hour = row.ts.replace(minute=0, second=0, microsecond=0)

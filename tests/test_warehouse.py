@@ -141,6 +141,8 @@ def test_an_update_is_found_and_rolled_back(spark, warehouse, clock):
     assert recovery.remember_statement(warehouse) == accident
     assert spark.sql("SELECT session.query_id").first()[0] == accident
     assert_rows(recovery.read_before(warehouse, "t", accident), ROWS)
+    changes = recovery.changes_made_by(warehouse, "t", accident).where("id = 1")
+    assert_rows(changes, [("removed", 2, *ROWS[0]), ("added", 2, *OOPS[0])])
     recovery.roll_back(warehouse, "t", accident)
     assert_rows(warehouse.read("t"), ROWS)
     assert_rows(recovery.read_as_of(warehouse, "t", updated_at), OOPS)
@@ -194,6 +196,16 @@ def test_a_merge_rewrites_only_the_partitions_that_it_touches(spark, warehouse):
     assert_rows(warehouse.read("p"), [("a/b=%", 2, 9), rows[2], *changes])
 
 
+@pytest.mark.parametrize(("partition_by", "directories"), [(None, 1), ("id", 3)])
+def test_compaction_keeps_the_rows_in_fewer_files(spark, warehouse, partition_by, directories):
+    warehouse.create("c", SCHEMA, partition_by=partition_by)
+    for _ in range(3):
+        warehouse.append("c", frame(spark, SCHEMA, ROWS))
+    merge.compact(warehouse, "c")
+    assert len(warehouse.read("c").inputFiles()) == directories
+    assert_rows(warehouse.read("c"), ROWS * 3)
+
+
 def test_a_result_is_reused_until_it_expires_or_an_input_changes(spark, warehouse, clock):
     computed = []
 
@@ -239,9 +251,10 @@ def test_access_follows_a_roles_life(spark, warehouse, clock):
     for name in (roles.MEMBERS, roles.GRANTS):
         warehouse.create(name, SCHEMAS[name])
     cluster = ("USAGE", "WAREHOUSE", "compute")
+    users = frame(spark, "user_name string", [("ann",)])
     steps = [
         (lambda: None, "not_member"),
-        (lambda: roles.grant_role(warehouse, "dba", frame(spark, "user_name string", [("ann",)])), "no_grant"),
+        (lambda: roles.grant_role(warehouse, "dba", users), "no_grant"),
         (lambda: roles.grant_privileges(warehouse, "dba", [cluster, cluster]), "ok"),
         (lambda: roles.revoke_privileges(warehouse, "dba", [cluster]), "no_grant"),
         (lambda: roles.drop_role(warehouse, "dba"), "not_member"),
@@ -266,4 +279,5 @@ def test_tearing_down_twice_drops_each_table_once(spark, odd_dir, tmp_path, cloc
     original.write.parquet(log_path)
     dropped = clones.tear_down(spark, log_path, "__dev", clock()).count()
     assert dropped and clones.tear_down(spark, log_path, "__dev", clock()).isEmpty()
-    assert spark.read.parquet(log_path).select("seq").distinct().count() == original.count() + dropped
+    numbers = spark.read.parquet(log_path).select("seq").distinct()
+    assert numbers.count() == original.count() + dropped

@@ -3,8 +3,8 @@
 import json
 from datetime import date, datetime, timedelta
 
-from tallyhouse.plans.filings import revenue
-from tallyhouse.plans.filings.views import ATTRIBUTES, FIELDS, INDEX, filings_index_view, filings_preview
+from tallyhouse.plans.filings import revenue, views
+from tallyhouse.plans.filings.views import ATTRIBUTES, FIELDS, INDEX
 from tallyhouse.plans.filings.vocabulary import harmonise_labels
 from tallyhouse.plans.lookups.companies import all_companies, company_preview
 from tallyhouse.plans.prices.corrections import merge_prices
@@ -90,8 +90,8 @@ def test_one_companys_revenue_is_sorted_with_nulls_last(spark, odd_dir):
 
 def test_previews_are_rows_of_their_tables(spark):
     folder = data_dir("sf0.001")
-    entries = set(filings_preview(spark, folder).collect())
-    assert len(entries) == 20 and entries <= set(filings_index_view(spark, folder).collect())
+    entries = set(views.filings_preview(spark, folder).collect())
+    assert len(entries) == 20 and entries <= set(views.filings_index_view(spark, folder).collect())
     companies = company_preview(spark, folder).collect()
     assert len(companies) == 10 and set(companies) <= set(all_companies(spark, folder).collect())
 
@@ -120,7 +120,8 @@ def test_labels_are_harmonised_by_spelling_tag_and_category(spark):
 
     rows = [fact(cik, "Net sales", "NetSales", "Green teas") for cik in "123"]
     rows += [fact("4", "Revenues", "NetSales", "Acme green teas")] * 2
-    rows += [fact("5", "NET SALES ", None, " Green-teas\t"), fact("5", "Net income", "Income", "Teas")]
+    rows += [fact("5", "NET SALES ", None, " Green-teas\t")]
+    rows += [fact("5", "Net income", "Income", "Teas")]
     rows += [fact(None, None, None, "?"), fact("6", "Other", None, None)]
     labels = harmonise_labels(view(spark, ATTRIBUTES, "CIK MEASURE_DESCRIPTION TAG METADATA", rows))
     expected = [
