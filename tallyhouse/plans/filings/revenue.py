@@ -9,7 +9,15 @@ from tallyhouse.functions import numbers, variant
 from tallyhouse.functions.literals import literal
 from tallyhouse.operators.joins import lookup_join
 from tallyhouse.operators.ranking import latest_per_key
-from tallyhouse.plans.filings.views import FILING_KEY, IS_PERIODIC, read_entries, read_facts
+from tallyhouse.plans.filings.views import (
+    ATTRIBUTES,
+    FILING_KEY,
+    INDEX,
+    IS_PERIODIC,
+    open_view,
+    read_entries,
+    read_facts,
+)
 
 NET_SALES = "net sales"
 PRODUCT_KEY = "ProductOrService"
@@ -51,15 +59,9 @@ def segment_facts(
 
 
 def latest_segment_figures(
-    facts: DataFrame,
-    entries: DataFrame,
-    cik: str | None = None,
-    measure: str = NET_SALES,
-    segment_key: str = PRODUCT_KEY,
+    facts: DataFrame, entries: DataFrame, measure: str = NET_SALES, segment_key: str = PRODUCT_KEY
 ) -> DataFrame:
-    """The most recently filed value per period and segment, of one filer or of all."""
-    if cik is not None:
-        facts, entries = (rows.where(f"cik = {literal(cik)}") for rows in (facts, entries))
+    """The most recently filed value per filer, period and segment."""
     # Each filing enters once per name, so that repeated entries multiply no facts.
     named = [*FILING_KEY, "company_name"]
     filings = entries.where(IS_PERIODIC).select(*named, "filed_date", "form_type")
@@ -114,15 +116,15 @@ def quarterly_segment_revenue(
 ) -> DataFrame:
     """Quarterly net sales by product for every filer."""
     facts, entries = read_facts(spark, data_dir), read_entries(spark, data_dir)
-    return as_quarters(latest_segment_figures(facts, entries, None, measure, segment_key))
+    return as_quarters(latest_segment_figures(facts, entries, measure, segment_key))
 
 
 def company_segment_revenue(
     spark: SparkSession, data_dir: str, cik: str = DEFAULT_COMPANY
 ) -> DataFrame:
     """One company's quarterly net sales, sorted by product and date."""
-    facts, entries = read_facts(spark, data_dir), read_entries(spark, data_dir)
-    quarters = as_quarters(latest_segment_figures(facts, entries, cik))
+    facts, entries = (open_view(spark, data_dir, table, cik=cik) for table in (ATTRIBUTES, INDEX))
+    quarters = as_quarters(latest_segment_figures(facts, entries))
     return quarters.drop("cik", "period_start_date", "covered_qtrs").orderBy(
         F.asc_nulls_last("product"), F.asc_nulls_last("period_end_date")
     )

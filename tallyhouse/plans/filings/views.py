@@ -53,10 +53,20 @@ def read_documents(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     return spread(read_table(spark, data_dir, table), "doc_id")
 
 
-def open_view(spark: SparkSession, data_dir: str, table: str, strict: bool = False) -> DataFrame:
-    """Register a document table under its name, define ``<table>_view`` on it, and read that."""
-    read_documents(spark, data_dir, table).createOrReplaceTempView(table)
-    return documents.create_view(spark, f"{table}_view", table, FIELDS[table], strict)
+def open_view(
+    spark: SparkSession, data_dir: str, table: str, strict: bool = False, cik: str | None = None
+) -> DataFrame:
+    """Register a document table under its name, define ``<table>_view`` on it, and read that.
+
+    With ``cik``, the table's name gains ``_of_filer`` and the result has only that filer's
+    documents. Most others are ruled out without being parsed.
+    """
+    name, rows = table, read_documents(spark, data_dir, table)
+    if cik is not None:
+        name, rows = f"{table}_of_filer", documents.mentioning(rows, cik)
+    rows.createOrReplaceTempView(name)
+    view = documents.create_view(spark, f"{name}_view", name, FIELDS[table], strict)
+    return view if cik is None else view.where(view.cik == cik)
 
 
 def read_entries(spark: SparkSession, data_dir: str) -> DataFrame:

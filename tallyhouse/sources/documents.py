@@ -66,6 +66,16 @@ def is_unfit(name: str, kind: str) -> str:
     return f"{identifier(name)} IS NOT NULL AND {CONVERSIONS[kind](identifier(name))} IS NULL"
 
 
+def mentioning(documents: DataFrame, digits: str) -> DataFrame:
+    """Pass over, unparsed, the JSON texts in which no field can equal a string of digits.
+
+    A text stays if it contains the digits, or any digit written as an escape.
+    """
+    if not (digits.isascii() and digits.isdigit()):
+        return documents
+    return documents.where(F.col("v").contains(digits) | F.col("v").contains("\\u003"))
+
+
 def as_variant(documents: DataFrame) -> DataFrame:
     """A table of JSON texts with ``v`` parsed, ready to be stored. Invalid text becomes null."""
     return documents.withColumn("v", F.expr(variant.parse_json("v")))

@@ -27,6 +27,8 @@ ORIGIN_COLUMNS = {
 }
 ORIGIN_SCHEMA = ", ".join(f"{name} {kind}" for name, kind in ORIGIN_COLUMNS.items())
 
+# Each parsed row is a good record, a bad one, or the closing row of a file.
+_OUTCOME = "if(_field_count IS NULL, 'file', if(_bad_column IS NULL, 'good', 'bad')) AS _outcome"
 _REPORT_SCHEMA = (
     "file_path string, size_bytes bigint, modified_at timestamp_ntz, status string,"
     " record_count bigint, short_records bigint, long_records bigint, good_records bigint,"
@@ -69,11 +71,9 @@ def copy_into(
         if target.load_reports and not force:
             files = _new_files(files, load_history(warehouse, table))
         records = file_format.read(files, schema).selectExpr(
-            "* EXCEPT (_record)",
-            "if(_bad_column IS NOT NULL, _record, NULL) AS _record",
-            "if(_record IS NULL, 'file', if(_bad_column IS NULL, 'good', 'bad')) AS _outcome",
+            "* EXCEPT (_record)", "if(_bad_column IS NOT NULL, _record, NULL) AS _record"
         )
-        written = warehouse.write_directories(records, partition_by="_outcome")
+        written = warehouse.write_directories(records.selectExpr("*", _OUTCOME), "_outcome")
         warehouse.create_if_missing(f"{table}__rejects", records.schema)
         if not written:
             return warehouse.read_directories([], _REPORT_SCHEMA)
@@ -138,7 +138,7 @@ def rejected_records(warehouse: Warehouse, table: str) -> DataFrame:
         "_field_count AS field_count",
         "_record AS record_text",
         "struct(* EXCEPT (_file_path, _size_bytes, _modified_at, _record_number, _record, _error,"
-        " _field_count, _bad_column, _bad_text, _outcome)) AS fields",
+        " _field_count, _bad_column, _bad_text)) AS fields",
     )
 
 
@@ -149,6 +149,7 @@ def _new_files(files: DataFrame, seen: DataFrame) -> DataFrame:
 
 
 def _report(records: DataFrame, column_count: int, on_error: OnError) -> DataFrame:
+    records = records.selectExpr("*", _OUTCOME)
     counts = records.groupBy("_file_path", "_size_bytes", "_modified_at").agg(
         F.expr("max(_record_number) FILTER (WHERE _outcome = 'file') AS record_count"),
         F.expr(f"count_if(_field_count < {column_count}) AS short_records"),

@@ -15,7 +15,7 @@ import re
 from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
 from functools import cache
-from typing import TextIO
+from typing import NamedTuple, TextIO
 
 import pyarrow as pa
 from pyarrow.fs import FileInfo, FileSelector, FileSystem, FileType
@@ -36,11 +36,20 @@ PIECE_CHARS = 1 << 20
 LONGEST_RECORD = 128 << 20
 
 TASK_BYTES_SETTING = "spark.tallyhouse.stagedBytesPerTask"
-DEFAULT_TASK_BYTES = 64 << 20
+DEFAULT_TASK_BYTES = 32 << 20
+# Sharing out the records of a smaller file would cost more than it saves.
+_SMALL_FILE_BYTES = 1 << 20
 
 Splitter = Callable[[str, TextIO], Iterator[str]]
 
 
+class _Workload(NamedTuple):
+    files: DataFrame
+    tasks: int
+    # The condition that picks files larger than one task's share, if there are any.
+    is_oversized: str | None = None
+
+
 def list_files(
     spark: SparkSession, folder: str, pattern: str | None = None, sub_path: str = ""
 ) -> DataFrame:
@@ -114,8 +123,8 @@ def fingerprint_files(files: DataFrame) -> DataFrame:
                 }
             )
 
-    dealt, _ = _deal_to_tasks(files)
-    return dealt.mapInArrow(
+    files, tasks, _ = _measure(files)
+    return files.repartition(tasks).mapInArrow(
         fingerprint,
         "folder string, file_path string, detected_codec string, text_bytes bigint,"
         " line_feeds bigint, text_sha256 string",
@@ -151,12 +160,16 @@ def read_records(files: DataFrame, split: Splitter) -> DataFrame:
         "_file_path string, _size_bytes bigint, _modified_at timestamp_ntz,"
         " _record_number bigint, _record string, _error string"
     )
-    dealt, oversized_tasks = _deal_to_tasks(files)
-    if not oversized_tasks:
-        return dealt.mapInArrow(read, schema)
-    ordinary = dealt.where("NOT oversized").mapInArrow(read, schema)
-    oversized = dealt.where("oversized").mapInArrow(read, schema)
-    return ordinary.union(oversized.repartition(oversized_tasks, "_file_path", "_record_number"))
+    files, tasks, is_oversized = _measure(files)
+
+    def records_of(some: DataFrame) -> DataFrame:
+        return some.repartition(tasks).mapInArrow(read, schema)
+
+    if is_oversized is None:
+        return records_of(files)
+    oversized = records_of(files.where(is_oversized))
+    shared = oversized.repartition(tasks, "_file_path", "_record_number")
+    return records_of(files.where(f"NOT {is_oversized}")).union(shared)
 
 
 def read_more(text: TextIO, unfinished: str) -> str:
@@ -183,21 +196,19 @@ def _listing_work(filesystem: FileSystem, start: str, tasks: int) -> list[tuple[
     return work + [(path, True) for path in level]
 
 
-def _deal_to_tasks(files: DataFrame) -> tuple[DataFrame, int]:
-    """Fix the listing and share it out by volume; also say how many tasks oversized files need.
+def _measure(files: DataFrame) -> _Workload:
+    """Fix the listing, and work out how to share it among tasks.
 
     The checkpoint makes a retried task see the same files, even if the stage has changed since.
     """
-    spark = files.sparkSession
-    share = int(spark.conf.get(TASK_BYTES_SETTING, str(DEFAULT_TASK_BYTES)))
-    cores = spark.sparkContext.defaultParallelism
-    files = checkpoint(files.selectExpr("*", f"size_bytes > {share} AS oversized"))
-    count, total, oversized = files.selectExpr(
-        "count(*)", "coalesce(sum(size_bytes), 0)", "sum(size_bytes) FILTER (WHERE oversized)"
-    ).first()
-    tasks = min(count, max(cores, math.ceil(total / share)))
-    oversized_tasks = max(cores, math.ceil(oversized / share)) if oversized else 0
-    return files.repartition(max(tasks, 1)), oversized_tasks
+    spark, files = files.sparkSession, checkpoint(files)
+    total, largest = files.selectExpr("sum(size_bytes)", "max(size_bytes)").first()
+    if not total:
+        return _Workload(files, tasks=1)
+    task_bytes = int(spark.conf.get(TASK_BYTES_SETTING, str(DEFAULT_TASK_BYTES)))
+    tasks = max(spark.sparkContext.defaultParallelism, math.ceil(total / task_bytes))
+    share = min(task_bytes, max(total // tasks, _SMALL_FILE_BYTES))
+    return _Workload(files, tasks, f"size_bytes > {share}" if largest > share else None)
 
 
 def _locate(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[dict, FileSystem, str]]:

@@ -44,7 +44,7 @@ def serve_report(
         built_from = _json(request | {"states": [_state(warehouse, source) for source in inputs]})
         stored = warehouse.latest(table)
         reused = (
-            stored is not None
+            warehouse.exists(table)
             and stored.built_from == built_from
             and warehouse.clock() - stored.committed_at < lifetime
         )
@@ -85,8 +85,8 @@ class MaterializedView:
                 _store(warehouse, self.name, self.query(warehouse.read(self.source)), _json(now))
 
     def _built_from(self, warehouse: Warehouse) -> dict | None:
-        stored = warehouse.latest(self.name)
-        return json.loads(stored.built_from) if stored and stored.built_from else None
+        built_from = warehouse.exists(self.name) and warehouse.current(self.name).built_from
+        return json.loads(built_from) if built_from else None
 
 
 def _json(value: object) -> str:

@@ -191,7 +191,7 @@ class Warehouse:
             logs.check_retention(retention_hours)
             paths = []
             if isinstance(content, DataFrame):
-                paths = list(self.write_directories(content, partition_by).values())
+                paths = self._write_partitions(content, partition_by)
                 content = content.schema
             if isinstance(content, StructType):
                 content = StructType([StructField(f.name, f.dataType) for f in content]).toDDL()
@@ -256,29 +256,37 @@ class Warehouse:
             f"CAST({identifier(f.name)} AS {f.dataType.simpleString()}) AS {identifier(f.name)}"
             for f in StructType.fromDDL(state.schema_ddl)
         )
-        return list(self.write_directories(rows.selectExpr(*columns), state.partition_by).values())
+        return self._write_partitions(rows.selectExpr(*columns), state.partition_by)
 
-    def write_directories(self, rows: DataFrame, partition_by: str | None = None) -> dict[str, str]:
-        """Write rows without publishing them; return the new directories by partition name."""
+    def write_directories(self, rows: DataFrame, split_by: str | None = None) -> dict[str, str]:
+        """Write rows without publishing them, to a directory per value of the column ``split_by``.
+
+        Returns the directories by that value. Without ``split_by`` there is one, under ''.
+        """
         directory = f"data/{uuid.uuid4().hex}"
-        if partition_by is None:
-            rows.write.parquet(f"{self.root}/{directory}")
+        rows.write.parquet(f"{self.root}/{directory}", partitionBy=split_by)
+        if split_by is None:
             return {"": directory}
-        labelled = rows.withColumn(_PARTITION_COLUMN, partition_label(partition_by))
-        labelled.write.partitionBy(_PARTITION_COLUMN).parquet(f"{self.root}/{directory}")
         filesystem, folder = connect(f"{self.root}/{directory}")
-        entries = filesystem.get_file_info(FileSelector(folder))
-        paths = sorted(f"{directory}/{entry.base_name}" for entry in entries)
-        return {partition_of(path): path for path in paths if partition_of(path)}
+        names = sorted(entry.base_name for entry in filesystem.get_file_info(FileSelector(folder)))
+        return {
+            unquote(name.removeprefix(f"{split_by}=")): f"{directory}/{name}"
+            for name in names
+            if name.startswith(f"{split_by}=")
+        }
+
+    def _write_partitions(self, rows: DataFrame, partition_by: str | None) -> list[str]:
+        if partition_by is None:
+            return list(self.write_directories(rows).values())
+        labelled = rows.withColumn(_PARTITION_COLUMN, partition_label(partition_by))
+        return list(self.write_directories(labelled, _PARTITION_COLUMN).values())
 
     def _directories_with(self, table: str, condition: str) -> set[str]:
-        paths = self.current(table).paths
-        if not paths:
+        if not self.current(table).paths:
             return set()
-        files = self.read(table).where(condition).selectExpr("_metadata.file_path AS file")
-        depth = paths[0].count("/") + 1
-        directory = f"substring_index(substring_index(file, '/', -{depth + 1}), '/', {depth})"
-        return {unquote(row[0]) for row in files.selectExpr(directory).distinct().collect()}
+        directory = F.regexp_extract("_metadata.file_path", ".*/(data/.+)/[^/]+", 1)
+        found = self.read(table).where(condition).select(directory).distinct()
+        return {unquote(row[0]) for row in found.collect()}
 
     # Committing
 
@@ -290,7 +298,12 @@ class Warehouse:
         """
         with self._lock:
             if self._open is not None:
-                yield self._open.query_id
+                made_before = len(self._open.changes)
+                try:
+                    yield self._open.query_id
+                except BaseException:
+                    del self._open.changes[made_before:]
+                    raise
                 return
             self._catch_up()
             statement = self._open = _Statement()

@@ -133,6 +133,7 @@ class _OddRows:
         texts = [self.document(values) for _ in range(count)] + NOT_OBJECTS
         arrivals = [datetime(2023, 6, 1), datetime(2024, 1, 1), *MOMENTS[:5]]
         texts += texts[::7]
+        texts[::5] = [text.replace('"005', '"\\u00300\\u0035') for text in texts[::5]]
         return [(n, None, self.random.choice(arrivals), text) for n, text in enumerate(texts)]
 
     def companies(self) -> list[tuple]:

@@ -11,7 +11,7 @@ import pytest
 from tallyhouse.sources.formats import CsvFormat, JsonFormat
 from tallyhouse.sources.loading import LoadError, OnError, copy_into, load_history, rejected_records
 from tallyhouse.sources.stage import TASK_BYTES_SETTING, fingerprint_files, inventory, list_files
-from tallyhouse.warehouse import branches, recovery
+from tallyhouse.warehouse import branches, merge, recovery
 from tallyhouse.warehouse.tables import Warehouse
 from tests.helpers import assert_rows, configured, frame, write_files
 
@@ -133,6 +133,31 @@ def test_a_load_that_dies_before_its_commit_is_redone(warehouse, load):
     assert numbers(warehouse) == [1, 2, 3]
 
 
+def test_a_task_that_fails_halfway_is_retried_without_repeats(spark, warehouse, stage, tmp_path):
+    failed_once = tmp_path / "failed once"
+
+    class Unreliable(CsvFormat):
+        def split(self, file_path, text):
+            yield from super().split(file_path, text)
+            if file_path == "long.csv" and not failed_once.exists():
+                failed_once.touch()
+                raise ConnectionResetError
+
+    warehouse.create("lines", "text string")
+    files = {"long.csv": "text\n" + f"{'x' * 1000}\n" * 5000, "short.csv": "text\ny"}
+    copy_into(warehouse, "lines", list_files(spark, write_files(stage, files)), Unreliable())
+    assert failed_once.exists() and warehouse.read("lines").count() == 5001
+
+
+def test_loaded_and_appended_rows_are_updated_and_compacted_alike(spark, warehouse, load):
+    load(FILES)
+    warehouse.append("numbers", frame(spark, "n int", [(4,)]))
+    warehouse.update("numbers", {"n": "-n"}, where="n > 2")
+    load({"more.csv": "n\n5"})
+    merge.compact(warehouse, "numbers")
+    assert numbers(warehouse) == [-4, -3, 1, 2, 5] and len(warehouse.current("numbers").paths) == 1
+
+
 def test_large_arrays_are_shared_out_and_a_late_break_voids_the_file(spark, warehouse, stage):
     array = json.dumps([{"n": number, "note": "x" * 100} for number in range(1, 30_001)])
     files = {"whole.json": gzip.compress(array.encode()), "cut.json": array[:-1], "one.json": "7"}

@@ -1,6 +1,11 @@
-"""Every report with a fixed result equals its independent statement in DuckDB SQL."""
+"""Every report with a fixed result equals its independent statement in DuckDB SQL.
+
+The reports run on the supplied tables, on odd rows, on odd rows with nearly every key treated as
+hot, and on empty tables, where every report must be empty.
+"""
 
 import importlib
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
@@ -32,25 +37,34 @@ WITH_HOT_KEY_PATH = [
     "access_audit",
     "warehouse_utilisation",
 ]
+EVERYTHING_IS_HOT = {HOT_KEY_ROWS_SETTING: 2, SHORT_TIMELINE_SETTING: 1}
+CASES = [
+    *((name, tables) for tables in ("supplied", "odd") for name in WITH_SQL),
+    *((name, "hot") for name in WITH_HOT_KEY_PATH),
+    *((name, "empty") for name in sorted(REPORTS)),
+]
 
 
-@pytest.mark.parametrize("name", WITH_SQL)
-def test_on_the_supplied_tables(spark, name):
-    folder = data_dir("sf0.001")
-    assert_matches_sql(REPORTS[name](spark, folder), sql_of(name), folder)
-
-
-@pytest.mark.parametrize("name", WITH_SQL)
-def test_on_odd_rows(spark, odd_dir, name):
-    assert_matches_sql(REPORTS[name](spark, odd_dir), sql_of(name), odd_dir)
+@pytest.fixture(scope="module")
+def outcomes(request, spark, odd_dir, empty_dir):
+    """The selected cases, run side by side: each is too small to keep the cores busy."""
+    folders = {"supplied": data_dir("sf0.001"), "odd": odd_dir, "hot": odd_dir, "empty": empty_dir}
 
+    def check(name, tables):
+        session = spark.newSession()
+        with configured(session, EVERYTHING_IS_HOT if tables == "hot" else {}):
+            result = REPORTS[name](session, folders[tables])
+            if tables == "empty":
+                assert result.collect() == []
+            else:
+                assert_matches_sql(result, sql_of(name), folders[tables])
 
-@pytest.mark.parametrize("name", WITH_HOT_KEY_PATH)
-def test_when_nearly_every_key_counts_as_hot(spark, odd_dir, name):
-    with configured(spark, {HOT_KEY_ROWS_SETTING: 2, SHORT_TIMELINE_SETTING: 1}):
-        assert_matches_sql(REPORTS[name](spark, odd_dir), sql_of(name), odd_dir)
+    selected = [item for item in request.session.items if item.module is request.module]
+    pool = ThreadPoolExecutor(max_workers=4)
+    yield {item.nodeid: pool.submit(check, **item.callspec.params) for item in selected}
+    pool.shutdown(cancel_futures=True)
 
 
-@pytest.mark.parametrize("name", sorted(REPORTS))
-def test_empty_tables_give_an_empty_report(spark, empty_dir, name):
-    assert REPORTS[name](spark, empty_dir).collect() == []
+@pytest.mark.parametrize(("name", "tables"), CASES)
+def test_report(request, outcomes, name, tables):
+    outcomes[request.node.nodeid].result()

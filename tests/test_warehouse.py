@@ -10,7 +10,7 @@ from tallyhouse.plans.account import access, catalog, clones
 from tallyhouse.sources import documents
 from tallyhouse.sources.tables import SCHEMAS
 from tallyhouse.warehouse import branches, merge, recovery, roles
-from tallyhouse.warehouse.results import MaterializedView, serve_report
+from tallyhouse.warehouse.results import RESULTS_NAMESPACE, MaterializedView, serve_report
 from tallyhouse.warehouse.tables import TableError, Warehouse
 from tests.helpers import assert_rows, frame
 
@@ -70,6 +70,15 @@ def test_a_statement_publishes_all_of_its_changes_or_none(spark, warehouse):
     assert not warehouse.exists("u")
 
 
+def test_a_failed_step_leaves_nothing_in_the_statement_that_carries_on(warehouse):
+    with warehouse.statement("outer"):
+        warehouse.create("u", SCHEMA)
+        with pytest.raises(ZeroDivisionError), warehouse.statement("inner"):
+            warehouse.drop("t")
+            raise ZeroDivisionError
+    assert warehouse.exists("t") and warehouse.exists("u")
+
+
 def test_a_writer_that_was_overtaken_fails(spark, warehouse):
     with pytest.raises(TableError, match="another session"), warehouse.statement("slow"):
         warehouse.update("t", {"name": "'oops'"})
@@ -225,6 +234,8 @@ def test_a_result_is_reused_until_it_expires_or_an_input_changes(spark, warehous
     warehouse.update("t", {"name": "'oops'"})
     assert_rows(serve().rows, OOPS[:3])
     assert serve().reused and computed == [0, 1, 0, 0]
+    branches.drop_namespace(warehouse, RESULTS_NAMESPACE)
+    assert not serve().reused
 
 
 def test_a_materialized_view_is_refreshed_from_new_rows_only(spark, warehouse):

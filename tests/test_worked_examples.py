@@ -75,7 +75,7 @@ def test_quarterly_revenue(spark):
     facts = view(spark, ATTRIBUTES, keys, [("1", *fact) for fact in outcomes])
     entries = view(spark, INDEX, "CIK ADSH FORM_TYPE FILED_DATE", [("1", *f) for f in filings * 2])
 
-    quarters = revenue.as_quarters(revenue.latest_segment_figures(facts, entries, cik="1"))
+    quarters = revenue.as_quarters(revenue.latest_segment_figures(facts, entries))
     expected = [(value,) for value in outcomes.values() if value is not dropped]
     assert_rows(quarters.select("quarterly_value"), expected)
     costs = revenue.latest_segment_figures(facts, entries, measure="Cost of Sales")
