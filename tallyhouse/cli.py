@@ -36,8 +36,8 @@ def main(argv: Sequence[str] | None = None) -> None:
     """Run one command."""
     arguments = _parser().parse_args(argv)
     if arguments.command == "list":
-        for name, report in sorted(reports().items()):
-            print(f"{name:30}{inspect.getdoc(report).splitlines()[0]}")
+        described = sorted((name, inspect.getdoc(report)) for name, report in reports().items())
+        print("\n".join(f"{name:30}{text.splitlines()[0]}" for name, text in described))
         return
 
     logging.basicConfig(format="%(asctime)s %(message)s")

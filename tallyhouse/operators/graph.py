@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import batched
 
 import numpy as np
 import pandas as pd
@@ -12,6 +13,9 @@ from pyspark.sql import functions as F
 from tallyhouse.operators.joins import lookup_join
 from tallyhouse.session import checkpoint
 
+# How many Arrow batches of links a task holds at a time: by default 300,000 links.
+_BATCHES_AT_ONCE = 30
+
 
 def trace_roots(links: DataFrame) -> DataFrame:
     """Follow ``(node, parent)`` links to the top; return ``(node, parent, root, depth)``.
@@ -82,8 +86,8 @@ def _are_stars(links: DataFrame) -> bool:
 
 
 def _shorten_chains(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Link each node to the least one it reaches within its batch, which saves whole passes."""
-    for links in batches:
+    """Link each node to the least one it reaches among nearby links, which saves whole passes."""
+    for links in map(pd.concat, batched(batches, _BATCHES_AT_ONCE)):
         codes, names = pd.factorize(pd.concat([links["node"], links["parent"]]), sort=True)
         ends = codes.reshape(2, -1)
         least = np.arange(len(names))

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.operators.joins import lookup_join
 from tallyhouse.operators.windows import with_running_max
+from tallyhouse.session import checkpoint
 
 SHORT_TIMELINE_SETTING = "spark.tallyhouse.shortTimelineEvents"
 DEFAULT_SHORT_TIMELINE = 256
@@ -52,5 +53,6 @@ class Timeline:
         both = rows.selectExpr("*", f"{time} AS _time", "true AS _is_row").unionByName(
             events.selectExpr("*", "false AS _is_row"), allowMissingColumns=True
         )
-        answered = with_running_max(both, self._keys, ["_time", "_is_row"], name, F.col("_value"))
+        order = ["_time", "_is_row"]
+        answered = with_running_max(checkpoint(both), self._keys, order, name, F.col("_value"))
         return answered.where("_is_row").drop("_time", "_value", "_is_row")

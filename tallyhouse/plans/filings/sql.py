@@ -330,3 +330,33 @@ SELECT doc_id, try_strptime(filed, {_DAY_FORMATS})::DATE AS filed_date,
         AS TIMESTAMP) AS timestamp_accepted
 FROM parts
 """
+
+FREQUENT_MEASURES = f"""
+WITH {FACTS}
+SELECT trim(lower(measure_description), ' ') AS measure, count(*) AS approx_count
+FROM facts WHERE measure != '' GROUP BY 1 QUALIFY count(*) >= 0.0015 * sum(count(*)) OVER ()
+"""
+
+# The exact values behind the estimates and the models.
+
+EXACT_TAG_USAGE = f"""
+WITH {FACTS}
+SELECT tag, year(period_end_date) AS period_year, count(*) AS fact_count,
+    count(DISTINCT cik) AS filers, count(DISTINCT adsh) AS filings
+FROM facts WHERE tag IS NOT NULL AND period_end_date IS NOT NULL
+GROUP BY GROUPING SETS ((tag, period_year), (tag))
+"""
+
+HELD_OUT_SALES = f"""
+WITH {SALES}
+SELECT cik, product, max(period_end_date) AS period_end_date,
+    list(value ORDER BY period_end_date)[-1] AS actual_value,
+    list(value ORDER BY period_end_date)[-2] AS naive_value
+FROM sales WHERE covered_qtrs = 1 GROUP BY 1, 2 HAVING count(*) >= 6
+"""
+
+FACTS_TO_CLASSIFY = f"""
+WITH {FACTS}
+SELECT doc_id, if(statement IS NULL, 'unlabelled', 'test') AS split, statement
+FROM facts WHERE statement IS NULL OR ends_with(cik, '7')
+"""

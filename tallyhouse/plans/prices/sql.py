@@ -126,3 +126,20 @@ FROM stock_price_timeseries
 WHERE ticker IS NOT NULL AND date IS NOT NULL AND variable_name IS NOT NULL AND isfinite(value)
 GROUP BY 1, 2, 3
 """
+
+# The exact values behind the estimates and the clusters.
+
+DAILY_RATIOS = f"WITH {DAILY_VALUES} SELECT * FROM ratios"
+
+SORTED_RATIOS_BY_MONTH = f"""
+WITH {DAILY_VALUES}
+SELECT date_trunc('month', date)::DATE, list(ratio ORDER BY ratio) FROM ratios GROUP BY 1
+"""
+
+TICKER_BEHAVIOUR = f"""
+WITH {DAILY_VALUES},
+moves AS (
+    SELECT ticker, avg(abs(ratio - 1)) AS mean_move FROM closes GROUP BY 1 HAVING count(*) > 20),
+trading AS (SELECT ticker, avg(ln(1 + volume)) AS mean_log_volume FROM volumes GROUP BY 1)
+SELECT * FROM moves JOIN trading USING (ticker)
+"""

@@ -15,6 +15,7 @@ from pyspark.sql.types import StructType
 
 from tallyhouse.functions.literals import identifier
 from tallyhouse.sources.formats import CsvFormat, JsonFormat
+from tallyhouse.sources.stage import LISTING_SCHEMA
 from tallyhouse.warehouse.tables import Warehouse
 
 logger = logging.getLogger(__name__)
@@ -30,9 +31,9 @@ ORIGIN_SCHEMA = ", ".join(f"{name} {kind}" for name, kind in ORIGIN_COLUMNS.item
 # Each parsed row is a good record, a bad one, or the closing row of a file.
 _OUTCOME = "if(_field_count IS NULL, 'file', if(_bad_column IS NULL, 'good', 'bad')) AS _outcome"
 _REPORT_SCHEMA = (
-    "file_path string, size_bytes bigint, modified_at timestamp_ntz, status string,"
-    " record_count bigint, short_records bigint, long_records bigint, good_records bigint,"
-    " bad_records bigint, error string, rows_loaded bigint"
+    f"{LISTING_SCHEMA}, status string, record_count bigint, short_records bigint,"
+    " long_records bigint, good_records bigint, bad_records bigint, error string,"
+    " rows_loaded bigint"
 )
 
 
@@ -74,7 +75,9 @@ def copy_into(
             "* EXCEPT (_record)", "if(_bad_column IS NOT NULL, _record, NULL) AS _record"
         )
         written = warehouse.write_directories(records.selectExpr("*", _OUTCOME), "_outcome")
-        warehouse.create_if_missing(f"{table}__rejects", records.schema)
+        rejects = f"{table}__rejects"
+        if not (target.load_reports and warehouse.exists(rejects)):
+            warehouse.create(rejects, records.schema, or_replace=True)
         if not written:
             return warehouse.read_directories([], _REPORT_SCHEMA)
 
@@ -92,7 +95,7 @@ def copy_into(
             table, "load", target.paths + paths, load_reports=[*target.load_reports, *report_paths]
         )
         if "bad" in written:
-            warehouse.attach(f"{table}__rejects", [written["bad"]])
+            warehouse.attach(rejects, [written["bad"]])
     return report
 
 
@@ -129,7 +132,7 @@ def load_history(warehouse: Warehouse, table: str, recount: bool = False) -> Dat
 
 
 def rejected_records(warehouse: Warehouse, table: str) -> DataFrame:
-    """The bad records of all loads into a table: where, why, and what they held."""
+    """The bad records since the table started afresh: where, why, and what they held."""
     return warehouse.read(f"{table}__rejects").selectExpr(
         "_file_path AS file_path",
         "_record_number AS record_number",
@@ -137,20 +140,22 @@ def rejected_records(warehouse: Warehouse, table: str) -> DataFrame:
         "_bad_text AS field_text",
         "_field_count AS field_count",
         "_record AS record_text",
-        "struct(* EXCEPT (_file_path, _size_bytes, _modified_at, _record_number, _record, _error,"
-        " _field_count, _bad_column, _bad_text)) AS fields",
+        "struct(* EXCEPT (_folder, _file_path, _size_bytes, _modified_at, _record_number, _record,"
+        " _error, _field_count, _bad_column, _bad_text)) AS fields",
     )
 
 
 def _new_files(files: DataFrame, seen: DataFrame) -> DataFrame:
-    same_file = """staged.file_path = seen.file_path AND (seen.status = 'loaded'
-        OR staged.size_bytes = seen.size_bytes AND staged.modified_at = seen.modified_at)"""
+    same_file = """staged.folder = seen.folder AND staged.file_path = seen.file_path
+        AND (seen.status = 'loaded'
+            OR staged.size_bytes = seen.size_bytes AND staged.modified_at = seen.modified_at)"""
     return files.alias("staged").join(seen.alias("seen"), F.expr(same_file), "anti")
 
 
 def _report(records: DataFrame, column_count: int, on_error: OnError) -> DataFrame:
     records = records.selectExpr("*", _OUTCOME)
-    counts = records.groupBy("_file_path", "_size_bytes", "_modified_at").agg(
+    file = ["folder", "file_path", "size_bytes", "modified_at"]
+    counts = records.groupBy(*(F.expr(f"_{name} AS {name}") for name in file)).agg(
         F.expr("max(_record_number) FILTER (WHERE _outcome = 'file') AS record_count"),
         F.expr(f"count_if(_field_count < {column_count}) AS short_records"),
         F.expr(f"count_if(_field_count > {column_count}) AS long_records"),
@@ -160,11 +165,9 @@ def _report(records: DataFrame, column_count: int, on_error: OnError) -> DataFra
     )
     loads = "error IS NULL" if on_error is OnError.CONTINUE else "error IS NULL AND bad_records = 0"
     return counts.selectExpr(
-        "_file_path AS file_path",
-        "_size_bytes AS size_bytes",
-        "_modified_at AS modified_at",
+        *file,
         f"if({loads}, 'loaded', 'failed') AS status",
-        "* EXCEPT (_file_path, _size_bytes, _modified_at)",
+        f"* EXCEPT ({', '.join(file)})",
         f"if({loads}, good_records, 0L) AS rows_loaded",
     )
 

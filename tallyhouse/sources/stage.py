@@ -12,9 +12,11 @@ import hashlib
 import io
 import math
 import re
+from collections import deque
 from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
-from functools import cache
+from functools import cache, reduce
+from itertools import batched
 from typing import NamedTuple, TextIO
 
 import pyarrow as pa
@@ -25,6 +27,11 @@ from pyspark.sql import functions as F
 from tallyhouse.filesystem import connect, qualify
 from tallyhouse.session import checkpoint
 
+LISTING_SCHEMA = "folder string, file_path string, size_bytes bigint, modified_at timestamp_ntz"
+# How much of a tree one task lists, counted in the pages that an object store returns.
+LISTING_REQUESTS = 250
+_ENTRIES_PER_REQUEST = 1000
+
 # How a file starts under each compression codec.
 CODEC_SIGNATURES = {
     "gzip": rb"\x1f\x8b",
@@ -56,33 +63,25 @@ def list_files(
     """``(folder, file_path, size_bytes, modified_at)`` for the files of a stage, at any depth.
 
     ``sub_path`` narrows the listing to one file or sub-folder, and ``pattern`` to the files whose
-    whole stage-relative path matches it. No file is opened. Sub-folders are listed by tasks.
+    whole stage-relative path matches it. No file is opened.
+
+    Tasks do the listing. One that meets more than its share of a tree hands back the sub-folders
+    that it has not reached, and these are dealt out afresh, so no shape of tree holds up one task.
     """
     folder = qualify(spark, folder)
     filesystem, root = connect(folder)
     if filesystem.get_file_info(root).type != FileType.Directory:
         raise FileNotFoundError(f"no stage folder at {folder}")
-    start = f"{root}/{sub_path.strip('/')}".rstrip("/")
-    work = _listing_work(filesystem, start, spark.sparkContext.defaultParallelism)
-
-    def list_paths(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        task_filesystem, _ = connect(folder)
-        for batch in batches:
-            for item in batch.to_pylist():
-                files = [entry for entry in _entries(task_filesystem, **item) if entry.is_file]
-                yield pa.record_batch(
-                    {
-                        "file_path": pa.array([f.path[len(root) + 1 :] for f in files], "string"),
-                        "size_bytes": pa.array([f.size for f in files], "int64"),
-                        "modified_at": pa.array([f.mtime for f in files], "timestamp[us]"),
-                    }
-                )
-
-    files = (
-        spark.createDataFrame(work, "path string, recursive boolean")
-        .mapInArrow(list_paths, "file_path string, size_bytes bigint, modified_at timestamp_ntz")
-        .select(F.lit(folder).alias("folder"), "*")
-    )
+
+    def explore(paths: DataFrame) -> DataFrame:
+        return checkpoint(paths.mapInArrow(_explore, f"{LISTING_SCHEMA}, is_file boolean"))
+
+    # Made from an RDD, so that Spark does not take all that follows for one row and broadcast it.
+    start = spark.sparkContext.parallelize([(folder, sub_path.strip("/"))], numSlices=1)
+    passes = [explore(spark.createDataFrame(start, "folder string, file_path string"))]
+    while not (unreached := passes[-1].where("NOT is_file")).isEmpty():
+        passes.append(explore(unreached.repartition(spark.sparkContext.defaultParallelism)))
+    files = reduce(DataFrame.union, passes).where("is_file").drop("is_file")
     return files if pattern is None else files.where(path_matches(pattern))
 
 
@@ -157,7 +156,7 @@ def read_records(files: DataFrame, split: Splitter) -> DataFrame:
             yield _record_rows(file, count, [None], error)
 
     schema = (
-        "_file_path string, _size_bytes bigint, _modified_at timestamp_ntz,"
+        "_folder string, _file_path string, _size_bytes bigint, _modified_at timestamp_ntz,"
         " _record_number bigint, _record string, _error string"
     )
     files, tasks, is_oversized = _measure(files)
@@ -179,21 +178,32 @@ def read_more(text: TextIO, unfinished: str) -> str:
     return text.read(max(PIECE_CHARS, len(unfinished)))
 
 
-def _entries(filesystem: FileSystem, path: str, recursive: bool) -> list[FileInfo]:
-    info = filesystem.get_file_info(path)
-    if info.type != FileType.Directory:
-        return [info]
-    return filesystem.get_file_info(FileSelector(path, recursive=recursive))
+def _explore(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for start, filesystem, path in _locate(batches):
+        root = path.removesuffix(start["file_path"])
+        for found in batched(_walk(filesystem, path.rstrip("/")), 10_000):
+            yield pa.record_batch(
+                {
+                    "folder": [start["folder"]] * len(found),
+                    "file_path": [entry.path.removeprefix(root) for entry in found],
+                    "size_bytes": pa.array([entry.size for entry in found], "int64"),
+                    "modified_at": pa.array([entry.mtime for entry in found], "timestamp[us]"),
+                    "is_file": [entry.is_file for entry in found],
+                }
+            )
 
 
-def _listing_work(filesystem: FileSystem, start: str, tasks: int) -> list[tuple[str, bool]]:
-    """Paths to list, and whether in depth. Descends until there is a sub-folder for each task."""
-    work, level = [], [start]
-    while 0 < len(level) < tasks:
-        work += [(path, False) for path in level]
-        entries = (entry for path in level for entry in _entries(filesystem, path, False))
-        level = [entry.path for entry in entries if entry.type == FileType.Directory]
-    return work + [(path, True) for path in level]
+def _walk(filesystem: FileSystem, path: str) -> Iterator[FileInfo]:
+    """The files at or under a path, and then any folders that the limit left unvisited."""
+    entries, waiting, requests = [filesystem.get_file_info(path)], deque(), 0
+    while True:
+        yield from (entry for entry in entries if entry.is_file)
+        waiting.extend(entry for entry in entries if entry.type == FileType.Directory)
+        if not waiting or requests >= LISTING_REQUESTS:
+            yield from waiting
+            return
+        entries = filesystem.get_file_info(FileSelector(waiting.popleft().path))
+        requests += 1 + len(entries) // _ENTRIES_PER_REQUEST
 
 
 def _measure(files: DataFrame) -> _Workload:
@@ -259,6 +269,7 @@ def _record_rows(
 
     return pa.record_batch(
         {
+            "_folder": repeated(file["folder"], "string"),
             "_file_path": repeated(file["file_path"], "string"),
             "_size_bytes": repeated(file["size_bytes"], "int64"),
             "_modified_at": repeated(file["modified_at"], "timestamp[us]"),

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from tallyhouse.filesystem import qualify
+from tallyhouse.operators.ranking import latest_per_key
 from tallyhouse.sources.formats import CsvFormat, JsonFormat
 from tallyhouse.sources.loading import OnError, copy_into
 from tallyhouse.sources.stage import path_matches
@@ -53,12 +54,14 @@ def autoload(
 ) -> DataStreamWriter:
     """Append each arriving file to an existing table once, setting bad records aside.
 
-    The table's own record of loaded files decides what is new, so this job and batch loads can
-    take turns on one table.
+    ``arrivals`` is a stream with the columns of a listing. It can come from :func:`watch_stage`,
+    or from the storage's own notices of new files, which saves listing a large stage again and
+    again. The table's record of loaded files decides what is new, so a notice may repeat, and
+    this job and batch loads can take turns on one table.
     """
-    return into_warehouse(
-        arrivals,
-        warehouse,
-        table,
-        lambda files: copy_into(warehouse, table, files, file_format, on_error),
-    )
+
+    def load(notices: DataFrame) -> None:
+        files = latest_per_key(notices, ["folder", "file_path"], ["modified_at"])
+        copy_into(warehouse, table, files, file_format, on_error)
+
+    return into_warehouse(arrivals, warehouse, table, load)

@@ -39,3 +39,8 @@ def track_segment_figures(
         upsert_latest(warehouse, table, checkpoint(batch), FIGURE_KEY, FILING_ORDER)
 
     return into_warehouse(filed, warehouse, table, merge)
+
+
+def current_segment_figures(warehouse: Warehouse, table: str) -> DataFrame:
+    """The result of :func:`track_segment_figures` so far."""
+    return warehouse.read(table).drop("form_type")

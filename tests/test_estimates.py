@@ -5,12 +5,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallyhouse.plans.filings import classifier, forecast, vocabulary
+from tallyhouse.plans.filings import sql as filing_sql
 from tallyhouse.plans.filings.sales import read_sales
-from tallyhouse.plans.filings.sql import FACTS, SALES
 from tallyhouse.plans.filings.views import read_facts
 from tallyhouse.plans.prices import market
+from tallyhouse.plans.prices import sql as price_sql
 from tallyhouse.plans.prices.history import split_adjusted_prices
-from tallyhouse.plans.prices.sql import DAILY_VALUES
 from tallyhouse.session import checkpoint
 from tests.helpers import assert_matches_sql, assert_rows, data_dir, run_sql
 
@@ -21,9 +21,7 @@ def folder(request, odd_dir):
 
 
 def test_return_quantiles_are_ratios_of_nearly_the_right_rank(spark, folder):
-    sql = f"""WITH {DAILY_VALUES}
-        SELECT date_trunc('month', date)::DATE, list(ratio ORDER BY ratio) FROM ratios GROUP BY 1"""
-    months = dict(run_sql(sql, folder).fetchall())
+    months = dict(run_sql(price_sql.SORTED_RATIOS_BY_MONTH, folder).fetchall())
     for month, count, *quantiles in market.approx_return_quantiles(spark, folder).collect():
         ratios = months.pop(month)
         assert count == len(ratios) and quantiles == sorted(quantiles)
@@ -34,27 +32,15 @@ def test_return_quantiles_are_ratios_of_nearly_the_right_rank(spark, folder):
 
 
 def test_tag_usage_is_within_five_percent(spark, folder):
-    sql = f"""WITH {FACTS}
-        SELECT tag, year(period_end_date) AS y, count(*), count(DISTINCT cik), count(DISTINCT adsh)
-        FROM facts WHERE tag IS NOT NULL AND period_end_date IS NOT NULL
-        GROUP BY GROUPING SETS ((tag, y), (tag))"""
-    exact = {row[:2]: row[2:] for row in run_sql(sql, folder).fetchall()}
+    exact = {row[:2]: row[2:] for row in run_sql(filing_sql.EXACT_TAG_USAGE, folder).fetchall()}
     for row in vocabulary.approx_tag_usage(spark, folder).collect():
         facts, *distinct = exact.pop(row[:2])
         assert row.fact_count == facts and list(row[3:]) == pytest.approx(distinct, rel=0.05)
     assert not exact
 
 
-def test_frequent_measures_are_counted_exactly(spark, folder):
-    sql = f"""WITH {FACTS}
-        SELECT trim(lower(measure_description), ' ') AS measure, count(*) AS approx_count
-        FROM facts WHERE measure != '' GROUP BY 1
-        QUALIFY count(*) >= 0.0015 * sum(count(*)) OVER ()"""
-    assert_matches_sql(vocabulary.frequent_measures(spark, folder), sql, folder)
-
-
 def test_peers_are_the_best_correlated_tickers(spark, folder):
-    ratios = run_sql(f"WITH {DAILY_VALUES} FROM ratios", folder).df()
+    ratios = run_sql(price_sql.DAILY_RATIOS, folder).df()
     truth = ratios.pivot(index="date", columns="ticker", values="ratio").corr(min_periods=60)
     best = truth.mask(np.eye(len(truth), dtype=bool)).max().dropna()
     peers = market.return_correlation_peers(spark, folder)
@@ -62,13 +48,8 @@ def test_peers_are_the_best_correlated_tickers(spark, folder):
 
 
 def test_clusters_are_settled_and_beat_three_equal_bands(spark, folder):
-    sql = f"""WITH {DAILY_VALUES}
-        FROM (SELECT ticker, avg(abs(ratio - 1)) AS mean_move FROM closes
-            GROUP BY 1 HAVING count(*) > 20)
-        JOIN (SELECT ticker, avg(ln(1 + volume)) AS mean_log_volume FROM volumes GROUP BY 1)
-        USING (ticker)"""
     found = market.ticker_behaviour_clusters(spark, folder)
-    assert_matches_sql(found.drop("cluster"), sql, folder)
+    assert_matches_sql(found.drop("cluster"), price_sql.TICKER_BEHAVIOUR, folder)
 
     table = np.array([row[1:] for row in found.orderBy("mean_move", "ticker").collect()])
     points, clusters = (table[:, :2] - table[:, :2].mean(0)) / table[:, :2].std(0), table[:, 2]
@@ -86,14 +67,9 @@ def test_split_adjustment_removes_every_halving_of_the_supplied_prices(spark):
 
 
 def test_every_long_series_gets_a_positive_forecast(spark, folder):
-    sql = f"""WITH {SALES}
-        SELECT cik, product, max(period_end_date) AS period_end_date,
-            list(value ORDER BY period_end_date)[-1] AS actual_value,
-            list(value ORDER BY period_end_date)[-2] AS naive_value, true AS usable
-        FROM sales WHERE covered_qtrs = 1 GROUP BY 1, 2 HAVING count(*) >= 6"""
-    usable = "forecast_value > 0 AND forecast_value < double('inf') AS usable"
     backtest = forecast.segment_sales_forecast(spark, folder)
-    assert_matches_sql(backtest.selectExpr("* EXCEPT (forecast_value)", usable), sql, folder)
+    usable = backtest.where("forecast_value > 0 AND forecast_value < double('inf')")
+    assert_matches_sql(usable.drop("forecast_value"), filing_sql.HELD_OUT_SALES, folder)
 
 
 def test_the_forecast_beats_repetition_without_seeing_the_answer(spark):
@@ -109,12 +85,9 @@ def test_the_forecast_beats_repetition_without_seeing_the_answer(spark):
 
 
 def test_every_test_and_unlabelled_fact_gets_a_prediction(spark, folder):
-    sql = f"""WITH {FACTS}
-        SELECT doc_id, if(statement IS NULL, 'unlabelled', 'test') AS split, statement
-        FROM facts WHERE statement IS NULL OR ends_with(cik, '7')"""
     predictions = classifier.fact_statement_classifier(spark, folder)
     predicted = predictions.dropna(subset="predicted_statement")
-    assert_matches_sql(predicted.drop("predicted_statement"), sql, folder)
+    assert_matches_sql(predicted.drop("predicted_statement"), filing_sql.FACTS_TO_CLASSIFY, folder)
 
 
 def test_the_classifier_beats_the_commonest_label_without_seeing_test_labels(spark):

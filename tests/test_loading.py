@@ -39,7 +39,9 @@ def numbers(warehouse, table="numbers"):
     return sorted(row.n for row in warehouse.read(table).collect())
 
 
-def test_listing_finds_every_file_and_matches_whole_relative_paths(spark, stage):
+@pytest.mark.parametrize("requests_per_task", [2, 1000])
+def test_listing_finds_every_file(spark, stage, monkeypatch, requests_per_task):
+    monkeypatch.setattr("tallyhouse.sources.stage.LISTING_REQUESTS", requests_per_task)
     files = {f"day{n}/deep/er/{n}.csv": "x" * n for n in range(20)}
     files |= {"_a.csv.bak": "", ".b:c %41.CSV": "é", "day1/notes": ""}
     folder = write_files(stage, files)
@@ -108,6 +110,21 @@ def test_files_load_once_until_the_table_is_truncated(spark, warehouse, load):
     assert len(numbers(warehouse)) == 11
 
 
+def test_the_same_name_in_another_stage_is_another_file(spark, warehouse, load, tmp_path):
+    load({"day.csv": "n\n1"})
+    other = list_files(spark, write_files(tmp_path / "other", {"day.csv": "n\n2"}))
+    copy_into(warehouse, "numbers", other, CsvFormat())
+    assert numbers(warehouse) == [1, 2]
+
+
+def test_a_replaced_table_starts_a_new_list_of_rejects(warehouse, load):
+    load(FILES)
+    warehouse.create("numbers", "n date", or_replace=True)
+    load({})
+    rejects = rejected_records(warehouse, "numbers").select("field_text", "fields.n")
+    assert_rows(rejects, [(text, None) for text in ("1", "2", "3", "three")])
+
+
 def test_a_load_that_was_rolled_back_can_be_run_again(warehouse, load):
     load({"first.csv": "n\n1"})
     load({"second.csv": "n\n2"})

@@ -91,7 +91,7 @@ def test_roots_of_a_long_chain_and_a_wide_tree(spark):
     assert_rows(traced, expected)
 
 
-@pytest.mark.parametrize("batch_size", [2, 10_000])
+@pytest.mark.parametrize("batch_size", [1, 2, 10_000])
 def test_components_of_shuffled_chains_and_stars(spark, batch_size):
     names = [f"n{number}" for number in range(190)] + ["", "é", "😀", "ｚ"]
     random.Random(3).shuffle(names)

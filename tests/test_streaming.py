@@ -1,25 +1,25 @@
 """Each streaming job ends at the batch result, across restarts and a replayed batch."""
 
 import os
+from datetime import date
 from pathlib import Path
+from unittest.mock import Mock
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from tallyhouse.plans.account.access import AccessPolicy, audit, read_roles
-from tallyhouse.plans.filings.revenue import latest_segment_facts
+from tallyhouse.plans.account.access import AccessPolicy, read_roles
 from tallyhouse.plans.filings.views import ATTRIBUTES, FIELDS, INDEX
-from tallyhouse.plans.prices.feed import FEED
-from tallyhouse.plans.prices.sql import DAILY_VALUES
+from tallyhouse.plans.prices.feed import CLOSE, FEED
 from tallyhouse.sources.documents import typed
 from tallyhouse.sources.formats import CsvFormat
 from tallyhouse.sources.loading import rejected_records
 from tallyhouse.sources.tables import SCHEMAS, read_table
-from tallyhouse.streaming import access, filings, prices
+from tallyhouse.streaming import access, filings, prices, sql
 from tallyhouse.streaming.autoload import autoload, watch_stage
 from tallyhouse.streaming.sink import catch_up
-from tallyhouse.warehouse.tables import Warehouse
-from tests.helpers import assert_matches_sql, assert_rows, write_files
+from tallyhouse.warehouse.tables import Warehouse, partition_of
+from tests.helpers import assert_matches_sql, assert_rows, frame, write_files
 
 
 def die_after_next_commit(job, monkeypatch):
@@ -53,21 +53,36 @@ def replay(spark, odd_dir, tmp_path, monkeypatch):
 def test_price_performance(spark, odd_dir, warehouse, replay):
     companies = read_table(spark, odd_dir, "company_metadata")
     replay([FEED], lambda feed: prices.track_performance(feed, companies, warehouse, "daily"))
-    sql = f"""WITH {DAILY_VALUES}
-        SELECT ticker, date, close AS post_market_close, ratio AS daily_return,
-            avg(close) OVER (PARTITION BY ticker ORDER BY date ROWS 4 PRECEDING)
-                AS five_day_moving_avg_price
-        FROM closes SEMI JOIN company_metadata ON ticker = primary_ticker"""
-    assert_matches_sql(prices.current_performance(warehouse, "daily"), sql, odd_dir)
+    found = prices.current_performance(warehouse, "daily")
+    assert_matches_sql(found, sql.CURRENT_PERFORMANCE, odd_dir)
+
+
+def test_a_new_month_of_prices_is_computed_without_reading_earlier_months(
+    spark, warehouse, tmp_path, monkeypatch
+):
+    inbox = write_files(tmp_path / "inbox", {})
+    feed = spark.readStream.schema(SCHEMAS[FEED]).parquet(inbox)
+    companies = frame(spark, "primary_ticker string", [("A",)])
+    job = prices.track_performance(feed, companies, warehouse, "daily", days=3)
+
+    def deliver(closes):
+        rows = [("A", day, CLOSE, close, warehouse.clock()) for day, close in closes.items()]
+        frame(spark, FEED, rows).write.mode("append").parquet(inbox)
+        catch_up(job)
+
+    deliver({date(2024, 1, 30): 10, date(2024, 1, 31): 20, date(2024, 2, 1): 30})
+    scans = Mock(wraps=warehouse.read_directories)
+    with monkeypatch.context() as patch:
+        patch.setattr(warehouse, "read_directories", scans)
+        deliver({date(2024, 9, 2): 70})
+    assert {partition_of(path) for call in scans.mock_calls for path in call.args[0]} == {"none"}
+    latest = prices.current_performance(warehouse, "daily").where("month(date) = 9")
+    assert_rows(latest, [("A", date(2024, 9, 2), 70, 70 / 30, 40)])
 
 
 def test_weekly_volume(odd_dir, warehouse, replay):
     replay([FEED], lambda feed: prices.track_weekly_volume(feed, warehouse, "weekly"))
-    sql = f"""WITH {DAILY_VALUES}
-        SELECT ticker, date_trunc('week', date)::DATE AS week_start, count(*) AS volume_days,
-            sum(volume) AS total_volume, max(volume) AS peak_volume
-        FROM volumes GROUP BY 1, 2"""
-    assert_matches_sql(prices.weekly_volume(warehouse, "weekly"), sql, odd_dir)
+    assert_matches_sql(prices.weekly_volume(warehouse, "weekly"), sql.WEEKLY_VOLUME, odd_dir)
 
 
 def test_segment_figures(spark, odd_dir, warehouse, replay):
@@ -76,8 +91,8 @@ def test_segment_figures(spark, odd_dir, warehouse, replay):
         return filings.track_segment_figures(*streams, warehouse, "figures")
 
     replay([ATTRIBUTES, INDEX], job)
-    batch = latest_segment_facts(spark, odd_dir)
-    assert_rows(warehouse.read("figures").select(batch.columns), batch.collect())
+    found = filings.current_segment_figures(warehouse, "figures")
+    assert_matches_sql(found, sql.CURRENT_SEGMENT_FIGURES, odd_dir)
 
 
 def test_denials(spark, odd_dir, warehouse, replay):
@@ -87,16 +102,7 @@ def test_denials(spark, odd_dir, warehouse, replay):
         return access.track_requests(requests, AccessPolicy(*roles), warehouse, "hourly")
 
     replay(["access_requests"], job)
-    groups = {}
-    for row in audit(read_table(spark, odd_dir, "access_requests"), *roles).collect():
-        hour = row.ts.replace(minute=0, second=0, microsecond=0)
-        groups.setdefault((hour, row.user_name, row.role), []).append(row)
-    expected = [
-        (*key, len(rows), len(denied), min(denied))
-        for key, rows in groups.items()
-        if (denied := [row.ts for row in rows if not row.allowed])
-    ]
-    assert_rows(access.hourly_denials(warehouse, "hourly"), expected)
+    assert_matches_sql(access.hourly_denials(warehouse, "hourly"), sql.HOURLY_DENIALS, odd_dir)
 
 
 def test_autoload_takes_each_file_once_however_old(spark, warehouse, tmp_path, monkeypatch):
