@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.joins import lookup_join
+from tallyhouse.operators.skew import find_hot_keys
 from tallyhouse.operators.windows import with_running_max
 from tallyhouse.session import checkpoint
 
@@ -19,8 +20,8 @@ class Timeline:
     """Events per key, which answer: what is the greatest ``value`` at or before a given time?
 
     A range join would pair every row with every event of its key. Here no row is ever
-    multiplied. If every key has few events, they are packed into one array per key and joined,
-    which needs no shuffle of the rows when the events are small enough to broadcast. Otherwise
+    multiplied. The events of a key that has few are packed into one array and joined, which needs
+    no shuffle of the rows when the events are small enough to broadcast. For a key with many,
     rows and events are sorted together and read with a running maximum.
 
     ``time`` and ``value`` are SQL expressions. Null keys and times match nothing.
@@ -32,27 +33,35 @@ class Timeline:
             subset=[*keys, "_time"]
         )
         limit = events.sparkSession.conf.get(SHORT_TIMELINE_SETTING, str(DEFAULT_SHORT_TIMELINE))
-        self._short = self._events.groupBy(*keys).count().where(f"count > {int(limit)}").isEmpty()
+        self._long = find_hot_keys(self._events, keys, int(limit))
 
     def look_up(self, rows: DataFrame, time: str, name: str) -> DataFrame:
         """Add ``name`` to each row: the answer at the row's ``time``, or null if there is none."""
-        if self._short:
-            return self._from_arrays(rows, time, name)
-        return self._from_sorted_union(rows, time, name)
+        rows = rows.selectExpr("*", f"{time} AS _time")
+        if self._long is None:
+            answered = self._from_arrays(rows, self._events)
+        elif not self._long.complete:
+            answered = self._from_sorted_union(rows, self._events)
+        else:
+            is_long = self._long.contain
+            short = self._from_arrays(rows.where(~is_long), self._events.where(~is_long))
+            long = self._from_sorted_union(rows.where(is_long), self._events.where(is_long))
+            answered = short.unionByName(long)
+        return answered.selectExpr("* EXCEPT (_time, _answer)", f"_answer AS {name}")
 
-    def _from_arrays(self, rows: DataFrame, time: str, name: str) -> DataFrame:
-        packed = self._events.groupBy(*self._keys).agg(
-            F.expr("collect_list(struct(_time, _value)) AS _events")
+    def _from_arrays(self, rows: DataFrame, events: DataFrame) -> DataFrame:
+        packed = events.groupBy(*self._keys).agg(
+            F.expr("collect_list(struct(_time AS time, _value AS value)) AS _events")
         )
-        answer = f"array_max(filter(_events, event -> event._time <= {time})._value) AS {name}"
+        answer = "array_max(filter(_events, event -> event.time <= _time).value) AS _answer"
         joined = lookup_join(rows, packed, self._keys, "left")
         return joined.selectExpr("* EXCEPT (_events)", answer)
 
-    def _from_sorted_union(self, rows: DataFrame, time: str, name: str) -> DataFrame:
-        events = self._events.groupBy(*self._keys, "_time").agg(F.expr("max(_value) AS _value"))
-        both = rows.selectExpr("*", f"{time} AS _time", "true AS _is_row").unionByName(
+    def _from_sorted_union(self, rows: DataFrame, events: DataFrame) -> DataFrame:
+        events = events.groupBy(*self._keys, "_time").agg(F.expr("max(_value) AS _value"))
+        both = rows.selectExpr("*", "true AS _is_row").unionByName(
             events.selectExpr("*", "false AS _is_row"), allowMissingColumns=True
         )
         order = ["_time", "_is_row"]
-        answered = with_running_max(checkpoint(both), self._keys, order, name, F.col("_value"))
-        return answered.where("_is_row").drop("_time", "_value", "_is_row")
+        answered = with_running_max(checkpoint(both), self._keys, order, "_answer", F.col("_value"))
+        return answered.where("_is_row").drop("_value", "_is_row")

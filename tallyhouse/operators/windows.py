@@ -17,13 +17,12 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.joins import lookup_join
+from tallyhouse.operators.skew import find_hot_keys
 from tallyhouse.session import checkpoint
 
 HOT_KEY_ROWS_SETTING = "spark.tallyhouse.hotKeyRows"
 DEFAULT_HOT_KEY_ROWS = 1_000_000
 
-# A key outside the thousand largest holds under a thousandth of the rows, and needs no slicing.
-_MOST_HOT_KEYS = 1000
 _SLICES_PER_TASK = 4
 
 Order = Sequence[str | Column]
@@ -117,16 +116,13 @@ def _slice_hot_keys(
     """
     settings = rows.sparkSession.conf
     limit = int(settings.get(HOT_KEY_ROWS_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
-    key_hash = F.xxhash64(*keys)
-    sizes = rows.groupBy(key_hash).count().where(f"count > {limit}")
-    hot_sizes = dict(sizes.orderBy("count", ascending=False).take(_MOST_HOT_KEYS))
-    if not hot_sizes:
+    hot = find_hot_keys(rows, keys, limit)
+    if hot is None:
         return rows, None
 
-    tasks = math.ceil(sum(hot_sizes.values()) / limit)
-    slices = _SLICES_PER_TASK * min(tasks, int(settings.get("spark.sql.shuffle.partitions")))
-    is_hot = key_hash.isin(*hot_sizes)
-    numbered = checkpoint(rows.where(is_hot).withColumn("_row", F.monotonically_increasing_id()))
-    in_order = numbered.repartitionByRange(slices, *keys, *order, "_row")
+    tasks = min(math.ceil(hot.rows / limit), int(settings.get("spark.sql.shuffle.partitions")))
+    slices = _SLICES_PER_TASK * tasks
+    numbered = rows.where(hot.contain).withColumn("_row", F.monotonically_increasing_id())
+    in_order = checkpoint(numbered).repartitionByRange(slices, *keys, *order, "_row")
     sliced = in_order.withColumn("_slice", F.spark_partition_id())
-    return rows.where(~is_hot), sliced.repartitionById(slices, "_slice")
+    return rows.where(~hot.contain), sliced.repartitionById(slices, "_slice")

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.literals import literal
 from tallyhouse.functions.numbers import is_finite
 from tallyhouse.plans.prices.feed import read_feed
-from tallyhouse.warehouse.merge import by_month, rewrite, touched_partitions
+from tallyhouse.warehouse.merge import by_month, merge_into
 from tallyhouse.warehouse.tables import Warehouse
 
 _KEY = ["ticker", "date", "variable_name"]
@@ -28,27 +28,23 @@ def merge_prices(warehouse: Warehouse, table: str, batch: DataFrame) -> DataFram
     """
     has_key = " AND ".join(f"{column} IS NOT NULL" for column in _KEY)
     is_usable = f"{has_key} AND value IS NOT NULL AND {is_finite('value')}"
-    arrivals = batch.where(is_usable).selectExpr(*_KEY, "value", "received_at", "true AS is_new")
 
     with warehouse.statement(f"MERGE INTO {table}") as query_id:
         this_merge = literal(query_id)
 
-        def revise(stored: DataFrame) -> DataFrame:
-            action = """CASE count(is_new) WHEN 0 THEN max(action)
-                WHEN count(*) THEN 'inserted' ELSE 'updated' END"""
+        def combine(stored: DataFrame, arrived: DataFrame) -> DataFrame:
             return (
-                stored.unionByName(arrivals, allowMissingColumns=True)
+                stored.unionByName(arrived, allowMissingColumns=True)
                 .groupBy(*_KEY)
                 .agg(
                     F.expr("max(struct(received_at, value)) AS winner"),
-                    F.expr(f"{action} AS action"),
-                    F.expr(f"if(count(is_new) > 0, {this_merge}, max(merged_by)) AS merged_by"),
+                    F.expr("if(count(merged_by) > 0, 'updated', 'inserted') AS action"),
                 )
-                .select("*", "winner.*")
+                .selectExpr("*", "winner.*", f"{this_merge} AS merged_by")
             )
 
         warehouse.create_if_missing(table, _SCHEMA, partition_by=by_month("date"))
-        rewrite(warehouse, table, touched_partitions(warehouse, table, arrivals), revise)
+        merge_into(warehouse, table, batch.where(is_usable), _KEY, combine)
         warehouse.create_if_missing(f"{table}__ignored", batch.schema)
         warehouse.append(f"{table}__ignored", batch.where(f"NOT ({is_usable})"))
     return warehouse.read(table).selectExpr(

@@ -9,7 +9,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from tallyhouse.plans.account.access import AccessPolicy
 from tallyhouse.session import checkpoint
 from tallyhouse.streaming.sink import into_warehouse
-from tallyhouse.warehouse.merge import by_month, rewrite, touched_partitions
+from tallyhouse.warehouse.merge import by_month, merge_into, touched_partitions
 from tallyhouse.warehouse.tables import Warehouse
 
 _GROUP = ["hour_start", "user_name", "role"]
@@ -49,7 +49,7 @@ def track_requests(
             "if(allowed, NULL, ts) AS first_denied_at",
         )
         warehouse.append(seen, checked)
-        rewrite(warehouse, table, partitions, lambda stored: _add_up(stored.unionByName(counts)))
+        merge_into(warehouse, table, counts, _GROUP, _add_up)
 
     return into_warehouse(requests, warehouse, table, merge)
 
@@ -59,7 +59,8 @@ def hourly_denials(warehouse: Warehouse, table: str) -> DataFrame:
     return warehouse.read(table).where("denied_count > 0")
 
 
-def _add_up(counts: DataFrame) -> DataFrame:
+def _add_up(stored: DataFrame, new: DataFrame) -> DataFrame:
+    counts = stored.unionByName(new)
     return counts.groupBy(*_GROUP).agg(
         F.expr("sum(request_count) AS request_count"),
         F.expr("sum(denied_count) AS denied_count"),

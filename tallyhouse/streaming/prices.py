@@ -10,10 +10,11 @@ from tallyhouse.operators.ranking import latest_per_key
 from tallyhouse.plans.prices.feed import closes, volumes
 from tallyhouse.session import checkpoint
 from tallyhouse.streaming.sink import into_warehouse
-from tallyhouse.warehouse.merge import by_month, rewrite, touched_partitions, upsert
+from tallyhouse.warehouse.merge import by_month, merge_into, touched_partitions, upsert
 from tallyhouse.warehouse.tables import NULL_PARTITION, Warehouse
 
 _DAY = ["ticker", "date"]
+_WEEK = ["ticker", "week_start"]
 _PERFORMANCE_SCHEMA = (
     "ticker string, date date, post_market_close double, daily_return double,"
     " five_day_moving_avg_price double, received_at timestamp_ntz, earlier array<double>"
@@ -51,27 +52,18 @@ def current_performance(warehouse: Warehouse, table: str) -> DataFrame:
     return warehouse.read(table).where("date IS NOT NULL").drop("received_at", "earlier")
 
 
-def track_weekly_volume(feed: DataFrame, warehouse: Warehouse, table: str) -> DataStreamWriter:
+def track_weekly_volume(
+    feed: DataFrame, warehouse: Warehouse, table: str, partition_by: str = by_month("week_start")
+) -> DataStreamWriter:
     """Keep each ticker's total and peak volume per week, from Monday to Sunday, current.
 
     A row carries its up to seven daily volumes in ``days``, so that a correction can replace one.
     """
-    warehouse.create_if_missing(table, _WEEKLY_SCHEMA, partition_by=by_month("week_start"))
+    warehouse.create_if_missing(table, _WEEKLY_SCHEMA, partition_by)
 
     def merge(batch: DataFrame) -> None:
-        arrived = checkpoint(volumes(batch).selectExpr("*", "trunc(date, 'week') AS week_start"))
-
-        def revise(weeks: DataFrame) -> DataFrame:
-            known = weeks.selectExpr("ticker", "week_start", "inline(days)")
-            daily = latest_per_key(known.unionByName(arrived), _DAY, ["received_at", "volume"])
-            return daily.groupBy("ticker", "week_start").agg(
-                F.expr("count(*) AS volume_days"),
-                F.expr("sum(volume) AS total_volume"),
-                F.expr("max(volume) AS peak_volume"),
-                F.expr("sort_array(collect_list(struct(date, volume, received_at))) AS days"),
-            )
-
-        rewrite(warehouse, table, touched_partitions(warehouse, table, arrived), revise)
+        arrived = volumes(batch).selectExpr("*", "trunc(date, 'week') AS week_start")
+        merge_into(warehouse, table, checkpoint(arrived), _WEEK, _weekly_totals)
 
     return into_warehouse(feed, warehouse, table, merge)
 
@@ -81,6 +73,17 @@ def weekly_volume(warehouse: Warehouse, table: str) -> DataFrame:
     return warehouse.read(table).drop("days")
 
 
+def _weekly_totals(weeks: DataFrame, arrived: DataFrame) -> DataFrame:
+    known = weeks.selectExpr(*_WEEK, "inline(days)")
+    daily = latest_per_key(known.unionByName(arrived), _DAY, ["received_at", "volume"])
+    return daily.groupBy(*_WEEK).agg(
+        F.expr("count(*) AS volume_days"),
+        F.expr("sum(volume) AS total_volume"),
+        F.expr("max(volume) AS peak_volume"),
+        F.expr("sort_array(collect_list(struct(date, volume, received_at))) AS days"),
+    )
+
+
 def _revised(stored: DataFrame, arrived: DataFrame, days: int) -> DataFrame:
     """The rows of the performance table that the arrived closes add or change."""
     tickers = arrived.select("ticker").distinct()

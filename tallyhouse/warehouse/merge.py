@@ -5,69 +5,57 @@ from __future__ import annotations
 from collections import Counter
 from collections.abc import Callable, Collection, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from tallyhouse.operators.joins import lookup_join
 from tallyhouse.operators.ranking import latest_per_key
 from tallyhouse.warehouse.tables import Warehouse, partition_label, partition_of
 
+# The changed keys are broadcast if they measure no more than this, overhead included.
+BROADCAST_KEY_BYTES = 64 << 20
+_BYTES_PER_KEY = 100
+
 
 def by_month(day: str) -> str:
     """A ``partition_by`` expression: the month of a date or wall-clock timestamp."""
     return f"trunc(date({day}), 'month')"
 
 
-def touched_partitions(warehouse: Warehouse, table: str, rows: DataFrame) -> set[str] | None:
-    """The partitions of the table that these rows fall in; None if it is not partitioned."""
-    partition_by = warehouse.current(table).partition_by
-    if partition_by is None:
-        return None
-    return {row[0] for row in rows.select(partition_label(partition_by)).distinct().collect()}
+def touched_partitions(warehouse: Warehouse, table: str, rows: DataFrame) -> set[str]:
+    """The partitions of the table that these rows fall in. An unpartitioned table has one, ''."""
+    return {row[0] for row in rows.select(_label(warehouse, table)).distinct().collect()}
 
 
-def rewrite(
+def merge_into(
     warehouse: Warehouse,
     table: str,
-    partitions: Collection[str] | None,
-    revise: Callable[[DataFrame], DataFrame],
+    changes: DataFrame,
+    keys: Sequence[str],
+    combine: Callable[[DataFrame, DataFrame], DataFrame],
 ) -> None:
-    """Replace some partitions (None for all) with ``revise`` of their rows, all or nothing."""
-    with warehouse.statement(f"MERGE INTO {table}"):
-        if partitions is not None and not partitions:
-            return
-        paths = warehouse.current(table).paths
-        kept = [] if partitions is None else [p for p in paths if partition_of(p) not in partitions]
-        written = warehouse.write_for(table, revise(warehouse.read(table, partitions)))
-        warehouse.change(table, "update", kept + written)
-
-
-def compact(warehouse: Warehouse, table: str) -> None:
-    """Rewrite the partitions that many appends have scattered, into files of a good size."""
-    state = warehouse.current(table)
-    directories = Counter(map(partition_of, state.paths))
-    scattered = {partition for partition, count in directories.items() if count > 1}
-
-    def rebalanced(rows: DataFrame) -> DataFrame:
-        if state.partition_by is None:
-            return rows.hint("rebalance")
-        labelled = rows.withColumn("_label", partition_label(state.partition_by))
-        return labelled.hint("rebalance", "_label")
-
-    with warehouse.statement(f"COMPACT TABLE {table}"):
-        rewrite(warehouse, table, scattered, rebalanced)
-
-
-def upsert(warehouse: Warehouse, table: str, changes: DataFrame, keys: Sequence[str]) -> None:
-    """Replace all stored rows that share a key with ``changes``, and add the rest.
+    """Replace the stored rows that share a key with ``changes`` by ``combine(those, changes)``.
 
-    A row's partition must follow from its key. ``changes`` is read more than once.
+    The other rows of the touched partitions are copied across, without a shuffle if the changes
+    are few. Null keys match each other. A row's partition must follow from its key. ``changes``
+    is read more than once, so checkpoint it if it is costly.
     """
+    with warehouse.statement(f"MERGE INTO {table}"):
+        key_bytes = F.octet_length(F.concat_ws("", *keys)) + _BYTES_PER_KEY
+        sizes = changes.groupBy(_label(warehouse, table)).agg(F.sum(key_bytes))
+        partitions = dict(sizes.collect())
+        stored, changed = warehouse.read(table, partitions), changes.select(*keys)
+        are_few = sum(partitions.values()) <= BROADCAST_KEY_BYTES
+        changed = F.broadcast(changed) if are_few else changed.distinct()
+        matched = lookup_join(stored, changed, keys, "semi", match_nulls=True)
+        others = lookup_join(stored, changed, keys, "anti", match_nulls=True)
+        merged = combine(matched, changes).select(stored.columns)
+        _replace_partitions(warehouse, table, partitions, others.union(merged))
 
-    def revise(stored: DataFrame) -> DataFrame:
-        kept = lookup_join(stored, changes.select(*keys), keys, "anti", match_nulls=True)
-        return kept.unionByName(changes)
 
-    rewrite(warehouse, table, touched_partitions(warehouse, table, changes), revise)
+def upsert(warehouse: Warehouse, table: str, changes: DataFrame, keys: Sequence[str]) -> None:
+    """Put ``changes`` in place of all stored rows with their keys."""
+    merge_into(warehouse, table, changes, keys, lambda stored, new: new)
 
 
 def upsert_latest(
@@ -78,7 +66,36 @@ def upsert_latest(
     Neither repeating a merge nor reordering merges changes the outcome.
     """
 
-    def revise(stored: DataFrame) -> DataFrame:
-        return latest_per_key(stored.unionByName(changes), keys, order)
+    def winners(stored: DataFrame, new: DataFrame) -> DataFrame:
+        return latest_per_key(stored.unionByName(new), keys, order)
+
+    merge_into(warehouse, table, changes, keys, winners)
+
 
-    rewrite(warehouse, table, touched_partitions(warehouse, table, changes), revise)
+def compact(warehouse: Warehouse, table: str) -> None:
+    """Rewrite the partitions that many appends have scattered, into files of a good size."""
+    with warehouse.statement(f"COMPACT TABLE {table}"):
+        state = warehouse.current(table)
+        directories = Counter(map(partition_of, state.paths))
+        scattered = {partition for partition, count in directories.items() if count > 1}
+        rows = warehouse.read(table, scattered)
+        if state.partition_by is None:
+            rows = rows.hint("rebalance")
+        else:
+            rows = rows.withColumn("_label", partition_label(state.partition_by))
+            rows = rows.hint("rebalance", "_label")
+        _replace_partitions(warehouse, table, scattered, rows)
+
+
+def _label(warehouse: Warehouse, table: str) -> Column:
+    partition_by = warehouse.current(table).partition_by
+    return F.lit("") if partition_by is None else partition_label(partition_by)
+
+
+def _replace_partitions(
+    warehouse: Warehouse, table: str, partitions: Collection[str], rows: DataFrame
+) -> None:
+    if partitions:
+        paths = warehouse.current(table).paths
+        kept = [path for path in paths if partition_of(path) not in partitions]
+        warehouse.change(table, "update", kept + warehouse.write_for(table, rows))

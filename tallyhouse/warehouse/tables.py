@@ -158,7 +158,9 @@ class Warehouse:
 
     def read_directories(self, paths: Sequence[str], schema: StructType | str) -> DataFrame:
         """Scan data directories, given relative to the root."""
-        return self.spark.read.schema(schema).parquet(*(f"{self.root}/{p}" for p in paths))
+        rows = self.spark.read.schema(schema).parquet(*(f"{self.root}/{p}" for p in paths))
+        # The limit tells the optimiser that there are no rows, so that it drops joins with them.
+        return rows if paths else rows.limit(0)
 
     def register(self, table: str, view: str | None = None) -> str:
         """Make a table available to SQL, by default as ``namespace__table``; return that name.

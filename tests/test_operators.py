@@ -66,8 +66,9 @@ def test_lookups_match_nulls_only_on_request(spark):
     assert_rows(lookup_join(rows, lookup, ["key"], match_nulls=True), [("", 1), (None, 2)])
 
 
-@pytest.mark.parametrize("short", [1, 1000])
-def test_timeline_finds_the_greatest_earlier_value(spark, short):
+@pytest.mark.parametrize(("short", "most_keys"), [(1, 1), (1, 1000), (10, 1000), (1000, 1000)])
+def test_timeline_finds_the_greatest_earlier_value(spark, monkeypatch, short, most_keys):
+    monkeypatch.setattr("tallyhouse.operators.skew.MOST_HOT_KEYS", most_keys)
     draw = random.Random(2).choice
     keys, numbers = ["a", "a", "b", None], [None, *range(20)]
     events = [(draw(keys), draw(numbers), draw(numbers)) for _ in range(30)]

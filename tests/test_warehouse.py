@@ -190,7 +190,9 @@ def test_account_reports_run_on_a_warehouses_own_log(warehouse, clock):
         catalog.expired_paths(log, clock(), [90 * 24 + 1])
 
 
-def test_a_merge_rewrites_only_the_partitions_that_it_touches(spark, warehouse):
+@pytest.mark.parametrize("broadcast_bytes", [0, 10_000])
+def test_a_merge_rewrites_only_touched_partitions(spark, warehouse, monkeypatch, broadcast_bytes):
+    monkeypatch.setattr(merge, "BROADCAST_KEY_BYTES", broadcast_bytes)
     schema = "part string, id int, value int"
     rows = [("a/b=%", 1, 1), ("a/b=%", 2, 1), ("kept", 1, 1), (None, None, 1)]
     warehouse.create("p", frame(spark, schema, rows), partition_by="part")
