@@ -15,7 +15,8 @@ from tallyhouse.plans.filings.views import ATTRIBUTES, FIELDS, INDEX
 from tallyhouse.sources import documents
 from tallyhouse.sources.formats import JsonFormat
 from tallyhouse.sources.loading import ORIGIN_SCHEMA, OnError, copy_into
-from tallyhouse.sources.stage import list_files, read_records
+from tallyhouse.sources.records import read_records
+from tallyhouse.sources.stage import list_files
 from tallyhouse.warehouse.results import MaterializedView
 from tallyhouse.warehouse.tables import Warehouse
 

@@ -1,8 +1,8 @@
 """File formats: how the text of staged files becomes typed rows.
 
-A format's ``read(files, schema)`` returns the rows of :func:`tallyhouse.sources.stage.read_records`
-with the schema's columns added, and three more: ``_field_count``, and for a bad record
-``_bad_column`` and ``_bad_text``, which name the first field that does not fit its column.
+A format's ``read(files, schema)`` returns the rows of ``read_records`` with the schema's columns
+added, and three more: ``_field_count``, and for a bad record ``_bad_column`` and ``_bad_text``,
+which name the first field that does not fit its column.
 """
 
 from __future__ import annotations
@@ -11,7 +11,6 @@ import json
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import islice
 from typing import TextIO
 
 from pyspark.sql import DataFrame
@@ -26,7 +25,8 @@ from pyspark.sql.types import (
 
 from tallyhouse.functions import dates, variant
 from tallyhouse.functions.literals import identifier, literal
-from tallyhouse.sources.stage import read_more, read_records
+from tallyhouse.sources.records import read_more, read_records
+from tallyhouse.sources.sections import LineRules
 
 _JSON_SPACE = re.compile(r"[ \t\r\n]*")
 
@@ -75,7 +75,7 @@ class CsvFormat:
         checks[f"_record IS NOT NULL AND {wrong_count}"] = "'*', _record"
         fault = " ".join(f"WHEN {check} THEN array({found})" for check, found in checks.items())
         return (
-            read_records(files, self.split)
+            read_records(files, self.split, self.skip_header, self.line_rules())
             # Filters are not pushed through a generator, so they cannot each split the text again.
             .selectExpr("*", f"explode(array({self._fields('_record')})) AS _fields")
             .selectExpr("*", *values)
@@ -89,25 +89,38 @@ class CsvFormat:
         )
 
     def split(self, file_path: str, text: TextIO) -> Iterator[str]:
-        """The records of one file, after its header."""
-        return islice(filter(None, self._lines(text)), self.skip_header, None)
-
-    def _lines(self, text: TextIO) -> Iterator[str]:
-        field = self._field_pattern(self.delimiter + self.record_delimiter[-1])
-        delimiter, end = re.escape(self.delimiter), re.escape(self.record_delimiter[-1])
-        record = re.compile(f"(?s){field}(?:{delimiter}{field})*+{end}")
+        """The records of one file, header included, without their line ends."""
+        for line in self._lines(text, complete_last=True):
+            if record := line[:-1].removesuffix(self.record_delimiter[:-1]):
+                yield record
+
+    def line_rules(self) -> LineRules | None:
+        """How large files can be cut into sections, if they can."""
+        marks = self.delimiter + self.quote + (self.escape or "")
+        if not (self.record_delimiter.endswith("\n") and marks.isascii()):
+            return None
+        unfinished = (self.quote, f"{self.escape}\n") if self.escape else (self.quote,)
+        return LineRules(self._lines, ("\n", self.record_delimiter), unfinished)
+
+    def _lines(self, text: TextIO, complete_last: bool = False) -> Iterator[str]:
+        """Records and empty lines as written. ``complete_last`` gives the last a line end too."""
+        end = self.record_delimiter[-1]
+        field, delimiter = self._field_pattern(self.delimiter + end), re.escape(self.delimiter)
+        line = re.compile(f"(?s){field}(?:{delimiter}{field})*+{re.escape(end)}")
         unfinished = ""
         while piece := read_more(text, unfinished):
             unfinished += piece
             position = 0
-            while found := record.match(unfinished, position):
-                yield found[0][:-1].removesuffix(self.record_delimiter[:-1])
+            while found := line.match(unfinished, position):
+                yield found[0]
                 position = found.end()
             unfinished = unfinished[position:]
-        if not record.match(unfinished + self.record_delimiter * 2):
+        if not line.match(unfinished + end * 2):
             raise ValueError("a quoted field is never closed")
-        ends_in_escape = not record.match(unfinished + self.record_delimiter[-1])
-        yield unfinished[:-1] if ends_in_escape else unfinished
+        if complete_last:
+            ends_in_escape = not line.match(unfinished + end)
+            unfinished = (unfinished[:-1] if ends_in_escape else unfinished) + end
+        yield unfinished
 
     def _field_pattern(self, stops: str) -> str:
         """One field, in syntax common to Python and Java. It never backtracks."""
@@ -163,7 +176,7 @@ class JsonFormat:
         name = schema[0].name
         unfit = f"_record IS NOT NULL AND {identifier(name)} IS NULL"
         return (
-            read_records(files, self.split)
+            read_records(files, self.split, line_rules=LineRules(iter, path_mark=self.lines_mark))
             .selectExpr("*", f"try_parse_json(_record) AS {identifier(name)}")
             .selectExpr(
                 "*",

@@ -15,7 +15,7 @@ from pyspark.sql.types import StructType
 
 from tallyhouse.functions.literals import identifier
 from tallyhouse.sources.formats import CsvFormat, JsonFormat
-from tallyhouse.sources.stage import LISTING_SCHEMA
+from tallyhouse.sources.stage import LISTING_COLUMNS, LISTING_SCHEMA
 from tallyhouse.warehouse.tables import Warehouse
 
 logger = logging.getLogger(__name__)
@@ -154,8 +154,7 @@ def _new_files(files: DataFrame, seen: DataFrame) -> DataFrame:
 
 def _report(records: DataFrame, column_count: int, on_error: OnError) -> DataFrame:
     records = records.selectExpr("*", _OUTCOME)
-    file = ["folder", "file_path", "size_bytes", "modified_at"]
-    counts = records.groupBy(*(F.expr(f"_{name} AS {name}") for name in file)).agg(
+    counts = records.groupBy(*(F.expr(f"_{name} AS {name}") for name in LISTING_COLUMNS)).agg(
         F.expr("max(_record_number) FILTER (WHERE _outcome = 'file') AS record_count"),
         F.expr(f"count_if(_field_count < {column_count}) AS short_records"),
         F.expr(f"count_if(_field_count > {column_count}) AS long_records"),
@@ -165,16 +164,16 @@ def _report(records: DataFrame, column_count: int, on_error: OnError) -> DataFra
     )
     loads = "error IS NULL" if on_error is OnError.CONTINUE else "error IS NULL AND bad_records = 0"
     return counts.selectExpr(
-        *file,
+        *LISTING_COLUMNS,
         f"if({loads}, 'loaded', 'failed') AS status",
-        f"* EXCEPT ({', '.join(file)})",
+        f"* EXCEPT ({', '.join(LISTING_COLUMNS)})",
         f"if({loads}, good_records, 0L) AS rows_loaded",
     )
 
 
 def _check(table: str, report: DataFrame, on_error: OnError) -> Row:
     """Log the load's totals and return them, if it may go ahead."""
-    adds_up = "good_records + bad_records <=> record_count"
+    adds_up = "(error IS NOT NULL OR good_records + bad_records <=> record_count)"
     totals = report.selectExpr(
         "count(*) AS files",
         "count_if(status = 'failed') AS failed_files",

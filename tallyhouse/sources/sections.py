@@ -1,0 +1,107 @@
+"""Cutting large uncompressed files into sections that tasks can read side by side.
+
+A line feed may lie inside a record, so a task that starts in mid-file cannot tell where its first
+record begins. There are only a few possibilities, though. For each byte range and possibility, a
+task notes a *hop*: where the first record would begin, where the first one after the range would,
+and how many lie between. Following the hops from the start of the file picks out the true ones.
+"""
+
+from __future__ import annotations
+
+import io
+from collections.abc import Callable, Iterable, Iterator
+from contextlib import suppress
+from typing import NamedTuple, TextIO
+
+import pandas as pd
+import pyarrow as pa
+from pyarrow.fs import FileSystem
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tallyhouse.sources.stage import LISTING_COLUMNS, LISTING_SCHEMA, locate, open_staged
+
+# A section starts at a byte offset, after some records. The last has no count: it runs to the end.
+SECTION_SCHEMA = f"{LISTING_SCHEMA}, start bigint, records_before bigint, records bigint"
+WHOLE_FILE = ("0L AS start", "0L AS records_before", "bigint(NULL) AS records")
+
+_HOP_SCHEMA = "folder string, file_path string, start bigint, end bigint, records bigint"
+
+
+class LineRules(NamedTuple):
+    """How to find the records of a format in which each one ends with a line feed."""
+
+    # Cuts a text into records and empty lines, with their line ends.
+    cut: Callable[[TextIO], Iterator[str]]
+    empty_lines: tuple[str, ...] = ("\n",)
+    # For each way in which a record can go on past a line feed, the start of one that does.
+    unfinished_records: tuple[str, ...] = ()
+    # Only files whose path contains this are written that way.
+    path_mark: str = ""
+
+
+def cut_into_sections(files: DataFrame, rules: LineRules, size: int, tasks: int) -> DataFrame:
+    """Sections of about ``size`` bytes. A file that cannot be cut is one section."""
+
+    def find_hops(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for file, filesystem, path in locate(batches):
+            end = min(file["start"] + size, file["size_bytes"])
+            for hop in _hops(filesystem, path, file["start"], end, rules):
+                name = {"folder": file["folder"], "file_path": file["file_path"]}
+                yield pa.RecordBatch.from_pylist([name | hop])
+
+    cuttable = files.where(F.col("file_path").contains(rules.path_mark))
+    ranges = cuttable.selectExpr("*", f"explode(sequence(0, size_bytes - 1, {size:d})) AS start")
+    hops = ranges.repartition(tasks).mapInArrow(find_hops, _HOP_SCHEMA)
+    by_file = files.join(hops, ["folder", "file_path"], "left").groupBy(*LISTING_COLUMNS)
+    return by_file.applyInPandas(_follow_hops, SECTION_SCHEMA)
+
+
+def _hops(
+    filesystem: FileSystem, path: str, start: int, end: int, rules: LineRules
+) -> Iterator[dict]:
+    """The hops of one range. Text is read as Latin-1, so that each character is one byte."""
+    with open_staged(filesystem, path) as (codec, stored):
+        if codec != "none":
+            return
+        firsts = {0}
+        if start > 0:
+            text = stored.read_at(end - start + 1, start - 1).decode("latin-1")
+            firsts = {end - remaining for remaining in _possible_remainders(text, rules)}
+
+    for first in firsts:
+        with open_staged(filesystem, path, first) as (_, stored), suppress(ValueError):
+            position, records = first, 0
+            for line in rules.cut(io.TextIOWrapper(stored, encoding="latin-1", newline="\n")):
+                position += len(line)
+                records += line not in rules.empty_lines
+                if position >= end:
+                    break
+            yield {"start": first, "end": position, "records": records}
+
+
+def _possible_remainders(text: str, rules: LineRules) -> set[int]:
+    """How many characters of a range may be left where its first record begins."""
+    text = text.partition("\n")[2]
+    remainders = {len(text)}
+    for beginning in rules.unfinished_records:
+        with suppress(ValueError):
+            record = next(rules.cut(io.StringIO(beginning + text, newline="\n")))
+            remainders.add(len(beginning) + len(text) - len(record))
+    return remainders - {0}
+
+
+def _follow_hops(hops: pd.DataFrame) -> pd.DataFrame:
+    """One file's sections. There are at most a few hops for each task's worth of its bytes.
+
+    Damage breaks the chain. The last section then starts there, and its reader reports the damage.
+    """
+    file = hops.iloc[0]
+    onward = {hop.start: hop for hop in hops.itertuples()}
+    sections, position, before = [], 0, 0
+    while (hop := onward.get(position)) and position < hop.end < file["size_bytes"]:
+        sections.append((position, before, hop.records))
+        position, before = hop.end, before + hop.records
+    sections.append((position, before, None))
+    table = pd.DataFrame(sections, columns=["start", "records_before", "records"], dtype="Int64")
+    return table.assign(**file[LISTING_COLUMNS])

@@ -1,23 +1,17 @@
 """Stages: folders of delivered files that are waiting to be loaded.
 
-Spark's file sources pass over empty files, trust a name's ending for its compression, and hold a
-multi-line file whole in memory. Deliveries need better, so tasks list and open the files
-themselves and stream them in bounded pieces. They only cut the text into records; splitting,
-typing and checking those is left to Spark expressions.
+Spark's own listing passes over empty and hidden files and gathers the rest in one place. Here
+the listing is a DataFrame like any other, and has every file.
 """
 
 from __future__ import annotations
 
-import hashlib
-import io
-import math
 import re
 from collections import deque
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 from functools import cache, reduce
 from itertools import batched
-from typing import NamedTuple, TextIO
 
 import pyarrow as pa
 from pyarrow.fs import FileInfo, FileSelector, FileSystem, FileType
@@ -28,6 +22,7 @@ from tallyhouse.filesystem import connect, qualify
 from tallyhouse.session import checkpoint
 
 LISTING_SCHEMA = "folder string, file_path string, size_bytes bigint, modified_at timestamp_ntz"
+LISTING_COLUMNS = ["folder", "file_path", "size_bytes", "modified_at"]
 # How much of a tree one task lists, counted in the pages that an object store returns.
 LISTING_REQUESTS = 250
 _ENTRIES_PER_REQUEST = 1000
@@ -38,23 +33,6 @@ CODEC_SIGNATURES = {
     "bzip2": rb"BZh[1-9](?:1AY&SY|\x17rE8P\x90)",
     "zstd": rb"\x28\xb5\x2f\xfd",
 }
-PIECE_CHARS = 1 << 20
-# Spark cannot hold a larger variant. A record that never ends fails its file at this size.
-LONGEST_RECORD = 128 << 20
-
-TASK_BYTES_SETTING = "spark.tallyhouse.stagedBytesPerTask"
-DEFAULT_TASK_BYTES = 32 << 20
-# Sharing out the records of a smaller file would cost more than it saves.
-_SMALL_FILE_BYTES = 1 << 20
-
-Splitter = Callable[[str, TextIO], Iterator[str]]
-
-
-class _Workload(NamedTuple):
-    files: DataFrame
-    tasks: int
-    # The condition that picks files larger than one task's share, if there are any.
-    is_oversized: str | None = None
 
 
 def list_files(
@@ -66,7 +44,7 @@ def list_files(
     whole stage-relative path matches it. No file is opened.
 
     Tasks do the listing. One that meets more than its share of a tree hands back the sub-folders
-    that it has not reached, and these are dealt out afresh, so no shape of tree holds up one task.
+    that it has not reached, and these are dealt out afresh.
     """
     folder = qualify(spark, folder)
     filesystem, root = connect(folder)
@@ -100,86 +78,39 @@ def inventory(spark: SparkSession, folder: str, pattern: str) -> DataFrame:
     )
 
 
-def fingerprint_files(files: DataFrame) -> DataFrame:
-    """Each listed file's true codec, and the size, line count and SHA-256 of what it holds."""
-
-    def fingerprint(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for file, filesystem, path in _locate(batches):
-            digest, size, line_feeds = hashlib.sha256(), 0, 0
-            with _decompressed(filesystem, path) as (codec, content):
-                while piece := content.read(PIECE_CHARS):
-                    digest.update(piece)
-                    size += len(piece)
-                    line_feeds += piece.count(b"\n")
-            yield pa.record_batch(
-                {
-                    "folder": [file["folder"]],
-                    "file_path": [file["file_path"]],
-                    "detected_codec": [codec],
-                    "text_bytes": [size],
-                    "line_feeds": [line_feeds],
-                    "text_sha256": [digest.hexdigest()],
-                }
-            )
-
-    files, tasks, _ = _measure(files)
-    return files.repartition(tasks).mapInArrow(
-        fingerprint,
-        "folder string, file_path string, detected_codec string, text_bytes bigint,"
-        " line_feeds bigint, text_sha256 string",
-    )
-
+def locate(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[dict, FileSystem, str]]:
+    """In a task: each row of a listing, with its file system and its path in that."""
+    connect_once = cache(connect)
+    for batch in batches:
+        for file in batch.to_pylist():
+            filesystem, root = connect_once(file["folder"])
+            yield file, filesystem, f"{root}/{file['file_path']}"
 
-def read_records(files: DataFrame, split: Splitter) -> DataFrame:
-    """Cut the listed files into records with ``split(file_path, text)``.
 
-    Each record gives a row with its text in ``_record`` and its place, from 1, in
-    ``_record_number``. Each file then gives a closing row without a record, whose
-    ``_record_number`` counts the records read and whose ``_error`` says why the file could not
-    be read to its end, if so. ``split`` reports such a file by raising ``ValueError``.
+@contextmanager
+def open_staged(
+    filesystem: FileSystem, path: str, start: int = 0
+) -> Iterator[tuple[str, pa.NativeFile]]:
+    """A file's codec, judged by its first bytes, and its content from ``start`` as a stream.
 
-    A compressed stream has to be read by one task. The records of an oversized file are
-    therefore shuffled, so that all further work on them is shared.
+    Damaged compression raises ``ValueError``. Storage errors pass, so that Spark retries the task.
     """
-
-    def read(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for file, filesystem, path in _locate(batches):
-            count, error = 0, None
-            try:
-                with _decompressed(filesystem, path) as (_, content):
-                    text = io.TextIOWrapper(content, encoding="utf-8", newline="\n")
-                    for records in _in_pieces(split(file["file_path"], text)):
-                        yield _record_rows(file, count + 1, records)
-                        count += len(records)
-            except ValueError as problem:
-                error = str(problem)
-            yield _record_rows(file, count, [None], error)
-
-    schema = (
-        "_folder string, _file_path string, _size_bytes bigint, _modified_at timestamp_ntz,"
-        " _record_number bigint, _record string, _error string"
-    )
-    files, tasks, is_oversized = _measure(files)
-
-    def records_of(some: DataFrame) -> DataFrame:
-        return some.repartition(tasks).mapInArrow(read, schema)
-
-    if is_oversized is None:
-        return records_of(files)
-    oversized = records_of(files.where(is_oversized))
-    shared = oversized.repartition(tasks, "_file_path", "_record_number")
-    return records_of(files.where(f"NOT {is_oversized}")).union(shared)
-
-
-def read_more(text: TextIO, unfinished: str) -> str:
-    """The next piece of a file, sized so that rescanning a long ``unfinished`` record is cheap."""
-    if len(unfinished) > LONGEST_RECORD:
-        raise ValueError(f"a record does not end within {LONGEST_RECORD} characters")
-    return text.read(max(PIECE_CHARS, len(unfinished)))
+    with filesystem.open_input_file(path) as stored:
+        head = stored.read(10)
+        stored.seek(start)
+        signed = (name for name, start in CODEC_SIGNATURES.items() if re.match(start, head))
+        codec = next(signed, "none")
+        compression = {"none": None, "bzip2": "bz2"}.get(codec, codec)
+        try:
+            yield codec, pa.input_stream(stored, compression=compression)
+        except OSError as problem:
+            if re.search("inflate failed|decompress failed|compressed stream", str(problem)):
+                raise ValueError(f"damaged {codec} data: {problem}") from problem
+            raise
 
 
 def _explore(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for start, filesystem, path in _locate(batches):
+    for start, filesystem, path in locate(batches):
         root = path.removesuffix(start["file_path"])
         for found in batched(_walk(filesystem, path.rstrip("/")), 10_000):
             yield pa.record_batch(
@@ -204,77 +135,3 @@ def _walk(filesystem: FileSystem, path: str) -> Iterator[FileInfo]:
             return
         entries = filesystem.get_file_info(FileSelector(waiting.popleft().path))
         requests += 1 + len(entries) // _ENTRIES_PER_REQUEST
-
-
-def _measure(files: DataFrame) -> _Workload:
-    """Fix the listing, and work out how to share it among tasks.
-
-    The checkpoint makes a retried task see the same files, even if the stage has changed since.
-    """
-    spark, files = files.sparkSession, checkpoint(files)
-    total, largest = files.selectExpr("sum(size_bytes)", "max(size_bytes)").first()
-    if not total:
-        return _Workload(files, tasks=1)
-    task_bytes = int(spark.conf.get(TASK_BYTES_SETTING, str(DEFAULT_TASK_BYTES)))
-    tasks = max(spark.sparkContext.defaultParallelism, math.ceil(total / task_bytes))
-    share = min(task_bytes, max(total // tasks, _SMALL_FILE_BYTES))
-    return _Workload(files, tasks, f"size_bytes > {share}" if largest > share else None)
-
-
-def _locate(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[dict, FileSystem, str]]:
-    connect_once = cache(connect)
-    for batch in batches:
-        for file in batch.to_pylist():
-            filesystem, root = connect_once(file["folder"])
-            yield file, filesystem, f"{root}/{file['file_path']}"
-
-
-@contextmanager
-def _decompressed(filesystem: FileSystem, path: str) -> Iterator[tuple[str, pa.NativeFile]]:
-    """A file's codec, judged by its first bytes, and its content as a stream.
-
-    Damaged compression raises ``ValueError``. Storage errors pass, so that Spark retries the task.
-    """
-    with filesystem.open_input_file(path) as stored:
-        head = stored.read(10)
-        stored.seek(0)
-        signed = (name for name, start in CODEC_SIGNATURES.items() if re.match(start, head))
-        codec = next(signed, "none")
-        compression = {"none": None, "bzip2": "bz2"}.get(codec, codec)
-        try:
-            yield codec, pa.input_stream(stored, compression=compression)
-        except OSError as problem:
-            if re.search("inflate failed|decompress failed|compressed stream", str(problem)):
-                raise ValueError(f"damaged {codec} data: {problem}") from problem
-            raise
-
-
-def _in_pieces(records: Iterator[str]) -> Iterator[list[str]]:
-    piece, size = [], 0
-    for record in records:
-        piece.append(record)
-        size += len(record)
-        if size >= PIECE_CHARS:
-            yield piece
-            piece, size = [], 0
-    if piece:
-        yield piece
-
-
-def _record_rows(
-    file: dict, first: int, records: list[str | None], error: str | None = None
-) -> pa.RecordBatch:
-    def repeated(value: object, kind: str) -> pa.Array:
-        return pa.repeat(pa.scalar(value, kind), len(records))
-
-    return pa.record_batch(
-        {
-            "_folder": repeated(file["folder"], "string"),
-            "_file_path": repeated(file["file_path"], "string"),
-            "_size_bytes": repeated(file["size_bytes"], "int64"),
-            "_modified_at": repeated(file["modified_at"], "timestamp[us]"),
-            "_record_number": pa.array(range(first, first + len(records)), "int64"),
-            "_record": pa.array(records, "string"),
-            "_error": repeated(error, "string"),
-        }
-    )

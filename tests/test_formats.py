@@ -1,18 +1,23 @@
 """Cutting and typing CSV and JSON text. The corrupted texts are made up for the tests."""
 
+import gzip
 import io
 import json
+import random
 from datetime import date, datetime
 from unittest import mock
 
 import pytest
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
+from pyspark.sql.types import StructType
 
 from tallyhouse.sources import stage
 from tallyhouse.sources.formats import CsvFormat, JsonFormat
 from tallyhouse.sources.loading import query_files
-from tests.helpers import assert_rows, write_files
+from tallyhouse.sources.records import TASK_BYTES_SETTING
+from tallyhouse.sources.sections import cut_into_sections
+from tests.helpers import assert_rows, configured, write_files
 
 FIELDS = st.tuples(st.text('a é,"\\\n\r', max_size=5), st.booleans())
 RECORDS = st.lists(st.lists(FIELDS, min_size=2, max_size=4), max_size=30)
@@ -33,7 +38,7 @@ def csv_line(record):
 
 
 def split(file_format, text, piece_size=1000, path="file"):
-    with mock.patch.object(stage, "PIECE_CHARS", piece_size):
+    with mock.patch("tallyhouse.sources.records.PIECE_CHARS", piece_size):
         return list(file_format.split(path, io.StringIO(text, newline="\n")))
 
 
@@ -46,8 +51,8 @@ def read_csv(spark, folder, text, schema, **options):
 @given(RECORDS, PIECE_SIZES, st.sampled_from(["", "\n", "\n\n"]))
 @settings(deadline=None, suppress_health_check=list(HealthCheck))
 def test_csv_records_are_found_however_the_text_is_read(records, piece_size, ending):
-    lines = [csv_line(record) for record in records]
-    assert split(CsvFormat(), "\nheader\n" + "\n".join(lines) + ending, piece_size) == lines
+    lines = ["header", *map(csv_line, records)]
+    assert split(CsvFormat(), "\n" + "\n".join(lines) + ending, piece_size) == lines
 
 
 @given(st.lists(RECORDS, min_size=10, max_size=10))
@@ -132,3 +137,51 @@ def test_json_is_refused_exactly_if_it_is_invalid(text, piece_size):
 def test_broken_json_is_an_error(text, path):
     with pytest.raises(ValueError):
         split(JsonFormat(), text, path=path)
+
+
+def awkward_lines(seed, ending):
+    """Encoded records and empty lines, thick with quotes, escapes and line feeds."""
+    draw = random.Random(seed)
+
+    def field():
+        characters = draw.choices('aé,"\\\n\n', k=draw.choice([0, 2, 5, 90]))
+        return "".join(characters), draw.random() < 0.5
+
+    records = ([field() for _ in range(draw.randint(0, 3))] for _ in range(150))
+    return [(csv_line(record) + ending).encode() for record in records]
+
+
+@pytest.mark.parametrize("size", [7, 64, 1000])
+@pytest.mark.parametrize("ending", ["\n", "\r\n"])
+def test_sections_begin_at_the_first_record_of_each_range(spark, tmp_path, size, ending):
+    lines = awkward_lines(size, ending)
+    firsts, start, records = {}, 0, 0
+    for line in lines:
+        firsts.setdefault(start // size, (start, records))
+        start, records = start + len(line), records + (line != ending.encode())
+
+    files = stage.list_files(spark, write_files(tmp_path, {"a.csv": b"".join(lines)}))
+    sections = cut_into_sections(files, CsvFormat(record_delimiter=ending).line_rules(), size, 4)
+    assert_rows(sections.select("start", "records_before"), firsts.values())
+
+
+@pytest.mark.parametrize("skip_header", [1, 60])
+def test_csv_read_in_sections_equals_csv_read_whole(spark, tmp_path, skip_header):
+    text = b"".join(awkward_lines(1, "\n"))
+    texts = {"a.csv": text, "no end.csv": text + b"x,y", "packed.csv": gzip.compress(text * 3, 0)}
+    files = stage.list_files(spark, write_files(tmp_path, texts | {"one line.csv": "x" * 5000}))
+    file_format = CsvFormat(skip_header=skip_header)
+    whole = query_files(files, file_format, "a string, b string").collect()
+    with configured(spark, {TASK_BYTES_SETTING: 2000}):
+        assert_rows(query_files(files, file_format, "a string, b string"), whole)
+
+
+def test_damage_in_any_section_is_reported(spark, tmp_path):
+    good = f'"{"x" * 100}"\n' * 1000
+    texts = {"ok.jsonl": good, "middle.jsonl": good + '"\n' + good, "end.jsonl": good + '"'}
+    files = stage.list_files(spark, write_files(tmp_path, texts))
+    with configured(spark, {TASK_BYTES_SETTING: 30_000}):
+        for file_format, broken in [(JsonFormat(), ["middle", "end"]), (CsvFormat(), ["end"])]:
+            records = file_format.read(files, StructType.fromDDL("v variant"))
+            damaged = records.where("_error IS NOT NULL").select("_file_path")
+            assert_rows(damaged, [(f"{name}.jsonl",) for name in broken])

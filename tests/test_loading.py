@@ -10,7 +10,8 @@ import pytest
 
 from tallyhouse.sources.formats import CsvFormat, JsonFormat
 from tallyhouse.sources.loading import LoadError, OnError, copy_into, load_history, rejected_records
-from tallyhouse.sources.stage import TASK_BYTES_SETTING, fingerprint_files, inventory, list_files
+from tallyhouse.sources.records import TASK_BYTES_SETTING, fingerprint_files
+from tallyhouse.sources.stage import inventory, list_files
 from tallyhouse.warehouse import branches, merge, recovery
 from tallyhouse.warehouse.tables import Warehouse
 from tests.helpers import assert_rows, configured, frame, write_files
