@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Mapping, Sequence
 from functools import reduce
 
@@ -9,6 +10,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.literals import identifier
+from tallyhouse.operators.skew import HotKeys, find_hot_keys
+
+_CELL = ["_line", "_column"]
+_CELLS_PER_CORE = 4
 
 
 def lookup_join(
@@ -35,6 +40,35 @@ def lookup_join(
     return joined.drop(*aliases.values())
 
 
+def many_to_many_join(
+    left: DataFrame, right: DataFrame, keys: Sequence[str]
+) -> tuple[DataFrame, HotKeys]:
+    """An inner join in which both sides may repeat a key, and the hot keys of its result.
+
+    A key with many rows on both sides is small going in and huge coming out, which adaptive
+    execution cannot foresee. Such a key is joined on a square grid of tasks: each left row goes
+    to one line of the grid and each right row to one column, so that every pair meets once.
+    """
+    sides = labelled_union("_left", {True: left.select(*keys), False: right.select(*keys)}).dropna()
+    lefts, rights = "count_if(_left)", "count_if(NOT _left)"
+    hot = find_hot_keys(sides, keys, size=f"{lefts} * {rights}")
+    if not hot.rows:
+        return left.join(right, list(keys)), hot
+
+    side = math.isqrt(_CELLS_PER_CORE * left.sparkSession.sparkContext.defaultParallelism)
+    pairs = f"if(least({lefts}, {rights}) >= {side}, {lefts} * {rights}, 0)"
+    crowded = find_hot_keys(sides, keys, size=pairs).contain
+
+    def on_grid(rows: DataFrame, own: str, other: str) -> DataFrame:
+        dealt = rows.where(crowded).repartition(side).withColumn(own, F.spark_partition_id())
+        copied = dealt.selectExpr("*", f"explode(sequence(0, {side - 1})) AS {other}")
+        return copied.repartition(side * side, *keys, *_CELL)
+
+    gridded = on_grid(left, *_CELL).join(on_grid(right, *reversed(_CELL)), [*keys, *_CELL])
+    plain = left.where(~crowded).join(right.where(~crowded), list(keys))
+    return plain.unionByName(gridded.drop(*_CELL)), hot
+
+
 def labelled_union(label: str, parts: Mapping[object, DataFrame]) -> DataFrame:
     """All rows of all ``parts``, each preceded by its part's key in the column ``label``."""
     labelled = (rows.select(F.lit(key).alias(label), "*") for key, rows in parts.items())

@@ -5,9 +5,12 @@ from __future__ import annotations
 from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+HOT_KEY_ROWS_SETTING = "spark.tallyhouse.hotKeyRows"
+DEFAULT_HOT_KEY_ROWS = 1_000_000
+
 # A key outside the thousand largest holds under a thousandth of the rows.
 MOST_HOT_KEYS = 1000
 
@@ -17,20 +20,27 @@ class HotKeys(NamedTuple):
 
     # True for their rows, in any table with the key columns.
     contain: Column
+    # How many rows they have together; 0 if there are no such keys.
     rows: int
     # Whether these are all the keys above the limit.
     complete: bool
 
 
-def find_hot_keys(rows: DataFrame, keys: Sequence[str], limit: int) -> HotKeys | None:
-    """Count rows per key, combining in each task first; None if no key has more than ``limit``.
+def hot_key_rows(spark: SparkSession) -> int:
+    """The number of rows above which a key is hot."""
+    return int(spark.conf.get(HOT_KEY_ROWS_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
+
+
+def find_hot_keys(
+    rows: DataFrame, keys: Sequence[str], limit: int | None = None, size: str = "count(*)"
+) -> HotKeys:
+    """Measure each key with the aggregate ``size``, which every task applies before the shuffle.
 
     Keys are known by their hashes, which are small and never null. A collision can only make a
     few more rows count as hot.
     """
+    limit = hot_key_rows(rows.sparkSession) if limit is None else limit
     key_hash = F.xxhash64(*keys)
-    sizes = rows.groupBy(key_hash).count().where(f"count > {limit:d}")
-    largest = dict(sizes.orderBy("count", ascending=False).take(MOST_HOT_KEYS))
-    if not largest:
-        return None
+    sizes = rows.groupBy(key_hash).agg(F.expr(f"{size} AS size")).where(f"size > {limit:d}")
+    largest = dict(sizes.orderBy("size", ascending=False).take(MOST_HOT_KEYS))
     return HotKeys(key_hash.isin(*largest), sum(largest.values()), len(largest) < MOST_HOT_KEYS)

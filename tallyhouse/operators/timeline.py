@@ -38,7 +38,7 @@ class Timeline:
     def look_up(self, rows: DataFrame, time: str, name: str) -> DataFrame:
         """Add ``name`` to each row: the answer at the row's ``time``, or null if there is none."""
         rows = rows.selectExpr("*", f"{time} AS _time")
-        if self._long is None:
+        if not self._long.rows:
             answered = self._from_arrays(rows, self._events)
         elif not self._long.complete:
             answered = self._from_sorted_union(rows, self._events)

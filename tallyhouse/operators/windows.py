@@ -17,12 +17,9 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.joins import lookup_join
-from tallyhouse.operators.skew import find_hot_keys
+from tallyhouse.operators.skew import HotKeys, find_hot_keys, hot_key_rows
 from tallyhouse.session import checkpoint
 
-HOT_KEY_ROWS_SETTING = "spark.tallyhouse.hotKeyRows"
-DEFAULT_HOT_KEY_ROWS = 1_000_000
-
 _SLICES_PER_TASK = 4
 
 Order = Sequence[str | Column]
@@ -34,13 +31,14 @@ def with_trailing_columns(
     order: Order,
     lookback: int,
     columns: Callable[[WindowSpec], dict[str, Column]],
+    hot_keys: HotKeys | None = None,
 ) -> DataFrame:
     """Add new window ``columns`` that read a row and at most ``lookback`` rows before it.
 
     Within a slice only the first ``lookback`` rows lack predecessors. They are computed again
-    from just the first and last rows of every slice.
+    from just the first and last rows of every slice. Give ``hot_keys`` if they are known already.
     """
-    ordinary, hot = _slice_hot_keys(rows, keys, order)
+    ordinary, hot = _slice(rows, keys, order, hot_keys or find_hot_keys(rows, keys))
     result = ordinary.withColumns(columns(Window.partitionBy(*keys).orderBy(*order)))
     if hot is None:
         return result
@@ -85,7 +83,7 @@ def _with_running(
     combine: Callable[[Column, Column], Column],
 ) -> DataFrame:
     start = Window.unboundedPreceding
-    ordinary, hot = _slice_hot_keys(rows, keys, order)
+    ordinary, hot = _slice(rows, keys, order, find_hot_keys(rows, keys))
     in_key = Window.partitionBy(*keys).orderBy(*order).rowsBetween(start, 0)
     result = ordinary.withColumn(name, aggregate(value).over(in_key))
     if hot is None:
@@ -106,22 +104,19 @@ def _with_running(
     return result.unionByName(mended.drop("_slice", "_row", "_carried"))
 
 
-def _slice_hot_keys(
-    rows: DataFrame, keys: Sequence[str], order: Order
+def _slice(
+    rows: DataFrame, keys: Sequence[str], order: Order, hot: HotKeys
 ) -> tuple[DataFrame, DataFrame | None]:
     """The rows of ordinary keys, and those of hot keys (if any) with ``_slice`` and ``_row``.
 
     ``_row`` is a unique tie-breaker, so that even a run of identical rows can be cut. Slice
     bounds come from sampling: checkpoint the hot rows before using them twice.
     """
-    settings = rows.sparkSession.conf
-    limit = int(settings.get(HOT_KEY_ROWS_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
-    hot = find_hot_keys(rows, keys, limit)
-    if hot is None:
+    if not hot.rows:
         return rows, None
-
-    tasks = min(math.ceil(hot.rows / limit), int(settings.get("spark.sql.shuffle.partitions")))
-    slices = _SLICES_PER_TASK * tasks
+    needed = math.ceil(hot.rows / hot_key_rows(rows.sparkSession))
+    available = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    slices = _SLICES_PER_TASK * min(needed, available)
     numbered = rows.where(hot.contain).withColumn("_row", F.monotonically_increasing_id())
     in_order = checkpoint(numbered).repartitionByRange(slices, *keys, *order, "_row")
     sliced = in_order.withColumn("_slice", F.spark_partition_id())

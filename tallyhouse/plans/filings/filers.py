@@ -62,7 +62,8 @@ def price_reactions(
     that prices are found by an equi-join instead of being compared with every filing of a ticker.
     """
     name = f"{name_key('company_name')} AS name"
-    tickers = companies.selectExpr(name, "primary_ticker AS ticker").where("name != ''").dropna()
+    tickers = companies.selectExpr(name, "primary_ticker AS ticker").where("name != ''")
+    tickers = lookup_join(tickers, feed.select("ticker").distinct(), ["ticker"], "semi")
     filings = _last_entry_of_each_filing(entries.where(IS_PERIODIC), "filed_date")
     nearby = (
         lookup_join(filings.selectExpr("*", name), tickers.distinct(), ["name"])

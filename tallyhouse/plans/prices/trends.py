@@ -1,15 +1,18 @@
 """Day-on-day price and volume trends of the companies' tickers, over the feed as delivered.
 
-Every pair of a feed row and a company row stays, so a ticker can have any number of rows. The
-windows here therefore cut up hot tickers.
+Every pair of a feed row and a company row stays, so a ticker can have any number of rows. Both
+the join and the windows here therefore cut up hot tickers.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession, WindowSpec
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.literals import literal
+from tallyhouse.operators.joins import many_to_many_join
 from tallyhouse.operators.windows import with_trailing_columns
 from tallyhouse.plans.prices.feed import CLOSE, VOLUME, shared_feed
 from tallyhouse.sources.tables import read_table
@@ -31,21 +34,17 @@ def price_trend(
             "five_day_moving_avg_price": F.avg("value").over(window.rowsBetween(1 - days, 0)),
         }
 
-    rows = _company_values(feed, companies, metric)
-    rows = with_trailing_columns(rows, ["primary_ticker"], _order(), max(days - 1, 1), trend)
+    rows = _trends(feed, companies, metric, max(days - 1, 1), trend)
     return rows.withColumnRenamed("value", "post_market_close")
 
 
 def volume_trend(feed: DataFrame, companies: DataFrame, metric: str = VOLUME) -> DataFrame:
     """Each volume with its ratio to the one before, which is null after a volume of zero."""
-    rows = with_trailing_columns(
-        _company_values(feed, companies, metric),
-        ["primary_ticker"],
-        _order(),
-        lookback=1,
-        columns=lambda window: {"volume_change": _ratio_to_previous(window)},
-    )
-    return rows.withColumnRenamed("value", "nasdaq_volume")
+
+    def trend(window: WindowSpec) -> dict[str, Column]:
+        return {"volume_change": _ratio_to_previous(window)}
+
+    return _trends(feed, companies, metric, 1, trend).withColumnRenamed("value", "nasdaq_volume")
 
 
 def price_performance(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -60,17 +59,20 @@ def volume_change(spark: SparkSession, data_dir: str) -> DataFrame:
     return volume_trend(shared_feed(spark, data_dir), companies)
 
 
-def _company_values(feed: DataFrame, companies: DataFrame, metric: str) -> DataFrame:
-    return (
-        feed.where(f"variable_name = {literal(metric)}")
-        .join(companies, F.expr("ticker = primary_ticker"))
-        .select("primary_ticker", "company_name", "date", "value")
-    )
-
-
-def _order() -> list[Column]:
-    """By date, with ties settled so that repeated rows give repeatable results."""
-    return [F.asc_nulls_last(name) for name in ("date", "value", "company_name")]
+def _trends(
+    feed: DataFrame,
+    companies: DataFrame,
+    metric: str,
+    lookback: int,
+    columns: Callable[[WindowSpec], dict[str, Column]],
+) -> DataFrame:
+    ticker = ["primary_ticker"]
+    values = feed.where(f"variable_name = {literal(metric)}")
+    values = values.selectExpr("ticker AS primary_ticker", "date", "value")
+    rows, hot_keys = many_to_many_join(companies.select(*ticker, "company_name"), values, ticker)
+    # Ties on the date are settled, so that repeated rows give repeatable results.
+    order = [F.asc_nulls_last(name) for name in ("date", "value", "company_name")]
+    return with_trailing_columns(rows, ticker, order, lookback, columns, hot_keys)
 
 
 def _ratio_to_previous(window: WindowSpec) -> Column:

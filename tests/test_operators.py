@@ -13,9 +13,10 @@ from tallyhouse.operators import windows
 from tallyhouse.operators.clustering import with_clusters
 from tallyhouse.operators.correlation import best_correlated
 from tallyhouse.operators.graph import connected_components, trace_roots
-from tallyhouse.operators.joins import lookup_join
+from tallyhouse.operators.joins import lookup_join, many_to_many_join
 from tallyhouse.operators.ranking import latest_per_key
 from tallyhouse.operators.similarity import jaccard_join
+from tallyhouse.operators.skew import HOT_KEY_ROWS_SETTING
 from tallyhouse.operators.timeline import SHORT_TIMELINE_SETTING, Timeline
 from tests.helpers import assert_rows, configured, frame
 
@@ -26,7 +27,7 @@ def skewed(spark):
     draw = random.Random(1).choice
     keys, numbers = ["hot"] * 6 + [None] * 3 + ["cold"], [None, *range(12)]
     rows = [(draw(keys), draw(numbers), draw(numbers)) for _ in range(100)] + [("hot", 5, 5)] * 50
-    with configured(spark, {windows.HOT_KEY_ROWS_SETTING: 20}):
+    with configured(spark, {HOT_KEY_ROWS_SETTING: 20}):
         yield frame(spark, "key string, time int, value int", rows)
 
 
@@ -53,6 +54,14 @@ def test_running_columns_equal_a_plain_window(skewed, operator, aggregate):
     assert_rows(operator(skewed, ["key"], order, "running", F.col("time")), plain.collect())
 
 
+@pytest.mark.parametrize("repeats", [1, 40])
+def test_a_many_to_many_join_equals_a_plain_join(spark, skewed, repeats):
+    names = [(key, number // 2) for key in ("hot", None, "other") for number in range(repeats)]
+    names = frame(spark, "key string, name int", [*names, ("cold", 0)])
+    joined, _ = many_to_many_join(skewed, names, ["key"])
+    assert_rows(joined, skewed.join(names, "key").collect())
+
+
 def test_a_null_never_wins_and_null_keys_group(spark):
     rows = [("a", None, 9), ("a", 1, None), ("a", 1, 2), (None, 1, 1), (None, 2, 0)]
     latest = latest_per_key(frame(spark, "key string, x int, y int", rows), ["key"], ["x", "y"])
@@ -78,7 +87,7 @@ def test_timeline_finds_the_greatest_earlier_value(spark, monkeypatch, short, mo
         known = (event for event in events if None not in (*event, time))
         return max((value for k, t, value in known if k == key and t <= time), default=None)
 
-    with configured(spark, {SHORT_TIMELINE_SETTING: short, windows.HOT_KEY_ROWS_SETTING: 25}):
+    with configured(spark, {SHORT_TIMELINE_SETTING: short, HOT_KEY_ROWS_SETTING: 25}):
         timeline = Timeline(frame(spark, "key string, t int, v int", events), ["key"], "t", "v")
         found = timeline.look_up(frame(spark, "key string, at int", asked), "at", "answer")
     assert_rows(found, [(*row, answer(*row)) for row in asked])

@@ -4,8 +4,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallyhouse.cli import reports
-from tallyhouse.operators.joins import lookup_join
-from tallyhouse.operators.windows import HOT_KEY_ROWS_SETTING, with_trailing_columns
+from tallyhouse.operators.joins import lookup_join, many_to_many_join
+from tallyhouse.operators.skew import HOT_KEY_ROWS_SETTING
+from tallyhouse.operators.windows import with_trailing_columns
 from tests.helpers import configured, data_dir, final_plan
 
 NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": -1}
@@ -55,6 +56,14 @@ def test_a_lookup_in_a_summary_splits_a_hot_key(spark):
         assert "skew=true" not in final_plan(rows.join(summary, "key"))
 
 
+def test_a_join_shares_out_a_key_that_both_sides_repeat(spark):
+    copies = spark.range(0, 300, 1, 1).selectExpr("'hot' AS key")
+    with configured(spark, {HOT_KEY_ROWS_SETTING: 1000}):
+        pairs, hot = many_to_many_join(copies, copies, ["key"])
+        sizes = [size for _, size in pairs.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == hot.rows == 90_000 and max(sizes) <= 45_000
+
+
 def test_a_window_shares_out_even_identical_rows(spark):
     copies = spark.range(20_000).selectExpr("'hot' AS key", "1 AS value")
     settings = {HOT_KEY_ROWS_SETTING: 1000, "spark.sql.adaptive.coalescePartitions.enabled": False}

@@ -10,8 +10,8 @@ from concurrent.futures import ThreadPoolExecutor
 import pytest
 
 from tallyhouse.cli import reports
+from tallyhouse.operators.skew import HOT_KEY_ROWS_SETTING
 from tallyhouse.operators.timeline import SHORT_TIMELINE_SETTING
-from tallyhouse.operators.windows import HOT_KEY_ROWS_SETTING
 from tests.helpers import assert_matches_sql, configured, data_dir
 
 REPORTS = reports()
