@@ -29,7 +29,7 @@ def list_tables(warehouse: Warehouse, *namespaces: str) -> list[Snapshot]:
     wanted = F.col("namespace").isin([namespace.lower() for namespace in namespaces])
     rows = live_tables(warehouse.snapshot_log().where(wanted)).collect()
     states = (Snapshot(**row.asDict()) for row in rows)
-    return sorted(states, key=lambda state: (state.namespace, state.table_name))
+    return sorted(states, key=lambda state: state.key)
 
 
 def clone_table(warehouse: Warehouse, source: str, clone: str) -> None:

@@ -8,13 +8,14 @@ worth a Spark job, so they are written directly, as one file that appears whole
 from __future__ import annotations
 
 import uuid
-from dataclasses import dataclass, field
+from dataclasses import asdict, dataclass, field, replace
 from datetime import datetime
 
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyarrow.fs import FileSelector
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from tallyhouse.filesystem import connect
@@ -22,6 +23,12 @@ from tallyhouse.filesystem import connect
 DEFAULT_RETENTION_HOURS = 24
 LONGEST_RETENTION_HOURS = 90 * 24
 
+# A snapshot's seq is its commit's number times this, plus its place within the commit.
+_SEQ_PER_COMMIT = 1_000_000_000
+
+# A table's namespace and name.
+TableKey = tuple[str, str]
+
 SNAPSHOT_SCHEMA = pa.schema(
     {
         "seq": pa.int64(),
@@ -73,10 +80,16 @@ class Snapshot:
     # Directories that list the files loaded so far. As part of the state, this record follows
     # the rows through a clone, a rollback and a truncation.
     load_reports: list[str] = field(default_factory=list)
+    # These three are set by the commit.
     seq: int | None = None
     query_id: str | None = None
     committed_at: datetime | None = None
 
+    @property
+    def key(self) -> TableKey:
+        """The table that this is a state of."""
+        return self.namespace, self.table_name
+
 
 def check_retention(hours: int) -> int:
     """Return a retention period if it is allowed."""
@@ -88,14 +101,15 @@ def check_retention(hours: int) -> int:
 class Log:
     """A folder of small Parquet files, each written once."""
 
-    def __init__(self, folder: str, schema: pa.Schema):
-        self._folder, self._schema = folder, schema
+    def __init__(self, spark: SparkSession, folder: str, schema: pa.Schema):
+        self._spark, self._folder, self._schema = spark, folder, schema
         self._filesystem, self._path = connect(folder)
         self._filesystem.create_dir(self._path)
 
-    def read(self, spark: SparkSession) -> DataFrame:
+    def read(self) -> DataFrame:
         """All rows written so far."""
-        return spark.read.schema(from_arrow_schema(self._schema, True)).parquet(self._folder)
+        schema = from_arrow_schema(self._schema, prefer_timestamp_ntz=True)
+        return self._spark.read.schema(schema).parquet(self._folder)
 
     def names(self) -> list[str]:
         """The names of all entries."""
@@ -111,3 +125,45 @@ class Log:
         draft = f"{self._path}/.{uuid.uuid4().hex}"
         pq.write_table(pa.Table.from_pylist(rows, self._schema), draft, filesystem=self._filesystem)
         self._filesystem.move(draft, f"{self._path}/{name}.parquet")
+
+
+class SnapshotLog(Log):
+    """The snapshot log as one session knows it. Its entries are commits, numbered from 0."""
+
+    def __init__(self, spark: SparkSession, folder: str):
+        super().__init__(spark, folder, SNAPSHOT_SCHEMA)
+        self._next_commit = 0
+        # The last snapshot of each table met so far. A session that made every commit has met all.
+        self._latest: dict[TableKey, Snapshot | None] = {}
+        self._made_every_commit = True
+
+    def newest(self, key: TableKey, condition: Column | str = "true") -> Snapshot | None:
+        """A table's last snapshot that meets a condition on the log's columns."""
+        own = (F.col("namespace") == key[0]) & (F.col("table_name") == key[1])
+        row = self.read().where(own).where(condition).orderBy(F.desc("seq")).first()
+        return Snapshot(**row.asDict()) if row else None
+
+    def latest(self, key: TableKey) -> Snapshot | None:
+        """A table's last snapshot, from memory if possible."""
+        if key not in self._latest and not self._made_every_commit:
+            self._latest[key] = self.newest(key)
+        return self._latest.get(key)
+
+    def is_behind(self) -> bool:
+        """Whether other sessions have committed since this one last caught up."""
+        return self.has(str(self._next_commit))
+
+    def catch_up(self) -> DataFrame:
+        """Move to the end of the log, forgetting what may be stale; return the rows passed."""
+        first, self._next_commit = self._next_commit, max(map(int, self.names())) + 1
+        self._latest.clear()
+        self._made_every_commit = False
+        return self.read().where(f"seq >= {first * _SEQ_PER_COMMIT}")
+
+    def commit(self, states: list[Snapshot], query_id: str, now: datetime) -> None:
+        """Publish new states together."""
+        numbered = enumerate(states, self._next_commit * _SEQ_PER_COMMIT)
+        states = [replace(s, seq=seq, query_id=query_id, committed_at=now) for seq, s in numbered]
+        self.add(str(self._next_commit), [asdict(state) for state in states])
+        self._next_commit += 1
+        self._latest.update({state.key: state for state in states})

@@ -63,7 +63,7 @@ def undrop(warehouse: Warehouse, table: str) -> None:
         if warehouse.exists(table):
             raise TableError(f"the name {table} is in use")
         drop = warehouse.latest(table)
-        state = drop and warehouse.newest_snapshot(table, f"seq < {drop.seq}")
+        state = drop and warehouse.newest_snapshot(table, "op != 'drop'")
         if state is None:
             raise TableError(f"no table {table} was dropped")
         _check_retained(warehouse, drop, drop.committed_at)

@@ -4,8 +4,9 @@ Spark writes a change's rows to a fresh directory, and then one log entry names
 that now make up the table. A job that dies in between has changed nothing that a reader can see.
 Nothing is ever deleted, which is what makes clones, undrop and reading the past cheap.
 
-Any number of sessions may read a warehouse, but they must take turns to write. A statement that
-finds that another session has committed meanwhile fails; this is a safety net, not a lock.
+Any number of sessions may read a warehouse. A statement fails if another session has meanwhile
+changed a table that it used. That is a safety net, not a lock: two commits in the same instant
+can collide, so writers should take turns.
 """
 
 from __future__ import annotations
@@ -15,7 +16,7 @@ import time
 import uuid
 from collections.abc import Callable, Collection, Iterator, Mapping, Sequence
 from contextlib import contextmanager
-from dataclasses import asdict, dataclass, field, replace
+from dataclasses import dataclass, field, replace
 from datetime import UTC, datetime
 from urllib.parse import unquote
 
@@ -28,12 +29,10 @@ from tallyhouse.filesystem import connect, qualify
 from tallyhouse.functions.literals import identifier
 from tallyhouse.session import new_folder
 from tallyhouse.warehouse import logs
-from tallyhouse.warehouse.logs import Snapshot
+from tallyhouse.warehouse.logs import Snapshot, TableKey
 
 NULL_PARTITION = "none"
 
-# A snapshot's seq is its commit's number times this, plus its place within the commit.
-_SEQ_PER_COMMIT = 1_000_000_000
 _PARTITION_COLUMN = "_partition"
 
 
@@ -46,6 +45,10 @@ class _Statement:
     query_id: str = field(default_factory=lambda: str(uuid.uuid4()))
     changes: list[Snapshot] = field(default_factory=list)
     tables_read: set[str] = field(default_factory=set)
+    # Every table whose state the statement has looked at or set.
+    tables_used: set[TableKey] = field(default_factory=set)
+    # The tables whose committed state has moved on, by this statement or by another session.
+    tables_moved: set[TableKey] = field(default_factory=set)
 
 
 def utc_now() -> datetime:
@@ -86,12 +89,9 @@ class Warehouse:
         self.session_id = uuid.uuid4().hex
         self.last_query_id: str | None = None
         self._user = spark.sparkContext.sparkUser()
-        self._snapshots = logs.Log(f"{self.root}/snapshot_log", logs.SNAPSHOT_SCHEMA)
-        self._jobs = logs.Log(f"{self.root}/job_log", logs.JOB_SCHEMA)
-        self._next_commit = 0
-        self._latest: dict[tuple[str, str], Snapshot | None] = {}
-        self._made_every_commit = True
-        self._views: dict[str, tuple[str, str]] = {}
+        self._snapshots = logs.SnapshotLog(spark, f"{self.root}/snapshot_log")
+        self._jobs = logs.Log(spark, f"{self.root}/job_log", logs.JOB_SCHEMA)
+        self._views: dict[str, TableKey] = {}
         self._open: _Statement | None = None
         self._lock = threading.RLock()
 
@@ -99,22 +99,19 @@ class Warehouse:
 
     def snapshot_log(self) -> DataFrame:
         """Every committed change to every table."""
-        return self._snapshots.read(self.spark)
+        return self._snapshots.read()
 
     def job_log(self) -> DataFrame:
         """Every statement of every session, with its outcome and duration."""
-        return self._jobs.read(self.spark)
+        return self._jobs.read()
 
     def newest_snapshot(self, table: str, condition: Column | str = "true") -> Snapshot | None:
         """The table's last committed snapshot that meets a condition on the log's columns."""
-        namespace, name = self.key(table)
-        own = (F.col("namespace") == namespace) & (F.col("table_name") == name)
-        row = self.snapshot_log().where(own).where(condition).orderBy(F.desc("seq")).first()
-        return Snapshot(**row.asDict()) if row else None
+        return self._snapshots.newest(self.key(table), condition)
 
     # Reading
 
-    def key(self, table: str) -> tuple[str, str]:
+    def key(self, table: str) -> TableKey:
         """A table's namespace and name."""
         namespace, _, name = table.lower().rpartition(".")
         return namespace or self.namespace, name
@@ -125,13 +122,10 @@ class Warehouse:
         with self._lock:
             if self._open is None:
                 self._catch_up()
-            else:
-                for change in reversed(self._open.changes):
-                    if (change.namespace, change.table_name) == key:
-                        return change
-            if key not in self._latest and not self._made_every_commit:
-                self._latest[key] = self.newest_snapshot(table)
-            return self._latest.get(key)
+                return self._snapshots.latest(key)
+            self._open.tables_used.add(key)
+            own = [change for change in self._open.changes if change.key == key]
+            return own[-1] if own else self._snapshots.latest(key)
 
     def exists(self, table: str) -> bool:
         """Whether the name belongs to a live table."""
@@ -318,7 +312,7 @@ class Warehouse:
                 self._open = None
                 elapsed_ms = int((time.monotonic() - started) * 1000)
                 self._log_job(statement, text, start_time, status, elapsed_ms)
-            self._refresh_views({(s.namespace, s.table_name) for s in statement.changes})
+                self._refresh_views(statement.tables_moved)
 
     def change(self, table: str, op: str, paths: list[str], **details: object) -> None:
         """Within a statement, give a live table new directories and other ``Snapshot`` fields."""
@@ -327,19 +321,20 @@ class Warehouse:
 
     def record(self, state: Snapshot) -> None:
         """Within a statement, set a table's whole state."""
-        seq = self._next_commit * _SEQ_PER_COMMIT + len(self._open.changes)
-        self._open.changes.append(replace(state, seq=seq, query_id=self._open.query_id))
+        self._open.tables_used.add(state.key)
+        self._open.changes.append(state)
 
     def _commit(self, statement: _Statement) -> None:
         if not statement.changes:
             return
-        if self._snapshots.has(str(self._next_commit)):
-            raise TableError("another session committed during this statement; run it again")
-        now = self.clock()
-        changes = [replace(change, committed_at=now) for change in statement.changes]
-        self._snapshots.add(str(self._next_commit), [asdict(change) for change in changes])
-        self._next_commit += 1
-        self._latest.update({(change.namespace, change.table_name): change for change in changes})
+        while self._snapshots.is_behind():
+            missed = self._snapshots.catch_up().select("namespace", "table_name").distinct()
+            changed = set(map(tuple, missed.collect()))
+            statement.tables_moved |= changed
+            if changed & statement.tables_used:
+                raise TableError("another session changed a table that this statement used")
+        self._snapshots.commit(statement.changes, statement.query_id, self.clock())
+        statement.tables_moved |= {change.key for change in statement.changes}
 
     def _log_job(
         self, statement: _Statement, text: str, start_time: datetime, status: str, elapsed_ms: int
@@ -360,11 +355,8 @@ class Warehouse:
         self.last_query_id = statement.query_id
 
     def _catch_up(self) -> None:
-        """Forget what is remembered of the log if another session has added to it."""
-        if self._snapshots.has(str(self._next_commit)):
-            self._next_commit = max(map(int, self._snapshots.names())) + 1
-            self._latest.clear()
-            self._made_every_commit = False
+        if self._snapshots.is_behind():
+            self._snapshots.catch_up()
             self._refresh_views(set(self._views.values()))
 
     def _refresh_views(self, changed: set[tuple[str, str]]) -> None:

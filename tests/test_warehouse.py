@@ -86,6 +86,15 @@ def test_a_writer_that_was_overtaken_fails(spark, warehouse):
     assert warehouse.read("t").isEmpty()
 
 
+def test_writers_of_different_tables_do_not_hinder_each_other(spark, warehouse):
+    with warehouse.statement("slow"):
+        warehouse.update("t", {"name": "'oops'"})
+        branches.clone_table(Warehouse(spark, warehouse.root), "t", "u")
+    assert_rows(warehouse.read("t"), OOPS)
+    assert_rows(warehouse.read("u"), ROWS)
+    assert warehouse.snapshot_log().select("seq").distinct().count() == 3
+
+
 def test_a_clone_copies_nothing_and_is_independent(warehouse):
     before = data_files(warehouse)
     branches.clone_table(warehouse, "t", "dev.t")
