@@ -16,11 +16,16 @@ SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.checkpoint.compress": "true",
+    # Stream state never expires here, so it belongs on disk.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # JSON that repeats a key is still valid; the last value stands.
     "spark.sql.variant.allowDuplicateKeys": "true",
+    # Loads and streams cycle through more plans than the default of 100 keeps compiled.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # Recording each expression's call site makes plans slow to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
