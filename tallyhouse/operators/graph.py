@@ -61,6 +61,19 @@ def connected_components(edges: DataFrame) -> DataFrame:
         links = _small_star(_large_star(links))
 
 
+def star_links(left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Within a task, replace links with one from each node to the least node that it reaches."""
+    codes, names = pd.factorize(np.concatenate([left, right]), sort=True)
+    ends = codes.reshape(2, -1)
+    least = np.arange(len(names))
+    while (least[ends[0]] != least[ends[1]]).any():
+        np.minimum.at(least, least[ends].max(axis=0), least[ends].min(axis=0))
+        while (least != least[least]).any():
+            least = least[least]
+    linked = least != np.arange(len(names))
+    return names[linked], names[least[linked]]
+
+
 def _least_parents(links: DataFrame) -> DataFrame:
     return links.groupBy("node").agg(F.expr("min(parent) AS least"))
 
@@ -88,12 +101,5 @@ def _are_stars(links: DataFrame) -> bool:
 def _shorten_chains(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """Link each node to the least one it reaches among nearby links, which saves whole passes."""
     for links in map(pd.concat, batched(batches, _BATCHES_AT_ONCE)):
-        codes, names = pd.factorize(pd.concat([links["node"], links["parent"]]), sort=True)
-        ends = codes.reshape(2, -1)
-        least = np.arange(len(names))
-        while (least[ends[0]] != least[ends[1]]).any():
-            np.minimum.at(least, least[ends].max(axis=0), least[ends].min(axis=0))
-            while (least != least[least]).any():
-                least = least[least]
-        linked = least != np.arange(len(names))
-        yield pd.DataFrame({"node": names[linked], "parent": names[least[linked]]})
+        nodes, parents = star_links(links["node"].to_numpy(), links["parent"].to_numpy())
+        yield pd.DataFrame({"node": nodes, "parent": parents})
