@@ -9,7 +9,6 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.functions import ArrowUDFType
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
@@ -46,7 +45,7 @@ def over_texts(function: Callable[..., Sequence], returns: str, *texts: Column |
         return pa.concat_arrays(results)
 
     whole = (F.make_valid_utf8(F.coalesce(text, F.lit(""))) for text in texts)
-    return F.arrow_udf(apply, spark_type, ArrowUDFType.SCALAR)(*whole)
+    return F.arrow_udf(apply, spark_type)(*whole)
 
 
 def per_text(function: Callable[..., object], returns: str, *texts: Column | str) -> Column:

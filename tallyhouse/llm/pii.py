@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.batches import over_texts
-from tallyhouse.llm.starter.spans import labelled_spans
+from tallyhouse.llm.starter.spans import TITLES, labelled_spans
 from tallyhouse.llm.tagger import Span, Tagger
 from tallyhouse.llm.training import bounded_sample
 from tallyhouse.session import spread
@@ -32,6 +32,7 @@ _IP = re.compile(r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}")
 _CARD = re.compile(r"[0-9](?:[ -]?[0-9])++")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 _DIGIT = re.compile("[0-9]")
+_MID_WORD = re.compile("(?<=[A-Za-z0-9])[A-Za-z0-9]")
 
 # Anything shorter that the tagger marks identifies nobody.
 _SHORTEST_SPAN = 6
@@ -43,7 +44,7 @@ def find_personal_data(documents: DataFrame, tagger: Tagger | None = None) -> Da
 
     Each span is ``(kind, start, end, by_pattern)`` in code points, and they are ordered by kind and
     start. All pattern matches are there, even if they overlap. The spans of ``tagger``, by default
-    :func:`starter_tagger`, are added where they touch no match.
+    :func:`starter_tagger`, are added where they cover whole words and touch no match.
 
     A null or empty text has no spans, and a long one is read in full. Repeated rows are each
     searched, and no documents give no rows.
@@ -62,7 +63,7 @@ def redact_personal_data(documents: DataFrame, tagger: Tagger | None = None) ->
     return spread(documents, "doc_id").withColumn("text", F.coalesce(redacted, "text"))
 
 
-def train_tagger(labelled: DataFrame, max_texts: int = 10_000, steps: int = 500) -> Tagger:
+def train_tagger(labelled: DataFrame, max_texts: int = 10_000, steps: int = 700) -> Tagger:
     """Fit a tagger to at most ``max_texts`` rows of ``text`` and ``(kind, start, end)`` ``spans``."""
     spans = "transform(spans, span -> struct(span.kind, span.start, span.end)) AS spans"
     rows = labelled.selectExpr("text", spans).dropna()
@@ -76,7 +77,10 @@ def train_tagger(labelled: DataFrame, max_texts: int = 10_000, steps: int = 500)
 def starter_tagger() -> Tagger:
     """A tagger for common Western formats, trained on first use on generated text."""
     examples = labelled_spans(6000)
-    return Tagger(sorted({span.kind for _, spans in examples for span in spans})).fit(examples)
+    kinds = sorted({span.kind for _, spans in examples for span in spans})
+    # So small a network takes some short words at the end of a sentence for titles.
+    titled = f"(?:{'|'.join(map(re.escape, TITLES))}) "
+    return Tagger(kinds, {"name": titled}).fit(examples)
 
 
 def pattern_spans(text: str) -> Iterator[Span]:
@@ -122,7 +126,9 @@ def _find(tagger: Tagger, texts: list[str]) -> list[list[tuple]]:
         spans += [
             (kind, start, end, False)
             for kind, start, end in tagged
-            if end - start >= _SHORTEST_SPAN and not matched[start:end].any()
+            if end - start >= _SHORTEST_SPAN
+            and not (_MID_WORD.match(text, start) or _MID_WORD.match(text, end))
+            and not matched[start:end].any()
         ]
         found.append(sorted(spans, key=lambda span: (kinds.index(span[0]), span[1])))
     return found

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import string
+
 from tallyhouse.llm.starter.prose import Prose
 from tallyhouse.llm.tagger import Span
 
@@ -25,7 +27,7 @@ _HARMLESS_NUMBERS = (
     "|[#]|## ## ##|####-##-## ##:##:##|#, #, ##"
 ).split("|")
 
-_TITLES = ("Mr.", "Mrs.", "Ms.", "Dr.", "Prof.", "Mr", "Mrs")
+TITLES = ("Mr.", "Mrs.", "Ms.", "Dr.", "Prof.", "Mr", "Mrs")
 _STREETS = ("Street", "Avenue", "Road")
 _ENDINGS = ("com", "org", "net", "de", "fr", "co.uk")
 # Ways to write the "@" and the dots of an e-mail address.
@@ -68,7 +70,7 @@ class _Writer(Prose):
                 return kind, ".".join(str(self.randrange(self.choice([12, 256]))) for _ in range(4))
             case "name":
                 names = (self.name() for _ in range(self.choice([1, 2, 2])))
-                return kind, " ".join([self.choice(_TITLES), *names])
+                return kind, " ".join([self.choice(TITLES), *names])
             case "address":
                 number = self.digits("#" * self.randint(1, 4))
                 return kind, f"{number} {self.name()} {self.choice(_STREETS)}"
@@ -78,7 +80,7 @@ class _Writer(Prose):
     def harmless(self) -> str:
         number = self.digits(self.choice(_HARMLESS_NUMBERS))
         words = self.words(self.randint(2, 7))
-        match self.randrange(12):
+        match self.randrange(16):
             case 0:
                 return words.title()
             case 1:
@@ -91,14 +93,25 @@ class _Writer(Prose):
                 junk = self.choice([" | ", "-", "/", self.choice("!#$%&*") * self.randint(1, 3) + " "])
                 return junk.join(self.choice([words, words.upper()]).split())
             case 5:
-                return f'{self.word()} = "{self.getrandbits(self.choice([32, 64, 160])):x}"'
+                setting = f'{self.word()} = "{self.getrandbits(self.choice([32, 64, 160])):x}"'
+                return self.choice([setting, setting.upper()])
             case 6:
                 host = ".".join([*self.labels(), self.choice(_ENDINGS)])
                 return f"{self.choice(['https://', 'www.'])}{host}/{self.word()}"
             case 7:
                 return " ".join(f"{self.words(1).capitalize()}." for _ in range(4))
+            case 8 | 9 | 10 | 11:
+                return f"{self.near_title()}{self.choice(['.', '.', '.', ''])} {self.name()}"
         return number
 
+    def near_title(self) -> str:
+        """A short word that is no title, though it may differ from one by a single letter."""
+        letters = list(self.choice(TITLES).rstrip("."))
+        for at in self.sample(range(len(letters) + 1), self.choice([1, 1, 2, 3])):
+            letters[at : at + 1] = self.choice([*string.ascii_lowercase, *"aeiouéü", "", "", ""])
+        word = "".join(letters).capitalize()
+        return self.name() if f"{word}." in (*TITLES, ".") else word
+
     def labels(self) -> list[str]:
         """The parts of a mailbox or a host name."""
         words = (self.word().encode("ascii", "ignore").decode() or "x" for _ in range(2))

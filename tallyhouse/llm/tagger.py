@@ -6,7 +6,8 @@ product. Tag 0 means "outside any span", and tag n is the n-th kind.
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+import re
+from collections.abc import Iterator, Mapping, Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -15,7 +16,7 @@ from numpy.lib.stride_tricks import sliding_window_view
 from tallyhouse.llm.training import minimise
 
 # A window is the stretch that it scores, plus a margin of context on both sides.
-_STRETCH, _MARGIN = 320, 40
+_STRETCH, _MARGIN = 360, 28
 _WINDOWS_AT_ONCE = 384
 _TRAINING_WINDOW, _TRAINING_BATCH = 96, 64
 # Bounding the transitions leaves the network to decide, so most characters need no search.
@@ -45,10 +46,19 @@ class Step(NamedTuple):
 
 
 class Tagger:
-    """Finds spans of the given ``kinds``, once it has been fitted."""
-
-    def __init__(self, kinds: Sequence[str], units: int = 16, width: int = 10) -> None:
-        self.kinds, self.units = tuple(kinds), units
+    """Finds spans of the given ``kinds``, once it has been fitted.
+
+    A span is reported only if it starts with its kind's pattern in ``checks``, if there is one.
+    """
+
+    def __init__(
+        self,
+        kinds: Sequence[str],
+        checks: Mapping[str, str] | None = None,
+        units: int = 12,
+        width: int = 11,
+    ) -> None:
+        self.kinds, self.checks, self.units = tuple(kinds), dict(checks or {}), units
         self._symbols = np.array([_symbol(chr(code)) for code in range(0x10000)], np.uint8)
         random, tags = np.random.default_rng(0), len(self.kinds) + 1
 
@@ -64,7 +74,7 @@ class Tagger:
         arrays = embedding, recurrent, readout, np.zeros((tags, 1)), np.zeros((tags, tags))
         self.parameters = [values.astype(np.float32) for values in arrays]
 
-    def fit(self, examples: Sequence[tuple[str, Sequence[Span]]], steps: int = 500) -> Tagger:
+    def fit(self, examples: Sequence[tuple[str, Sequence[Span]]], steps: int = 700) -> Tagger:
         """Maximise the CRF likelihood of random windows of ``(text, spans)`` examples."""
         symbols, tags = [], []
         for text, spans in examples:
@@ -105,9 +115,11 @@ class Tagger:
         changes = np.flatnonzero(np.diff(tags, prepend=0))
         for start, end in zip(changes, changes[1:]):
             if tags[start]:
-                text = np.searchsorted(origins, start, side="right") - 1
-                bounds = int(start - origins[text]), int(end - origins[text])
-                spans[text].append(Span(self.kinds[tags[start] - 1], *bounds))
+                at = np.searchsorted(origins, start, side="right") - 1
+                kind, origin = self.kinds[tags[start] - 1], origins[at]
+                span = Span(kind, int(start - origin), int(end - origin))
+                if re.match(self.checks.get(kind, ""), texts[at][span.start : span.end]):
+                    spans[at].append(span)
         return spans
 
     def scores(self, symbols: np.ndarray, steps: Sequence[Step] | None = None) -> np.ndarray:
