@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
+from difflib import SequenceMatcher
 from functools import cache
 
 import numpy as np
@@ -24,6 +25,8 @@ from tallyhouse.session import spread
 
 BOILERPLATE, CONTENT, FRAME = STATES = range(3)
 
+_FAINTEST_ARTICLE = 0.05
+
 
 class Forest:
     """Several pages' trees as arrays, so that messages pass a whole level of nodes at a time."""
@@ -70,19 +73,16 @@ class PageModel:
     def __call__(self, htmls: list[str]) -> list[str]:
         pages = [read_page(html) for html in htmls]
         forest = Forest(pages, self.vocabulary)
-        is_content = forest.marginals(self.weights, self.links)[0][:, CONTENT] > 0.5
-        return [
-            "\n".join(node.text for node, kept in zip(page, is_content[root:]) if node.text and kept)
-            for page, root in zip(pages, forest.roots)
-        ]
+        chances = forest.marginals(self.weights, self.links)[0][:, CONTENT]
+        return list(map(_main_text, pages, np.split(chances, forest.roots[1:])))
 
 
 def extract_main_text(pages: DataFrame, model: PageModel | None = None) -> DataFrame:
     """Add ``text`` to ``(page_id, html)`` rows, replacing a column of that name.
 
     The text is the page's content blocks in order, one per line, with character references decoded
-    and each run of ASCII white space as one space. ``<br>`` ends a block. A block is content if
-    that is more likely than not under ``model``, by default :func:`starter_model`.
+    and each run of ASCII white space as one space. ``<br>`` ends a block. ``model``, by default
+    :func:`starter_model`, gives each block's chance of being content.
 
     A null or empty page gives an empty text. Pages may be of any length or depth, and malformed.
     Repeated rows are each extracted, and no pages give no rows.
@@ -93,7 +93,8 @@ def extract_main_text(pages: DataFrame, model: PageModel | None = None) -> DataF
 
 def train_page_model(labelled: DataFrame, max_pages: int = 2000) -> PageModel:
     """Fit a model to at most ``max_pages`` rows of ``html`` and the ``text`` that it should give."""
-    return fit_pages(bounded_sample(labelled.select("html", "text").dropna(), "html", max_pages).collect())
+    examples = labelled.select("html", "text").dropna()
+    return fit_pages(bounded_sample(examples, "html", max_pages).collect())
 
 
 @cache
@@ -103,13 +104,13 @@ def starter_model() -> PageModel:
 
 
 def fit_pages(
-    examples: Iterable[tuple[str, str]], steps: int = 80, penalty: float = 0.05
+    examples: Iterable[tuple[str, str]], steps: int = 120, penalty: float = 0.2
 ) -> PageModel:
     """Maximise the likelihood of ``(html, text)`` examples, less a ridge ``penalty``."""
     pages, states = [], []
     for html, text in examples:
         pages.append(read_page(html))
-        states += _label(pages[-1], set(text.split("\n")))
+        states += _label(pages[-1], text.split("\n"))
     if not pages:
         raise ValueError("there are no labelled pages to learn from")
 
@@ -130,15 +131,36 @@ def fit_pages(
     return PageModel(vocabulary, weights, links)
 
 
-def _label(page: Sequence[Node], lines: set[str]) -> list[int]:
-    """The nodes' states. The article is the smallest element that holds all wanted ``lines``."""
-    wanted = [int(bool(node.text) and node.text in lines) for node in page]
+def _main_text(page: Sequence[Node], chances: np.ndarray) -> str:
+    """The blocks that are over half as likely to be content as the likeliest one.
+
+    So a short article among much else is still found, unless the page hardly seems to have one.
+    """
+    blocks = [(node.text, chance) for node, chance in zip(page, chances.tolist()) if node.text]
+    likeliest = max([_FAINTEST_ARTICLE, *(chance for _, chance in blocks)])
+    return "\n".join(text for text, chance in blocks if chance > likeliest / 2)
+
+
+def _label(page: Sequence[Node], lines: list[str]) -> list[int]:
+    """The nodes' states, given the wanted ``lines`` in page order.
+
+    The article is the smallest element that holds them all and is more than one block's own.
+    """
+    blocks = [at for at, node in enumerate(page) if node.text]
+    matcher = SequenceMatcher(None, [page[at].text for at in blocks], lines, autojunk=False)
+    wanted, height = [0] * len(page), [0] * len(page)
+    for first, _, count in matcher.get_matching_blocks():
+        for at in blocks[first : first + count]:
+            wanted[at] = 1
     for at in reversed(range(1, len(page))):
-        wanted[page[at].parent] += wanted[at]
+        if wanted[at]:
+            wanted[parent := page[at].parent] += wanted[at]
+            height[parent] = max(height[parent], height[at] + 1)
+
     states = [CONTENT if count else BOILERPLATE for count in wanted]
-    for node, count in zip(page[1:], wanted[1:]):
-        if count == wanted[0] > 0 and not node.text:
-            states[node.parent] = FRAME
+    for at in range(1, len(page)):
+        if wanted[at] == wanted[0] and height[at] > 1:
+            states[page[at].parent] = FRAME
     return states
 
 

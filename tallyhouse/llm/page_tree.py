@@ -29,8 +29,10 @@ _ENDS = {
     "tr": {"td", "th", "tr"},
     "option": {"option"},
 }
-# Elements whose presence above or below a node says where the article is.
-_LANDMARKS = ("article", "main", "h1")
+# Features whose presence above, below or beside a node says where the article is.
+_LANDMARKS = {"tag article", "tag main", "tag h1", "named article"}
+# Comments and teasers are often marked up as articles too, which says nothing about the page.
+_QUOTING_PARTS = {"named comments", "tag aside"}
 
 # Words that sites use in class, id and role attributes, by what they usually name.
 NAMING = {
@@ -63,8 +65,9 @@ class Node:
     text: str = ""
     chars: int = 0
     link_chars: int = 0
-    blocks: int = 0
-    # The landmarks around it, and those among itself and its descendants.
+    # The number of steps down to its deepest text block.
+    height: int = 0
+    # The landmarks of itself and its ancestors, and those of its descendants.
     inside: frozenset[str] = frozenset()
     holds: set[str] = field(default_factory=set)
 
@@ -76,11 +79,13 @@ def read_page(html: str) -> list[Node]:
     reader.close()
     nodes = reader.nodes
     for node in reversed(nodes[1:]):
-        parent = nodes[node.parent]
-        parent.chars += node.chars
-        parent.link_chars += node.link_chars
-        parent.blocks += node.blocks
-        parent.holds |= node.holds
+        if node.chars:
+            parent = nodes[node.parent]
+            parent.chars += node.chars
+            parent.link_chars += node.link_chars
+            parent.height = max(parent.height, node.height + 1)
+            if _QUOTING_PARTS.isdisjoint(node.features):
+                parent.holds |= node.holds | _LANDMARKS.intersection(node.features)
     for node in nodes:
         node.features += _describe(node, nodes[0])
     return nodes
@@ -89,14 +94,16 @@ def read_page(html: str) -> list[Node]:
 def _describe(node: Node, root: Node) -> list[str]:
     links = 4 * node.link_chars // max(node.chars, 1)
     if node.text:
-        return ["text", f"text size {node.chars.bit_length() // 2}", f"text links {links}"]
+        return [f"text size {node.chars.bit_length() // 2}", f"text links {links}"]
     share = 5 * (node.chars - node.link_chars) // max(root.chars - root.link_chars, 1)
-    features = [f"tag {node.tag}", f"links {links}", f"share {share}"]
-    features.append(f"blocks {min(node.blocks.bit_length(), 3)}")
-    for landmark in _LANDMARKS:
-        if landmark in root.holds:
-            place = "inside" if landmark in node.inside else "beside"
-            features.append(f"{'holds' if landmark in node.holds else place} {landmark}")
+    features = [f"links {links}", f"share {share}", f"height {min(node.height, 3)}"]
+    for landmark in sorted(root.holds):
+        if landmark in node.holds:
+            features.append(f"above {landmark}")
+        elif landmark in node.features:
+            features.append(f"innermost {landmark}")
+        else:
+            features.append(f"{'inside' if landmark in node.inside else 'beside'} {landmark}")
     return features
 
 
@@ -119,7 +126,7 @@ class _Reader(HTMLParser):
 
     def __init__(self) -> None:
         super().__init__()
-        self.nodes = [Node("page", 0, 0, [])]
+        self.nodes = [Node("page", 0, 0, ["page"])]
         self._open = [0]
         self._open_tags: Counter[str] = Counter()
         self._unrendered: str | None = None
@@ -170,11 +177,8 @@ class _Reader(HTMLParser):
         self._end_block()
 
     def _add(self, tag: str, features: list[str]) -> Node:
-        parent = self.nodes[self._open[-1]]
-        node = Node(tag, self._open[-1], len(self._open), features)
-        node.inside = parent.inside | {parent.tag} if parent.tag in _LANDMARKS else parent.inside
-        if tag in _LANDMARKS:
-            node.holds.add(tag)
+        node = Node(tag, self._open[-1], len(self._open), [f"tag {tag}", *features])
+        node.inside = self.nodes[node.parent].inside | _LANDMARKS.intersection(node.features)
         self.nodes.append(node)
         return node
 
@@ -189,6 +193,6 @@ class _Reader(HTMLParser):
             return
         if text := b" ".join("".join(self._pieces).encode().split()).decode():
             block = self._add("text", [])
-            block.text, block.chars, block.blocks = text, len(text), 1
+            block.text, block.chars = text, len(text)
             block.link_chars = min(self._link_chars, len(text))
         self._pieces, self._link_chars = [], 0

@@ -28,17 +28,20 @@ def labelled_pages(count: int, seed: int = 0) -> list[tuple[str, str]]:
 
 class _Writer(Prose):
     def page(self) -> tuple[str, str]:
-        # How often this site uses the proper elements, and the lines of its article.
-        self.tidiness, self.lines = self.choice([0, 0.5, 1, 1]), []
-        body = self.article() if self.chance(0.96) else ""
+        # How often this site uses the proper elements, and how much it puts around an article.
+        self.tidiness, self.clutter = self.choice([0, 0.5, 1, 1]), self.choice([0, 0.5, 1, 1, 1, 1.5])
+        self.lines, is_marked = [], self.tidiness or self.chance(0.7)
+        body = self.article(is_marked) if self.chance(0.98) else ""
+        # Text in an element without any name can only be told from an article that has one.
+        strays = ["stray"] if is_marked and body else []
         for _ in range(self.randint(0, 2)):
-            around = self.extras(["menu", "advert"]), self.extras(["sidebar", "comments", "form"])
-            body = self.wrapper(body.join(around))
-        top = self.extras(["notice", "header", "menu", "advert", "sidebar"], 0.5)
-        bottom = self.extras(["comments", "sidebar", "advert", "footer", "footer", "notice"], 0.4)
+            before, after = ["menu", "advert"], ["sidebar", "comments", "form"]
+            body = self.wrapper(self.extras(before) + body + self.extras(after))
+        top = self.extras(["notice", "header", "menu", "advert", "sidebar", *strays], 0.45)
+        bottom = self.extras([*strays, "comments", "sidebar", "advert", "footer", "notice"], 0.45)
         return f"<html><body>{top}{body}{bottom}</body></html>", "\n".join(self.lines)
 
-    def article(self) -> str:
+    def article(self, is_marked: bool) -> str:
         title = self.line("h1", 1) if self.chance(0.85) else ""
         if title and self.chance(0.15):
             title = self.part("header", title)
@@ -47,11 +50,10 @@ class _Writer(Prose):
             self.passage(lengths) + self.extras(list(NAMING)[1:], 0.025)
             for _ in range(self.choice([1, 1, 2, 3, 5, 9]))
         )
-        match self.randrange(8):
-            case 0:
-                return self.part("article", title + self.named("article", body))
-            case 1 if not self.tidiness:
-                return self.choice([title + body, self.wrapper(title + body)])
+        if not is_marked:
+            return self.choice([title + body, self.wrapper(title + body)])
+        if self.chance(0.15):
+            body = self.named("article", body)
         return self.part("article", title + body)
 
     def passage(self, lengths: list[int]) -> str:
@@ -85,7 +87,7 @@ class _Writer(Prose):
         return f"<{tag}><a href=x>{escape(text[:linked])}</a>{escape(text[linked:])}</{tag}>"
 
     def extras(self, parts: list[str], probability: float = 0.3) -> str:
-        return "".join(self.extra(part) for part in parts if self.chance(probability))
+        return "".join(self.extra(part) for part in parts if self.chance(probability * self.clutter))
 
     def extra(self, part: str) -> str:
         """A part of the page that is not the article."""
@@ -95,6 +97,8 @@ class _Writer(Prose):
         if self.chance(0.04):
             return f"<div hidden>{self.blurb()}</div>"
         match part:
+            case "stray":
+                return f"<div>{self.blurb()}</div>"
             case "menu" if not self.tidiness and self.chance(0.4):
                 return f"<div>{menu}</div>"
             case "menu":
