@@ -104,21 +104,31 @@ def drop_near_duplicates(
 def _cells(fingerprints: DataFrame, max_distance: int, cell_size: int) -> DataFrame:
     """Lists of fingerprints, such that every two within ``max_distance`` share a list.
 
-    All start in one cell. The bits that vary in a cell of over ``cell_size`` members are dealt into
-    ``max_distance + 1`` masks. A linked pair agrees under one of them, so each mask divides the
-    cell by the bits it selects. A dense cloud of near copies is divided again until it is small.
+    The bits are dealt into ``max_distance + 1`` masks. A linked pair agrees under one of them, so
+    each mask sorts the fingerprints into cells by the bits that it selects. A cell of over
+    ``cell_size`` members, such as a dense cloud of near copies, is divided in the same way by the
+    bits that still vary in it, until all are small.
     """
-    masks = f"""transform(sequence(0, {max_distance:d}), mask -> aggregate(
-        filter(bits, (bit, rank) -> rank % {max_distance + 1} = mask),
-        0L, (chosen, bit) -> chosen | shiftleft(1L, bit)))"""
-    settled, members = [], fingerprints.selectExpr("0L AS cell", "fingerprint")
+
+    def masks(varying: str) -> str:
+        bits = f"filter(sequence(0, 63), bit -> getbit({varying}, bit) = 1)"
+        return f"""transform(sequence(0, {max_distance:d}), mask -> aggregate(
+            filter({bits}, (bit, rank) -> rank % {max_distance + 1} = mask),
+            0L, (chosen, bit) -> chosen | shiftleft(1L, bit))) AS masks"""
+
+    def divide(members: DataFrame) -> DataFrame:
+        masked = members.selectExpr("cell", "fingerprint", "explode(masks) AS mask")
+        return masked.selectExpr("xxhash64(cell, mask, fingerprint & mask) AS cell", "fingerprint")
+
+    first_masks = F.expr(f"(SELECT {masks('-1L')})")
+    settled = []
+    members = divide(fingerprints.withColumns({"cell": F.lit(0), "masks": first_masks}))
     while True:
         crowded = checkpoint(
             members.groupBy("cell")
             .agg(F.expr("count(*) AS n"), F.expr("bit_or(fingerprint) ^ bit_and(fingerprint) AS v"))
             .where(f"n > {cell_size:d} AND bit_count(v) > {max_distance}")
-            .selectExpr("cell", "filter(sequence(0, 63), bit -> getbit(v, bit) = 1) AS bits")
-            .selectExpr("cell", f"{masks} AS masks")
+            .selectExpr("cell", masks("v"))
         )
         if crowded.isEmpty():
             break
