@@ -26,26 +26,32 @@ def portions(sizes: np.ndarray, limit: int) -> Iterator[slice]:
         start = stop
 
 
-def over_texts(function: Callable[..., Sequence], returns: str, *texts: Column | str) -> Column:
-    """The column of type ``returns`` that ``function`` computes from lists of ``texts``.
+def over_arrays(
+    function: Callable[..., pa.Array], returns: str, *texts: Column | str, bytes_at_once: int
+) -> Column:
+    """The column of type ``returns`` that ``function`` computes from Arrow arrays of ``texts``.
 
-    ``function`` gets about a megabyte at a time, and gives one value per row. A null text arrives
-    as an empty one, and bytes that are not UTF-8 as U+FFFD. Every task unpickles its own copy of
-    ``function``, so a callable object may keep a cache.
+    A null text arrives as an empty one, and bytes that are not UTF-8 as U+FFFD. Every task
+    unpickles its own copy of ``function``, so a callable object may keep a cache.
     """
-    spark_type = DataType.fromDDL(returns)
-    arrow_type = to_arrow_type(spark_type)
 
     def apply(*columns: pa.Array) -> pa.Array:
         sizes = sum(pc.binary_length(column).to_numpy() for column in columns)
-        results = [
-            pa.array(function(*(column[rows].to_pylist() for column in columns)), arrow_type)
-            for rows in portions(sizes, _BYTES_AT_ONCE)
-        ]
-        return pa.concat_arrays(results)
+        parts = portions(sizes, bytes_at_once)
+        return pa.concat_arrays([function(*(column[rows] for column in columns)) for rows in parts])
 
     whole = (F.make_valid_utf8(F.coalesce(text, F.lit(""))) for text in texts)
-    return F.arrow_udf(apply, spark_type)(*whole)
+    return F.arrow_udf(apply, DataType.fromDDL(returns))(*whole)
+
+
+def over_texts(function: Callable[..., Sequence], returns: str, *texts: Column | str) -> Column:
+    """As :func:`over_arrays`, for a ``function`` from lists of about a megabyte to a list."""
+    arrow_type = to_arrow_type(DataType.fromDDL(returns))
+
+    def apply(*columns: pa.Array) -> pa.Array:
+        return pa.array(function(*(column.to_pylist() for column in columns)), arrow_type)
+
+    return over_arrays(apply, returns, *texts, bytes_at_once=_BYTES_AT_ONCE)
 
 
 def per_text(function: Callable[..., object], returns: str, *texts: Column | str) -> Column:

@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.llm.batches import over_texts, portions
+from tallyhouse.llm.batches import portions
 from tallyhouse.llm.ordering import shuffled_place, with_offsets
 from tallyhouse.llm.tokenizing import Encoder
 from tallyhouse.session import checkpoint, spread
@@ -84,7 +84,7 @@ def pack_documents(
     """
     encoder = Encoder(tokenizer_path, end_id)
     texts = spread(documents.select("doc_id", "source", "text"), "doc_id")
-    encoded = texts.select("doc_id", "source", over_texts(encoder, "binary", "text").alias("ids"))
+    encoded = texts.select("doc_id", "source", encoder.ids("text").alias("ids"))
     encoded = checkpoint(
         encoded.withColumn("doc_tokens", F.expr(f"length(ids) div {encoder.dtype.itemsize}"))
     )

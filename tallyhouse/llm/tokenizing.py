@@ -4,18 +4,22 @@ from __future__ import annotations
 
 import os
 import re
-from itertools import batched, chain, pairwise
+from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column
 from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
 
-# The characters with Unicode's White_Space property.
-_SPACE = "\t-\r \x85\xa0  -     　"
-_SPACED_WORD = re.compile(f"[{_SPACE}]*+[^{_SPACE}]+|[{_SPACE}]+")
+from tallyhouse.llm.batches import over_arrays
 
-_WORDS_REMEMBERED = 700_000
-_WORDS_PER_CALL = 1000
+_PUNCTUATION = ".,;:!?"
+# Latin, Greek and Cyrillic end here. All recent Unicode versions agree on their letters.
+_SETTLED_LETTERS = "\u0530"
+# The more text is seen together, the smaller the share of its words that are distinct.
+_BYTES_AT_ONCE = 16 << 20
 
 
 def tokenizer_file(name: str) -> str:
@@ -29,8 +33,8 @@ class Encoder:
     """Turns texts into their ids and a closing ``end_id``, as the bytes of a ``dtype`` array.
 
     The file is read where the job is submitted, and travels with the tasks. A plain byte-level
-    tokenizer never joins a word to the white space after it, so each distinct word is encoded only
-    once, which is several times faster. Other tokenizers are given whole texts.
+    tokenizer never joins a word to the space or punctuation after it, so each distinct word is
+    encoded only once, which is many times faster. Other tokenizers are given whole texts.
     """
 
     def __init__(self, path: str, end_id: int) -> None:
@@ -39,30 +43,38 @@ class Encoder:
         self._tokenizer.no_padding()
         greatest = max(end_id, *self._tokenizer.get_vocab().values())
         self.dtype = np.dtype("<u2" if greatest < 2**16 else "<u4")
-        self._end = self._as_bytes([end_id])
+        self._end = end_id.to_bytes(self.dtype.itemsize, "little")
         self._by_word = _keeps_words_apart(self._tokenizer)
-        self._known: dict[str, bytes] = {}
 
-    def __call__(self, texts: list[str]) -> list[bytes]:
-        if not self._by_word:
-            encodings = (self._tokenizer.encode(text, add_special_tokens=False) for text in texts)
-            return [self._as_bytes(encoding.ids) + self._end for encoding in encodings]
-
-        if len(self._known) > _WORDS_REMEMBERED:
-            self._known.clear()
-        split = [_SPACED_WORD.findall(text) for text in texts]
-        for words in batched(set(chain(*split)).difference(self._known), _WORDS_PER_CALL):
-            self._learn(words)
-        return [b"".join(map(self._known.__getitem__, words)) + self._end for words in split]
-
-    def _learn(self, words: tuple[str, ...]) -> None:
-        encoding = self._tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False)
-        ids = self._as_bytes(encoding.ids)
-        cuts = np.searchsorted(encoding.word_ids, np.arange(len(words) + 1)) * self.dtype.itemsize
-        self._known.update(zip(words, (ids[start:end] for start, end in pairwise(cuts.tolist()))))
-
-    def _as_bytes(self, ids: list[int]) -> bytes:
-        return np.array(ids, self.dtype).tobytes()
+    def ids(self, text: Column | str) -> Column:
+        """The ids of each text."""
+        return over_arrays(self, "binary", text, bytes_at_once=_BYTES_AT_ONCE)
+
+    def __call__(self, texts: pa.Array) -> pa.Array:
+        if self._by_word:
+            words, first_words = _cut_into_words(texts)
+            encoded, uses = self._encode_words(words.dictionary.to_pylist()), words.indices
+        else:
+            first_words = np.arange(len(texts) + 1)
+            encoded, uses = map(self._encode, texts.to_pylist()), first_words[:-1]
+        ids = pa.array(encoded, pa.list_(pa.from_numpy_dtype(self.dtype))).take(uses)
+        per_text = np.split(ids.values.to_numpy(), ids.offsets.to_numpy()[first_words[1:-1]])
+        return pa.array([own.tobytes() + self._end for own in per_text], pa.binary())
+
+    def _encode(self, text: str) -> list[int]:
+        return self._tokenizer.encode(text, add_special_tokens=False).ids
+
+    def _encode_words(self, words: list[str]) -> Iterator[list[int]]:
+        """A word of letters alone needs no splitting, so it goes straight to the model."""
+        unprintable = [byte for byte in range(256) if chr(byte) == " " or not chr(byte).isprintable()]
+        stand_ins = {byte: 256 + rank for rank, byte in enumerate(unprintable)}
+        tokenize = self._tokenizer.model.tokenize
+        for word in words:
+            if word.removeprefix(" ").isalpha() and (word.isascii() or max(word) < _SETTLED_LETTERS):
+                spelled = word.encode().decode("latin-1").translate(stand_ins)
+                yield [token.id for token in tokenize(spelled)]
+            else:
+                yield self._encode(word)
 
 
 def _keeps_words_apart(tokenizer: Tokenizer) -> bool:
@@ -72,8 +84,31 @@ def _keeps_words_apart(tokenizer: Tokenizer) -> bool:
         and isinstance(splitter, ByteLevel)
         and splitter.use_regex
         and not splitter.add_prefix_space
-        and not any(
-            token.rstrip or re.search(f"[{_SPACE}]", token.content)
+        and all(
+            re.fullmatch(r"<[\w|/]+>", token.content) and not token.rstrip
             for token in tokenizer.get_added_tokens_decoder().values()
         )
     )
+
+
+def _cut_into_words(texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
+    """The texts in pieces that no token spans, and the number of pieces before each text's bounds."""
+    _, bounds, content = (texts := texts.cast(pa.string())).buffers()
+    bounds = np.frombuffer(bounds, np.int32, len(texts) + 1, 4 * texts.offset)
+    data = np.frombuffer(content or b"", np.uint8)[bounds[0] : bounds[-1]]
+
+    # ASCII letters, and the last bytes of those of Latin-1, among which lie two signs.
+    letter = (data | 0x20) - np.uint8(ord("a")) < 26
+    letter[1:] |= (data[:-1] == 0xC3) & (data[1:] | 0x20 != 0xB7)
+    ends_word = reduce(np.logical_or, (data == mark for mark in f" \n{_PUNCTUATION}".encode()))
+    is_cut = np.zeros(len(data) + 1, bool)
+    is_cut[1:-1] = letter[:-1] & ends_word[1:]
+    # After any visible ASCII character, a space starts a word, and a lone line feed stands alone.
+    visible = data - np.uint8(ord("!")) <= ord("~") - ord("!")
+    is_cut[1:-1] |= visible[:-1] & (data[1:] == ord(" "))
+    is_cut[2:-1] |= visible[:-2] & (data[1:-1] == ord("\n")) & visible[2:]
+    is_cut[bounds - bounds[0]] = True
+
+    cuts = np.flatnonzero(is_cut).astype(np.int32) + bounds[0]
+    words = pa.Array.from_buffers(pa.string(), len(cuts) - 1, [None, pa.py_buffer(cuts), content])
+    return words.dictionary_encode(), np.searchsorted(cuts, bounds)
