@@ -8,22 +8,22 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.literals import identifier
+
 HOT_KEY_ROWS_SETTING = "spark.tallyhouse.hotKeyRows"
 DEFAULT_HOT_KEY_ROWS = 1_000_000
 
-# A key outside the thousand largest holds under a thousandth of the rows.
-MOST_HOT_KEYS = 1000
+# Keys are hashed into this many classes, which bounds the description of any number of hot keys.
+KEY_CLASSES = 16_384
 
 
 class HotKeys(NamedTuple):
-    """The largest keys above a limit."""
+    """All keys above a limit."""
 
     # True for their rows, in any table with the key columns.
     contain: Column
     # How many rows they have together; 0 if there are no such keys.
     rows: int
-    # Whether these are all the keys above the limit.
-    complete: bool
 
 
 def hot_key_rows(spark: SparkSession) -> int:
@@ -36,11 +36,14 @@ def find_hot_keys(
 ) -> HotKeys:
     """Measure each key with the aggregate ``size``, which every task applies before the shuffle.
 
-    Keys are known by their hashes, which are small and never null. A collision can only make a
-    few more rows count as hot.
+    No hot key is missed, however many there are. An ordinary key counts as hot too if it shares a
+    class with one, which costs some work but changes no result.
     """
     limit = hot_key_rows(rows.sparkSession) if limit is None else limit
-    key_hash = F.xxhash64(*keys)
-    sizes = rows.groupBy(key_hash).agg(F.expr(f"{size} AS size")).where(f"size > {limit:d}")
-    largest = dict(sizes.orderBy("size", ascending=False).take(MOST_HOT_KEYS))
-    return HotKeys(key_hash.isin(*largest), sum(largest.values()), len(largest) < MOST_HOT_KEYS)
+    key_hash = f"xxhash64({', '.join(map(identifier, keys))})"
+    sizes = rows.groupBy(F.expr(f"{key_hash} AS key")).agg(F.expr(f"{size} AS size"))
+    classes = sizes.where(f"size > {limit:d}").groupBy(F.pmod("key", KEY_CLASSES)).sum("size")
+    if not (hot := dict(classes.collect())):
+        return HotKeys(F.lit(False), 0)
+    contain = f"pmod({key_hash}, {KEY_CLASSES}) IN ({', '.join(map(str, hot))})"
+    return HotKeys(F.expr(contain), sum(hot.values()))

@@ -40,8 +40,6 @@ class Timeline:
         rows = rows.selectExpr("*", f"{time} AS _time")
         if not self._long.rows:
             answered = self._from_arrays(rows, self._events)
-        elif not self._long.complete:
-            answered = self._from_sorted_union(rows, self._events)
         else:
             is_long = self._long.contain
             short = self._from_arrays(rows.where(~is_long), self._events.where(~is_long))

@@ -95,11 +95,12 @@ def _with_running(
         hot.groupBy(*keys, "_slice")
         .agg(aggregate(value).alias("_carried"))
         .withColumn("_carried", aggregate(F.col("_carried")).over(earlier_slices))
+        .where("_carried IS NOT NULL")
     )
     in_slice = Window.partitionBy(*keys, "_slice").orderBy(*order, "_row").rowsBetween(start, 0)
     sliced = hot.withColumn(name, aggregate(value).over(in_slice))
-    # One row per slice and hot key, and both numbers are capped.
-    mended = lookup_join(sliced, F.broadcast(carried), [*keys, "_slice"], match_nulls=True)
+    # One row per slice at most: only a slice's first key can have begun in an earlier one.
+    mended = lookup_join(sliced, F.broadcast(carried), [*keys, "_slice"], "left", match_nulls=True)
     mended = mended.withColumn(name, combine(F.col(name), F.col("_carried")))
     return result.unionByName(mended.drop("_slice", "_row", "_carried"))
 

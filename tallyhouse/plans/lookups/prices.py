@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyhouse.operators.joins import many_to_many_join
 from tallyhouse.operators.ranking import latest_per_key
 from tallyhouse.operators.windows import with_running_sum
 from tallyhouse.plans.prices import feed
@@ -22,7 +23,8 @@ def closing_prices(spark: SparkSession, data_dir: str) -> DataFrame:
 def company_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every feed row with each company row that has its ticker."""
     companies = read_table(spark, data_dir, "company_metadata")
-    joined = shared_feed(spark, data_dir).join(companies, F.expr("ticker = primary_ticker"))
+    names = companies.selectExpr("primary_ticker AS ticker", "company_name")
+    joined, _ = many_to_many_join(shared_feed(spark, data_dir), names, ["ticker"])
     return joined.select("company_name", *_VALUE_KEY, "value")
 
 
