@@ -36,17 +36,17 @@ def with_clusters(points: DataFrame, columns: Sequence[str], clusters: int) -> D
     return points.selectExpr("*", f"{_nearest(columns, centres)} AS cluster")
 
 
-def squared_distances(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
+def _squared_distances(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
     """A matrix with a row for each point and a column for each centre."""
     return (points**2).sum(axis=1)[:, None] - 2 * points @ centres.T + (centres**2).sum(axis=1)
 
 
-def refine_centres(
+def _refine_centres(
     points: np.ndarray, weights: np.ndarray, centres: np.ndarray, passes: int
 ) -> np.ndarray:
     """Lloyd's iteration on a weighted summary of bounded size."""
     for _ in range(passes):
-        nearest = squared_distances(points, centres).argmin(axis=1)
+        nearest = _squared_distances(points, centres).argmin(axis=1)
         totals = np.zeros_like(centres)
         np.add.at(totals, nearest, points * weights[:, None])
         sizes = np.bincount(nearest, weights, len(centres))[:, None]
@@ -78,8 +78,8 @@ def _best_start(cells: np.ndarray, sizes: np.ndarray, clusters: int) -> np.ndarr
         bands = [order[band == number] for number in np.unique(band)]
         starts.append(np.array([np.average(cells[b], axis=0, weights=sizes[b]) for b in bands]))
     best = min(
-        (refine_centres(cells, sizes, start, _MOST_PASSES) for start in starts),
-        key=lambda centres: sizes @ squared_distances(cells, centres).min(axis=1),
+        (_refine_centres(cells, sizes, start, _MOST_PASSES) for start in starts),
+        key=lambda centres: sizes @ _squared_distances(cells, centres).min(axis=1),
     )
     return np.unique(best, axis=0)
 

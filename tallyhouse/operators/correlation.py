@@ -1,50 +1,48 @@
 """For each time series, the other series that correlates with it most.
 
-Series are sorted into cells of similar shape, and each one searches only the cells nearest to
-it. How many cells that takes depends on the data, so it is measured, not guessed: a sample is
-searched exhaustively, and the number is chosen at which nearly all of the sample comes within
-the tolerance of its true best. Data with a clear structure needs few cells; pure noise needs
-most of them, and gets them. A series that finds no partner nearby searches all the other cells.
+Every series is reduced to a sketch of 512 bytes, whatever its length. Sketches are compared block
+against block as matrix products, and each series keeps a few candidates. Only those are scored
+exactly, on the whole series. The method is the same at every size, and nothing is sampled.
+
+Every block meets every other. Daily returns are mostly noise, so a series' best peer lies hardly
+nearer than the rest, and an index that passed blocks over would miss it.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.clustering import refine_centres, squared_distances
-from tallyhouse.operators.joins import labelled_union
+from tallyhouse.operators.joins import labelled_union, lookup_join
 from tallyhouse.operators.ranking import latest_per_key, top_per_key
 from tallyhouse.session import checkpoint
 
-_SKETCH_WIDTH = 256
-_MOST_CELLS = 2048
-_TRAINING_SERIES = 16_384
-_AUDITED_SERIES = 1000
+_SKETCH_WIDTH = 512
+_ABSENT = -128
 # A variance this small against the mean square is what rounding leaves of a constant series.
 _CONSTANT = 1e-12
-_MATCH_SCHEMA = "id string, peer string, shared_days bigint, correlation double, nearness int"
+_SEEKERS_AT_ONCE = 256
+_MATCH_SCHEMA = "id string, peer string, shared_days bigint, correlation double"
+
+# Lays out a tile's series as the rows of a matrix, with NaN where one has no value.
+Unpacker = Callable[[pd.DataFrame], np.ndarray]
 
 
 def best_correlated(
-    observations: DataFrame,
-    min_shared_days: int,
-    tolerance: float = 0.05,
-    recall: float = 0.97,
-    block_size: int = 1000,
+    observations: DataFrame, min_shared_days: int, candidates: int = 8, block_size: int = 4000
 ) -> DataFrame:
     """``(id, peer, shared_days, correlation)`` for each series that is comparable with another.
 
     ``observations`` has one ``value`` per string ``id`` and integer ``day``. Two series are
     comparable if they share ``min_shared_days`` days and neither is constant on those. The
-    correlation is the pair's exact Pearson coefficient, and for about ``recall`` of the series it
-    is within ``tolerance`` of the best there is. A task compares about ``block_size`` series with
-    as many others at a time.
+    correlation is the exact Pearson coefficient of the best of the series' ``candidates``. A
+    series that is comparable with none of them is compared in full with all the others. A task
+    compares about ``block_size`` series with as many others.
     """
     series = checkpoint(
         observations.groupBy("id")
@@ -52,132 +50,102 @@ def best_correlated(
         .selectExpr("id", "points.day AS days", "points.value AS levels")
         .where(f"size(days) >= {min_shared_days:d} AND array_min(levels) < array_max(levels)")
     )
-    cells = min(math.ceil(series.count() / block_size), _MOST_CELLS)
-    if cells <= 1:
-        block = series.selectExpr("*", "0 AS nearness", "0 AS cell")
-        return _search(block, block, min_shared_days, block_size).drop("nearness")
-
-    centres = _train_centres(series, cells)
-    members = checkpoint(_in_cells(_without_surplus_copies(series), centres, 0, 1))
-
-    def search(seekers: DataFrame, first: int, last: int) -> DataFrame:
-        placed = _in_cells(seekers, centres, first, last)
-        matches = _search(placed, members, min_shared_days, block_size)
-        return checkpoint(matches)
-
-    audit = search(_sample(series, _AUDITED_SERIES), 0, cells)
-    needed = _cells_needed(audit, tolerance, recall)
-    matches = search(series, 0, needed)
-    if needed < cells:
-        matches = matches.unionByName(search(series.join(matches, "id", "anti"), needed, cells))
-    return latest_per_key(matches.drop("nearness"), ["id"], ["correlation", "peer"])
-
-
-def _sample(series: DataFrame, size: int) -> DataFrame:
-    chosen = series.select("id").orderBy(F.xxhash64("id"), "id").limit(size)
-    return series.join(F.broadcast(chosen), "id")
-
-
-def _without_surplus_copies(series: DataFrame) -> DataFrame:
-    """Two of each set of identical series: the rest could only ever tie with those."""
-    marked = series.selectExpr("*", "sha2(to_json(struct(days, levels)), 256) AS content")
-    return top_per_key(marked, ["content"], "id", 2).drop("content", "place")
-
-
-def _sketches(days: Sequence[np.ndarray], levels: Sequence[np.ndarray]) -> np.ndarray:
-    """Unit vectors of fixed width, whose inner products approximate the correlations."""
-    sketches = np.zeros((len(days), _SKETCH_WIDTH))
-    for sketch, own_days, own_levels in zip(sketches, days, levels):
-        np.add.at(sketch, own_days % _SKETCH_WIDTH, own_levels - own_levels.mean())
-    lengths = np.linalg.norm(sketches, axis=1, keepdims=True)
-    return np.nan_to_num(sketches / np.where(lengths > 0, lengths, 1))
-
-
-def _train_centres(series: DataFrame, cells: int) -> np.ndarray:
-    @F.pandas_udf("array<double>")
-    def sketch(days: pd.Series, levels: pd.Series) -> pd.Series:
-        return pd.Series(list(_sketches(days, levels)))
-
-    sample = _sample(series, _TRAINING_SERIES).select(F.xxhash64("id"), sketch("days", "levels"))
-    points = np.array([point for _, point in sorted(sample.collect())])
-    return refine_centres(points, np.ones(len(points)), points[:cells], passes=8)
-
-
-def _in_cells(series: DataFrame, centres: np.ndarray, first: int, last: int) -> DataFrame:
-    """One row per series and cell that is from ``first`` to before ``last`` in nearness to it."""
-
-    @F.pandas_udf("array<int>")
-    def nearest(days: pd.Series, levels: pd.Series) -> pd.Series:
-        distances = squared_distances(_sketches(days, levels), centres)
-        return pd.Series(list(distances.argsort(axis=1, kind="stable")[:, first:last]))
-
-    placed = checkpoint(series.withColumn("cells", nearest("days", "levels")))
-    return placed.selectExpr("id", "days", "levels", "posexplode(cells) AS (nearness, cell)")
-
-
-def _cells_needed(audit: DataFrame, tolerance: float, recall: float) -> int:
-    best = audit.selectExpr("*", "max(correlation) OVER (PARTITION BY id) AS best")
-    enough = best.where(F.col("correlation") >= F.col("best") - tolerance)
-    needed = enough.groupBy("id").agg(F.expr("min(nearness) + 1 AS cells"))
-    return math.ceil(needed.agg(F.percentile("cells", recall)).first()[0] or 1)
-
-
-def _search(
-    seekers: DataFrame, members: DataFrame, min_shared_days: int, block_size: int
-) -> DataFrame:
-    """Each seeker's best match in each block of its cell. Large cells are cut into tiles."""
-    both = labelled_union("seeks", {True: seekers, False: members})
-    grid = both.groupBy("cell").agg(
-        F.expr(f"ceil(count_if(seeks) / {block_size:d}) AS height"),
-        F.expr(f"ceil(count_if(NOT seeks) / {block_size:d}) AS width"),
-    )
-    rows = "if(seeks, array(pmod(xxhash64(id), height)), sequence(0, height - 1))"
-    columns = "if(seeks, sequence(0, width - 1), array(pmod(xxhash64(id), width)))"
-    tiles = (
-        both.join(F.broadcast(grid.where("height > 0 AND width > 0")), "cell")
-        .selectExpr("*", f"explode({rows}) AS tile_row")
-        .selectExpr("*", f"explode({columns}) AS tile_column")
-    )
-    return tiles.groupBy("cell", "tile_row", "tile_column").applyInPandas(
-        lambda tile: _best_in_tile(tile, min_shared_days), _MATCH_SCHEMA
-    )
-
-
-def _best_in_tile(tile: pd.DataFrame, min_shared_days: int) -> pd.DataFrame:
-    """Pearson's coefficient over shared days for a whole tile, as matrix products."""
-    seeks = tile["seeks"].to_numpy()
-    if seeks.all() or not seeks.any():
-        return pd.DataFrame()
+    peers = series.selectExpr("id AS peer", "days AS peer_days", "levels AS peer_levels")
+
+    def search(seekers: DataFrame, members: DataFrame, unpack: Unpacker, keep: int) -> DataFrame:
+        found = _tiles(seekers, members, block_size).applyInPandas(
+            lambda tile: _best_in_tile(tile, unpack, min_shared_days, keep), _MATCH_SCHEMA
+        )
+        return top_per_key(found, ["id"], "correlation DESC, peer", keep).drop("place")
+
+    sketches = checkpoint(series.mapInPandas(_sketch, "id string, sketch binary"))
+    pairs = search(sketches, sketches, _unpack_sketches, candidates).select("id", "peer")
+    pairs = lookup_join(pairs, peers, ["peer"]).join(series, "id")
+    scored = pairs.mapInPandas(lambda batches: _score(batches, min_shared_days), _MATCH_SCHEMA)
+    best = checkpoint(latest_per_key(scored, ["id"], ["correlation", "peer"]))
+    unmatched = checkpoint(series.join(best, "id", "anti"))
+    return best if unmatched.isEmpty() else best.union(search(unmatched, series, _unpack_series, 1))
+
+
+def _sketch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Wrap each series around a ring with a slot per day, and round the slots' sums to bytes."""
+    for batch in batches:
+        sketches = []
+        for days, levels in zip(batch["days"], batch["levels"]):
+            slots, centred = days % _SKETCH_WIDTH, levels - levels.mean()
+            counts = np.bincount(slots, minlength=_SKETCH_WIDTH)
+            sums = np.bincount(slots, centred, _SKETCH_WIDTH)
+            rounded = np.rint(np.nan_to_num(127 * sums / (np.abs(sums).max() or 1)))
+            sketches.append(np.where(counts > 0, rounded, _ABSENT).astype(np.int8).tobytes())
+        yield pd.DataFrame({"id": batch["id"], "sketch": sketches})
+
+
+def _unpack_sketches(tile: pd.DataFrame) -> np.ndarray:
+    values = np.frombuffer(b"".join(tile["sketch"]), np.int8).reshape(len(tile), -1)
+    return np.where(values == _ABSENT, np.float32("nan"), values)
+
+
+def _unpack_series(tile: pd.DataFrame) -> np.ndarray:
     calendar = np.unique(np.concatenate(tile["days"].to_list()))
-    values = np.zeros((len(tile), len(calendar)))
-    present = np.zeros_like(values)
-    for row, (days, levels) in enumerate(zip(tile["days"], tile["levels"])):
-        places = calendar.searchsorted(days)
-        values[row, places] = levels - np.median(levels)
-        present[row, places] = 1
-
-    ids = tile["id"].to_numpy()
-    codes = pd.factorize(ids)[0]
-    x, in_x, y, in_y = values[seeks], present[seeks], values[~seeks], present[~seeks]
-    shared, sum_x, sum_y = in_x @ in_y.T, x @ in_y.T, in_x @ y.T
+    values = np.full((len(tile), len(calendar)), np.nan)
+    for row, days, levels in zip(values, tile["days"], tile["levels"]):
+        row[calendar.searchsorted(days)] = levels - np.median(levels)
+    return values
+
+
+def _tiles(seekers: DataFrame, members: DataFrame, block_size: int) -> GroupedData:
+    """A grid with a row per block of seekers and a column per block of members."""
+    height, width = (max(math.ceil(side.count() / block_size), 1) for side in (seekers, members))
+    sides = {
+        True: seekers.selectExpr(
+            "*", f"pmod(hash(id), {height}) AS y", f"explode(sequence(0, {width - 1})) AS x"
+        ),
+        False: members.selectExpr(
+            "*", f"pmod(hash(id), {width}) AS x", f"explode(sequence(0, {height - 1})) AS y"
+        ),
+    }
+    return labelled_union("seeks", sides).repartition(height * width, "x", "y").groupBy("x", "y")
+
+
+def _best_in_tile(
+    tile: pd.DataFrame, unpack: Unpacker, min_shared_days: int, keep: int
+) -> pd.DataFrame:
+    """Each seeker's ``keep`` best matches among the tile's members."""
+    tile = tile.sort_values(["seeks", "id"])
+    ids, values, n_members = tile["id"].to_numpy(), unpack(tile), (~tile["seeks"]).sum()
+    if not 0 < n_members < len(tile):
+        return pd.DataFrame()
+    codes, found = pd.factorize(ids)[0], []
+    for first in range(n_members, len(tile), _SEEKERS_AT_ONCE):
+        some = slice(first, first + _SEEKERS_AT_ONCE)
+        shared, correlation = _pearson(values[some], values[:n_members], min_shared_days)
+        correlation[codes[some, None] == codes[:n_members]] = np.nan
+        best = np.argpartition(-correlation, min(keep, n_members) - 1, axis=1)[:, :keep]
+        pairs = np.indices(best.shape)[0].ravel(), best.ravel()
+        columns = ids[some][pairs[0]], ids[pairs[1]], shared[pairs].astype(int), correlation[pairs]
+        found.append(pd.DataFrame(dict(enumerate(columns))).dropna())
+    return pd.concat(found)
+
+
+def _score(batches: Iterator[pd.DataFrame], min_shared_days: int) -> Iterator[pd.DataFrame]:
+    for batch in batches:
+        scores = []
+        for pair in batch.itertuples():
+            _, own, others = np.intersect1d(pair.days, pair.peer_days, True, return_indices=True)
+            x, y = pair.levels[None, own], pair.peer_levels[None, others]
+            _, correlation = _pearson(x - x[:, :1], y - y[:, :1], min_shared_days)
+            scores.append((pair.id, pair.peer, len(own), correlation.item()))
+        yield pd.DataFrame(scores).dropna()
+
+
+def _pearson(x: np.ndarray, y: np.ndarray, min_shared: int) -> tuple[np.ndarray, np.ndarray]:
+    """For each row of ``x`` and of ``y``: the columns both have, and the correlation over those."""
+    in_x, in_y = (~np.isnan(x)).astype(x.dtype), (~np.isnan(y)).astype(y.dtype).T
+    x, y = np.nan_to_num(x), np.nan_to_num(y).T
     with np.errstate(all="ignore"):
-        squares_x, squares_y = x**2 @ in_y.T, in_x @ (y**2).T
+        shared, sum_x, sum_y = in_x @ in_y, x @ in_y, in_x @ y
+        squares_x, squares_y = x**2 @ in_y, in_x @ y**2
         spread_x, spread_y = squares_x - sum_x**2 / shared, squares_y - sum_y**2 / shared
-        correlation = (x @ y.T - sum_x * sum_y / shared) / np.sqrt(spread_x * spread_y)
-    comparable = (
-        (shared >= min_shared_days)
-        & (spread_x > _CONSTANT * squares_x)
-        & (spread_y > _CONSTANT * squares_y)
-        & (codes[seeks, None] != codes[None, ~seeks])
-    )
-    found = np.flatnonzero(comparable.any(axis=1))
-    best = np.where(comparable, correlation, -np.inf).argmax(axis=1)[found]
-    return pd.DataFrame(
-        {
-            "id": ids[seeks][found],
-            "peer": ids[~seeks][best],
-            "shared_days": shared[found, best].astype("int64"),
-            "correlation": correlation[found, best].clip(-1, 1),
-            "nearness": tile["nearness"].to_numpy()[seeks][found],
-        }
-    )
+        correlation = (x @ y - sum_x * sum_y / shared) / np.sqrt(spread_x * spread_y)
+    varies = (spread_x > _CONSTANT * squares_x) & (spread_y > _CONSTANT * squares_y)
+    return shared, np.where(varies & (shared >= min_shared), correlation.clip(-1, 1), np.nan)

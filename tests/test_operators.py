@@ -75,9 +75,9 @@ def test_lookups_match_nulls_only_on_request(spark):
     assert_rows(lookup_join(rows, lookup, ["key"], match_nulls=True), [("", 1), (None, 2)])
 
 
-@pytest.mark.parametrize(("short", "most_keys"), [(1, 1), (1, 1000), (10, 1000), (1000, 1000)])
-def test_timeline_finds_the_greatest_earlier_value(spark, monkeypatch, short, most_keys):
-    monkeypatch.setattr("tallyhouse.operators.skew.MOST_HOT_KEYS", most_keys)
+@pytest.mark.parametrize(("short", "classes"), [(1, 1), (1, 1000), (10, 1000), (1000, 1000)])
+def test_timeline_finds_the_greatest_earlier_value(spark, monkeypatch, short, classes):
+    monkeypatch.setattr("tallyhouse.operators.skew.KEY_CLASSES", classes)
     draw = random.Random(2).choice
     keys, numbers = ["a", "a", "b", None], [None, *range(20)]
     events = [(draw(keys), draw(numbers), draw(numbers)) for _ in range(30)]
@@ -168,3 +168,19 @@ def test_correlation_peers_are_true_and_nearly_the_best(spark, signal, block_siz
         assert row.correlation == pytest.approx(truth[row.id][row.peer], abs=1e-9)
         assert row.shared_days == len(table[[row.id, row.peer]].dropna())
     assert np.mean([row.correlation >= truth[row.id].max() - 0.05 for row in found]) >= 0.95
+
+
+def test_peers_of_series_longer_than_a_sketch_or_laps_apart(spark):
+    generator = np.random.default_rng(7)
+    sectors = generator.normal(size=(2000, 10))[:, np.arange(40) % 10]
+    table = pd.DataFrame(sectors + generator.normal(size=sectors.shape)).add_prefix("s")
+    shape, other = generator.normal(size=(2, 40))
+    echoes = {f"echo{lap}": pd.Series(shape, np.arange(40) + 512 * lap) for lap in range(10, 14)}
+    table = pd.concat([table, pd.DataFrame(echoes)], axis=1)
+    table["only_partner"] = pd.Series(other, echoes["echo10"].index)
+    best = table.corr(min_periods=30).mask(np.eye(table.shape[1], dtype=bool)).max().dropna()
+
+    rows = [(name, day, value) for (day, name), value in table.stack().dropna().items()]
+    observations = frame(spark, "id string, day int, value double", rows)
+    found = best_correlated(observations, 30, candidates=3).select("id", "correlation")
+    assert dict(found.collect()) == pytest.approx(dict(best), abs=0.05)
