@@ -5,6 +5,8 @@ from __future__ import annotations
 import os
 import re
 
+from py4j.java_gateway import is_instance_of
+from py4j.protocol import Py4JJavaError
 from pyarrow.fs import FileSystem, LocalFileSystem
 from pyspark.sql import SparkSession
 
@@ -28,3 +30,32 @@ def connect(uri: str) -> tuple[FileSystem, str]:
         return LocalFileSystem(), path
     filesystem, base = FileSystem.from_uri(f"{_ARROW_SCHEMES.get(scheme, scheme)}://{authority}")
     return filesystem, base.rstrip("/") + path
+
+
+def publish(spark: SparkSession, draft: str, target: str) -> None:
+    """Make a file or folder appear whole under a new URI, or raise ``FileExistsError``.
+
+    Of two that race for one name, exactly one wins on a local disk and on HDFS. The draft of a
+    local file stays behind.
+    """
+    if draft.startswith("file:"):
+        (_, source), (_, path) = connect(draft), connect(target)
+        try:
+            # Renaming would replace a file. It never replaces a folder that holds anything.
+            (os.rename if os.path.isdir(source) else os.link)(source, path)
+        except OSError as problem:
+            if os.path.lexists(path):
+                raise FileExistsError(target) from problem
+            raise
+        return
+
+    gateway, settings = spark.sparkContext._gateway, spark.sparkContext._jsc.hadoopConfiguration()
+    hadoop = gateway.jvm.org.apache.hadoop.fs
+    source, path = hadoop.Path(draft), hadoop.Path(target)
+    no_overwrite = gateway.new_array(getattr(hadoop, "Options$Rename"), 0)
+    try:
+        hadoop.FileContext.getFileContext(path.toUri(), settings).rename(source, path, no_overwrite)
+    except Py4JJavaError as problem:
+        if is_instance_of(gateway, problem.java_exception, hadoop.FileAlreadyExistsException):
+            raise FileExistsError(target) from problem
+        raise

@@ -5,9 +5,16 @@ from __future__ import annotations
 import uuid
 from collections.abc import Sequence
 
+from pyspark.sql import SparkSession
+
 from tallyhouse.functions.literals import identifier, literal
 
-_END_MARK = uuid.uuid4().hex
+END_MARK = uuid.uuid4().hex
+
+
+def accept_repeated_keys(spark: SparkSession) -> None:
+    """Let a session parse JSON that repeats a key, which is valid. The last value stands."""
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
 
 
 def parse_json(text: str) -> str:
@@ -17,8 +24,8 @@ def parse_json(text: str) -> str:
     is just what shifted CSV fields look like. Here the text is parsed as the first element of an
     array whose second is an unguessable mark, and counts only if the mark is found in its place.
     """
-    marked = f"""try_parse_json(concat('[', {text}, ',"{_END_MARK}"]'))"""
-    complete = f"try_variant_get(parsed, '$[1]', 'string') = '{_END_MARK}'"
+    marked = f"""try_parse_json(concat('[', {text}, ',"{END_MARK}"]'))"""
+    complete = f"try_variant_get(parsed, '$[1]', 'string') = '{END_MARK}'"
     value = f"if({complete}, try_variant_get(parsed, '$[0]'), NULL)"
     return f"transform(array({marked}), parsed -> {value})[0]"
 
@@ -29,11 +36,11 @@ def pick_members(text: str, keys: Sequence[str]) -> str:
     This is three times as fast as building a variant to read the members from. The end of the
     text is checked with a mark, as in :func:`parse_json`.
     """
-    marked = f"""concat('[', {text}, ',{{"{_END_MARK}":""}}]')"""
-    wanted = ", ".join(f"{identifier(key)}: string" for key in [*keys, _END_MARK])
+    marked = f"""concat('[', {text}, ',{{"{END_MARK}":""}}]')"""
+    wanted = ", ".join(f"{identifier(key)}: string" for key in [*keys, END_MARK])
     options = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false')"
     parsed = f"from_json({marked}, {literal(f'array<struct<{wanted}>>')}, {options})"
-    complete = f"get(parsed, 1).{identifier(_END_MARK)} IS NOT NULL"
+    complete = f"get(parsed, 1).{identifier(END_MARK)} IS NOT NULL"
     return f"transform(array({parsed}), parsed -> if({complete}, parsed[0], NULL))[0]"
 
 
@@ -42,8 +49,12 @@ def text_of(value: str, key: str | None = None) -> str:
 
     With ``key``, that member of an object is read instead. Keys are case-sensitive.
     """
-    path = "$" if key is None else f'$["{key}"]'
-    return f"try_variant_get({value}, {literal(path)}, 'string')"
+    return text_at(value, "" if key is None else f'["{key}"]')
+
+
+def text_at(value: str, steps: str) -> str:
+    """As :func:`text_of`, for the value that steps such as ``.a[0]`` lead to."""
+    return f"try_variant_get({value}, {literal('$' + steps)}, 'string')"
 
 
 def elements(value: str) -> str:

@@ -1,7 +1,10 @@
-"""Clones and namespaces.
+"""Clones, namespaces and databases.
 
 A clone is a second name for its source's directories, so it costs one log row whatever the size
 of the table. Changes to either side write new directories, and the other never sees them.
+
+Namespaces nest: the table ``prod.public.prices`` lies in the schema ``prod.public`` of the database
+``prod``. Whatever is done to a namespace is done to all those inside it.
 """
 
 from __future__ import annotations
@@ -12,7 +15,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.ranking import latest_per_key
-from tallyhouse.warehouse.logs import Snapshot
 from tallyhouse.warehouse.tables import TableError, Warehouse
 
 TABLE_KEY = ["namespace", "table_name"]
@@ -24,12 +26,10 @@ def live_tables(snapshot_log: DataFrame) -> DataFrame:
     return latest_per_key(snapshot_log, TABLE_KEY, COMMIT_ORDER).where("op != 'drop'")
 
 
-def list_tables(warehouse: Warehouse, *namespaces: str) -> list[Snapshot]:
-    """The states of the live tables of some namespaces: one small record per table."""
-    wanted = F.col("namespace").isin([namespace.lower() for namespace in namespaces])
-    rows = live_tables(warehouse.snapshot_log().where(wanted)).collect()
-    states = (Snapshot(**row.asDict()) for row in rows)
-    return sorted(states, key=lambda state: state.key)
+def list_tables(warehouse: Warehouse, namespace: str) -> DataFrame:
+    """The last log row of every live table and view of a database or schema."""
+    inside = F.concat("namespace", F.lit(".")).startswith(f"{namespace.lower()}.")
+    return live_tables(warehouse.snapshot_log().where(inside))
 
 
 def clone_table(warehouse: Warehouse, source: str, clone: str) -> None:
@@ -37,29 +37,25 @@ def clone_table(warehouse: Warehouse, source: str, clone: str) -> None:
     with warehouse.statement(f"CREATE TABLE {clone} CLONE {source}"):
         if warehouse.exists(clone):
             raise TableError(f"table {clone} already exists")
-        warehouse.record(_cloned(warehouse.current(source), *warehouse.key(clone)))
+        state, name = warehouse.current(source), dict(zip(TABLE_KEY, warehouse.key(clone)))
+        warehouse.record(replace(state, **name, op="clone", source_seq=state.seq))
 
 
 def clone_namespace(warehouse: Warehouse, source: str, clone: str) -> None:
-    """Branch all live tables of a namespace, in one commit, into a namespace that has none."""
+    """Branch a whole database or schema, in one commit, under a name that has no tables."""
     with warehouse.statement(f"CREATE NAMESPACE {clone} CLONE {source}"):
-        states = list_tables(warehouse, source, clone)
-        if any(state.namespace == clone.lower() for state in states):
+        if not list_tables(warehouse, clone).isEmpty():
             raise TableError(f"namespace {clone} already has tables")
-        if not states:
+        if (states := list_tables(warehouse, source)).isEmpty():
             raise TableError(f"namespace {source} has no tables")
-        for state in states:
-            warehouse.record(_cloned(state, clone.lower(), state.table_name))
+        moved = F.overlay("namespace", F.lit(clone.lower()), 1, len(source))
+        cloned = {"namespace": moved, "op": F.lit("clone"), "source_seq": F.col("seq")}
+        warehouse.record_all(states.withColumns(cloned))
 
 
 def drop_namespace(warehouse: Warehouse, namespace: str) -> None:
-    """Drop all live tables of a namespace in one commit, if there are any."""
+    """Drop all live tables of a database or schema in one commit, if there are any."""
     with warehouse.statement(f"DROP NAMESPACE IF EXISTS {namespace}"):
-        for state in list_tables(warehouse, namespace):
-            warehouse.record(replace(state, op="drop", paths=[], source_seq=None))
-
-
-def _cloned(state: Snapshot, namespace: str, table_name: str) -> Snapshot:
-    return replace(
-        state, namespace=namespace, table_name=table_name, op="clone", source_seq=state.seq
-    )
+        if not (states := list_tables(warehouse, namespace)).isEmpty():
+            dropped = {"op": F.lit("drop"), "paths": F.array(), "source_seq": F.lit(None)}
+            warehouse.record_all(states.withColumns(dropped))

@@ -1,8 +1,8 @@
 """The two logs of a warehouse. Both are Parquet tables, which Spark reads like any other.
 
 ``snapshot_log`` has a row for each change to a table, naming the directories that make up the
-table afterwards. ``job_log`` has a row for each statement. A statement's rows are too few to be
-worth a Spark job, so they are written directly, as one file that appears whole or not at all.
+table afterwards. ``job_log`` has a row for each statement. An entry appears whole or not at all,
+and never replaces another. Most have too few rows for a Spark job, and are written directly.
 """
 
 from __future__ import annotations
@@ -13,12 +13,14 @@ from datetime import datetime
 
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyarrow.fs import FileSelector
+from pyarrow.fs import FileSelector, FileType
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from tallyhouse.filesystem import connect
+from tallyhouse.filesystem import connect, publish
+from tallyhouse.functions.literals import literal
+from tallyhouse.operators.windows import with_running_sum
 
 DEFAULT_RETENTION_HOURS = 24
 LONGEST_RETENTION_HOURS = 90 * 24
@@ -44,6 +46,8 @@ SNAPSHOT_SCHEMA = pa.schema(
         "partition_by": pa.string(),
         "retention_hours": pa.int64(),
         "built_from": pa.string(),
+        "view_sql": pa.string(),
+        "view_tables": pa.list_(pa.string()),
     }
 )
 JOB_SCHEMA = pa.schema(
@@ -75,8 +79,11 @@ class Snapshot:
     retention_hours: int = DEFAULT_RETENTION_HOURS
     # For a clone, the state it was made from.
     source_seq: int | None = None
-    # For a stored result, a JSON description of its inputs.
+    # For a materialized view, a JSON description of its query and input.
     built_from: str | None = None
+    # For a view, its query and the tables of its own namespace that the query names.
+    view_sql: str | None = None
+    view_tables: list[str] = field(default_factory=list)
     # Directories that list the files loaded so far. As part of the state, this record follows
     # the rows through a clone, a rollback and a truncation.
     load_reports: list[str] = field(default_factory=list)
@@ -99,17 +106,18 @@ def check_retention(hours: int) -> int:
 
 
 class Log:
-    """A folder of small Parquet files, each written once."""
+    """A folder of Parquet entries, each written once."""
 
     def __init__(self, spark: SparkSession, folder: str, schema: pa.Schema):
         self._spark, self._folder, self._schema = spark, folder, schema
+        self._columns = from_arrow_schema(schema, prefer_timestamp_ntz=True)
         self._filesystem, self._path = connect(folder)
         self._filesystem.create_dir(self._path)
 
     def read(self) -> DataFrame:
         """All rows written so far."""
-        schema = from_arrow_schema(self._schema, prefer_timestamp_ntz=True)
-        return self._spark.read.schema(schema).parquet(self._folder)
+        reader = self._spark.read.schema(self._columns)
+        return reader.parquet(self._folder, recursiveFileLookup=True)
 
     def names(self) -> list[str]:
         """The names of all entries."""
@@ -118,13 +126,28 @@ class Log:
 
     def has(self, name: str) -> bool:
         """Whether there is such an entry."""
-        return self._filesystem.get_file_info(f"{self._path}/{name}.parquet").is_file
-
-    def add(self, name: str, rows: list[dict]) -> None:
-        """Write an entry under a hidden name, and then reveal it."""
-        draft = f"{self._path}/.{uuid.uuid4().hex}"
-        pq.write_table(pa.Table.from_pylist(rows, self._schema), draft, filesystem=self._filesystem)
-        self._filesystem.move(draft, f"{self._path}/{name}.parquet")
+        entry = self._filesystem.get_file_info(f"{self._path}/{name}.parquet")
+        return entry.type != FileType.NotFound
+
+    def entry(self, name: str) -> list[dict]:
+        """The rows of an entry that was written directly."""
+        path = f"{self._path}/{name}.parquet"
+        return pq.read_table(path, filesystem=self._filesystem).to_pylist()
+
+    def add(self, name: str, rows: list[dict] | DataFrame) -> None:
+        """Write an entry under a hidden name and reveal it; raise if the name is taken."""
+        draft, target = f".{uuid.uuid4().hex}", f"{self._folder}/{name}.parquet"
+        if isinstance(rows, DataFrame):
+            rows.to(self._columns).write.parquet(f"{self._folder}/{draft}")
+            publish(self._spark, f"{self._folder}/{draft}", target)
+            return
+        path = f"{self._path}/{draft}"
+        pq.write_table(pa.Table.from_pylist(rows, self._schema), path, filesystem=self._filesystem)
+        try:
+            publish(self._spark, f"{self._folder}/{draft}", target)
+        finally:
+            if self._filesystem.get_file_info(path).is_file:
+                self._filesystem.delete_file(path)
 
 
 class SnapshotLog(Log):
@@ -135,7 +158,7 @@ class SnapshotLog(Log):
         self._next_commit = 0
         # The last snapshot of each table met so far. A session that made every commit has met all.
         self._latest: dict[TableKey, Snapshot | None] = {}
-        self._made_every_commit = True
+        self._has_met_all = True
 
     def newest(self, key: TableKey, condition: Column | str = "true") -> Snapshot | None:
         """A table's last snapshot that meets a condition on the log's columns."""
@@ -145,25 +168,31 @@ class SnapshotLog(Log):
 
     def latest(self, key: TableKey) -> Snapshot | None:
         """A table's last snapshot, from memory if possible."""
-        if key not in self._latest and not self._made_every_commit:
+        if key not in self._latest and not self._has_met_all:
             self._latest[key] = self.newest(key)
         return self._latest.get(key)
 
-    def is_behind(self) -> bool:
-        """Whether other sessions have committed since this one last caught up."""
-        return self.has(str(self._next_commit))
-
-    def catch_up(self) -> DataFrame:
-        """Move to the end of the log, forgetting what may be stale; return the rows passed."""
-        first, self._next_commit = self._next_commit, max(map(int, self.names())) + 1
-        self._latest.clear()
-        self._made_every_commit = False
-        return self.read().where(f"seq >= {first * _SEQ_PER_COMMIT}")
+    def catch_up(self) -> bool:
+        """Move past the commits of other sessions, if there are any, forgetting what is stale."""
+        if is_behind := self.has(str(self._next_commit)):
+            self._next_commit = max(map(int, self.names())) + 1
+            self._latest.clear()
+            self._has_met_all = False
+        return is_behind
 
     def commit(self, states: list[Snapshot], query_id: str, now: datetime) -> None:
-        """Publish new states together."""
+        """Publish new states together, or raise ``FileExistsError`` if this session is behind."""
         numbered = enumerate(states, self._next_commit * _SEQ_PER_COMMIT)
         states = [replace(s, seq=seq, query_id=query_id, committed_at=now) for seq, s in numbered]
         self.add(str(self._next_commit), [asdict(state) for state in states])
         self._next_commit += 1
         self._latest.update({state.key: state for state in states})
+
+    def commit_rows(self, states: DataFrame, query_id: str, now: datetime) -> None:
+        """As :meth:`commit`, for any number of states, which Spark writes."""
+        stamp = {"query_id": F.lit(query_id), "committed_at": F.expr(literal(now))}
+        order = ["namespace", "table_name"]
+        placed = with_running_sum(states.withColumns(stamp), ["query_id"], order, "place", F.lit(1))
+        seq = F.col("place") + self._next_commit * _SEQ_PER_COMMIT
+        self.add(str(self._next_commit), placed.withColumn("seq", seq))
+        self.catch_up()

@@ -3,18 +3,26 @@
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Callable, Collection, Sequence
+from collections.abc import Callable, Collection, Hashable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.joins import lookup_join
 from tallyhouse.operators.ranking import latest_per_key
-from tallyhouse.warehouse.tables import Warehouse, partition_label, partition_of
+from tallyhouse.warehouse.tables import (
+    NULL_PARTITION,
+    Warehouse,
+    partition_label,
+    partition_of,
+    tier_of,
+)
 
 # The changed keys are broadcast if they measure no more than this, overhead included.
 BROADCAST_KEY_BYTES = 64 << 20
 _BYTES_PER_KEY = 100
+# This many directories of one partition and tier are gathered into one of the next tier.
+DIRECTORIES_PER_TIER = 8
 
 
 def by_month(day: str) -> str:
@@ -22,6 +30,15 @@ def by_month(day: str) -> str:
     return f"trunc(date({day}), 'month')"
 
 
+def by_period_and_bucket(period: str, keys: Sequence[str], buckets: int) -> str:
+    """A ``partition_by`` expression, ``<period>_<bucket>``, that divides each period by key hash.
+
+    A late row then rewrites one bucket of its period. Aim at a gigabyte or less per bucket.
+    """
+    bucket = f"pmod(xxhash64({', '.join(keys)}), {buckets:d})"
+    return f"concat(coalesce(string({period}), '{NULL_PARTITION}'), '_', {bucket})"
+
+
 def touched_partitions(warehouse: Warehouse, table: str, rows: DataFrame) -> set[str]:
     """The partitions of the table that these rows fall in. An unpartitioned table has one, ''."""
     return {row[0] for row in rows.select(_label(warehouse, table)).distinct().collect()}
@@ -75,16 +92,52 @@ def upsert_latest(
 def compact(warehouse: Warehouse, table: str) -> None:
     """Rewrite the partitions that many appends have scattered, into files of a good size."""
     with warehouse.statement(f"COMPACT TABLE {table}"):
-        state = warehouse.current(table)
-        directories = Counter(map(partition_of, state.paths))
-        scattered = {partition for partition, count in directories.items() if count > 1}
-        rows = warehouse.read(table, scattered)
-        if state.partition_by is None:
-            rows = rows.hint("rebalance")
-        else:
-            rows = rows.withColumn("_label", partition_label(state.partition_by))
-            rows = rows.hint("rebalance", "_label")
-        _replace_partitions(warehouse, table, scattered, rows)
+        _gather(warehouse, table, _crowded(warehouse.current(table).paths, partition_of, 2))
+
+
+def compact_recent(warehouse: Warehouse, table: str) -> None:
+    """Keep the lists of directories short for a table that is appended to without end.
+
+    Only directories of one tier are gathered together. After n appends a row has therefore been
+    rewritten about log n times, and a partition has about log n directories.
+    """
+
+    def full_tier(paths: list[str]) -> list[str]:
+        full = _crowded(paths, lambda p: (partition_of(p), tier_of(p)), DIRECTORIES_PER_TIER)
+        lowest = min(map(tier_of, full), default=0)
+        return [path for path in full if tier_of(path) == lowest]
+
+    with warehouse.statement(f"COMPACT TABLE {table}"):
+        while paths := full_tier(warehouse.current(table).paths):
+            _gather(warehouse, table, paths)
+        while reports := full_tier((state := warehouse.current(table)).load_reports):
+            rows = warehouse.spark.read.parquet(*(f"{warehouse.root}/{path}" for path in reports))
+            written = warehouse.write_directories(rows.hint("rebalance"), tier=_next_tier(reports))
+            kept = [path for path in state.load_reports if path not in reports]
+            warehouse.change(table, "update", state.paths, load_reports=[*kept, *written.values()])
+
+
+def _crowded(paths: list[str], group: Callable[[str], Hashable], least: int) -> list[str]:
+    sizes = Counter(map(group, paths))
+    return [path for path in paths if sizes[group(path)] >= least]
+
+
+def _next_tier(paths: list[str]) -> int:
+    return max(map(tier_of, paths)) + 1
+
+
+def _gather(warehouse: Warehouse, table: str, paths: list[str]) -> None:
+    """Replace some of a table's directories with one per partition."""
+    if not paths:
+        return
+    state = warehouse.current(table)
+    rows = warehouse.read_directories(paths, state.schema_ddl)
+    if state.partition_by is None:
+        rows = rows.hint("rebalance")
+    else:
+        rows = rows.withColumn("_label", _label(warehouse, table)).hint("rebalance", "_label")
+    kept = sorted(set(state.paths) - set(paths))
+    warehouse.change(table, "update", kept + warehouse.write_for(table, rows, _next_tier(paths)))
 
 
 def _label(warehouse: Warehouse, table: str) -> Column:

@@ -1,19 +1,34 @@
-"""Query results that are stored as tables, together with the inputs that they were built from."""
+"""Query results that are stored, together with the inputs that they were built from."""
 
 from __future__ import annotations
 
 import hashlib
 import json
+import re
+import uuid
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import timedelta
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from tallyhouse.functions.variant import END_MARK
+from tallyhouse.warehouse.logs import Log
 from tallyhouse.warehouse.tables import Warehouse
 
 RESULT_LIFETIME = timedelta(hours=24)
-RESULTS_NAMESPACE = "results"
+
+_RESULT_SCHEMA = pa.schema(
+    {
+        "computed_at": pa.timestamp("us"),
+        "built_from": pa.string(),
+        "path": pa.string(),
+        "schema_ddl": pa.string(),
+    }
+)
+# The parts of a query plan that differ from one run to the next.
+_ACCIDENTAL = re.compile(rf'"id":\d+,"jvmId":"[^"]*"|{END_MARK}')
 
 
 @dataclass(frozen=True)
@@ -35,22 +50,26 @@ def serve_report(
     """``report(*input tables, **parameters)``, computed only if no stored result will do.
 
     A result is reused, by any session, if name, parameters and the inputs' states are the same
-    and it was computed less than ``lifetime`` ago. Reusing it does not extend its life.
+    and it was computed less than ``lifetime`` ago. Reusing it does not extend its life. Results
+    are kept apart from the tables, so serving one never gets in the way of the writer.
     """
     parameters = dict(parameters or {})
     request = {"report": name, "parameters": parameters, "inputs": [*map(warehouse.key, inputs)]}
-    table = f"{RESULTS_NAMESPACE}.r{hashlib.sha256(_json(request).encode()).hexdigest()}"
     with warehouse.statement(f"SELECT {_json(request)}"):
         built_from = _json(request | {"states": [_state(warehouse, source) for source in inputs]})
-        stored = warehouse.latest(table)
-        reused = (
-            warehouse.exists(table)
-            and stored.built_from == built_from
-            and warehouse.clock() - stored.committed_at < lifetime
-        )
-        if not reused:
-            _store(warehouse, table, report(*map(warehouse.read, inputs), **parameters), built_from)
-    return Served(warehouse.read(table), reused)
+        folder = f"{warehouse.root}/results/{_digest(built_from)}"
+        results, now = Log(warehouse.spark, folder, _RESULT_SCHEMA), warehouse.clock()
+        stored = results.entry(max(names))[0] if (names := results.names()) else None
+        if not (reused := stored is not None and now - stored["computed_at"] < lifetime):
+            rows = report(*map(warehouse.read, inputs), **parameters)
+            stored = {
+                "computed_at": now,
+                "built_from": built_from,
+                "path": warehouse.write_directories(rows)[""],
+                "schema_ddl": rows.schema.toNullable().toDDL(),
+            }
+            results.add(f"{now:%Y%m%d%H%M%S%f}-{uuid.uuid4().hex}", [stored])
+    return Served(warehouse.read_directories([stored["path"]], stored["schema_ddl"]), reused)
 
 
 @dataclass(frozen=True)
@@ -67,13 +86,13 @@ class MaterializedView:
     row_wise: bool = False
 
     def is_stale(self, warehouse: Warehouse) -> bool:
-        """Whether the stored copy is missing, or its source has changed."""
-        return self._built_from(warehouse) != _state(warehouse, self.source)
+        """Whether the stored copy is missing, or its query or source has changed."""
+        return self._built_from(warehouse) != self._recipe(warehouse)
 
     def refresh(self, warehouse: Warehouse) -> None:
         """Create the stored copy or bring it up to date, all or nothing."""
         with warehouse.statement(f"REFRESH MATERIALIZED VIEW {self.name}"):
-            before, now = self._built_from(warehouse), _state(warehouse, self.source)
+            before, now = self._built_from(warehouse), self._recipe(warehouse)
             if before == now:
                 return
             if self.row_wise and before and _only_grew(before, now):
@@ -84,6 +103,13 @@ class MaterializedView:
             else:
                 _store(warehouse, self.name, self.query(warehouse.read(self.source)), _json(now))
 
+    def _recipe(self, warehouse: Warehouse) -> dict:
+        """The source's state, and a digest of the plan that the query makes of an empty source."""
+        source = _state(warehouse, self.source)
+        planned = self.query(warehouse.read_directories([], source["schema"]))
+        plan = planned._jdf.queryExecution().analyzed().toJSON()
+        return source | {"query": _digest(_ACCIDENTAL.sub("", plan))}
+
     def _built_from(self, warehouse: Warehouse) -> dict | None:
         built_from = warehouse.exists(self.name) and warehouse.current(self.name).built_from
         return json.loads(built_from) if built_from else None
@@ -93,14 +119,19 @@ def _json(value: object) -> str:
     return json.dumps(value, sort_keys=True, default=repr)
 
 
+def _digest(text: str) -> str:
+    return hashlib.sha256(text.encode()).hexdigest()
+
+
 def _state(warehouse: Warehouse, table: str) -> dict:
     """What a table holds. Directories never change, so their names stand for their rows."""
     state = warehouse.current(table)
-    return {"paths": state.paths, "schema": state.schema_ddl}
+    beneath = [_state(warehouse, f"{state.namespace}.{name}") for name in state.view_tables]
+    return {"paths": state.paths, "schema": state.schema_ddl, "view": [state.view_sql, *beneath]}
 
 
 def _only_grew(before: dict, now: dict) -> bool:
-    return before["schema"] == now["schema"] and set(before["paths"]) <= set(now["paths"])
+    return before | {"paths": now["paths"]} == now and set(before["paths"]) <= set(now["paths"])
 
 
 def _store(warehouse: Warehouse, table: str, rows: DataFrame, built_from: str) -> None:

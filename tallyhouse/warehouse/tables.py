@@ -4,13 +4,13 @@ Spark writes a change's rows to a fresh directory, and then one log entry names
 that now make up the table. A job that dies in between has changed nothing that a reader can see.
 Nothing is ever deleted, which is what makes clones, undrop and reading the past cheap.
 
-Any number of sessions may read a warehouse. A statement fails if another session has meanwhile
-changed a table that it used. That is a safety net, not a lock: two commits in the same instant
-can collide, so writers should take turns.
+Any number of sessions may read a warehouse, and one at a time may write. Log entries are numbered
+and never replaced, so if two writers do overlap, the later one fails and changes nothing.
 """
 
 from __future__ import annotations
 
+import re
 import threading
 import time
 import uuid
@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from tallyhouse.filesystem import connect, qualify
+from tallyhouse.functions import variant
 from tallyhouse.functions.literals import identifier
 from tallyhouse.session import new_folder
 from tallyhouse.warehouse import logs
@@ -34,10 +35,11 @@ from tallyhouse.warehouse.logs import Snapshot, TableKey
 NULL_PARTITION = "none"
 
 _PARTITION_COLUMN = "_partition"
+_ONE_NAMESPACE = "a statement that changes a whole namespace can change nothing else"
 
 
 class TableError(RuntimeError):
-    """A table is missing, its name is taken, or the state asked for is not available."""
+    """A table is missing, its name is taken, a state is not available, or a commit was refused."""
 
 
 @dataclass
@@ -45,10 +47,8 @@ class _Statement:
     query_id: str = field(default_factory=lambda: str(uuid.uuid4()))
     changes: list[Snapshot] = field(default_factory=list)
     tables_read: set[str] = field(default_factory=set)
-    # Every table whose state the statement has looked at or set.
-    tables_used: set[TableKey] = field(default_factory=set)
-    # The tables whose committed state has moved on, by this statement or by another session.
-    tables_moved: set[TableKey] = field(default_factory=set)
+    # The new states of a whole namespace, as rows of the snapshot log.
+    bulk_change: DataFrame | None = None
 
 
 def utc_now() -> datetime:
@@ -66,11 +66,18 @@ def partition_of(path: str) -> str:
     return unquote(path.partition(f"/{_PARTITION_COLUMN}=")[2])
 
 
+def tier_of(path: str) -> int:
+    """How many times a data directory's rows have been gathered from smaller directories."""
+    tier = re.match(r"data/(\d+)-", path)
+    return int(tier[1]) if tier else 0
+
+
 class Warehouse:
     """One session on the tables under ``root``, which defaults to a new shared folder.
 
-    Tables are named ``table`` or ``namespace.table``, in any letter case. ``cluster_size`` is a
-    label for the job log, by which the durations of loads can be compared later.
+    Tables are named ``table``, ``namespace.table`` or ``database.schema.table``, in any letter
+    case. ``cluster_size`` is a label for the job log, by which the durations of loads can be
+    compared later.
     """
 
     def __init__(
@@ -81,6 +88,7 @@ class Warehouse:
         clock: Callable[[], datetime] = utc_now,
         cluster_size: str | None = None,
     ):
+        variant.accept_repeated_keys(spark)
         self.spark = spark
         self.root = qualify(spark, root or new_folder(spark, "warehouse"))
         self.namespace = namespace.lower()
@@ -123,7 +131,6 @@ class Warehouse:
             if self._open is None:
                 self._catch_up()
                 return self._snapshots.latest(key)
-            self._open.tables_used.add(key)
             own = [change for change in self._open.changes if change.key == key]
             return own[-1] if own else self._snapshots.latest(key)
 
@@ -139,10 +146,12 @@ class Warehouse:
         return self.latest(table)
 
     def read(self, table: str, partitions: Collection[str] | None = None) -> DataFrame:
-        """The table as it is now, or only some partitions. Later changes do not affect it."""
+        """A table or view as it is now, or only some partitions. Later changes do not affect it."""
         state = self.current(table)
         if self._open is not None:
             self._open.tables_read.add(f"{state.namespace}.{state.table_name}")
+        if state.view_sql:
+            return self._run_view(state)
         paths = [p for p in state.paths if partitions is None or partition_of(p) in partitions]
         return self.read_directories(paths, state.schema_ddl)
 
@@ -157,15 +166,22 @@ class Warehouse:
         return rows if paths else rows.limit(0)
 
     def register(self, table: str, view: str | None = None) -> str:
-        """Make a table available to SQL, by default as ``namespace__table``; return that name.
+        """Make a table or view available to SQL, by default as ``namespace__table``.
 
-        The name follows the table through this session's changes, and goes away on a drop.
+        Returns that name. It follows this session's changes, and goes away on a drop.
         """
-        view = view or "__".join(self.key(table))
+        view = view or "__".join(self.key(table)).replace(".", "__")
         self.read(table).createOrReplaceTempView(view)
         self._views[view] = self.key(table)
         return view
 
+    def _run_view(self, view: Snapshot) -> DataFrame:
+        slots = {f"t{number}": name for number, name in enumerate(view.view_tables)}
+        tables = {slot: self.read(f"{view.namespace}.{name}") for slot, name in slots.items()}
+        named = (f"{identifier(name)} AS (FROM {{{slot}}})" for slot, name in slots.items())
+        query = view.view_sql.replace("{", "{{").replace("}", "}}")
+        return self.spark.sql(f"WITH {', '.join(named)} SELECT * FROM ({query})", **tables)
+
     # Writing
 
     def create(
@@ -187,7 +203,7 @@ class Warehouse:
             logs.check_retention(retention_hours)
             paths = []
             if isinstance(content, DataFrame):
-                paths = self._write_partitions(content, partition_by)
+                paths = self._write_partitions(content, partition_by, tier=0)
                 content = content.schema
             if isinstance(content, StructType):
                 content = StructType([StructField(f.name, f.dataType) for f in content]).toDDL()
@@ -196,6 +212,19 @@ class Warehouse:
                 Snapshot(*self.key(table), op, paths, content, partition_by, retention_hours)
             )
 
+    def create_view(self, view: str, query: str, tables: Sequence[str]) -> None:
+        """Create or replace a view: a SQL ``query`` over some ``tables`` of the view's namespace.
+
+        Only the definition is stored. Every later session can read it, and sees the tables as they
+        are then. In a clone of the namespace, the view reads the clone's tables.
+        """
+        with self.statement(f"CREATE OR REPLACE VIEW {view}"):
+            if self.exists(view) and not self.current(view).view_sql:
+                raise TableError(f"{view} is a table")
+            op = "replace" if self.exists(view) else "create"
+            state = Snapshot(*self.key(view), op, [], "", view_sql=query, view_tables=list(tables))
+            self.record(replace(state, schema_ddl=self._run_view(state).schema.toDDL()))
+
     def create_if_missing(
         self, table: str, schema: StructType | str, partition_by: str | None = None
     ) -> None:
@@ -245,21 +274,23 @@ class Warehouse:
         with self.statement(f"DROP TABLE {table}"):
             self.change(table, "drop", [])
 
-    def write_for(self, table: str, rows: DataFrame) -> list[str]:
+    def write_for(self, table: str, rows: DataFrame, tier: int = 0) -> list[str]:
         """Write rows in a table's schema and partitioning, without publishing them."""
         state = self.current(table)
         columns = (
             f"CAST({identifier(f.name)} AS {f.dataType.simpleString()}) AS {identifier(f.name)}"
             for f in StructType.fromDDL(state.schema_ddl)
         )
-        return self._write_partitions(rows.selectExpr(*columns), state.partition_by)
+        return self._write_partitions(rows.selectExpr(*columns), state.partition_by, tier)
 
-    def write_directories(self, rows: DataFrame, split_by: str | None = None) -> dict[str, str]:
+    def write_directories(
+        self, rows: DataFrame, split_by: str | None = None, tier: int = 0
+    ) -> dict[str, str]:
         """Write rows without publishing them, to a directory per value of the column ``split_by``.
 
         Returns the directories by that value. Without ``split_by`` there is one, under ''.
         """
-        directory = f"data/{uuid.uuid4().hex}"
+        directory = f"data/{tier}-{uuid.uuid4().hex}"
         rows.write.parquet(f"{self.root}/{directory}", partitionBy=split_by)
         if split_by is None:
             return {"": directory}
@@ -271,11 +302,11 @@ class Warehouse:
             if name.startswith(f"{split_by}=")
         }
 
-    def _write_partitions(self, rows: DataFrame, partition_by: str | None) -> list[str]:
+    def _write_partitions(self, rows: DataFrame, partition_by: str | None, tier: int) -> list[str]:
         if partition_by is None:
-            return list(self.write_directories(rows).values())
+            return list(self.write_directories(rows, tier=tier).values())
         labelled = rows.withColumn(_PARTITION_COLUMN, partition_label(partition_by))
-        return list(self.write_directories(labelled, _PARTITION_COLUMN).values())
+        return list(self.write_directories(labelled, _PARTITION_COLUMN, tier).values())
 
     def _directories_with(self, table: str, condition: str) -> set[str]:
         if not self.current(table).paths:
@@ -294,12 +325,7 @@ class Warehouse:
         """
         with self._lock:
             if self._open is not None:
-                made_before = len(self._open.changes)
-                try:
-                    yield self._open.query_id
-                except BaseException:
-                    del self._open.changes[made_before:]
-                    raise
+                yield self._open.query_id
                 return
             self._catch_up()
             statement = self._open = _Statement()
@@ -312,29 +338,39 @@ class Warehouse:
                 self._open = None
                 elapsed_ms = int((time.monotonic() - started) * 1000)
                 self._log_job(statement, text, start_time, status, elapsed_ms)
-                self._refresh_views(statement.tables_moved)
+            self._refresh_views()
 
     def change(self, table: str, op: str, paths: list[str], **details: object) -> None:
         """Within a statement, give a live table new directories and other ``Snapshot`` fields."""
+        if self.current(table).view_sql and op != "drop":
+            raise TableError(f"{table} is a view")
         details = {"source_seq": None, "built_from": None} | details
         self.record(replace(self.current(table), op=op, paths=paths, **details))
 
     def record(self, state: Snapshot) -> None:
         """Within a statement, set a table's whole state."""
-        self._open.tables_used.add(state.key)
         self._open.changes.append(state)
 
+    def record_all(self, states: DataFrame) -> None:
+        """As the only change of a statement, set the states of any number of tables."""
+        if self._open.bulk_change is not None:
+            raise TableError(_ONE_NAMESPACE)
+        self._open.bulk_change = states
+
+    def changed_tables(self) -> set[str]:
+        """Within a statement, the tables that it has changed so far."""
+        return {".".join(change.key) for change in self._open.changes}
+
     def _commit(self, statement: _Statement) -> None:
-        if not statement.changes:
-            return
-        while self._snapshots.is_behind():
-            missed = self._snapshots.catch_up().select("namespace", "table_name").distinct()
-            changed = set(map(tuple, missed.collect()))
-            statement.tables_moved |= changed
-            if changed & statement.tables_used:
-                raise TableError("another session changed a table that this statement used")
-        self._snapshots.commit(statement.changes, statement.query_id, self.clock())
-        statement.tables_moved |= {change.key for change in statement.changes}
+        if statement.changes and statement.bulk_change is not None:
+            raise TableError(_ONE_NAMESPACE)
+        try:
+            if statement.changes:
+                self._snapshots.commit(statement.changes, statement.query_id, self.clock())
+            elif statement.bulk_change is not None:
+                self._snapshots.commit_rows(statement.bulk_change, statement.query_id, self.clock())
+        except FileExistsError:
+            raise TableError("another session wrote meanwhile; nothing was changed") from None
 
     def _log_job(
         self, statement: _Statement, text: str, start_time: datetime, status: str, elapsed_ms: int
@@ -355,15 +391,12 @@ class Warehouse:
         self.last_query_id = statement.query_id
 
     def _catch_up(self) -> None:
-        if self._snapshots.is_behind():
-            self._snapshots.catch_up()
-            self._refresh_views(set(self._views.values()))
+        if self._snapshots.catch_up():
+            self._refresh_views()
 
-    def _refresh_views(self, changed: set[tuple[str, str]]) -> None:
+    def _refresh_views(self) -> None:
         for view, key in self._views.items():
-            if key not in changed:
-                continue
-            if self.exists(table := ".".join(key)):
-                self.read(table).createOrReplaceTempView(view)
-            else:
+            try:
+                self.read(".".join(key)).createOrReplaceTempView(view)
+            except TableError:
                 self.spark.catalog.dropTempView(view)

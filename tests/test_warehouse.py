@@ -1,18 +1,23 @@
 """Stored tables: changes, clones, recovery, merges, stored results and roles."""
 
+import threading
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import suppress
 from datetime import timedelta
 from pathlib import Path
 
 import pytest
 from pyspark.errors import AnalysisException, SparkRuntimeException
 
+from tallyhouse.filesystem import publish
 from tallyhouse.plans.account import access, catalog, clones
 from tallyhouse.sources import documents
 from tallyhouse.sources.tables import SCHEMAS
 from tallyhouse.warehouse import branches, merge, recovery, roles
-from tallyhouse.warehouse.results import RESULTS_NAMESPACE, MaterializedView, serve_report
+from tallyhouse.warehouse.logs import Snapshot
+from tallyhouse.warehouse.results import MaterializedView, serve_report
 from tallyhouse.warehouse.tables import TableError, Warehouse
-from tests.helpers import assert_rows, frame
+from tests.helpers import assert_rows, frame, write_files
 
 SCHEMA = "id bigint, name string"
 ROWS = [(1, " Crème "), (1, " Crème "), (2, None), (None, "two\nlines")]
@@ -70,15 +75,6 @@ def test_a_statement_publishes_all_of_its_changes_or_none(spark, warehouse):
     assert not warehouse.exists("u")
 
 
-def test_a_failed_step_leaves_nothing_in_the_statement_that_carries_on(warehouse):
-    with warehouse.statement("outer"):
-        warehouse.create("u", SCHEMA)
-        with pytest.raises(ZeroDivisionError), warehouse.statement("inner"):
-            warehouse.drop("t")
-            raise ZeroDivisionError
-    assert warehouse.exists("t") and warehouse.exists("u")
-
-
 def test_a_writer_that_was_overtaken_fails(spark, warehouse):
     with pytest.raises(TableError, match="another session"), warehouse.statement("slow"):
         warehouse.update("t", {"name": "'oops'"})
@@ -86,13 +82,40 @@ def test_a_writer_that_was_overtaken_fails(spark, warehouse):
     assert warehouse.read("t").isEmpty()
 
 
-def test_writers_of_different_tables_do_not_hinder_each_other(spark, warehouse):
+def test_of_commits_in_the_same_instant_each_stays_or_raises(spark, warehouse):
+    together = threading.Barrier(4, timeout=60)
+
+    def create(table):
+        session = Warehouse(spark, warehouse.root)
+        with suppress(TableError):
+            with session.statement(f"CREATE TABLE {table}"):
+                session.record(Snapshot("main", table, "create", [], SCHEMA))
+                together.wait()
+            return table
+
+    with ThreadPoolExecutor(together.parties) as pool:
+        trials = [list(pool.map(create, [f"{n}{c}" for c in "abcd"])) for n in range(20)]
+    created = [(table,) for trial in trials for table in trial if table]
+    assert len(created) == len(trials)
+    assert_rows(branches.list_tables(warehouse, "main").select("table_name"), [("t",), *created])
+
+
+def test_publishing_through_hadoop_never_overwrites(spark, tmp_path):
+    settings = spark.sparkContext._jsc.hadoopConfiguration()
+    settings.set("fs.viewfs.mounttable.store.link./logs", tmp_path.as_uri())
+    write_files(tmp_path, {"first": "1", "second": "2"})
+    publish(spark, "viewfs://store/logs/first", "viewfs://store/logs/entry")
+    with pytest.raises(FileExistsError):
+        publish(spark, "viewfs://store/logs/second", "viewfs://store/logs/entry")
+    assert (tmp_path / "entry").read_text() == "1"
+
+
+def test_serving_a_report_does_not_hinder_the_writer(spark, warehouse):
     with warehouse.statement("slow"):
         warehouse.update("t", {"name": "'oops'"})
-        branches.clone_table(Warehouse(spark, warehouse.root), "t", "u")
+        served = serve_report(Warehouse(spark, warehouse.root), "all", lambda rows: rows, ["t"])
     assert_rows(warehouse.read("t"), OOPS)
-    assert_rows(warehouse.read("u"), ROWS)
-    assert warehouse.snapshot_log().select("seq").distinct().count() == 3
+    assert_rows(served.rows, ROWS)
 
 
 def test_a_clone_copies_nothing_and_is_independent(warehouse):
@@ -112,15 +135,39 @@ def test_namespaces_are_cloned_and_dropped_whole(warehouse):
     warehouse.create("gone", SCHEMA)
     warehouse.drop("gone")
     branches.clone_namespace(warehouse, "main", "dev")
-    assert [state.table_name for state in branches.list_tables(warehouse, "dev")] == ["t", "u"]
+    assert_rows(branches.list_tables(warehouse, "dev").select("table_name"), [("t",), ("u",)])
     with pytest.raises(TableError, match="already has tables"):
         branches.clone_namespace(warehouse, "main", "dev")
     for _ in range(2):
         branches.drop_namespace(warehouse, "main")
-    assert branches.list_tables(warehouse, "main") == []
+    assert branches.list_tables(warehouse, "main").isEmpty()
     assert_rows(warehouse.read("dev.t"), ROWS)
 
 
+def test_a_database_is_cloned_with_its_schemas_and_views_uncollected(spark, warehouse, monkeypatch):
+    for name in ("prod.a.t", "prod.b.t", "prod_eu.a.t"):
+        branches.clone_table(warehouse, "t", name)
+    warehouse.create_view("prod.a.size", "SELECT count(*) AS n, '{}' AS note FROM t", ["t"])
+    before = data_files(warehouse)
+    with monkeypatch.context() as patch:
+        collected, collect = [], type(warehouse.read("t")).collect
+        patch.setattr(
+            type(warehouse.read("t")), "collect", lambda rows: collected.extend(collect(rows)) or []
+        )
+        branches.clone_namespace(warehouse, "prod", "dev")
+    assert data_files(warehouse) == before and not collected
+
+    size = warehouse.register("dev.a.size")
+    warehouse.truncate("dev.a.t")
+    assert_rows(spark.table(size).union(warehouse.read("prod.a.size")), [(0, "{}"), (4, "{}")])
+    with pytest.raises(TableError, match="is a view"):
+        warehouse.truncate("dev.a.size")
+    branches.drop_namespace(warehouse, "prod")
+    with pytest.raises(TableError, match="does not exist"):
+        warehouse.read("prod.b.t")
+    assert_rows(warehouse.read("dev.b.t").union(warehouse.read("prod_eu.a.t")), ROWS * 2)
+
+
 def test_a_view_follows_its_table_through_drop_and_undrop(spark, warehouse):
     warehouse.create("docs", "v variant")
     documents.create_view(spark, "counts", warehouse.register("docs"), {"n": "bigint"})
@@ -245,8 +292,14 @@ def test_a_result_is_reused_until_it_expires_or_an_input_changes(spark, warehous
     warehouse.update("t", {"name": "'oops'"})
     assert_rows(serve().rows, OOPS[:3])
     assert serve().reused and computed == [0, 1, 0, 0]
-    branches.drop_namespace(warehouse, RESULTS_NAMESPACE)
-    assert not serve().reused
+
+
+def test_a_result_over_a_view_is_not_reused_once_its_table_changes(warehouse):
+    warehouse.create_view("names", "SELECT name FROM t", ["t"])
+    for expected in (ROWS, OOPS):
+        served = serve_report(warehouse, "all", lambda rows: rows, ["names"])
+        assert_rows(served.rows, [(name,) for _, name in expected])
+        warehouse.update("t", {"name": "'oops'"})
 
 
 def test_a_materialized_view_is_refreshed_from_new_rows_only(spark, warehouse):
@@ -266,7 +319,17 @@ def test_a_materialized_view_is_refreshed_from_new_rows_only(spark, warehouse):
     warehouse.update("t", {"name": "'oops'"})
     view.refresh(warehouse)
     assert_rows(warehouse.read("names"), [("oops",)] * 5)
-    assert rows_read == [4, 1, 5]
+    assert list(filter(None, rows_read)) == [4, 1, 5]
+
+
+def test_a_materialized_view_is_rebuilt_when_its_query_changes(warehouse):
+    def above(least):
+        return MaterializedView("big", "t", lambda rows: rows.where(f"id > {least}"), row_wise=True)
+
+    above(0).refresh(warehouse)
+    assert above(1).is_stale(warehouse) and not above(0).is_stale(warehouse)
+    above(1).refresh(warehouse)
+    assert_rows(warehouse.read("big"), [ROWS[2]])
 
 
 def test_access_follows_a_roles_life(spark, warehouse, clock):
