@@ -70,7 +70,7 @@ def company_identity_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 def filer_company_fuzzy_match(spark: SparkSession, data_dir: str) -> DataFrame:
     """Filers linked to companies by name, since the two tables share no id."""
     companies = read_table(spark, data_dir, "company_metadata")
-    return match_filers(read_entries(spark, data_dir), companies)
+    return match_filers(read_entries(spark, data_dir, "cik", "company_name"), companies)
 
 
 def _names(rows: DataFrame, owner: str, name: str) -> DataFrame:

@@ -7,13 +7,14 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions import variant
 from tallyhouse.plans.prices.feed import read_feed
+from tallyhouse.sources.documents import as_variant
 from tallyhouse.sources.tables import COMPANY_JSON_COLUMNS, read_table
 
 
 def with_variants(companies: DataFrame) -> DataFrame:
     """The company table with its JSON columns as variants. Invalid JSON text becomes null."""
     texts = [name for name in COMPANY_JSON_COLUMNS if (name, "string") in companies.dtypes]
-    return companies.withColumns({name: F.expr(variant.parse_json(name)) for name in texts})
+    return as_variant(companies, texts)
 
 
 def flatten_listings(companies: DataFrame) -> DataFrame:

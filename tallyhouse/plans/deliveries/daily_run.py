@@ -40,8 +40,8 @@ def write_reports(warehouse: Warehouse, feed: DataFrame) -> None:
     """Replace the three reports together, so that readers never see a mix of old and new."""
     with warehouse.statement(f"CREATE OR REPLACE TABLES {', '.join(REPORTS)}"):
         companies = warehouse.read(COMPANIES)
-        facts = warehouse.spark.table(define_view(warehouse, ATTRIBUTES))
-        entries = warehouse.spark.table(define_view(warehouse, INDEX))
+        facts = warehouse.read(define_view(warehouse, ATTRIBUTES))
+        entries = warehouse.read(define_view(warehouse, INDEX))
         reports = (
             price_trend(feed, companies),
             volume_trend(feed, companies),

@@ -3,20 +3,19 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
 from functools import partial
-from typing import TextIO
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from tallyhouse.functions import variant
 from tallyhouse.operators.joins import labelled_union
 from tallyhouse.plans.filings.views import ATTRIBUTES, FIELDS, INDEX
 from tallyhouse.sources import documents
 from tallyhouse.sources.formats import JsonFormat
 from tallyhouse.sources.loading import ORIGIN_SCHEMA, OnError, copy_into
-from tallyhouse.sources.records import read_records
-from tallyhouse.sources.stage import list_files
+from tallyhouse.sources.stage import list_files, path_matches
 from tallyhouse.warehouse.results import MaterializedView
 from tallyhouse.warehouse.tables import Warehouse
 
@@ -31,27 +30,29 @@ def files_for(*tables: str) -> str:
     return f"(?:.*/)?(?:{'|'.join(re.escape(FILE_PREFIXES[table]) for table in tables)})[^/]*"
 
 
-def load_documents(warehouse: Warehouse, stage: str, table: str) -> DataFrame:
-    """Append the stage's new files to one document table, each file whole or not at all.
+def load_documents(warehouse: Warehouse, files: DataFrame, table: str) -> DataFrame:
+    """Append a listing's new files for one document table, each file whole or not at all.
 
     Creates the table if need be, and returns the load's report.
     """
     warehouse.create_if_missing(table, DOCUMENT_SCHEMA)
-    files = list_files(warehouse.spark, stage, files_for(table))
-    return copy_into(warehouse, table, files, FILING_FORMAT, OnError.SKIP_FILE)
+    own = files.where(path_matches(files_for(table)))
+    return copy_into(warehouse, table, own, FILING_FORMAT, OnError.SKIP_FILE)
 
 
 def load_filings(warehouse: Warehouse, stage: str) -> DataFrame:
     """Load both document tables, and return both reports under their ``table_name``."""
-    reports = {table: load_documents(warehouse, stage, table) for table in FILE_PREFIXES}
+    files = list_files(warehouse.spark, stage)
+    reports = {table: load_documents(warehouse, files, table) for table in FILE_PREFIXES}
     return labelled_union("table_name", reports)
 
 
 def define_view(warehouse: Warehouse, table: str) -> str:
-    """Define the typed view of one of the warehouse's document tables, and return its name."""
-    source = warehouse.register(table)
-    documents.create_view(warehouse.spark, f"{source}_view", source, FIELDS[table])
-    return f"{source}_view"
+    """Store the typed view of a document table beside it, for all sessions; return its name."""
+    view = f"{table}_view"
+    query = documents.view_query(warehouse.read(table), table, FIELDS[table])
+    warehouse.create_view(view, query, [table])
+    return view
 
 
 def stored_view(table: str) -> MaterializedView:
@@ -66,24 +67,17 @@ def stored_view(table: str) -> MaterializedView:
 def validate_files(files: DataFrame, file_format: JsonFormat = FILING_FORMAT) -> DataFrame:
     """Without loading anything: each file's layout, its documents, and how many are not objects.
 
-    A file that is not valid JSON throughout has the layout 'broken', and null counts.
+    A file that is not valid JSON throughout has the layout 'broken', and null counts. Those are
+    exactly the files that a load refuses, since it reads them the same way.
     """
-
-    def outline(file_path: str, text: TextIO) -> Iterator[str]:
-        """The layout, followed by the character that opens each document."""
-        layout, found = file_format.open(file_path, text)
-        yield layout
-        yield from (document[0] for document in found)
-
-    is_document = "_record_number > 1 AND _record IS NOT NULL"
     summary = (
-        read_records(files, outline)
+        file_format.read(files, StructType.fromDDL("v variant"))
         .groupBy(F.expr("_file_path AS file_path"))
         .agg(
-            F.expr("count(_error) = 0 AS valid"),
-            F.expr("max(_record) FILTER (WHERE _record_number = 1) AS layout"),
-            F.expr(f"count_if({is_document}) AS documents"),
-            F.expr(f"count_if({is_document} AND _record != '{{') AS non_objects"),
+            F.expr("count(_error) + count(_bad_column) = 0 AS valid"),
+            F.expr("max(_layout) AS layout"),
+            F.expr("count(v) AS documents"),
+            F.expr(f"count(v) - count_if({variant.is_object('v')}) AS non_objects"),
         )
     )
     return summary.selectExpr(

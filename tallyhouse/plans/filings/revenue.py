@@ -9,15 +9,7 @@ from tallyhouse.functions import numbers, variant
 from tallyhouse.functions.literals import literal
 from tallyhouse.operators.joins import lookup_join
 from tallyhouse.operators.ranking import latest_per_key
-from tallyhouse.plans.filings.views import (
-    ATTRIBUTES,
-    FILING_KEY,
-    INDEX,
-    IS_PERIODIC,
-    open_view,
-    read_entries,
-    read_facts,
-)
+from tallyhouse.plans.filings.views import ATTRIBUTES, FILING_KEY, INDEX, IS_PERIODIC, read_typed
 
 NET_SALES = "net sales"
 PRODUCT_KEY = "ProductOrService"
@@ -35,6 +27,18 @@ FIGURE_KEY = [
 ]
 FILING_ORDER = ["filed_date", "adsh", "value", "form_type"]
 
+# The fields that these reports read from each kind of document.
+SEGMENT_FACT_FIELDS = (
+    *FILING_KEY,
+    "measure_description",
+    "value",
+    "period_start_date",
+    "period_end_date",
+    "covered_qtrs",
+    "metadata",
+)
+FILING_FIELDS = (*FILING_KEY, "company_name", "filed_date", "form_type")
+
 
 def segment_facts(
     facts: DataFrame, measure: str = NET_SALES, segment_key: str = PRODUCT_KEY
@@ -96,7 +100,7 @@ def as_quarters(figures: DataFrame) -> DataFrame:
 
 def latest_segment_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The most recently filed net sales figure for each filer, period and product."""
-    figures = latest_segment_figures(read_facts(spark, data_dir), read_entries(spark, data_dir))
+    figures = latest_segment_figures(*_read_inputs(spark, data_dir))
     return figures.select(
         "cik",
         "company_name",
@@ -115,7 +119,7 @@ def quarterly_segment_revenue(
     spark: SparkSession, data_dir: str, measure: str = NET_SALES, segment_key: str = PRODUCT_KEY
 ) -> DataFrame:
     """Quarterly net sales by product for every filer."""
-    facts, entries = read_facts(spark, data_dir), read_entries(spark, data_dir)
+    facts, entries = _read_inputs(spark, data_dir)
     return as_quarters(latest_segment_figures(facts, entries, measure, segment_key))
 
 
@@ -123,8 +127,14 @@ def company_segment_revenue(
     spark: SparkSession, data_dir: str, cik: str = DEFAULT_COMPANY
 ) -> DataFrame:
     """One company's quarterly net sales, sorted by product and date."""
-    facts, entries = (open_view(spark, data_dir, table, cik=cik) for table in (ATTRIBUTES, INDEX))
-    quarters = as_quarters(latest_segment_figures(facts, entries))
+    quarters = as_quarters(latest_segment_figures(*_read_inputs(spark, data_dir, cik)))
     return quarters.drop("cik", "period_start_date", "covered_qtrs").orderBy(
         F.asc_nulls_last("product"), F.asc_nulls_last("period_end_date")
     )
+
+
+def _read_inputs(
+    spark: SparkSession, data_dir: str, cik: str | None = None
+) -> tuple[DataFrame, DataFrame]:
+    facts = read_typed(spark, data_dir, ATTRIBUTES, SEGMENT_FACT_FIELDS, cik)
+    return facts, read_typed(spark, data_dir, INDEX, FILING_FIELDS, cik)

@@ -2,11 +2,16 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tallyhouse.session import spread
+from tallyhouse.functions.literals import identifier
+from tallyhouse.session import has_few_splits, spread
 from tallyhouse.sources import documents
-from tallyhouse.sources.tables import read_table
+from tallyhouse.sources.documents import Field, Fields
+from tallyhouse.sources.tables import read_table, table_path
 
 INDEX = "sec_filings_index"
 ATTRIBUTES = "sec_filings_attributes"
@@ -42,6 +47,17 @@ FIELDS = {
     },
 }
 
+# The path, type and name of columns that lie deeper in the fact documents.
+FACT_DETAILS = (
+    ("CIK", "string", "filer"),
+    ("METADATA.ProductOrService", "string", "product"),
+    ("METADATA.Geography", "string", "geography"),
+    ("METADATA.LegalEntity", "string", "legal_entity"),
+    ("ORIGIN", "string", "origin"),
+    ("ORIGIN.page", "bigint", "origin_page"),
+    ("FOOTNOTES[0]", "string", "first_footnote"),
+)
+
 # The filer and its filing, which together link facts to entries.
 FILING_KEY = ["cik", "adsh"]
 # Annual and quarterly reports, as opposed to amendments and notices.
@@ -53,42 +69,69 @@ def read_documents(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     return spread(read_table(spark, data_dir, table), "doc_id")
 
 
-def open_view(
-    spark: SparkSession, data_dir: str, table: str, strict: bool = False, cik: str | None = None
+def read_typed(
+    spark: SparkSession, data_dir: str, table: str, columns: Sequence[str], cik: str | None = None
 ) -> DataFrame:
-    """Register a document table under its name, define ``<table>_view`` on it, and read that.
+    """Some typed ``columns`` of a document table, or all if none are named. No others are parsed.
 
-    With ``cik``, the table's name gains ``_of_filer`` and the result has only that filer's
-    documents. Most others are ruled out without being parsed.
+    With ``cik``, only that filer's documents are read. Most others are ruled out unparsed.
     """
-    name, rows = table, read_documents(spark, data_dir, table)
-    if cik is not None:
-        name, rows = f"{table}_of_filer", documents.mentioning(rows, cik)
-    rows.createOrReplaceTempView(name)
-    view = documents.create_view(spark, f"{name}_view", name, FIELDS[table], strict)
-    return view if cik is None else view.where(view.cik == cik)
+    rows = read_table(spark, data_dir, table)
+    rows = spread(rows if cik is None else documents.mentioning(rows, cik), "doc_id")
+    rows = documents.typed(rows, {name: FIELDS[table][name] for name in columns or FIELDS[table]})
+    return rows if cik is None else rows.where(F.col("cik") == cik)
 
 
-def read_entries(spark: SparkSession, data_dir: str) -> DataFrame:
+def read_entries(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
     """The typed index entries."""
-    return open_view(spark, data_dir, INDEX)
+    return read_typed(spark, data_dir, INDEX, columns)
 
 
-def read_facts(spark: SparkSession, data_dir: str) -> DataFrame:
+def read_facts(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
     """The typed facts, whose ``metadata`` is a variant."""
-    return open_view(spark, data_dir, ATTRIBUTES)
+    return read_typed(spark, data_dir, ATTRIBUTES, columns)
+
+
+def open_view(
+    spark: SparkSession, data_dir: str, table: str, view: str, fields: Fields, strict: bool = False
+) -> DataFrame:
+    """Define a view over a document table's files for this session, and read it.
+
+    The files are listed on every use, so the view shows later changes without a refresh.
+    """
+    is_small = has_few_splits(read_table(spark, data_dir, table))
+    hint = "/*+ REPARTITION(doc_id) */" if is_small else ""
+    source = f"(SELECT {hint} doc_id, v FROM parquet.{identifier(table_path(data_dir, table))})"
+    return documents.create_view(spark, view, source, fields, strict)
 
 
 def filings_index_view(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every index document as nine typed columns."""
-    return read_entries(spark, data_dir).drop("sender", "received_at")
+    """Every index document as nine typed columns, through the view ``sec_filings_index_view``."""
+    return open_view(spark, data_dir, INDEX, f"{INDEX}_view", FIELDS[INDEX])
 
 
 def filings_attributes_view(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every fact document as thirteen typed columns, and its metadata as compact JSON."""
-    return read_facts(spark, data_dir).selectExpr(
-        "* EXCEPT (sender, received_at, metadata)", "to_json(metadata) AS metadata"
-    )
+    """Every fact document as thirteen typed columns, and its metadata as compact JSON.
+
+    In the view ``sec_filings_attributes_view`` the metadata stays a variant.
+    """
+    view = open_view(spark, data_dir, ATTRIBUTES, f"{ATTRIBUTES}_view", FIELDS[ATTRIBUTES])
+    return documents.with_json_text(view)
+
+
+def nested_path_view(
+    spark: SparkSession,
+    data_dir: str,
+    columns: Sequence[tuple[str, str, str]] = FACT_DETAILS,
+    view: str = "fact_details_view",
+) -> DataFrame:
+    """Every fact's dimensions, origin and first footnote, or other (path, type, name) columns.
+
+    Filers send ``METADATA`` as an object or as JSON in a string, and paths step into both.
+    """
+    is_embedded = ("METADATA.", "METADATA[")
+    fields = [Field(path, kind, name, path.startswith(is_embedded)) for path, kind, name in columns]
+    return open_view(spark, data_dir, ATTRIBUTES, view, fields)
 
 
 def filings_preview(spark: SparkSession, data_dir: str, rows: int = 20) -> DataFrame:

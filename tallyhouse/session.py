@@ -21,8 +21,6 @@ SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    # JSON that repeats a key is still valid; the last value stands.
-    "spark.sql.variant.allowDuplicateKeys": "true",
     # Loads and streams cycle through more plans than the default of 100 keeps compiled.
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording each expression's call site makes plans slow to build.
@@ -67,12 +65,15 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def has_few_splits(rows: DataFrame) -> bool:
+    """Whether a scan would leave half of the cores idle."""
+    return rows.rdd.getNumPartitions() * 2 <= rows.sparkSession.sparkContext.defaultParallelism
+
+
 def spread(rows: DataFrame, key: str) -> DataFrame:
     """Give every core a part of a scan that has too few splits, ahead of costly per-row work.
 
     A large table already has enough splits, and is returned as it is.
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    if rows.rdd.getNumPartitions() * 2 > cores:
-        return rows
-    return rows.repartition(cores, key)
+    return rows.repartition(cores, key) if has_few_splits(rows) else rows

@@ -1,13 +1,16 @@
 """Typed views of schemaless JSON documents.
 
-A document table keeps each document in the column ``v``, as a variant or as JSON text. A view is
-described by a mapping from column names to types; a column is read from the top-level key that
-is its name in upper case. A missing key, a JSON null and a value that does not fit all give NULL.
+A document table keeps each document in the column ``v``, as a variant or as JSON text; both forms
+give the same values. A view is described by a list of :class:`Field`, or in short by a mapping from
+names to types, in which a column is read from the top-level key that is its name in upper case. A
+missing key, a JSON null and a value that does not fit all give NULL.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+import re
+from collections.abc import Mapping, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,7 +19,19 @@ from pyspark.sql.types import VariantType
 from tallyhouse.functions import dates, numbers, variant
 from tallyhouse.functions.literals import identifier, literal
 
-Fields = Mapping[str, str]
+
+class Field(NamedTuple):
+    """A column of a view."""
+
+    # Case-sensitive steps of any depth, such as ORIGIN.page, NOTES[0] or ["a.b"].c.
+    path: str
+    kind: str
+    name: str
+    # Whether the first step may reach JSON held in a string, which is then stepped into.
+    embedded: bool = False
+
+
+Fields = Mapping[str, str] | Sequence[Field]
 
 # How each column type is read from a value's text. 'json' accepts embedded text and real values.
 CONVERSIONS = {
@@ -28,8 +43,11 @@ CONVERSIONS = {
     "json": variant.parse_json,
 }
 
-# Texts that may stand for an array, an object or a long fraction, whose compact JSON differs.
-_MAY_NEED_COMPACTING = literal(r"\A(?:[\[{]|-?\d\.\d+E)")
+_PATH = re.compile(r'(?:([^.\[]+)|\["([^"]+)"\])((?:\.[^.\[]+|\[\d+\]|\["[^"]+"\])*)')
+# The quick way to read JSON text rounds fractions and leaves keys unsorted. A text that may have
+# suffered from it is read again from a variant.
+_HAS_FRACTION = literal(r"\d\.\d|Infinity")
+_IS_FRACTION_OR_NESTED = literal(r'\A(?:[\[{]|-?\d+\.\d|"-?Infinity)')
 
 
 def typed(documents: DataFrame, fields: Fields, strict: bool = False) -> DataFrame:
@@ -40,16 +58,21 @@ def typed(documents: DataFrame, fields: Fields, strict: bool = False) -> DataFra
     return with_field_texts(documents, fields).selectExpr(*_conversions(fields, strict))
 
 
+def view_query(documents: DataFrame, table: str, fields: Fields, strict: bool = False) -> str:
+    """:func:`typed` as SQL over ``table``, which has the columns of ``documents``."""
+    for columns in [*_extraction(documents, fields), _conversions(fields, strict)]:
+        table = f"(SELECT {', '.join(columns)} FROM {table})"
+    return table
+
+
 def create_view(
     spark: SparkSession, view: str, table: str, fields: Fields, strict: bool = False
 ) -> DataFrame:
-    """Name the typed form of a registered table, and return it.
+    """Name the typed form of a table for this session, and return it.
 
     The view stores no rows and looks ``table`` up on every use, so it shows later changes.
     """
-    query = table
-    for columns in [*_extraction(spark.table(table), fields), _conversions(fields, strict)]:
-        query = f"(SELECT {', '.join(columns)} FROM {query})"
+    query = view_query(spark.sql(f"SELECT * FROM {table}"), table, fields, strict)
     spark.sql(f"CREATE OR REPLACE TEMP VIEW {view} AS {query}")
     return spark.table(view)
 
@@ -76,9 +99,10 @@ def mentioning(documents: DataFrame, digits: str) -> DataFrame:
     return documents.where(F.col("v").contains(digits) | F.col("v").contains("\\u003"))
 
 
-def as_variant(documents: DataFrame) -> DataFrame:
-    """A table of JSON texts with ``v`` parsed, ready to be stored. Invalid text becomes null."""
-    return documents.withColumn("v", F.expr(variant.parse_json("v")))
+def as_variant(documents: DataFrame, columns: Sequence[str] = ("v",)) -> DataFrame:
+    """A table with columns of JSON text parsed, ready to be stored. Invalid text becomes null."""
+    variant.accept_repeated_keys(documents.sparkSession)
+    return documents.withColumns({name: F.expr(variant.parse_json(name)) for name in columns})
 
 
 def with_json_text(rows: DataFrame) -> DataFrame:
@@ -87,31 +111,57 @@ def with_json_text(rows: DataFrame) -> DataFrame:
     return rows.withColumns({name: F.to_json(identifier(name)) for name in variants})
 
 
+def _listed(fields: Fields) -> list[Field]:
+    if isinstance(fields, Mapping):
+        return [Field(f'["{name.upper()}"]', kind, name) for name, kind in fields.items()]
+    return [Field(*field) for field in fields]
+
+
+def _first_step(field: Field) -> tuple[str, str]:
+    """The top-level key of a field's path, and the steps after it."""
+    if not (steps := _PATH.fullmatch(field.path)):
+        raise ValueError(f"not a path: {field.path!r}")
+    return steps[1] or steps[2], steps[3]
+
+
 def _extraction(documents: DataFrame, fields: Fields) -> list[list[str]]:
     """The select lists that, applied in turn, add the fields' texts and ``is_object``."""
-    if documents.schema["v"].dataType == VariantType():
-        texts = (f"{variant.text_of('v', name.upper())} AS {identifier(name)}" for name in fields)
+    variant.accept_repeated_keys(documents.sparkSession)
+    fields, is_text = _listed(fields), documents.schema["v"].dataType != VariantType()
+    texts = [f"{_text(field, is_text)} AS {identifier(field.name)}" for field in fields]
+    if not is_text:
         return [["*", f"{variant.is_object('v')} AS is_object", *texts]]
-
-    def text(name: str, kind: str) -> str:
-        found = f"_members.{identifier(name.upper())}"
-        if kind == "string":
-            compact = variant.text_of("try_parse_json(v)", name.upper())
-            found = f"if({found} RLIKE {_MAY_NEED_COMPACTING}, {compact}, {found})"
-        return f"{found} AS {identifier(name)}"
-
-    texts = (text(name, kind) for name, kind in fields.items())
+    keys = dict.fromkeys(_first_step(field)[0] for field in fields)
+    if len(set(map(str.lower, keys))) < len(keys):
+        # A struct cannot tell apart keys that differ only in case.
+        parsed = ["* EXCEPT (v)", f"explode(array({variant.parse_json('v')})) AS v"]
+        return [parsed, *_extraction(documents.selectExpr(*parsed), fields)]
     return [
-        ["*", f"{variant.pick_members('v', [name.upper() for name in fields])} AS _members"],
+        ["*", f"{variant.pick_members('v', list(keys))} AS _members"],
         # Filters are not pushed through a generator, so they cannot each parse the text again.
         ["* EXCEPT (_members)", "explode(array(_members)) AS _members"],
         ["* EXCEPT (_members)", "_members IS NOT NULL AS is_object", *texts],
     ]
 
 
+def _text(field: Field, is_text: bool) -> str:
+    """A string's content, or any other value's compact JSON, at the field's path."""
+    key, steps = _first_step(field)
+    if field.embedded and steps:
+        holder = _text(Field(f'["{key}"]', "json", field.name), is_text)
+        return variant.text_at(variant.parse_json(holder), steps)
+    exact = variant.text_at("try_parse_json(v)" if is_text else "v", f'["{key}"]{steps}')
+    if not is_text:
+        return exact
+    quick = f"_members.{identifier(key)}"
+    doubtful = _HAS_FRACTION if field.kind == "json" and not steps else _IS_FRACTION_OR_NESTED
+    return f"if({quick} RLIKE {doubtful}, {exact}, {'NULL' if steps else quick})"
+
+
 def _conversions(fields: Fields, strict: bool) -> list[str]:
-    columns = [f"* EXCEPT (v, is_object, {', '.join(map(identifier, fields))})"]
-    for name, kind in fields.items():
+    fields = _listed(fields)
+    columns = [f"* EXCEPT (v, is_object, {', '.join(identifier(field.name) for field in fields)})"]
+    for _, kind, name, _ in fields:
         value = CONVERSIONS[kind](identifier(name))
         if strict and kind not in ("string", "json"):
             message = f"{literal(f'{name} is not a {kind}: ')} || {identifier(name)}"

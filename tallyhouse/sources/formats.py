@@ -2,17 +2,20 @@
 
 A format's ``read(files, schema)`` returns the rows of ``read_records`` with the schema's columns
 added, and three more: ``_field_count``, and for a bad record ``_bad_column`` and ``_bad_text``,
-which name the first field that does not fit its column.
+which name the first field that does not fit its column, or '*' for the record as a whole.
+
+Its ``split`` only finds where records end, a piece of text at a time. Spark parses and checks them.
 """
 
 from __future__ import annotations
 
-import json
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import pairwise
 from typing import TextIO
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql.types import (
     DataType,
@@ -25,10 +28,14 @@ from pyspark.sql.types import (
 
 from tallyhouse.functions import dates, variant
 from tallyhouse.functions.literals import identifier, literal
-from tallyhouse.sources.records import read_more, read_records
-from tallyhouse.sources.sections import LineRules
+from tallyhouse.sources.records import LINES, Piece, is_too_long, read_more, read_records
+
+# The layout of a record whose fields cannot be told apart.
+UNREADABLE = "unreadable"
 
-_JSON_SPACE = re.compile(r"[ \t\r\n]*")
+_JSON_SPACE = " \t\r\n"
+# How much of a record that is too long to hold is kept, so that it can be found in its file.
+_EXCERPT_CHARS = 10_000
 
 
 @dataclass(frozen=True)
@@ -37,10 +44,12 @@ class CsvFormat:
 
     A field that starts with ``quote`` runs to its closing quote; inside, a doubled quote is one
     quote and everything else is plain text. In any other field, ``escape`` is dropped and makes
-    the next character plain text. Spark's CSV reader cannot follow both rules at once.
+    the next character plain text. Spark's CSV parser cannot follow both rules at once, so it
+    splits the ordinary records, and a regular expression the others.
 
     Empty lines hold no record. Missing fields are null and extra ones are dropped, unless
-    ``exact_field_count`` makes such a record bad. A field equal to one of ``null_if`` is null.
+    ``exact_field_count`` makes such a record bad. A field equal to one of ``null_if`` is null. A
+    record that is too long to hold, or whose quote is never closed, is bad like any other.
     """
 
     delimiter: str = ","
@@ -61,12 +70,16 @@ class CsvFormat:
 
     def read(self, files: DataFrame, schema: StructType) -> DataFrame:
         """Split every record into fields, and convert each to its column's type."""
+        variant.accept_repeated_keys(files.sparkSession)
         texts = {field.name: f"get(_fields, {place})" for place, field in enumerate(schema)}
+        for null in self.null_if:
+            texts = {name: f"nullif({text}, {literal(null)})" for name, text in texts.items()}
         values = [
             f"{self._convert(texts[field.name], field.dataType)} AS {identifier(field.name)}"
             for field in schema
         ]
-        checks = {
+        checks = {f"_record IS NOT NULL AND _layout = '{UNREADABLE}'": "'*', _record"}
+        checks |= {
             f"{text} IS NOT NULL AND {identifier(name)} IS NULL": f"{literal(name)}, {text}"
             for name, text in texts.items()
             if schema[name].dataType != StringType()
@@ -75,9 +88,7 @@ class CsvFormat:
         checks[f"_record IS NOT NULL AND {wrong_count}"] = "'*', _record"
         fault = " ".join(f"WHEN {check} THEN array({found})" for check, found in checks.items())
         return (
-            read_records(files, self.split, self.skip_header, self.line_rules())
-            # Filters are not pushed through a generator, so they cannot each split the text again.
-            .selectExpr("*", f"explode(array({self._fields('_record')})) AS _fields")
+            self._with_fields(read_records(files, self.split, self.skip_header), len(schema))
             .selectExpr("*", *values)
             .selectExpr("*", f"CASE {fault} END AS _fault")
             .selectExpr(
@@ -88,49 +99,84 @@ class CsvFormat:
             )
         )
 
-    def split(self, file_path: str, text: TextIO) -> Iterator[str]:
+    def split(self, file_path: str, text: TextIO) -> Iterator[Piece]:
         """The records of one file, header included, without their line ends."""
-        for line in self._lines(text, complete_last=True):
-            if record := line[:-1].removesuffix(self.record_delimiter[:-1]):
-                yield record
-
-    def line_rules(self) -> LineRules | None:
-        """How large files can be cut into sections, if they can."""
-        marks = self.delimiter + self.quote + (self.escape or "")
-        if not (self.record_delimiter.endswith("\n") and marks.isascii()):
-            return None
-        unfinished = (self.quote, f"{self.escape}\n") if self.escape else (self.quote,)
-        return LineRules(self._lines, ("\n", self.record_delimiter), unfinished)
-
-    def _lines(self, text: TextIO, complete_last: bool = False) -> Iterator[str]:
-        """Records and empty lines as written. ``complete_last`` gives the last a line end too."""
-        end = self.record_delimiter[-1]
-        field, delimiter = self._field_pattern(self.delimiter + end), re.escape(self.delimiter)
-        line = re.compile(f"(?s){field}(?:{delimiter}{field})*+{re.escape(end)}")
-        unfinished = ""
+        end, return_mark = self.record_delimiter[-1], self.record_delimiter[:-1]
+        pattern = re.compile(f"(?s)({self._record_pattern()}){re.escape(end)}|(.+)")
+
+        def cut(text: str) -> tuple[list[str], str]:
+            found = pattern.findall(text)
+            rest = found.pop()[1] if found[-1][1] else ""
+            return [kept for line, _ in found if (kept := line.removesuffix(return_mark))], rest
+
+        unfinished, passing_over = "", False
         while piece := read_more(text, unfinished):
-            unfinished += piece
-            position = 0
-            while found := line.match(unfinished, position):
-                yield found[0]
-                position = found.end()
-            unfinished = unfinished[position:]
-        if not line.match(unfinished + end * 2):
-            raise ValueError("a quoted field is never closed")
-        if complete_last:
-            ends_in_escape = not line.match(unfinished + end)
-            unfinished = (unfinished[:-1] if ends_in_escape else unfinished) + end
-        yield unfinished
-
-    def _field_pattern(self, stops: str) -> str:
-        """One field, in syntax common to Python and Java. It never backtracks."""
+            records, unfinished = cut(unfinished + piece)
+            if records:
+                yield Piece(records[passing_over:])
+                passing_over = False
+            if is_too_long(unfinished):
+                if not passing_over:
+                    yield Piece([unfinished[:_EXCERPT_CHARS]], UNREADABLE)
+                unfinished, passing_over = self._abridged(unfinished), True
+        if not passing_over:
+            ends_in_escape = self._abridged(unfinished) == self.escape
+            records, unclosed = cut(unfinished[: -1 if ends_in_escape else None] + end)
+            yield Piece([unfinished], UNREADABLE) if unclosed else Piece(records)
+
+    def _record_pattern(self) -> str:
+        """One record. A quote opens a field only right after a delimiter or a line end."""
+        end, quote = re.escape(self.record_delimiter[-1]), re.escape(self.quote)
+        in_field, escape = f"[^{re.escape(self.delimiter)}{end}]", re.escape(self.escape or "")
+        parts = [
+            f"(?<!{in_field})(?:{quote}[^{quote}]*+{quote})++(?!{quote})",
+            f"(?<={in_field}){quote}",
+            *([f"{escape}.{quote}?+"] if escape else []),
+        ]
+        plain = f"[^{quote}{escape}{end}]*+"
+        return f"{plain}(?:(?:{'|'.join(parts)}){plain})*+"
+
+    def _field_pattern(self) -> str:
+        """One field of a record, in syntax common to Python and Java. It never backtracks."""
         quote, escape = re.escape(self.quote), re.escape(self.escape or "")
         quoted = f"{quote}(?:[^{quote}]++|{quote}{quote})*+{quote}"
-        plain = f"[^{re.escape(stops)}{escape}]++" + (f"|{escape}." if escape else "")
+        plain = f"[^{re.escape(self.delimiter)}{escape}]++" + (f"|{escape}." if escape else "")
         return f"(?:{quoted}|(?!{quote}))(?:{plain})*+"
 
-    def _fields(self, record: str) -> str:
-        pattern = rf"(?s)\G({self._field_pattern(self.delimiter)}){re.escape(self.delimiter)}"
+    def _abridged(self, unfinished: str) -> str:
+        """A character or two after which a record goes on just as it does after ``unfinished``."""
+        field, quote = self._field_pattern(), re.escape(self.quote)
+        last = re.sub(rf"(?s)\A(?:{field}{re.escape(self.delimiter)})*+", "", unfinished)
+        if not last:
+            return self.delimiter
+        if re.fullmatch(f"(?:{quote}[^{quote}]*+{quote})++", last):
+            return self.quote * 2
+        if not (closed := re.match(f"(?s){field}", last)):
+            return self.quote
+        return "\ufffd" if closed.end() == len(last) else self.escape
+
+    def _with_fields(self, records: DataFrame, width: int) -> DataFrame:
+        """Add ``_fields``, the contents of each record's fields."""
+        names = [f"f{place}" for place in range(width)]
+        options = {"sep": self.delimiter.replace("\\", "\\\\"), "quote": self.quote}
+        options |= {"escape": self.quote, "columnNameOfCorruptRecord": "ragged"}
+        settings = ", ".join(literal(part) for option in options.items() for part in option)
+        schema = ", ".join(f"{name} string" for name in [*names, "ragged"])
+        marks = filter(None, [self.escape, "\r", "\0", "\ufeff", " " * self.trim_space])
+        unusual = " OR ".join(f"contains(_record, {literal(mark)})" for mark in marks)
+        parsed = f"from_csv(if({unusual}, NULL, _record), '{schema}', map({settings}))"
+        ordinary = ", ".join(f"coalesce(_parsed.{name}, '')" for name in names)
+        fields = f"""if(_parsed IS NOT NULL AND _parsed.ragged IS NULL,
+            array({ordinary}), {self._split_by_pattern('_record')})"""
+        return (
+            # Filters are not pushed through a generator, so they cannot each split the text again.
+            records.selectExpr("*", f"explode(array({parsed})) AS _parsed")
+            .selectExpr("*", f"{fields} AS _fields")
+            .drop("_parsed")
+        )
+
+    def _split_by_pattern(self, record: str) -> str:
+        pattern = rf"(?s)\G({self._field_pattern()}){re.escape(self.delimiter)}"
         fields = f"regexp_extract_all({record} || {literal(self.delimiter)}, {literal(pattern)})"
         quote = literal(self.quote)
         plain = "field"
@@ -141,11 +187,7 @@ class CsvFormat:
         content = f"""if(startswith(field, {quote}) AND endswith(field, {quote}),
             replace(substr(field, 2, length(field) - 2), {quote} || {quote}, {quote}),
             {f'trim({plain})' if self.trim_space else plain})"""
-        fields = f"transform({fields}, field -> {content})"
-        if not self.null_if:
-            return fields
-        nulls = ", ".join(map(literal, self.null_if))
-        return f"transform({fields}, field -> if(field IN ({nulls}), NULL, field))"
+        return f"transform({fields}, field -> {content})"
 
     def _convert(self, text: str, kind: DataType) -> str:
         if kind == VariantType():
@@ -162,8 +204,8 @@ class JsonFormat:
     """JSON documents, each loaded whole into a table's one variant column.
 
     A file whose path contains ``lines_mark`` holds one document per non-empty line. Any other
-    holds one value, and with ``strip_outer_array`` an array gives one document per element. The
-    elements are read one at a time, so an array may be far larger than memory.
+    holds one value, and with ``strip_outer_array`` an array gives one document per element, so an
+    array may be far larger than memory. A document that is not valid JSON is a bad record.
     """
 
     strip_outer_array: bool = True
@@ -173,11 +215,12 @@ class JsonFormat:
         """Parse every document into the schema's only column."""
         if [field.dataType for field in schema] != [VariantType()]:
             raise ValueError("JSON loads into a table with a single variant column")
+        variant.accept_repeated_keys(files.sparkSession)
         name = schema[0].name
         unfit = f"_record IS NOT NULL AND {identifier(name)} IS NULL"
         return (
-            read_records(files, self.split, line_rules=LineRules(iter, path_mark=self.lines_mark))
-            .selectExpr("*", f"try_parse_json(_record) AS {identifier(name)}")
+            read_records(files, self.split, lines_mark=self.lines_mark)
+            .selectExpr("*", f"{variant.parse_json('_record')} AS {identifier(name)}")
             .selectExpr(
                 "*",
                 "if(_record IS NOT NULL, 1L, NULL) AS _field_count",
@@ -186,84 +229,51 @@ class JsonFormat:
             )
         )
 
-    def split(self, file_path: str, text: TextIO) -> Iterator[str]:
-        """The documents of one file. Invalid JSON anywhere in it raises ``ValueError``."""
-        return self.open(file_path, text)[1]
+    def split(self, file_path: str, text: TextIO) -> Iterator[Piece]:
+        """The documents of one file, whose layout is 'lines', 'array' or 'single'.
 
-    def open(self, file_path: str, text: TextIO) -> tuple[str, Iterator[str]]:
-        """A file's layout ('lines', 'array' or 'single') and its documents."""
-        reader = _JsonReader(text)
+        The file is valid JSON exactly if this raises no ``ValueError`` and all documents are valid.
+        """
+        unfinished = ""
         if self.lines_mark in file_path:
-            return "lines", reader.lines()
-        if self.strip_outer_array and reader.peek() == "[":
-            return "array", reader.elements()
-        return "single", iter([reader.value(followed_by=("",))])
-
-
-class _JsonReader:
-    """Finds where the JSON values of a text stream begin and end."""
-
-    def __init__(self, text: TextIO):
-        self._text = text
-        self._decoder = json.JSONDecoder(parse_constant=_refuse_constant)
-        self._buffer, self._position = "", 0
-
-    def lines(self) -> Iterator[str]:
-        for line in self._text:
-            if line != "\n":
-                self._buffer, self._position = line, _JSON_SPACE.match(line).end()
-                if self._scan()[1] != "":
-                    raise ValueError("a line is not valid JSON")
-                yield line.strip()
-
-    def elements(self) -> Iterator[str]:
-        self._take()
-        separator = self._take() if self.peek() == "]" else ","
-        while separator == ",":
-            yield self.value(followed_by=(",", "]"))
-            separator = self._take()
-        if self.peek():
-            raise ValueError("text follows the JSON array")
-
-    def value(self, followed_by: tuple[str, ...]) -> str:
-        """The next value, if one of the given characters ('' for the end) comes after it."""
-        self.peek()
-        end, following = self._scan()
-        while not (following and following in followed_by) and self._read():
-            end, following = self._scan()
-        if following not in followed_by:
-            raise ValueError("the JSON is invalid or cut off")
-        start, self._position = self._position, end
-        return self._buffer[start:end]
-
-    def peek(self) -> str:
-        """Move past white space, and return the next character, or '' at the end."""
-        while True:
-            self._position = _JSON_SPACE.match(self._buffer, self._position).end()
-            if self._position < len(self._buffer) or not self._read():
-                return self._buffer[self._position : self._position + 1]
-
-    def _take(self) -> str:
-        character = self.peek()
-        self._position += 1
-        return character
-
-    def _scan(self) -> tuple[int, str | None]:
-        """Where the buffered value ends and what follows it; None if no whole value is there."""
-        try:
-            _, end = self._decoder.raw_decode(self._buffer, self._position)
-        except (ValueError, RecursionError):
-            return self._position, None
-        after = _JSON_SPACE.match(self._buffer, end).end()
-        return end, self._buffer[after : after + 1]
-
-    def _read(self) -> bool:
-        unfinished = self._buffer[self._position :]
-        piece = read_more(self._text, unfinished)
-        if piece:
-            self._buffer, self._position = unfinished + piece, 0
-        return bool(piece)
-
-
-def _refuse_constant(name: str) -> None:
-    raise ValueError(f"{name} is not JSON")
+            while piece := read_more(text, unfinished):
+                *lines, unfinished = (unfinished + piece).split("\n")
+                yield Piece(list(filter(None, lines)), LINES)
+            yield Piece(list(filter(None, [unfinished])), LINES)
+            return
+
+        while not unfinished and (piece := read_more(text, "")):
+            unfinished = piece.lstrip(_JSON_SPACE)
+        if self.strip_outer_array and unfinished.startswith("["):
+            yield from (Piece(found, "array") for found in _elements(unfinished[1:], text))
+            return
+        while piece := read_more(text, unfinished):
+            unfinished += piece
+        yield Piece([unfinished.rstrip(_JSON_SPACE)], "single")
+
+
+def _elements(unfinished: str, text: TextIO) -> Iterator[list[str]]:
+    """The elements of an array whose opening bracket has been read."""
+    has_commas = False
+    while True:
+        cuts = [-1, *_outer_commas(unfinished)]
+        yield [unfinished[start + 1 : end] for start, end in pairwise(cuts)]
+        unfinished, has_commas = unfinished[cuts[-1] + 1 :], has_commas or len(cuts) > 1
+        if not (piece := read_more(text, unfinished)):
+            break
+        unfinished += piece
+    last, bracket, after = unfinished.rpartition("]")
+    if not bracket or after.strip(_JSON_SPACE):
+        raise ValueError("the JSON array is cut off, or text follows it")
+    if has_commas or last.strip(_JSON_SPACE):
+        yield [last]
+
+
+def _outer_commas(text: str) -> list[int]:
+    """The places of the commas that lie outside all strings and brackets."""
+    unescaped = text.encode("ascii", "replace").replace(b"\\\\", b"__").replace(b'\\"', b"__")
+    characters = np.frombuffer(unescaped.translate(bytes.maketrans(b"{}", b"[]")), np.uint8)
+    outside = np.flatnonzero(~np.logical_xor.accumulate(characters == ord('"')))
+    marks = characters[outside]
+    depth = np.cumsum((marks == ord("[")).view(np.int8) - (marks == ord("]")))
+    return outside[(marks == ord(",")) & (depth == 0)].tolist()

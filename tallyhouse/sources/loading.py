@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallyhouse.functions.literals import identifier
+from tallyhouse.session import checkpoint
 from tallyhouse.sources.formats import CsvFormat, JsonFormat
 from tallyhouse.sources.stage import LISTING_COLUMNS, LISTING_SCHEMA
 from tallyhouse.warehouse.tables import Warehouse
@@ -21,16 +22,12 @@ from tallyhouse.warehouse.tables import Warehouse
 logger = logging.getLogger(__name__)
 
 # A table may declare any of these, and then each row tells where it came from.
-ORIGIN_COLUMNS = {
-    "_file_path": "string",
-    "_record_number": "bigint",
-    "_modified_at": "timestamp_ntz",
-}
-ORIGIN_SCHEMA = ", ".join(f"{name} {kind}" for name, kind in ORIGIN_COLUMNS.items())
+ORIGIN_COLUMNS = ("_folder", "_file_path", "_record_number", "_modified_at")
+ORIGIN_SCHEMA = "_file_path string, _record_number bigint, _modified_at timestamp_ntz"
 
 # Each parsed row is a good record, a bad one, or the closing row of a file.
 _OUTCOME = "if(_field_count IS NULL, 'file', if(_bad_column IS NULL, 'good', 'bad')) AS _outcome"
-_REPORT_SCHEMA = (
+REPORT_SCHEMA = (
     f"{LISTING_SCHEMA}, status string, record_count bigint, short_records bigint,"
     " long_records bigint, good_records bigint, bad_records bigint, error string,"
     " rows_loaded bigint"
@@ -38,7 +35,7 @@ _REPORT_SCHEMA = (
 
 
 class OnError(Enum):
-    """What a bad record does to a load. A file that cannot be read to its end never loads."""
+    """What a bad record does to a load. A file that is cut off or not UTF-8 never loads."""
 
     CONTINUE = "skip the record"
     SKIP_FILE = "skip its file"
@@ -70,20 +67,22 @@ def copy_into(
         columns = StructType.fromDDL(target.schema_ddl)
         schema = StructType([field for field in columns if field.name not in ORIGIN_COLUMNS])
         if target.load_reports and not force:
-            files = _new_files(files, load_history(warehouse, table))
+            files = checkpoint(_new_files(files, load_history(warehouse, table)))
+            if files.isEmpty():
+                return warehouse.read_directories([], REPORT_SCHEMA)
         records = file_format.read(files, schema).selectExpr(
-            "* EXCEPT (_record)", "if(_bad_column IS NOT NULL, _record, NULL) AS _record"
+            "* EXCEPT (_record, _layout)", "if(_bad_column IS NOT NULL, _record, NULL) AS _record"
         )
         written = warehouse.write_directories(records.selectExpr("*", _OUTCOME), "_outcome")
         rejects = f"{table}__rejects"
         if not (target.load_reports and warehouse.exists(rejects)):
             warehouse.create(rejects, records.schema, or_replace=True)
         if not written:
-            return warehouse.read_directories([], _REPORT_SCHEMA)
+            return warehouse.read_directories([], REPORT_SCHEMA)
 
         parsed = warehouse.read_directories(list(written.values()), records.schema)
         report_paths = warehouse.write_directories(_report(parsed, len(schema), on_error)).values()
-        report = warehouse.read_directories(list(report_paths), _REPORT_SCHEMA)
+        report = warehouse.read_directories(list(report_paths), REPORT_SCHEMA)
         totals = _check(table, report, on_error)
 
         paths = [written["good"]] if "good" in written else []
@@ -122,7 +121,7 @@ def load_history(warehouse: Warehouse, table: str, recount: bool = False) -> Dat
     With ``recount``, ``rows_loaded`` is the number of each file's rows that the table holds now.
     That needs the table to have the column ``_file_path``.
     """
-    reports = warehouse.read_directories(warehouse.current(table).load_reports, _REPORT_SCHEMA)
+    reports = warehouse.read_directories(warehouse.current(table).load_reports, REPORT_SCHEMA)
     if not recount:
         return reports
     held = warehouse.read(table).groupBy(F.expr("_file_path AS file_path")).count()

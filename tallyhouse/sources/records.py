@@ -1,8 +1,8 @@
-"""Reading staged files in tasks, as streams of bounded pieces.
+"""Staged files as numbered records.
 
 Spark's file sources trust a name's ending for its compression, and hold a JSON array whole in
-memory. Deliveries need better, so tasks open the files themselves. They only cut the text into
-records; splitting, typing and checking those is left to Spark expressions.
+memory. Deliveries need better, so tasks decompress the files themselves and cut the text at record
+ends. Splitting, typing and checking the records is left to Spark expressions.
 """
 
 from __future__ import annotations
@@ -10,20 +10,23 @@ from __future__ import annotations
 import hashlib
 import io
 import math
+import re
 from collections.abc import Callable, Iterable, Iterator
-from itertools import islice
 from typing import NamedTuple, TextIO
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tallyhouse.session import checkpoint
-from tallyhouse.sources.sections import WHOLE_FILE, LineRules, cut_into_sections
-from tallyhouse.sources.stage import LISTING_COLUMNS, locate, open_staged
+from tallyhouse.sources.stage import LISTING_COLUMNS, LISTING_SCHEMA, locate, open_staged
 
 PIECE_CHARS = 1 << 20
-# Spark cannot hold a larger variant. A record that never ends fails its file at this size.
+# Spark cannot hold a larger variant.
 LONGEST_RECORD = 128 << 20
+# The layout of files in which every line is a record.
+LINES = "lines"
 
 TASK_BYTES_SETTING = "spark.tallyhouse.stagedBytesPerTask"
 DEFAULT_TASK_BYTES = 32 << 20
@@ -31,13 +34,24 @@ DEFAULT_TASK_BYTES = 32 << 20
 _SMALL_FILE_BYTES = 1 << 20
 # Opening a file takes about as long as loading this many bytes.
 _OPENING_BYTES = 16 << 10
+# The names that Spark's file sources hide, cannot open, or take for compressed.
+_MISREAD_NAME = r"(?i):|(?:\A|/)[._][^/]*\z|\.(?:_COPYING_|bz2|deflate|gz|gzip|lz4|snappy|zstd?)\z"
 
+_FILE_COLUMNS = [f"{name} AS _{name}" for name in LISTING_COLUMNS]
 _RECORD_SCHEMA = (
     "_folder string, _file_path string, _size_bytes bigint, _modified_at timestamp_ntz,"
-    " _record_number bigint, _record string, _error string"
+    " _record_number bigint, _record string, _layout string, _error string"
 )
 
-Splitter = Callable[[str, TextIO], Iterator[str]]
+
+class Piece(NamedTuple):
+    """Consecutive records of a file, and what their format has to say about their layout."""
+
+    records: list[str | None]
+    layout: str | None = None
+
+
+Splitter = Callable[[str, TextIO], Iterator[Piece]]
 
 
 class _Workload(NamedTuple):
@@ -48,57 +62,61 @@ class _Workload(NamedTuple):
 
 
 def read_records(
-    files: DataFrame, split: Splitter, skip: int = 0, line_rules: LineRules | None = None
+    files: DataFrame, split: Splitter, skip: int = 0, lines_mark: str | None = None
 ) -> DataFrame:
     """Cut the listed files into records with ``split(file_path, text)``, less the first ``skip``.
 
-    Each record gives a row with its text in ``_record`` and its place, from 1, in
-    ``_record_number``. Each file then gives a closing row without a record, whose
+    Each record gives a row with its text in ``_record``, its place from 1 in ``_record_number``,
+    and its ``_layout``. Each file then gives a closing row without a record, whose
     ``_record_number`` counts the records read and whose ``_error`` says why the file could not
     be read to its end, if so. ``split`` reports such a file by raising ``ValueError``.
 
-    With ``line_rules``, a large uncompressed file is read by many tasks. Any other large file has
-    to be read by one, so its records are shuffled to share all further work on them.
+    A large uncompressed file with ``lines_mark`` in its path goes to Spark's text reader, which
+    shares it among tasks. Any other large file has to be cut by one task, so its records are
+    shuffled to share all further work on them.
     """
 
     def read(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for section, filesystem, path in locate(batches):
-            before = section["records_before"]
-            count, error = max(before - skip, 0), None
+        for file, filesystem, path in locate(batches):
+            count, layout, error = -skip, None, None
             try:
-                with open_staged(filesystem, path, section["start"]) as (_, content):
+                with open_staged(filesystem, path) as (_, content):
                     text = io.TextIOWrapper(content, encoding="utf-8", newline="\n")
-                    found = split(section["file_path"], text)
-                    wanted = islice(found, max(skip - before, 0), section["records"])
-                    for records in _in_pieces(wanted):
-                        yield _record_rows(section, count + 1, records)
+                    for records, layout in split(file["file_path"], text):
+                        if wanted := records[max(-count, 0) :]:
+                            yield _record_rows(file, max(count, 0) + 1, Piece(wanted, layout))
                         count += len(records)
             except ValueError as problem:
                 error = str(problem)
-            if error or section["records"] is None:
-                yield _record_rows(section, count, [None], error)
+            yield _record_rows(file, max(count, 0), Piece([None], layout), error)
 
     files, tasks, share = _measure(files)
 
-    def records_of(sections: DataFrame) -> DataFrame:
-        return sections.repartition(tasks).mapInArrow(read, _RECORD_SCHEMA)
+    def records_of(some: DataFrame) -> DataFrame:
+        return some.repartition(tasks).mapInArrow(read, _RECORD_SCHEMA)
 
-    sections = files.selectExpr("*", *WHOLE_FILE)
     if share is None:
-        return records_of(sections)
-    if line_rules is not None:
-        cut = cut_into_sections(files.where(f"size_bytes > {share}"), line_rules, share, tasks)
-        sections = checkpoint(sections.where(f"size_bytes <= {share}").unionByName(cut))
-    is_long = f"records IS NULL AND size_bytes - start > {share}"
-    shared = records_of(sections.where(is_long)).repartition(tasks, "_file_path", "_record_number")
-    return records_of(sections.where(f"NOT ({is_long})")).union(shared)
+        return records_of(files)
+    is_large = F.col("size_bytes") > share
+    records, large = records_of(files.where(~is_large)), files.where(is_large)
+    if lines_mark:
+        path = F.col("file_path")
+        lined = large.where(path.contains(lines_mark) & ~path.rlike(_MISREAD_NAME))
+        lined = checkpoint(lined.mapInArrow(_uncompressed, LISTING_SCHEMA))
+        records, large = records.union(_read_lines(lined)), large.subtract(lined)
+    return records.union(records_of(large).repartition(tasks, "_file_path", "_record_number"))
+
+
+def is_too_long(unfinished: str) -> bool:
+    """Whether a record has grown beyond what Spark can hold."""
+    return len(unfinished) > LONGEST_RECORD
 
 
 def read_more(text: TextIO, unfinished: str) -> str:
     """The next piece of a file, sized so that rescanning a long ``unfinished`` record is cheap."""
-    if len(unfinished) > LONGEST_RECORD:
+    if is_too_long(unfinished):
         raise ValueError(f"a record does not end within {LONGEST_RECORD} characters")
-    return text.read(max(PIECE_CHARS, len(unfinished)))
+    return text.read(max(PIECE_CHARS, min(len(unfinished), LONGEST_RECORD - len(unfinished))))
 
 
 def fingerprint_files(files: DataFrame) -> DataFrame:
@@ -147,23 +165,53 @@ def _measure(files: DataFrame) -> _Workload:
     return _Workload(files, tasks, share if largest > share else None)
 
 
-def _in_pieces(records: Iterator[str]) -> Iterator[list[str]]:
-    piece, size = [], 0
-    for record in records:
-        piece.append(record)
-        size += len(record)
-        if size >= PIECE_CHARS:
-            yield piece
-            piece, size = [], 0
-    if piece:
-        yield piece
+def _uncompressed(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for row, (_, filesystem, path) in enumerate(locate([batch])):
+            with open_staged(filesystem, path) as (codec, _):
+                if codec == "none":
+                    yield batch.slice(row, 1)
+
+
+def _read_lines(files: DataFrame) -> DataFrame:
+    """The rows of :func:`read_records` for the non-empty lines of large plain files.
+
+    A first scan counts the lines in each of Spark's splits, which lets the second number them.
+    Only files and splits are collected or broadcast, and there are no more of them than tasks.
+    """
+    files = files.selectExpr("*", "folder || '/' || file_path AS uri")
+    globs = [re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", row.uri) for row in files.select("uri").collect()]
+    if not globs:
+        return files.sparkSession.createDataFrame([], _RECORD_SCHEMA).limit(0)
+    text = files.sparkSession.read.text(globs, lineSep="\n", recursiveFileLookup=True)
+    lines = text.where("value != ''").selectExpr(
+        "value",
+        "struct(_metadata.file_path AS url, _metadata.file_block_start AS start) AS split",
+        "monotonically_increasing_id() AS id",
+    )
+    splits = checkpoint(
+        lines.groupBy("split")
+        .agg(
+            F.expr("min(id) AS first_id"),
+            F.expr("count(*) AS size"),
+            F.expr("max(if(is_valid_utf8(value), NULL, 'the text is not UTF-8')) AS error"),
+        )
+        .withColumn("uri", F.expr("url_decode(replace(split.url, '+', '%2B'))"))
+        .withColumn("before", F.expr("sum(size) OVER (PARTITION BY uri ORDER BY split) - size"))
+        .join(files, "uri", "right")
+    )
+    records = lines.join(F.broadcast(splits), "split").selectExpr(
+        *_FILE_COLUMNS, "before + id - first_id + 1", "value", f"'{LINES}'", "NULL"
+    )
+    totals = splits.groupBy(*LISTING_COLUMNS).agg(
+        F.expr("coalesce(sum(size), 0) AS size"), F.expr("max(error) AS error")
+    )
+    return records.union(totals.selectExpr(*_FILE_COLUMNS, "size", "NULL", f"'{LINES}'", "error"))
 
 
-def _record_rows(
-    file: dict, first: int, records: list[str | None], error: str | None = None
-) -> pa.RecordBatch:
+def _record_rows(file: dict, first: int, piece: Piece, error: str | None = None) -> pa.RecordBatch:
     def repeated(value: object, kind: str) -> pa.Array:
-        return pa.repeat(pa.scalar(value, kind), len(records))
+        return pa.repeat(pa.scalar(value, kind), len(piece.records))
 
     return pa.record_batch(
         {
@@ -171,8 +219,9 @@ def _record_rows(
             "_file_path": repeated(file["file_path"], "string"),
             "_size_bytes": repeated(file["size_bytes"], "int64"),
             "_modified_at": repeated(file["modified_at"], "timestamp[us]"),
-            "_record_number": pa.array(range(first, first + len(records)), "int64"),
-            "_record": pa.array(records, "string"),
+            "_record_number": np.arange(first, first + len(piece.records)),
+            "_record": pa.array(piece.records, "string"),
+            "_layout": repeated(piece.layout, "string"),
             "_error": repeated(error, "string"),
         }
     )

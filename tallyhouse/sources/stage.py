@@ -6,11 +6,12 @@ the listing is a DataFrame like any other, and has every file.
 
 from __future__ import annotations
 
+import math
 import re
 from collections import deque
 from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
-from functools import cache, reduce
+from functools import cache, partial, reduce
 from itertools import batched
 
 import pyarrow as pa
@@ -26,6 +27,7 @@ LISTING_COLUMNS = ["folder", "file_path", "size_bytes", "modified_at"]
 # How much of a tree one task lists, counted in the pages that an object store returns.
 LISTING_REQUESTS = 250
 _ENTRIES_PER_REQUEST = 1000
+_ENTRY_SCHEMA = f"{LISTING_SCHEMA}, is_file boolean"
 
 # How a file starts under each compression codec.
 CODEC_SIGNATURES = {
@@ -52,7 +54,7 @@ def list_files(
         raise FileNotFoundError(f"no stage folder at {folder}")
 
     def explore(paths: DataFrame) -> DataFrame:
-        return checkpoint(paths.mapInArrow(_explore, f"{LISTING_SCHEMA}, is_file boolean"))
+        return checkpoint(paths.mapInArrow(partial(_explore, LISTING_REQUESTS), _ENTRY_SCHEMA))
 
     # Made from an RDD, so that Spark does not take all that follows for one row and broadcast it.
     start = spark.sparkContext.parallelize([(folder, sub_path.strip("/"))], numSlices=1)
@@ -63,6 +65,12 @@ def list_files(
     return files if pattern is None else files.where(path_matches(pattern))
 
 
+def list_each(folders: DataFrame) -> DataFrame:
+    """The listing of every qualified ``folder``, each made by one task. Works on streams too."""
+    starts = folders.selectExpr("folder", "'' AS file_path")
+    return starts.mapInArrow(partial(_explore, math.inf), _ENTRY_SCHEMA).drop("is_file")
+
+
 def path_matches(pattern: str) -> Column:
     """Whether a listed file's whole stage-relative path matches a regular expression."""
     return F.col("file_path").rlike(rf"(?s)\A(?:{pattern})\z")
@@ -88,16 +96,14 @@ def locate(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[dict, FileSystem
 
 
 @contextmanager
-def open_staged(
-    filesystem: FileSystem, path: str, start: int = 0
-) -> Iterator[tuple[str, pa.NativeFile]]:
-    """A file's codec, judged by its first bytes, and its content from ``start`` as a stream.
+def open_staged(filesystem: FileSystem, path: str) -> Iterator[tuple[str, pa.NativeFile]]:
+    """A file's codec, judged by its first bytes, and its content as a stream.
 
     Damaged compression raises ``ValueError``. Storage errors pass, so that Spark retries the task.
     """
     with filesystem.open_input_file(path) as stored:
         head = stored.read(10)
-        stored.seek(start)
+        stored.seek(0)
         signed = (name for name, start in CODEC_SIGNATURES.items() if re.match(start, head))
         codec = next(signed, "none")
         compression = {"none": None, "bzip2": "bz2"}.get(codec, codec)
@@ -109,10 +115,10 @@ def open_staged(
             raise
 
 
-def _explore(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _explore(limit: float, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for start, filesystem, path in locate(batches):
         root = path.removesuffix(start["file_path"])
-        for found in batched(_walk(filesystem, path.rstrip("/")), 10_000):
+        for found in batched(_walk(filesystem, path.rstrip("/"), limit), 10_000):
             yield pa.record_batch(
                 {
                     "folder": [start["folder"]] * len(found),
@@ -124,13 +130,13 @@ def _explore(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             )
 
 
-def _walk(filesystem: FileSystem, path: str) -> Iterator[FileInfo]:
+def _walk(filesystem: FileSystem, path: str, limit: float) -> Iterator[FileInfo]:
     """The files at or under a path, and then any folders that the limit left unvisited."""
     entries, waiting, requests = [filesystem.get_file_info(path)], deque(), 0
     while True:
         yield from (entry for entry in entries if entry.is_file)
         waiting.extend(entry for entry in entries if entry.type == FileType.Directory)
-        if not waiting or requests >= LISTING_REQUESTS:
+        if not waiting or requests >= limit:
             yield from waiting
             return
         entries = filesystem.get_file_info(FileSelector(waiting.popleft().path))

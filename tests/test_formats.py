@@ -13,10 +13,9 @@ from hypothesis import strategies as st
 from pyspark.sql.types import StructType
 
 from tallyhouse.sources import stage
-from tallyhouse.sources.formats import CsvFormat, JsonFormat
+from tallyhouse.sources.formats import UNREADABLE, CsvFormat, JsonFormat
 from tallyhouse.sources.loading import query_files
 from tallyhouse.sources.records import TASK_BYTES_SETTING
-from tallyhouse.sources.sections import cut_into_sections
 from tests.helpers import assert_rows, configured, write_files
 
 FIELDS = st.tuples(st.text('a é,"\\\n\r', max_size=5), st.booleans())
@@ -37,11 +36,36 @@ def csv_line(record):
     return ",".join(write(*field) for field in record)
 
 
-def split(file_format, text, piece_size=1000, path="file"):
+def pieces(file_format, text, piece_size=1000, path="file"):
     with mock.patch("tallyhouse.sources.records.PIECE_CHARS", piece_size):
         return list(file_format.split(path, io.StringIO(text, newline="\n")))
 
 
+def split(*arguments, **options):
+    return [record for piece in pieces(*arguments, **options) for record in piece.records]
+
+
+def unreadable(*arguments):
+    found = pieces(CsvFormat(), *arguments)
+    return [piece.layout == UNREADABLE for piece in found for _ in piece.records]
+
+
+def parse_strictly(text):
+    return json.loads(text, parse_constant=int)
+
+
+def is_json(text):
+    try:
+        parse_strictly(text)
+    except ValueError:
+        return False
+    return True
+
+
+def documents(text, piece_size=1000, path="file"):
+    return list(map(parse_strictly, split(JsonFormat(), text, piece_size, path)))
+
+
 def read_csv(spark, folder, text, schema, **options):
     files = stage.list_files(spark, write_files(folder, {"data.csv": text}))
     records = query_files(files, CsvFormat(**options), schema)
@@ -103,40 +127,78 @@ def test_csv_options(spark, tmp_path):
     assert_rows(found, expected)
 
 
-def test_an_unclosed_quote_and_clashing_options_are_errors():
-    with pytest.raises(ValueError, match="never closed"):
-        split(CsvFormat(), 'header\na,"b\nc,d\n')
+def test_clashing_options_are_an_error():
     with pytest.raises(ValueError, match="different"):
         CsvFormat(escape='"')
 
 
+def test_an_unclosed_quote_makes_only_the_tail_unreadable():
+    text = 'header\n1,2\na,"b""\nc,d\n'
+    assert split(CsvFormat(), text) == ["header", "1,2", 'a,"b""\nc,d\n']
+    assert unreadable(text) == [False, False, True]
+
+
+@given(RECORDS, st.sampled_from([1, 2, 7]), st.integers(3, 15))
+@settings(max_examples=300, deadline=None, suppress_health_check=list(HealthCheck))
+def test_a_record_too_long_to_hold_is_passed_over_to_its_exact_end(records, piece_size, longest):
+    lines = list(map(csv_line, records))
+    with mock.patch("tallyhouse.sources.records.LONGEST_RECORD", longest):
+        text = "\n".join(lines)
+        found = zip(split(CsvFormat(), text, piece_size), unreadable(text, piece_size))
+    for line, (record, is_unreadable) in zip(lines, found, strict=True):
+        assert line.startswith(record) and len(line) > longest if is_unreadable else record == line
+
+
+def test_sparks_parser_and_the_pattern_split_records_alike(spark, tmp_path):
+    draw = random.Random(1)
+    characters = 'aé😀 \t,,""\n#\'\x01\x7f\ufeff\r\0'
+
+    def field():
+        text = "".join(draw.choices(characters[: draw.choice([-3, None])], k=draw.randrange(5)))
+        must_quote = text.startswith('"') or "," in text or "\n" in text
+        return text, csv_line([(text, True)]) if must_quote or draw.random() < 0.3 else text
+
+    records = [[field() for _ in range(3)] for _ in range(5000)]
+    text = "\n".join(",".join(written for _, written in record) for record in records)
+    schema = "a string, b string, c string"
+    found = read_csv(spark, tmp_path, text, schema, skip_header=0, null_if=())
+    assert_rows(found, [[text for text, _ in record] for record in records])
+
+
 @given(st.lists(JSON_VALUES, max_size=5), PIECE_SIZES, st.sampled_from([None, 2]))
 @settings(deadline=None, suppress_health_check=list(HealthCheck))
 def test_json_elements_are_found_however_the_text_is_read(values, piece_size, indent):
     text = f" {json.dumps(values, indent=indent)}\n"
-    assert [json.loads(found) for found in split(JsonFormat(), text, piece_size)] == values
+    assert documents(text, piece_size) == values
     assert split(JsonFormat(strip_outer_array=False), text, piece_size) == [text.strip()]
     lines = "\n\n".join(map(json.dumps, values))
-    assert [json.loads(found) for found in split(JsonFormat(), lines, path="a.jsonl.gz")] == values
+    assert documents(lines, piece_size, "a.jsonl.gz") == values
 
 
 @given(st.text('[]{},:"1e.- \n', max_size=8), PIECE_SIZES)
 @settings(max_examples=1000, deadline=None, suppress_health_check=list(HealthCheck))
 def test_json_is_refused_exactly_if_it_is_invalid(text, piece_size):
-    try:
-        json.loads(text)
-    except ValueError:
-        with pytest.raises(ValueError):
-            split(JsonFormat(), text, piece_size)
+    if is_json(text):
+        documents(text, piece_size)
     else:
-        split(JsonFormat(), text, piece_size)
+        with pytest.raises(ValueError):
+            documents(text, piece_size)
+
+
+def test_spark_refuses_exactly_the_invalid_documents(spark, tmp_path):
+    draw = random.Random(2)
+    tokens = [*'[]{},:"1e.- \\', '"a"', '"a":', "null", "NaN", "0"]
+    lines = ["".join(draw.choices(tokens, k=draw.randint(1, 6))) for _ in range(5000)]
+    files = stage.list_files(spark, write_files(tmp_path, {"a.jsonl": "\n".join(lines)}))
+    accepted = query_files(files, JsonFormat(), "v variant").select("record_text")
+    assert_rows(accepted, [(line,) for line in lines if is_json(line)])
 
 
 @pytest.mark.parametrize("text", ['[{"a":1},{"a":', "[1,]", "[1] x", "[NaN]", "1 2", "{}\n \n{}"])
 @pytest.mark.parametrize("path", ["a.json", "a.jsonl"])
 def test_broken_json_is_an_error(text, path):
     with pytest.raises(ValueError):
-        split(JsonFormat(), text, path=path)
+        documents(text, path=path)
 
 
 def awkward_lines(seed, ending):
@@ -153,20 +215,29 @@ def awkward_lines(seed, ending):
 
 @pytest.mark.parametrize("size", [7, 64, 1000])
 @pytest.mark.parametrize("ending", ["\n", "\r\n"])
-def test_sections_begin_at_the_first_record_of_each_range(spark, tmp_path, size, ending):
-    lines = awkward_lines(size, ending)
-    firsts, start, records = {}, 0, 0
-    for line in lines:
-        firsts.setdefault(start // size, (start, records))
-        start, records = start + len(line), records + (line != ending.encode())
+def test_awkward_records_are_found_in_pieces_of_any_size(size, ending):
+    lines = [line.decode() for line in awkward_lines(size, ending)]
+    expected = [line.removesuffix(ending) for line in lines if line != ending]
+    assert split(CsvFormat(record_delimiter=ending), "".join(lines), size) == expected
+
+
+def test_large_json_lines_files_are_numbered_alike_by_sparks_reader(spark, tmp_path):
+    text = "".join(f'{{"n": {n}, "é": "\\r"}}\r\n' + "\n" * (n % 3) for n in range(900)).encode()
+    names = ["a b+[1]%20*.jsonl", "_hidden.jsonl", "_day=1/b.jsonl", "plain.jsonl.gz", "c:d.jsonl"]
+    texts = dict.fromkeys(names, text) | {"packed.jsonl": gzip.compress(text, 0)}
+    files = stage.list_files(spark, write_files(tmp_path, texts | {"blank.jsonl": "\n" * 9000}))
+
+    def read():
+        return JsonFormat().read(files, StructType.fromDDL("v variant")).drop("v")
 
-    files = stage.list_files(spark, write_files(tmp_path, {"a.csv": b"".join(lines)}))
-    sections = cut_into_sections(files, CsvFormat(record_delimiter=ending).line_rules(), size, 4)
-    assert_rows(sections.select("start", "records_before"), firsts.values())
+    whole = read().collect()
+    with configured(spark, {TASK_BYTES_SETTING: 5000, "spark.sql.files.maxPartitionBytes": 5000}):
+        assert_rows(shared := read(), whole)
+    assert len(shared.inputFiles()) == 3
 
 
 @pytest.mark.parametrize("skip_header", [1, 60])
-def test_csv_read_in_sections_equals_csv_read_whole(spark, tmp_path, skip_header):
+def test_csv_shared_among_tasks_equals_csv_read_whole(spark, tmp_path, skip_header):
     text = b"".join(awkward_lines(1, "\n"))
     texts = {"a.csv": text, "no end.csv": text + b"x,y", "packed.csv": gzip.compress(text * 3, 0)}
     files = stage.list_files(spark, write_files(tmp_path, texts | {"one line.csv": "x" * 5000}))
@@ -176,12 +247,15 @@ def test_csv_read_in_sections_equals_csv_read_whole(spark, tmp_path, skip_header
         assert_rows(query_files(files, file_format, "a string, b string"), whole)
 
 
-def test_damage_in_any_section_is_reported(spark, tmp_path):
+def test_damage_anywhere_in_a_large_file_is_reported(spark, tmp_path):
     good = f'"{"x" * 100}"\n' * 1000
     texts = {"ok.jsonl": good, "middle.jsonl": good + '"\n' + good, "end.jsonl": good + '"'}
     files = stage.list_files(spark, write_files(tmp_path, texts))
     with configured(spark, {TASK_BYTES_SETTING: 30_000}):
-        for file_format, broken in [(JsonFormat(), ["middle", "end"]), (CsvFormat(), ["end"])]:
-            records = file_format.read(files, StructType.fromDDL("v variant"))
-            damaged = records.where("_error IS NOT NULL").select("_file_path")
+        for file_format, kind, broken in [
+            (JsonFormat(), "variant", ["middle", "end"]),
+            (CsvFormat(), "string", ["end"]),
+        ]:
+            records = file_format.read(files, StructType.fromDDL(f"v {kind}"))
+            damaged = records.where("_bad_column IS NOT NULL").select("_file_path")
             assert_rows(damaged, [(f"{name}.jsonl",) for name in broken])

@@ -82,6 +82,17 @@ def test_continue_skips_bad_records_and_keeps_them(warehouse, load):
     assert_rows(rejects, [("mixed.csv", 2, "n", "three", 1, "three")])
 
 
+def test_continue_loads_the_records_around_one_that_cannot_be_read(warehouse, load, monkeypatch):
+    monkeypatch.setattr("tallyhouse.sources.records.LONGEST_RECORD", 100)
+    monkeypatch.setattr("tallyhouse.sources.records.PIECE_CHARS", 64)
+    report = load({"long.csv": 'n\n1\n7,"' + "7\n" * 500 + '"\n2', "open.csv": 'n\n3\n4,"x\n5'})
+    assert_rows(report, [("long.csv", "loaded", 1, 2), ("open.csv", "loaded", 1, 1)])
+    assert numbers(warehouse) == [1, 2, 3]
+    rejects = rejected_records(warehouse, "numbers")
+    found = rejects.selectExpr("record_number", "column_name", "left(record_text, 6)")
+    assert_rows(found, [(2, "*", '7,"7\n7'), (2, "*", '4,"x\n5')])
+
+
 def test_a_skipped_file_loads_once_it_is_repaired(warehouse, load):
     load(FILES, OnError.SKIP_FILE)
     assert numbers(warehouse) == [1, 2]
