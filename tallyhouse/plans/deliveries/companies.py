@@ -24,6 +24,7 @@ COMPANY_FILES = ".*csv.*"
 COMPANY_FORMAT = CsvFormat()
 
 _SECURITY = ["permid_security_id"]
+_DELIVERY_SCHEMA = f"{COMPANY_SCHEMA}, _folder string, {ORIGIN_SCHEMA}"
 
 
 def load_companies(
@@ -43,16 +44,20 @@ def load_companies(
 
 
 def merge_companies(warehouse: Warehouse, files: DataFrame, table: str = COMPANIES) -> DataFrame:
-    """Give each delivered security its newest record in the company table, in one commit.
+    """Give each security in ``files`` its newest record in the company table, in one commit.
 
-    All deliveries are kept in ``<table>__deliveries``, so an old file that turns up late cannot
-    undo a newer one. Returns the merged rows, each with the ``action`` that produced it.
+    All other rows stay as they are. Deliveries are kept in ``<table>__deliveries``, so an old file
+    that turns up late cannot undo a newer one. Returns the merged rows, each with the ``action``
+    that produced it.
     """
     deliveries = f"{table}__deliveries"
     with warehouse.statement(f"MERGE INTO {table}"):
-        warehouse.create_if_missing(deliveries, f"{COMPANY_SCHEMA}, {ORIGIN_SCHEMA}")
+        warehouse.create_if_missing(deliveries, _DELIVERY_SCHEMA)
         copy_into(warehouse, deliveries, files, COMPANY_FORMAT, OnError.CONTINUE)
         records = warehouse.read(deliveries).dropna(subset=_SECURITY)
+        given = files.selectExpr("folder AS _folder", "file_path AS _file_path")
+        securities = records.join(given, given.columns, "semi").select(*_SECURITY).distinct()
+        records = lookup_join(records.drop("_folder"), securities, _SECURITY, "semi")
         arrival = ["_modified_at", "_file_path", "_record_number"]
         newest = checkpoint(latest_per_key(records, _SECURITY, arrival).drop(*arrival))
         known = warehouse.read(table).select(*_SECURITY).distinct()

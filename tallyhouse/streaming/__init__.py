@@ -1,9 +1,9 @@
 """Structured Streaming jobs that keep warehouse tables current.
 
 No row is ever too late for these jobs, so they use no watermarks. Each micro-batch is reduced,
-merged into only the partitions that it touches, and published in one commit. Every merge is
-idempotent, so a batch that Spark replays after a failure changes nothing, and the result is
-independent of arrival order and batch sizes.
+merged into only the partitions that it touches, and published in one commit. A partition is one of
+a period's ``buckets`` of keys. Every merge is idempotent, so a batch that Spark replays after a
+failure changes nothing, and the result is independent of arrival order and batch sizes.
 
 Each job returns a configured ``DataStreamWriter``: choose a trigger and call ``start()``.
 """

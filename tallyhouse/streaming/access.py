@@ -8,14 +8,20 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from tallyhouse.plans.account.access import AccessPolicy
 from tallyhouse.session import checkpoint
-from tallyhouse.streaming.sink import into_warehouse
-from tallyhouse.warehouse.merge import by_month, merge_into, touched_partitions
+from tallyhouse.streaming.sink import DEFAULT_BUCKETS, into_warehouse
+from tallyhouse.warehouse.merge import (
+    by_month,
+    by_period_and_bucket,
+    merge_into,
+    touched_partitions,
+)
 from tallyhouse.warehouse.tables import Warehouse
 
 _GROUP = ["hour_start", "user_name", "role"]
+_BUCKET_SCHEMA = "hour_start timestamp_ntz, user_name string"
 _HOURLY_SCHEMA = (
-    "hour_start timestamp_ntz, user_name string, role string, request_count bigint,"
-    " denied_count bigint, first_denied_at timestamp_ntz"
+    f"{_BUCKET_SCHEMA}, role string, request_count bigint, denied_count bigint,"
+    " first_denied_at timestamp_ntz"
 )
 # Built from its parts, because date_trunc would pass through the session's time zone.
 _HOUR = "make_timestamp_ntz(year(ts), month(ts), day(ts), hour(ts), 0, 0) AS hour_start"
@@ -26,16 +32,19 @@ def track_requests(
     policy: AccessPolicy,
     warehouse: Warehouse,
     table: str,
-    partition_by: str = by_month("hour_start"),
+    buckets: int = DEFAULT_BUCKETS,
 ) -> DataStreamWriter:
     """Keep hourly counts of requests and denials per user and role, counting each request once.
 
-    The ids already counted are kept in ``<table>__seen``. Copies of a request share its time, so
-    a batch is compared with only the partitions that it touches.
+    The ids already counted are kept in ``<table>__seen``. Copies of a request share its time and
+    user, so a batch is compared with only the partitions that it touches. Buckets go by user and
+    hour, so that one very busy user fills them all evenly.
     """
-    seen = f"{table}__seen"
+    seen, seen_schema = f"{table}__seen", f"request_id bigint, {_BUCKET_SCHEMA}"
+    bucket_keys = ["user_name", "hour_start"]
+    partition_by = by_period_and_bucket(by_month("hour_start"), bucket_keys, buckets)
     warehouse.create_if_missing(table, _HOURLY_SCHEMA, partition_by)
-    warehouse.create_if_missing(seen, "request_id bigint, hour_start timestamp_ntz", partition_by)
+    warehouse.create_if_missing(seen, seen_schema, warehouse.current(table).partition_by)
 
     def merge(batch: DataFrame) -> None:
         batch = batch.selectExpr("*", _HOUR)

@@ -10,39 +10,20 @@ from tallyhouse.filesystem import qualify
 from tallyhouse.operators.ranking import latest_per_key
 from tallyhouse.sources.formats import CsvFormat, JsonFormat
 from tallyhouse.sources.loading import OnError, copy_into
-from tallyhouse.sources.stage import path_matches
+from tallyhouse.sources.stage import list_each, path_matches
 from tallyhouse.streaming.sink import into_warehouse
 from tallyhouse.warehouse.tables import Warehouse
 
-_BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
-# By default Spark ignores a file that is a week older than the newest one it has seen.
-_ANY_AGE = "36500d"
 
+def watch_stage(spark: SparkSession, folder: str, pattern: str = ".*") -> DataFrame:
+    """A stream that lists a stage at every trigger, so give its job a trigger interval.
 
-def watch_stage(
-    spark: SparkSession, folder: str, pattern: str = ".*", files_per_batch: int = 100_000
-) -> DataFrame:
-    """A stream of a stage's files, with the columns of a listing. No content is read.
-
-    As is Spark's convention, a name that starts with '.' or '_' is an upload in progress. Such
-    files, and empty ones, are not announced.
+    It announces exactly the files that a batch load would pick. Spark's own file source would not:
+    it passes over empty files and names that start with '.' or '_'. No content is read.
     """
-    folder = qualify(spark, folder)
-    arrivals = spark.readStream.load(
-        folder,
-        format="binaryFile",
-        schema=_BINARY_FILE_SCHEMA,
-        recursiveFileLookup=True,
-        maxFileAge=_ANY_AGE,
-        maxFilesPerTrigger=files_per_batch,
-    )
-    since_epoch = "make_dt_interval(0, 0, 0, unix_millis(modificationTime) / 1000)"
-    return arrivals.select(
-        F.lit(folder).alias("folder"),
-        F.expr(f"substr(path, {len(folder) + 2}) AS file_path"),
-        F.expr("length AS size_bytes"),
-        F.expr(f"TIMESTAMP_NTZ '1970-01-01' + {since_epoch} AS modified_at"),
-    ).where(path_matches(pattern))
+    ticks = spark.readStream.load(format="rate-micro-batch", rowsPerBatch=1, numPartitions=1)
+    stage = ticks.select(F.lit(qualify(spark, folder)).alias("folder"))
+    return list_each(stage).where(path_matches(pattern))
 
 
 def autoload(

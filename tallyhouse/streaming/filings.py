@@ -8,13 +8,18 @@ from pyspark.sql.streaming import DataStreamWriter
 from tallyhouse.plans.filings.revenue import FIGURE_KEY, FILING_ORDER, segment_facts
 from tallyhouse.plans.filings.views import FILING_KEY, IS_PERIODIC
 from tallyhouse.session import checkpoint
-from tallyhouse.streaming.sink import into_warehouse
-from tallyhouse.warehouse.merge import upsert_latest
+from tallyhouse.streaming.sink import DEFAULT_BUCKETS, into_warehouse
+from tallyhouse.warehouse.merge import by_period_and_bucket, upsert_latest
 from tallyhouse.warehouse.tables import Warehouse
 
 
 def track_segment_figures(
-    facts: DataFrame, entries: DataFrame, warehouse: Warehouse, table: str, salts: int = 8
+    facts: DataFrame,
+    entries: DataFrame,
+    warehouse: Warehouse,
+    table: str,
+    salts: int = 8,
+    buckets: int = DEFAULT_BUCKETS,
 ) -> DataStreamWriter:
     """Keep the most recently filed net sales per filer, period and product, from typed streams.
 
@@ -33,7 +38,8 @@ def track_segment_figures(
         .selectExpr("*", f"explode(sequence(0, {salts - 1:d})) AS salt")
     )
     filed = sales.join(filings, [*FILING_KEY, "salt"]).select(*FIGURE_KEY, *FILING_ORDER)
-    warehouse.create_if_missing(table, filed.schema, partition_by="year(period_end_date)")
+    partition_by = by_period_and_bucket("year(period_end_date)", ["cik", "product"], buckets)
+    warehouse.create_if_missing(table, filed.schema, partition_by)
 
     def merge(batch: DataFrame) -> None:
         upsert_latest(warehouse, table, checkpoint(batch), FIGURE_KEY, FILING_ORDER)

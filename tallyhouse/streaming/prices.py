@@ -9,9 +9,15 @@ from pyspark.sql.streaming import DataStreamWriter
 from tallyhouse.operators.ranking import latest_per_key
 from tallyhouse.plans.prices.feed import closes, volumes
 from tallyhouse.session import checkpoint
-from tallyhouse.streaming.sink import into_warehouse
-from tallyhouse.warehouse.merge import by_month, merge_into, touched_partitions, upsert
-from tallyhouse.warehouse.tables import NULL_PARTITION, Warehouse
+from tallyhouse.streaming.sink import DEFAULT_BUCKETS, into_warehouse
+from tallyhouse.warehouse.merge import (
+    by_month,
+    by_period_and_bucket,
+    merge_into,
+    touched_partitions,
+    upsert,
+)
+from tallyhouse.warehouse.tables import Warehouse
 
 _DAY = ["ticker", "date"]
 _WEEK = ["ticker", "week_start"]
@@ -26,22 +32,27 @@ _WEEKLY_SCHEMA = (
 
 
 def track_performance(
-    feed: DataFrame, companies: DataFrame, warehouse: Warehouse, table: str, days: int = 5
+    feed: DataFrame,
+    companies: DataFrame,
+    warehouse: Warehouse,
+    table: str,
+    days: int = 5,
+    buckets: int = DEFAULT_BUCKETS,
 ) -> DataStreamWriter:
     """Keep each company ticker's closes, daily returns and moving averages current.
 
     A late or corrected close also revises the rows after it. Every row stores the few closes
     before it, and every ticker ends in an undated row that stores its last few. A batch therefore
-    never reads the months before its earliest date, and rewrites only those that change.
+    reads only its tickers' buckets from its earliest date on, and rewrites only those that change.
     """
-    warehouse.create_if_missing(table, _PERFORMANCE_SCHEMA, partition_by=by_month("date"))
+    partition_by = by_period_and_bucket(by_month("date"), ["ticker"], buckets)
+    warehouse.create_if_missing(table, _PERFORMANCE_SCHEMA, partition_by)
     tickers = companies.selectExpr("primary_ticker AS ticker").distinct()
 
     def merge(batch: DataFrame) -> None:
         arrived = checkpoint(closes(batch).join(tickers, "ticker", "semi"))
-        if months := touched_partitions(warehouse, table, arrived):
-            later = {month for month in warehouse.partitions(table) if month >= min(months)}
-            stored = warehouse.read(table, later | {NULL_PARTITION})
+        if touched := touched_partitions(warehouse, table, arrived):
+            stored = warehouse.read(table, _from_earliest(touched, warehouse.partitions(table)))
             upsert(warehouse, table, checkpoint(_revised(stored, arrived, days)), _DAY)
 
     return into_warehouse(feed, warehouse, table, merge)
@@ -53,12 +64,13 @@ def current_performance(warehouse: Warehouse, table: str) -> DataFrame:
 
 
 def track_weekly_volume(
-    feed: DataFrame, warehouse: Warehouse, table: str, partition_by: str = by_month("week_start")
+    feed: DataFrame, warehouse: Warehouse, table: str, buckets: int = DEFAULT_BUCKETS
 ) -> DataStreamWriter:
     """Keep each ticker's total and peak volume per week, from Monday to Sunday, current.
 
     A row carries its up to seven daily volumes in ``days``, so that a correction can replace one.
     """
+    partition_by = by_period_and_bucket(by_month("week_start"), ["ticker"], buckets)
     warehouse.create_if_missing(table, _WEEKLY_SCHEMA, partition_by)
 
     def merge(batch: DataFrame) -> None:
@@ -73,6 +85,16 @@ def weekly_volume(warehouse: Warehouse, table: str) -> DataFrame:
     return warehouse.read(table).drop("days")
 
 
+def _from_earliest(touched: set[str], partitions: set[str]) -> set[str]:
+    """Each touched bucket's partitions from its earliest touched month on, undated one included."""
+
+    def bucket(name: str) -> str:
+        return name.rpartition("_")[2]
+
+    first = {bucket(name): name for name in sorted(touched, reverse=True)}
+    return {name for name in partitions if bucket(name) in first and name >= first[bucket(name)]}
+
+
 def _weekly_totals(weeks: DataFrame, arrived: DataFrame) -> DataFrame:
     known = weeks.selectExpr(*_WEEK, "inline(days)")
     daily = latest_per_key(known.unionByName(arrived), _DAY, ["received_at", "volume"])

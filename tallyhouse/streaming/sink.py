@@ -7,8 +7,12 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
+from tallyhouse.warehouse.merge import compact_recent
 from tallyhouse.warehouse.tables import Warehouse
 
+# Into how many parts a stream's table divides each period. It is fixed when the table is created.
+DEFAULT_BUCKETS = 8
+
 
 def into_warehouse(
     stream: DataFrame, warehouse: Warehouse, table: str, merge: Callable[[DataFrame], object]
@@ -18,6 +22,8 @@ def into_warehouse(
     def commit(batch: DataFrame, batch_id: int) -> None:
         with warehouse.statement(f"STREAM INTO {table} BATCH {batch_id}"):
             merge(batch)
+            for changed in sorted(warehouse.changed_tables()):
+                compact_recent(warehouse, changed)
 
     progress = f"{warehouse.root}/progress/{'.'.join(warehouse.key(table))}"
     return stream.writeStream.option("checkpointLocation", progress).foreachBatch(commit)

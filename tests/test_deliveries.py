@@ -13,6 +13,7 @@ from tallyhouse.plans.deliveries.companies import COMPANIES, load_companies, mer
 from tallyhouse.plans.deliveries.filings import validate_files
 from tallyhouse.plans.prices.feed import read_feed
 from tallyhouse.sources.stage import list_files
+from tallyhouse.warehouse.tables import Warehouse
 from tests.helpers import assert_rows, write_files
 
 
@@ -24,14 +25,16 @@ def test_the_newest_delivery_of_a_security_wins(spark, warehouse, tmp_path):
         stage = write_files(tmp_path / "stage", {name: text for name, (_, text) in files.items()})
         for name, (seconds, _) in files.items():
             os.utime(f"{stage}/{name}", (seconds, seconds))
-        return merge_companies(warehouse, list_files(spark, stage)).select("company_name", "action")
+        given = list_files(spark, stage, "|".join(files))
+        return merge_companies(warehouse, given).select("company_name", "action")
 
     kept = [("kept", "kept"), ("no id", "kept"), ("no id", "kept")]
     newer = (2e9, "header\nc1,first,S1\nc1,,S1\nc1,bad,S1,,,,,,,[\nc4,new,S4\nc5,ignored")
     merged = merge({"a.csv": newer, "b.csv": (1e9, "header\nc1,older,S1")})
     assert_rows(merged, [*kept, (None, "updated"), ("new", "inserted")])
+    warehouse.update(COMPANIES, {"company_name": "'corrected'"}, where="permid_security_id = 'S1'")
     merged = merge({"late.csv": (1e9, "header\nc4,stale,S4")})
-    assert_rows(merged, [*kept, (None, "updated"), ("new", "updated")])
+    assert_rows(merged, [*kept, ("corrected", "kept"), ("new", "updated")])
     assert len(warehouse.read(COMPANIES).columns) == 12
 
 
@@ -76,6 +79,8 @@ def test_the_daily_run_finishes_after_a_stop(spark, odd_dir, tmp_path, monkeypat
     assert_rows(summary.select("report", "subject", "row_count"), expected)
     revenue = summary.where("subject = '1'").select("last_date", "max_result")
     assert_rows(revenue, [(date(2024, 3, 31), 5)])
+    later = Warehouse(spark.newSession(), str(tmp_path / "warehouse"))
+    assert_rows(later.read("sec_filings_index_view").select("cik", "form_type"), [("1", "10-Q")])
 
 
 def test_reports_can_be_listed_and_shown(spark, odd_dir, capsys):

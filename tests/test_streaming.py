@@ -10,7 +10,7 @@ from pyspark.errors import StreamingQueryException
 
 from tallyhouse.plans.account.access import AccessPolicy, read_roles
 from tallyhouse.plans.filings.views import ATTRIBUTES, FIELDS, INDEX
-from tallyhouse.plans.prices.feed import CLOSE, FEED
+from tallyhouse.plans.prices.feed import CLOSE, FEED, VOLUME
 from tallyhouse.sources.documents import typed
 from tallyhouse.sources.formats import CsvFormat
 from tallyhouse.sources.loading import rejected_records
@@ -75,7 +75,8 @@ def test_a_new_month_of_prices_is_computed_without_reading_earlier_months(
     with monkeypatch.context() as patch:
         patch.setattr(warehouse, "read_directories", scans)
         deliver({date(2024, 9, 2): 70})
-    assert {partition_of(path) for call in scans.mock_calls for path in call.args[0]} == {"none"}
+    [scanned] = {partition_of(path) for call in scans.mock_calls for path in call.args[0]}
+    assert scanned.startswith("none_")
     latest = prices.current_performance(warehouse, "daily").where("month(date) = 9")
     assert_rows(latest, [("A", date(2024, 9, 2), 70, 70 / 30, 40)])
 
@@ -85,6 +86,21 @@ def test_weekly_volume(odd_dir, warehouse, replay):
     assert_matches_sql(prices.weekly_volume(warehouse, "weekly"), sql.WEEKLY_VOLUME, odd_dir)
 
 
+def test_one_late_row_rewrites_one_bucket(spark, warehouse, tmp_path):
+    inbox = write_files(tmp_path / "inbox", {})
+    feed = spark.readStream.schema(SCHEMAS[FEED]).parquet(inbox)
+    job = prices.track_weekly_volume(feed, warehouse, "weekly", buckets=4)
+
+    def deliver(tickers):
+        rows = [(str(n), date(2024, 1, 9), VOLUME, 1, warehouse.clock()) for n in range(tickers)]
+        frame(spark, FEED, rows).write.mode("append").parquet(inbox)
+        catch_up(job)
+        return set(warehouse.current("weekly").paths)
+
+    before, after = deliver(50), deliver(1)
+    assert (len(before), len(after), len(after - before)) == (4, 4, 1)
+
+
 def test_segment_figures(spark, odd_dir, warehouse, replay):
     def job(facts, entries):
         streams = typed(facts, FIELDS[ATTRIBUTES]), typed(entries, FIELDS[INDEX])
@@ -111,9 +127,25 @@ def test_autoload_takes_each_file_once_however_old(spark, warehouse, tmp_path, m
     warehouse.create("numbers", "n bigint, _file_path string")
     job = autoload(watch_stage(spark, stage, ".*csv"), warehouse, "numbers", CsvFormat())
     die_after_next_commit(job, monkeypatch)
-    write_files(Path(stage), {"late/[b].csv": "n\n3"})
+    write_files(Path(stage), {"late/[b].csv": "n\n3", "_b.csv": "n\n4", "_late/.c.csv": "n\n5"})
     os.utime(f"{stage}/late/[b].csv", (1e9, 1e9))
     catch_up(job)
     expected = [(1, "a é%20.csv"), (2, "a é%20.csv"), (3, "late/[b].csv")]
-    assert_rows(warehouse.read("numbers"), expected)
+    assert_rows(warehouse.read("numbers"), [*expected, (4, "_b.csv"), (5, "_late/.c.csv")])
     assert rejected_records(warehouse, "numbers").count() == 1
+
+
+def test_a_stream_keeps_its_lists_of_directories_short(spark, warehouse, tmp_path, monkeypatch):
+    monkeypatch.setattr("tallyhouse.warehouse.merge.DIRECTORIES_PER_TIER", 2)
+    stage = write_files(tmp_path / "stage", {})
+    warehouse.create("numbers", "n bigint")
+    job = autoload(watch_stage(spark, stage), warehouse, "numbers", CsvFormat())
+    for number in range(4):
+        # The bad record is made up for the test.
+        write_files(Path(stage), {f"{number}.csv": f"n\n{number}\nx"})
+        catch_up(job)
+    catch_up(job)
+    table, rejects = warehouse.current("numbers"), warehouse.current("numbers__rejects")
+    assert len(table.paths) == len(table.load_reports) == len(rejects.paths) == 1
+    assert_rows(warehouse.read("numbers"), [(number,) for number in range(4)])
+    assert rejected_records(warehouse, "numbers").count() == 4
