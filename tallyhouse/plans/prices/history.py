@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -12,8 +13,14 @@ from tallyhouse.operators.ranking import latest_per_key
 from tallyhouse.plans.prices import feed as prices
 from tallyhouse.plans.prices.feed import BY_DATE, read_feed
 
-# Shares after a split per share before it. Each is also tried as a reverse split.
-SPLIT_FACTORS = (2, 3, 4, 5, 6, 7, 8, 10, 15, 20, 25, 50, 100)
+# Shares after a split per share before it. Whole numbers are also tried as reverse splits.
+SPLIT_FACTORS = (5 / 4, 4 / 3, 3 / 2, 2, 5 / 2, 3, 4, 5, 6, 7, 8, 10, 15, 20, 25, 50, 100)
+# In units of a ticker's ordinary move: how far a split must stand out, and by how much it may miss.
+_LEAST_SPLIT, _LARGEST_MISS = 8, 4
+# Bounds on that miss on a log scale, for very calm and very wild tickers.
+_MISS_BOUNDS = 0.02, 0.08
+# Trading this many times the usual volume, beyond what the new shares explain, means news.
+_NEWS_VOLUME = 3
 
 
 def monthly_bars(feed: DataFrame) -> DataFrame:
@@ -87,36 +94,69 @@ def gaps(feed: DataFrame) -> DataFrame:
     )
 
 
-def adjust_for_splits(
-    feed: DataFrame, factors: Sequence[float] = SPLIT_FACTORS, tolerance: float = 0.12
-) -> DataFrame:
+def adjust_for_splits(feed: DataFrame, factors: Sequence[float] = SPLIT_FACTORS) -> DataFrame:
     """Every close restated in today's shares, with its daily ratio and five-day moving average.
 
-    A split shows as an overnight move that is within ``tolerance`` (on a log scale) of one of
-    the ``factors``, and that lasts: the closes on either side of it must agree on the new level,
-    which a single wrong price cannot fake. ``split_factor`` is set on the first day after a split,
-    below 1 for a reverse split. ``adjustment`` is the product of all later factors.
+    An overnight move is taken for a split if all of these hold:
+
+    - It matches one of the ``factors`` as closely as the ticker's volatility allows, and that
+      factor is far beyond an ordinary move over the same gap.
+    - The day's volume, if it is known, shows no surge. A crash comes with one.
+    - It lasts: up to two more closes on each side agree, which wrong prices cannot fake.
+
+    ``split_factor`` is set on the first day after a split, below 1 for a reverse split, and
+    ``adjustment`` is the product of all later ones. A move next to a ticker's first or last close
+    cannot be confirmed. It is shown in ``unconfirmed_factor``, and nothing is rescaled for it.
     """
-    candidates = ", ".join(f"{float(f)}D" for factor in factors for f in (factor, 1 / factor))
-    previous, earlier = (f"lag(close, {back}) OVER ({BY_DATE})" for back in (1, 2))
-    following = f"coalesce(lead(close) OVER ({BY_DATE}), close)"
-    moves = prices.closes(feed).selectExpr(
-        "*",
-        f"{previous} / close AS fall",
-        f"coalesce({earlier}, {previous}) / {following} AS lasting_fall",
+    reverse = [1 / factor for factor in factors if factor == int(factor)]
+    candidates = ", ".join(f"{float(factor)}D" for factor in [*factors, *reverse])
+    least_jump = math.log(min(factors)) - _MISS_BOUNDS[1]
+
+    def nearby(column: str, first: str, last: str) -> str:
+        return f"collect_list({column}) OVER ({BY_DATE} ROWS BETWEEN {first} AND {last})"
+
+    volumes = prices.volumes(feed).drop("received_at")
+    moves = (
+        prices.closes(feed)
+        .join(volumes, ["ticker", "date"], "left")
+        .selectExpr(
+            "*",
+            f"ln(lag(close) OVER ({BY_DATE})) - ln(close) AS fall",
+            f"greatest(datediff(date, lag(date) OVER ({BY_DATE})) - 2, 1) AS gap",
+            f"{nearby('ln(close)', '3 PRECEDING', '2 PRECEDING')} AS earlier",
+            f"{nearby('ln(close)', '1 FOLLOWING', '2 FOLLOWING')} AS later",
+            f"sort_array({nearby('nullif(volume, 0)', '20 PRECEDING', '1 PRECEDING')}) AS volumes",
+        )
     )
+    # The median, scaled to a normal distribution's deviation, is not swayed by the jumps sought.
+    ordinary = f"if(abs(fall) < {least_jump}D, abs(fall), NULL)"
+    median = f"percentile_approx({ordinary}, 0.5) OVER (PARTITION BY ticker)"
+    volatility = f"1.4826 * sqrt(gap) * {median}"
     nearest = f"""array_min(transform(array({candidates}),
-        factor -> struct(abs(ln(fall / factor)) AS miss, factor AS factor)))"""
-    large = f"abs(ln(fall)) >= ln({float(min(factors))}D) - {float(tolerance)}D"
-    is_split = f"""fit.miss <= {float(tolerance)}D
-        AND abs(ln(lasting_fall / fit.factor)) < abs(ln(lasting_fall))"""
+        factor -> struct(abs(fall - ln(factor)) AS miss, factor AS factor)))"""
+    tolerance = "least(greatest({} * volatility, {}D), {}D)".format(_LARGEST_MISS, *_MISS_BOUNDS)
+    surge = f"volume > {_NEWS_VOLUME} * greatest(fit.factor, 1) * get(volumes, size(volumes) >> 1)"
+    # How far a close lies from the new level towards the old one, from 0 to 1.
+    height = "try_divide(level - ln(close), fall)"
+    is_split = f"""fit.miss <= {tolerance}
+        AND (abs(ln(fit.factor)) < {_LEAST_SPLIT} * volatility OR {surge}) IS NOT TRUE
+        AND forall(earlier, level -> {height} > 0.5) AND forall(later, level -> {height} < 0.5)"""
+    is_confirmed = "size(earlier) > 0 AND size(later) > 0"
     later_days = Window.partitionBy("ticker").orderBy(F.desc("date"))
     later_splits = F.product("split_factor").over(
         later_days.rowsBetween(Window.unboundedPreceding, -1)
     )
     return (
-        moves.selectExpr("*", f"if({large}, {nearest}, NULL) AS fit")
-        .selectExpr("ticker", "date", "close", f"if({is_split}, fit.factor, NULL) AS split_factor")
+        moves.selectExpr("*", f"{volatility} AS volatility")
+        .selectExpr("*", f"if(abs(fall) >= {least_jump}D, {nearest}, NULL) AS fit")
+        .selectExpr("*", f"if(fit IS NOT NULL AND {is_split}, fit.factor, NULL) AS found")
+        .selectExpr(
+            "ticker",
+            "date",
+            "close",
+            f"if({is_confirmed}, found, NULL) AS split_factor",
+            f"if({is_confirmed}, NULL, found) AS unconfirmed_factor",
+        )
         .withColumn("adjustment", F.coalesce(later_splits, F.lit(1.0)))
         .selectExpr("*", "close / adjustment AS adjusted_close")
         .selectExpr(
