@@ -4,8 +4,6 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import HashingTF
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,11 +19,10 @@ logger = logging.getLogger(__name__)
 HELD_OUT_FILERS = "cik LIKE '%7'"
 
 _WORDING = ["measure_description", "tag", "unit_of_measure", "is_balance"]
-_FEATURES = 1 << 14
 # A wording whose commonest label was given this often needs no model.
 _SETTLED_VOTES = 5
-# The size of the model is fixed. Rarer labels can still be learnt for the wordings that use them.
-_MODELLED_LABELS = 64
+# How often every label is assumed to have been seen with every token.
+_SMOOTHING = 0.01
 
 
 def classify_statements(facts: DataFrame, held_out: str = HELD_OUT_FILERS) -> DataFrame:
@@ -51,7 +48,7 @@ def classify_statements(facts: DataFrame, held_out: str = HELD_OUT_FILERS) -> Da
     wordings = _with_guess(checkpoint(latest_per_key(votes, _WORDING, ["votes", "majority"])))
     answers = wordings.select(
         *_WORDING,
-        F.expr(f"if(votes >= {_SETTLED_VOTES}, majority, guess) AS predicted_statement"),
+        F.coalesce("guess", "majority", commonest).alias("predicted_statement"),
         commonest.alias("commonest_statement"),
     )
     asked = examples.where("split != 'train'")
@@ -69,27 +66,41 @@ def error_rates(predictions: DataFrame) -> Row:
 
 def fact_statement_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predicted statements for unlabelled facts and test filers. The test errors are logged."""
-    predictions = classify_statements(read_facts(spark, data_dir))
+    columns = "cik", "statement", "measure_description", "tag", "unit_of_measure", "covered_qtrs"
+    predictions = classify_statements(read_facts(spark, data_dir, *columns))
     logger.info("test error: model %s, commonest label %s", *error_rates(predictions))
     return predictions.drop("commonest_statement")
 
 
 def _with_guess(wordings: DataFrame) -> DataFrame:
-    """Add ``guess``: the label that a model of the labelled wordings gives each wording."""
-    counts = wordings.where("votes > 0").groupBy("majority").count()
-    common = counts.orderBy(F.desc("count"), "majority").take(_MODELLED_LABELS)
-    if not common:
-        return wordings.selectExpr("*", "string(NULL) AS guess")
-    labels = F.lit([row.majority for row in common])
+    """Add ``guess`` to the unsettled wordings: the likeliest label that shares a token with them.
 
+    The model is a table of (token, label) counts, so it holds any number of labels and words.
+    """
     description = f"coalesce({text.words('measure_description')}, array())"
     marks = "'first:' || get(words, 0), 'last:' || try_element_at(words, -1), 'tag:' || tag"
     context = "'unit:' || unit_of_measure, 'balance:' || is_balance"
-    tokens = wordings.selectExpr("*", f"{description} AS words").selectExpr(
-        "*", f"concat(words, array_compact(array({marks}, {context}))) AS tokens"
+    all_tokens = f"array_union(words, array_compact(array({marks}, {context})))"
+    tokens = (
+        wordings.selectExpr("*", f"{description} AS words")
+        .selectExpr("*", f"{all_tokens} AS tokens")
+        .selectExpr("*", "size(tokens) AS length", "explode(tokens) AS token")
+    )
+    labelled = tokens.where("votes > 0").withColumnRenamed("majority", "guess")
+    counts = checkpoint(labelled.groupBy("token", "guess").agg(F.expr("count(*) AS uses")))
+    unseen = _SMOOTHING * counts.select("token").distinct().count()
+    labels = labelled.groupBy("guess").agg(
+        F.expr("ln(round(sum(1 / length))) AS prior"),
+        F.expr(f"ln({_SMOOTHING}D / (count(*) + {unseen}D)) AS per_unseen_token"),
+    )
+
+    shared = (
+        lookup_join(tokens.where(f"votes < {_SETTLED_VOTES}"), counts, ["token"])
+        .groupBy(*_WORDING, "length", "guess")
+        .agg(F.expr(f"sum(log1p(uses / {_SMOOTHING}D)) AS evidence"))
     )
-    hashing = HashingTF(inputCol="tokens", outputCol="features", numFeatures=_FEATURES, binary=True)
-    vectors = hashing.transform(tokens)
-    training = vectors.withColumn("label", F.array_position(labels, F.col("majority")) - 1)
-    model = NaiveBayes(smoothing=0.01).fit(training.where("label >= 0"))
-    return model.transform(vectors).withColumn("guess", labels[F.col("prediction").cast("int")])
+    # Rounded, so that the order of a sum cannot settle a tie.
+    score = "round(prior + length * per_unseen_token + evidence, 6) AS score"
+    scored = lookup_join(shared, labels, ["guess"]).selectExpr(*_WORDING, "guess", score)
+    guesses = latest_per_key(scored, _WORDING, ["score", "guess"]).drop("score")
+    return lookup_join(wordings, guesses, _WORDING, "left", match_nulls=True)

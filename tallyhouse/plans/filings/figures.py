@@ -101,21 +101,30 @@ def income_statements(facts: DataFrame, entries: DataFrame) -> DataFrame:
     )
 
 
+def read_filing_dates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The index entries, with only what says when and on which form each filing was made."""
+    return read_entries(spark, data_dir, *FILING_KEY, "filed_date", "form_type")
+
+
 def facts_as_known_on(
     spark: SparkSession, data_dir: str, day: date = date(2024, 6, 30)
 ) -> DataFrame:
     """Every reported figure as it was known on a past day."""
-    return known_on(read_facts(spark, data_dir), read_entries(spark, data_dir), day)
+    return known_on(*_read_inputs(spark, data_dir), day)
 
 
 def fact_restatements(spark: SparkSession, data_dir: str) -> DataFrame:
     """The figures that later filings reported with a different value."""
-    return restatements(read_facts(spark, data_dir), read_entries(spark, data_dir))
+    return restatements(*_read_inputs(spark, data_dir))
 
 
 def income_statement_wide(spark: SparkSession, data_dir: str) -> DataFrame:
     """The long-format facts as one income statement per filer and period."""
-    return income_statements(read_facts(spark, data_dir), read_entries(spark, data_dir))
+    return income_statements(*_read_inputs(spark, data_dir))
+
+
+def _read_inputs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    return read_facts(spark, data_dir, *FIGURE, "adsh", "value"), read_filing_dates(spark, data_dir)
 
 
 def _numeric_reports(facts: DataFrame, entries: DataFrame) -> DataFrame:

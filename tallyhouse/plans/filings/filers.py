@@ -9,11 +9,15 @@ from tallyhouse.functions.text import name_key
 from tallyhouse.operators.joins import lookup_join
 from tallyhouse.operators.ranking import latest_per_key
 from tallyhouse.operators.windows import with_running_sum, with_trailing_columns
+from tallyhouse.plans.filings.revenue import FILING_FIELDS
 from tallyhouse.plans.filings.views import FILING_KEY, IS_PERIODIC, read_entries, read_facts
 from tallyhouse.plans.prices.feed import closes, read_feed
 from tallyhouse.session import checkpoint
 from tallyhouse.sources.tables import read_table
 
+# A filer's only link to a company, and so to a ticker, is its name.
+LINKING_NAME = f"{name_key('company_name')} AS name"
+
 
 def reconcile(facts: DataFrame, entries: DataFrame) -> DataFrame:
     """Per filing, its entries and facts, and whether an inner join would lose or multiply them."""
@@ -53,20 +57,24 @@ def name_history(entries: DataFrame) -> DataFrame:
     )
 
 
+def priced_tickers(companies: DataFrame, feed: DataFrame) -> DataFrame:
+    """``(name, ticker)``: the companies' linking names, with their tickers that are in the feed."""
+    tickers = companies.selectExpr(LINKING_NAME, "primary_ticker AS ticker").where("name != ''")
+    return lookup_join(tickers, feed.select("ticker").distinct(), ["ticker"], "semi").distinct()
+
+
 def price_reactions(
     entries: DataFrame, companies: DataFrame, feed: DataFrame, days: int = 7
 ) -> DataFrame:
     """For each annual or quarterly filing, the nearest closes within ``days`` before and after it.
 
-    A filer's only link to a ticker is its name. Each filing asks for the few dates around it, so
-    that prices are found by an equi-join instead of being compared with every filing of a ticker.
+    Each filing asks for the few dates around it, so that prices are found by an equi-join instead
+    of being compared with every filing of a ticker.
     """
-    name = f"{name_key('company_name')} AS name"
-    tickers = companies.selectExpr(name, "primary_ticker AS ticker").where("name != ''")
-    tickers = lookup_join(tickers, feed.select("ticker").distinct(), ["ticker"], "semi")
+    tickers = priced_tickers(companies, feed)
     filings = _last_entry_of_each_filing(entries.where(IS_PERIODIC), "filed_date")
     nearby = (
-        lookup_join(filings.selectExpr("*", name), tickers.distinct(), ["name"])
+        lookup_join(filings.selectExpr("*", LINKING_NAME), tickers, ["name"])
         .selectExpr("*", f"explode(array_remove(sequence(-{days:d}, {days:d}), 0)) AS offset")
         .selectExpr("*", "date_add(filed_date, offset) AS date")
     )
@@ -86,18 +94,20 @@ def price_reactions(
 
 def filing_join_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """The filings that joining facts to entries would lose or multiply, among all the others."""
-    return reconcile(read_facts(spark, data_dir), read_entries(spark, data_dir))
+    entries = read_entries(spark, data_dir, *FILING_KEY, "filed_date")
+    return reconcile(read_facts(spark, data_dir, *FILING_KEY), entries)
 
 
 def filer_name_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each filer's company names over time."""
-    return name_history(read_entries(spark, data_dir))
+    return name_history(read_entries(spark, data_dir, *FILING_FIELDS))
 
 
 def filing_price_reaction(spark: SparkSession, data_dir: str) -> DataFrame:
     """How a company's share price moved across the day of each annual or quarterly filing."""
     companies = read_table(spark, data_dir, "company_metadata")
-    return price_reactions(read_entries(spark, data_dir), companies, read_feed(spark, data_dir))
+    entries = read_entries(spark, data_dir, *FILING_FIELDS)
+    return price_reactions(entries, companies, read_feed(spark, data_dir))
 
 
 def _last_entry_of_each_filing(entries: DataFrame, *required: str) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,7 +11,7 @@ from tallyhouse.functions import dates, variant
 from tallyhouse.functions.literals import identifier, literal
 from tallyhouse.operators.joins import labelled_union
 from tallyhouse.plans.filings.views import ATTRIBUTES, FIELDS, INDEX, read_documents, read_facts
-from tallyhouse.sources.documents import Fields, as_variant, is_unfit, typed, with_field_texts
+from tallyhouse.sources.documents import as_variant, is_unfit, typed, with_field_texts
 from tallyhouse.warehouse.tables import Warehouse
 
 SOURCES = {"index": INDEX, "attributes": ATTRIBUTES}
@@ -47,7 +47,7 @@ def key_profile(documents: DataFrame) -> DataFrame:
     )
 
 
-def cast_failures(documents: DataFrame, fields: Fields) -> DataFrame:
+def cast_failures(documents: DataFrame, fields: Mapping[str, str]) -> DataFrame:
     """``(doc_id, column_name, raw_text)`` for each value that a view silently turns into null.
 
     A document that is not an object fails as a whole, under the column name 'v'.
@@ -118,7 +118,7 @@ def view_cast_failures(
 
 def fact_dimension_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """By which metadata keys the facts are broken down, and so what a segment filter keeps."""
-    return dimension_profile(read_facts(spark, data_dir))
+    return dimension_profile(read_facts(spark, data_dir, "cik", "measure_description", "metadata"))
 
 
 def filing_dates_auto_detect(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,9 +12,9 @@ from pyspark.sql import functions as F
 from tallyhouse.operators.joins import lookup_join
 from tallyhouse.operators.ranking import latest_per_key
 from tallyhouse.operators.windows import with_running_sum
-from tallyhouse.plans.filings.figures import NEWEST_FILING, with_filed_date
-from tallyhouse.plans.filings.revenue import segment_facts
-from tallyhouse.plans.filings.views import IS_PERIODIC, read_entries, read_facts
+from tallyhouse.plans.filings.figures import NEWEST_FILING, read_filing_dates, with_filed_date
+from tallyhouse.plans.filings.revenue import SEGMENT_FACT_FIELDS, segment_facts
+from tallyhouse.plans.filings.views import IS_PERIODIC, read_facts
 from tallyhouse.session import checkpoint
 
 # Calendar months, counted so that consecutive ones differ by 1.
@@ -33,7 +33,8 @@ def sales_series(facts: DataFrame, entries: DataFrame) -> DataFrame:
 
 def read_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sales series of a data folder."""
-    return sales_series(read_facts(spark, data_dir), read_entries(spark, data_dir))
+    facts = read_facts(spark, data_dir, *SEGMENT_FACT_FIELDS)
+    return sales_series(facts, read_filing_dates(spark, data_dir))
 
 
 def fourth_quarters(sales: DataFrame) -> DataFrame:

@@ -360,3 +360,29 @@ WITH {FACTS}
 SELECT doc_id, if(statement IS NULL, 'unlabelled', 'test') AS split, statement
 FROM facts WHERE statement IS NULL OR ends_with(cik, '7')
 """
+
+NESTED_PATH_VIEW = f"""
+WITH {FACTS}
+SELECT doc_id, cik AS filer, json_extract_string(metadata, '$.ProductOrService') AS product,
+    json_extract_string(metadata, '$.Geography') AS geography,
+    json_extract_string(metadata, '$.LegalEntity') AS legal_entity, {_strings("origin")},
+    try_cast(regexp_extract(json_extract_string(document, '$.ORIGIN.page'), '^{_INTEGER}$', 1)
+        AS BIGINT) AS origin_page,
+    json_extract_string(document, '$.FOOTNOTES[0]') AS first_footnote
+FROM typed_facts
+"""
+
+DAILY_PRICE_EARNINGS = f"""
+WITH {FILED_FACTS}, {DAILY_VALUES},
+earnings AS (
+    SELECT DISTINCT primary_ticker AS ticker, period_end_date, filed_date, adsh, cik, amount
+    FROM filed JOIN company_metadata c
+        ON nullif({name_key("filed.company_name")}, '') = {name_key("c.company_name")}
+    WHERE form_type IN ('10-K', '10-Q') AND lower(measure_description) = 'earnings per share'
+      AND covered_qtrs = 4 AND metadata IS NULL AND amount IS NOT NULL
+      AND period_end_date IS NOT NULL)
+SELECT DISTINCT ON (ticker, date) ticker, date, close, cik, period_end_date, filed_date,
+    amount AS earnings_per_share, if(amount > 0, close / amount, NULL) AS price_earnings
+FROM closes JOIN earnings USING (ticker) WHERE filed_date < date
+ORDER BY period_end_date DESC, filed_date DESC, adsh DESC, cik DESC, amount DESC
+"""

@@ -56,12 +56,15 @@ def common_measures(facts: DataFrame, min_share: float = 0.0015) -> DataFrame:
 def harmonise_labels(facts: DataFrame, min_filers: int = 3) -> DataFrame:
     """Map every measure description and product label, as written, to a ``common_label``.
 
-    ``kind`` is 'measure' or 'product', and ``rule`` says what joined the two labels:
+    Labels with one ``common_label`` are one series, so different products never share it. ``kind``
+    is 'measure' or 'product', and ``rule`` says what joined the two labels:
 
     - 'same': the label is its group's most used one.
     - 'spelling': they differ only in case, spacing or punctuation.
     - 'tag': two measures are mostly filed under the same tag, as 'Revenues' and 'Net sales' are.
-    - 'category': a product is a brand name followed by a label that ``min_filers`` filers use.
+
+    ``category`` compares products across companies. It is the longest label that ``min_filers``
+    filers use and that the product's own ends with, such as 'Teas' for 'Acme Teas', or null.
 
     The facts are read once; everything else works on the much smaller table of labels.
     """
@@ -76,64 +79,55 @@ def harmonise_labels(facts: DataFrame, min_filers: int = 3) -> DataFrame:
         .agg(F.expr("count(*) AS facts"))
         .selectExpr("*", spelling)
     )
-    groups = _tag_groups(uses.where("kind = 'measure'")).unionByName(
-        _category_groups(uses.where("kind = 'product'"), min_filers)
-    )
     labels = uses.groupBy("kind", "label", "spelling").agg(F.expr("sum(facts) AS fact_count"))
-    labels = lookup_join(labels, groups, ["kind", "spelling"], "left").selectExpr(
-        "* EXCEPT (family)", "coalesce(family, spelling) AS family"
-    )
-    candidates = labels.selectExpr(
-        "kind",
-        "family",
-        "spelling = family AS is_category",
-        "fact_count AS uses",
-        "label AS common_label",
-        "spelling AS common_spelling",
+    for groups in _tag_groups(uses), _category_groups(uses, min_filers):
+        labels = lookup_join(labels, groups, ["kind", "spelling"], "left")
+    labels = checkpoint(labels.withColumn("family", F.coalesce("family", "spelling")))
+
+    leaders = latest_per_key(labels, ["kind", "family"], ["fact_count", "label"])
+    common = leaders.selectExpr("kind", "family", "struct(label, spelling) AS common")
+    categories = leaders.selectExpr("kind", "family AS ending", "label AS category")
+    rule = """CASE WHEN label = common.label THEN 'same'
+        WHEN spelling = common.spelling THEN 'spelling' ELSE 'tag' END AS rule"""
+    mapped = lookup_join(labels, common, ["kind", "family"])
+    return lookup_join(mapped, categories, ["kind", "ending"], "left").selectExpr(
+        "kind", "label", "common.label AS common_label", rule, "category", "fact_count"
     )
-    leaders = latest_per_key(
-        candidates, ["kind", "family"], ["is_category", "uses", "common_label"]
-    )
-    rule = """CASE WHEN label = common_label THEN 'same'
-        WHEN spelling = common_spelling THEN 'spelling'
-        WHEN kind = 'measure' THEN 'tag' ELSE 'category' END AS rule"""
-    mapped = lookup_join(labels, leaders, ["kind", "family"])
-    return mapped.selectExpr("kind", "label", "common_label", rule, "fact_count")
 
 
 def approx_tag_usage(spark: SparkSession, data_dir: str) -> DataFrame:
     """About how many filers and filings use each reporting tag."""
-    return tag_usage(read_facts(spark, data_dir))
+    return tag_usage(read_facts(spark, data_dir, "cik", "adsh", "tag", "period_end_date"))
 
 
 def frequent_measures(spark: SparkSession, data_dir: str) -> DataFrame:
     """The most common measure descriptions."""
-    return common_measures(read_facts(spark, data_dir))
+    return common_measures(read_facts(spark, data_dir, "measure_description"))
 
 
 def measure_harmonisation(spark: SparkSession, data_dir: str) -> DataFrame:
     """A table that maps filers' own measure and product labels to common ones."""
-    return harmonise_labels(read_facts(spark, data_dir))
+    columns = "cik", "measure_description", "tag", "metadata"
+    return harmonise_labels(read_facts(spark, data_dir, *columns))
 
 
-def _tag_groups(measures: DataFrame) -> DataFrame:
-    """Each spelling's most used tag. The '#' keeps tags apart from spellings."""
+def _tag_groups(uses: DataFrame) -> DataFrame:
+    """Each measure spelling's most used tag. The '#' keeps tags apart from spellings."""
     tagged = (
-        measures.where("context IS NOT NULL")
+        uses.where("kind = 'measure' AND context IS NOT NULL")
         .groupBy("kind", "spelling", F.expr("'#' || context AS family"))
         .agg(F.expr("sum(facts) AS facts"))
     )
     return latest_per_key(tagged, ["kind", "spelling"], ["facts", "family"]).drop("facts")
 
 
-def _category_groups(products: DataFrame, min_filers: int) -> DataFrame:
-    """Each spelling's longest ending, in whole words, that enough filers use as a label."""
-    spellings = products.groupBy("kind", "spelling").agg(
-        F.expr("count(DISTINCT context) AS filers")
-    )
-    categories = spellings.where(f"filers >= {min_filers:d}").selectExpr("spelling AS family")
+def _category_groups(uses: DataFrame, min_filers: int) -> DataFrame:
+    """Each product spelling's longest ending, in whole words, that enough filers use as a label."""
+    products = uses.where("kind = 'product'").groupBy("kind", "spelling")
+    spellings = products.agg(F.expr("count(DISTINCT context) AS filers"))
+    categories = spellings.where(f"filers >= {min_filers:d}").selectExpr("spelling AS ending")
     endings = spellings.selectExpr(
-        "kind", "spelling", "explode(regexp_extract_all(spelling, '(?:^| )(?=(.+))')) AS family"
+        "kind", "spelling", "explode(regexp_extract_all(spelling, '(?:^| )(?=(.+))')) AS ending"
     )
-    known = lookup_join(endings, categories, ["family"]).selectExpr("*", "length(family) AS size")
+    known = lookup_join(endings, categories, ["ending"]).selectExpr("*", "length(ending) AS size")
     return latest_per_key(known, ["kind", "spelling"], ["size"]).drop("size")

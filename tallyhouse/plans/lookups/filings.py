@@ -6,58 +6,62 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions import numbers, variant
-from tallyhouse.plans.filings.figures import with_filed_date
+from tallyhouse.plans.filings.figures import read_filing_dates, with_filed_date
 from tallyhouse.plans.filings.revenue import PRODUCT_KEY
 from tallyhouse.plans.filings.sales import read_sales
 from tallyhouse.plans.filings.views import IS_PERIODIC, read_entries, read_facts
 
+_DELIVERY = ("sender", "received_at")
+
 
 def filer_names(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each filer's names in each fiscal year, which is text even if sent as a number."""
-    return read_entries(spark, data_dir).select("cik", "fiscal_year", "company_name").distinct()
+    columns = "cik", "fiscal_year", "company_name"
+    return read_entries(spark, data_dir, *columns).select(*columns).distinct()
 
 
 def tax_numbers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each filer's readable tax numbers, whether sent as numbers or as digits in a string."""
-    return read_entries(spark, data_dir).select("cik", "ein").dropna().distinct()
+    return read_entries(spark, data_dir, "cik", "ein").select("cik", "ein").dropna().distinct()
 
 
 def acceptance_times(spark: SparkSession, data_dir: str) -> DataFrame:
     """When each entry was accepted, in wall-clock time."""
-    return read_entries(spark, data_dir).select("doc_id", "adsh", "timestamp_accepted")
+    return read_entries(spark, data_dir, "adsh", "timestamp_accepted").drop(*_DELIVERY)
 
 
 def periodic_entries(spark: SparkSession, data_dir: str) -> DataFrame:
     """The entries of annual and quarterly reports."""
-    entries = read_entries(spark, data_dir).where(IS_PERIODIC)
-    return entries.select("doc_id", "cik", "adsh", "form_type", "filed_date")
+    entries = read_entries(spark, data_dir, "cik", "adsh", "form_type", "filed_date")
+    return entries.where(IS_PERIODIC).drop(*_DELIVERY)
 
 
 def entries_per_year(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number of entries of each form type by calendar year of filing."""
     year = F.expr("bigint(year(filed_date)) AS filed_year")
-    entries = read_entries(spark, data_dir)
+    entries = read_entries(spark, data_dir, "filed_date", "form_type")
     return entries.groupBy(year, "form_type").agg(F.expr("count(*) AS entries"))
 
 
 def fact_periods(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each fact's period, and its length in days."""
     days = "datediff(period_end_date, period_start_date) + 1L AS days"
-    return read_facts(spark, data_dir).selectExpr(
-        "doc_id", "period_start_date", "period_end_date", days
-    )
+    period = "period_start_date", "period_end_date"
+    return read_facts(spark, data_dir, *period).selectExpr("doc_id", *period, days)
 
 
 def period_kinds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each fact is a balance, a quarter or a year; null for any other length."""
     kind = "CASE covered_qtrs WHEN 0 THEN 'balance' WHEN 1 THEN 'quarter' WHEN 4 THEN 'year' END"
-    return read_facts(spark, data_dir).selectExpr("doc_id", "covered_qtrs", f"{kind} AS kind")
+    facts = read_facts(spark, data_dir, "covered_qtrs")
+    return facts.selectExpr("doc_id", "covered_qtrs", f"{kind} AS kind")
 
 
 def numeric_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each fact's value as a number, or null where it is words."""
     amount = f"{numbers.to_double('value')} AS amount"
-    return read_facts(spark, data_dir).selectExpr("doc_id", "measure_description", amount)
+    facts = read_facts(spark, data_dir, "measure_description", "value")
+    return facts.selectExpr("doc_id", "measure_description", amount)
 
 
 def positive_values(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -67,30 +71,31 @@ def positive_values(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def company_wide_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The facts that no dimension breaks down. A JSON null is not the same as no metadata."""
-    facts = read_facts(spark, data_dir).where("metadata IS NULL")
-    return facts.select("doc_id", "cik", "measure_description", "value")
+    facts = read_facts(spark, data_dir, "cik", "measure_description", "value", "metadata")
+    return facts.where("metadata IS NULL").drop("metadata", *_DELIVERY)
 
 
 def doubtful_periods(spark: SparkSession, data_dir: str) -> DataFrame:
     """The facts that claim to cover quarters, but lack a start or do not end after it."""
     return (
-        read_facts(spark, data_dir)
+        read_facts(spark, data_dir, "covered_qtrs", "period_start_date", "period_end_date")
         .where(
             "covered_qtrs > 0"
             " AND (period_start_date IS NULL OR period_start_date >= period_end_date)"
         )
-        .select("doc_id", "covered_qtrs", "period_start_date", "period_end_date")
+        .drop(*_DELIVERY)
     )
 
 
 def fact_metadata(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each fact's embedded metadata, parsed and shown as compact JSON; null if it is invalid."""
-    return read_facts(spark, data_dir).selectExpr("doc_id", "to_json(metadata) AS metadata")
+    facts = read_facts(spark, data_dir, "metadata")
+    return facts.selectExpr("doc_id", "to_json(metadata) AS metadata")
 
 
 def fact_dimensions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each fact's product and geography, from inside its metadata."""
-    return read_facts(spark, data_dir).selectExpr(
+    return read_facts(spark, data_dir, "metadata").selectExpr(
         "doc_id",
         f"{variant.text_of('metadata', PRODUCT_KEY)} AS product",
         f"{variant.text_of('metadata', 'Geography')} AS geography",
@@ -100,7 +105,7 @@ def fact_dimensions(spark: SparkSession, data_dir: str) -> DataFrame:
 def metadata_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number of facts that have each metadata key."""
     keys = f"explode({variant.object_keys('metadata')}) AS dimension"
-    dimensions = read_facts(spark, data_dir).selectExpr(keys)
+    dimensions = read_facts(spark, data_dir, "metadata").selectExpr(keys)
     return dimensions.groupBy("dimension").agg(F.expr("count(*) AS facts"))
 
 
@@ -108,7 +113,7 @@ def filer_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each filer's products, and the last period for which each was reported."""
     product = f"trim({variant.text_of('metadata', PRODUCT_KEY)}) AS product"
     return (
-        read_facts(spark, data_dir)
+        read_facts(spark, data_dir, "cik", "period_end_date", "metadata")
         .selectExpr("cik", "period_end_date", product)
         .where("product != ''")
         .groupBy("cik", "product")
@@ -118,7 +123,8 @@ def filer_products(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fact_filing_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each fact that has an index entry, with the date of its filing."""
-    dated = with_filed_date(read_facts(spark, data_dir), read_entries(spark, data_dir))
+    facts = read_facts(spark, data_dir, "cik", "adsh", "period_end_date")
+    dated = with_filed_date(facts, read_filing_dates(spark, data_dir))
     return dated.select("doc_id", "cik", "adsh", "period_end_date", "filed_date")
 
 

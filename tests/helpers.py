@@ -36,6 +36,8 @@ class Clock:
 
 
 def data_dir(size: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        raise RuntimeError("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1")
     return os.path.join(os.environ["TEST_DATA_DIR"], size)
 
 
@@ -71,11 +73,10 @@ def configured(spark: SparkSession, settings: Mapping[str, object]) -> Iterator[
 
 def run_sql(sql: str, folder: str) -> duckdb.DuckDBPyRelation:
     database = duckdb.connect()
-    for table in SCHEMAS:
-        path = Path(folder, f"{table}.parquet")
-        if path.exists():
+    for path in Path(folder).glob("*.parquet"):
+        if path.stem in sql:
             files = path / "*.parquet" if path.is_dir() else path
-            database.execute(f"CREATE VIEW {table} AS FROM read_parquet('{files}')")
+            database.execute(f"CREATE VIEW {path.stem} AS FROM read_parquet('{files}')")
     return database.sql(sql)
 
 

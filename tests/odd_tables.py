@@ -60,7 +60,8 @@ FACT_VALUES = {
     "CIK": CIKS,
     "ADSH": FILINGS + ["no-entry"],
     "MEASURE_DESCRIPTION": ["Net sales"] * 6
-    + ["NET SALES", "Net sales ", "Cost of sales", "Net income", "", None],
+    + ["NET SALES", "Net sales ", "Cost of sales", "Net income", "", None]
+    + ["Earnings per share", "EARNINGS PER SHARE", "Earnings per share "],
     "TAG": ["NetSales", "Other", "", None],
     "UNIT_OF_MEASURE": ["USD", "USD", "USD", None],
     "VALUE": ["100", "120.5", 130, "2.5E2", " 40 ", "+7", ".5", "9."] * 2
@@ -77,6 +78,8 @@ FACT_VALUES = {
     + ['{"ProductOrService":"Tea\\t"}', '{"ProductOrService":7}', '{"ProductOrService":null}']
     + ['{"ProductOrService":""}', '{"ProductOrService":"Jam","Geography":"Île"}', '{"é":1,"Z":2}']
     + ["{}", "null", "[]", '"x"', "", "{broken", '{"ProductOrService":"Jam"} x'],
+    "ORIGIN": [{"tool": "é", "page": 5}, {"page": "07"}, {"Page": 1}, '{"page":3}', [], ABSENT],
+    "FOOTNOTES": [[" a ", "b"], [{"b": 1, "a": 2}], [None], [], '["a"]', {"0": "a"}, ABSENT],
 }
 NOT_OBJECTS = ["[]", "null", '"beat"', "7", "{}", "", "{broken", '{"CIK":"0050000000"} x', '""']
 NOT_OBJECTS += ['[{"CIK":"1"}]', "{'CIK':'1'}", '{"CIK":"1","X":NaN}', '{"CIK":"1"},"x":1']

@@ -1,5 +1,7 @@
 """Sketches against exact answers, and models against held-out data."""
 
+from datetime import datetime
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -10,9 +12,10 @@ from tallyhouse.plans.filings.sales import read_sales
 from tallyhouse.plans.filings.views import read_facts
 from tallyhouse.plans.prices import market
 from tallyhouse.plans.prices import sql as price_sql
-from tallyhouse.plans.prices.history import split_adjusted_prices
+from tallyhouse.plans.prices.feed import CLOSE, FEED, VOLUME
+from tallyhouse.plans.prices.history import adjust_for_splits, split_adjusted_prices
 from tallyhouse.session import checkpoint
-from tests.helpers import assert_matches_sql, assert_rows, data_dir, run_sql
+from tests.helpers import assert_matches_sql, assert_rows, data_dir, frame, run_sql
 
 
 @pytest.fixture(params=["sf0.01", "odd rows"])
@@ -60,10 +63,31 @@ def test_clusters_are_settled_and_beat_three_equal_bands(spark, folder):
     assert distances.min(0).sum() <= banded + 1e-9
 
 
+def test_planted_splits_are_told_from_crashes_and_wrong_prices(spark):
+    draw, rows, planted = np.random.default_rng(1), [], set()
+    days, arrival = np.busday_offset("2024-01-01", np.arange(120)).tolist(), datetime(2025, 1, 1)
+    for ticker in map(str, range(150)):
+        closes = 80 * np.exp(draw.uniform(0.005, 0.025) * draw.standard_t(6, len(days)).cumsum())
+        volumes = draw.lognormal(12, 0.3, len(days))
+        split, crash, wrong = draw.choice(np.arange(5, 115, 10), 3, replace=False)
+        factor = draw.choice([1.5, 2, 2, 3, 10, 1 / 5])
+        closes[split:] /= factor
+        volumes[split:] *= factor
+        closes[crash:] *= draw.uniform(0.3, 0.8)
+        volumes[crash] *= draw.uniform(5, 40)
+        closes[[wrong, draw.choice([0, -1])]] *= draw.choice([0.1, 0.5, 10])
+        planted.add((ticker, days[split], factor))
+        for metric, values in ((CLOSE, closes), (VOLUME, volumes)):
+            rows += [(ticker, day, metric, value, arrival) for day, value in zip(days, values)]
+
+    adjusted = adjust_for_splits(frame(spark, FEED, rows))
+    found = set(map(tuple, adjusted.select("ticker", "date", "split_factor").dropna().collect()))
+    assert len(found & planted) >= 0.95 * max(len(found), len(planted))
+
+
 def test_split_adjustment_removes_every_halving_of_the_supplied_prices(spark):
     adjusted = split_adjusted_prices(spark, data_dir("sf0.1"))
-    splits, lowest = adjusted.selectExpr("collect_set(split_factor)", "min(daily_return)").first()
-    assert splits == [2] and lowest > 0.6
+    assert adjusted.where("daily_return < 0.6").isEmpty()
 
 
 def test_every_long_series_gets_a_positive_forecast(spark, folder):
@@ -108,3 +132,17 @@ def test_the_classifier_copes_with_one_label_or_none(spark, odd_dir, label):
     facts = read_facts(spark, odd_dir).withColumn("statement", only_label)
     predictions = classifier.classify_statements(facts)
     assert_rows(predictions.select("predicted_statement").distinct(), [(label,)])
+
+
+def test_the_classifier_learns_any_number_of_labels(spark):
+    rows = [
+        (200 * copy + n, "7" if copy == 3 else "1", f"s{n}", f"topic{n} part{copy}", None, "USD", 1)
+        for n in range(200)
+        for copy in range(4)
+    ]
+    schema = (
+        "doc_id bigint, cik string, statement string, measure_description string, tag string,"
+        " unit_of_measure string, covered_qtrs bigint"
+    )
+    predictions = classifier.classify_statements(frame(spark, schema, rows))
+    assert predictions.where("statement = predicted_statement").count() == 200

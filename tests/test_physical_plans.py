@@ -5,8 +5,10 @@ from pyspark.sql import functions as F
 
 from tallyhouse.cli import reports
 from tallyhouse.operators.joins import lookup_join, many_to_many_join
-from tallyhouse.operators.skew import HOT_KEY_ROWS_SETTING
+from tallyhouse.operators.skew import HOT_KEY_ROWS_SETTING, find_hot_keys
 from tallyhouse.operators.windows import with_trailing_columns
+from tallyhouse.plans.filings.views import ATTRIBUTES, FIELDS
+from tallyhouse.plans.prices.feed import FEED
 from tests.helpers import configured, data_dir, final_plan
 
 NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": -1}
@@ -31,6 +33,12 @@ def test_revenue_parses_each_document_once_and_runs_no_python(spark):
     assert not any(node in plan for node in ("Python", "Arrow", "Cartesian", "NestedLoop"))
 
 
+def test_a_report_extracts_only_the_fields_that_it_uses(spark):
+    plan = plan_of(spark, "frequent_measures")
+    extracted = [name for name in FIELDS[ATTRIBUTES] if f"StructField({name.upper()}," in plan]
+    assert extracted == ["measure_description"]
+
+
 @pytest.mark.parametrize("name", ["history_lookup", "top_daily_movers"])
 def test_top_rows_are_chosen_before_the_shuffle(spark, name):
     assert "5, Partial" in plan_of(spark, name)
@@ -64,6 +72,23 @@ def test_a_join_shares_out_a_key_that_both_sides_repeat(spark):
     assert sum(sizes) == hot.rows == 90_000 and max(sizes) <= 45_000
 
 
+def test_company_prices_share_out_a_ticker_that_both_tables_repeat(spark, tmp_path):
+    for table, ticker in {"company_metadata": "primary_ticker", FEED: "ticker"}.items():
+        copies = spark.range(0, 300, 1, 1).selectExpr(f"'hot' AS {ticker}")
+        copies.write.parquet(f"{tmp_path}/{table}.parquet")
+    with configured(spark, NO_BROADCAST | {HOT_KEY_ROWS_SETTING: 1000}):
+        pairs = reports()["company_prices"](spark, str(tmp_path))
+        sizes = [size for _, size in pairs.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 90_000 and max(sizes) <= 45_000
+
+
+def test_every_one_of_thousands_of_hot_keys_is_found(spark):
+    rows = spark.range(40_000).selectExpr("if(id < 9000, id % 3000, id) AS key")
+    hot = find_hot_keys(rows, ["key"], limit=2)
+    assert hot.rows == rows.where(hot.contain).where("key < 3000").count() == 9000
+    assert rows.where(hot.contain).count() < 16_000
+
+
 def test_a_window_shares_out_even_identical_rows(spark):
     copies = spark.range(20_000).selectExpr("'hot' AS key", "1 AS value")
     settings = {HOT_KEY_ROWS_SETTING: 1000, "spark.sql.adaptive.coalescePartitions.enabled": False}

@@ -26,6 +26,7 @@ WITH_SQL = sorted(filter(sql_of, REPORTS))
 WITH_HOT_KEY_PATH = [
     "price_performance",
     "volume_change",
+    "company_prices",
     "numbered_deliveries",
     "filer_name_history",
     "fact_restatements",

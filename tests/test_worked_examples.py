@@ -6,7 +6,8 @@ from datetime import date, datetime, timedelta
 from tallyhouse.plans.filings import revenue, views
 from tallyhouse.plans.filings.views import ATTRIBUTES, FIELDS, INDEX
 from tallyhouse.plans.filings.vocabulary import harmonise_labels
-from tallyhouse.plans.lookups.companies import all_companies, company_preview
+from tallyhouse.plans.lookups.companies import all_companies, companies_by_exchange, company_preview
+from tallyhouse.plans.lookups.statements import latest_statements
 from tallyhouse.plans.prices.corrections import merge_prices
 from tallyhouse.plans.prices.feed import CLOSE, VOLUME
 from tallyhouse.plans.prices.history import adjust_for_splits
@@ -88,6 +89,14 @@ def test_one_companys_revenue_is_sorted_with_nulls_last(spark, odd_dir):
     assert keys == sorted(keys) and keys[-1] == (True, "", date.max)
 
 
+def test_sorted_lookups_come_in_order(spark, odd_dir):
+    companies = companies_by_exchange(spark, odd_dir).collect()
+    keys = [[(value is None, value or "") for value in row] for row in companies]
+    assert keys == sorted(keys) and companies[-1].primary_exchange_code is None
+    newest = [(row.start_time, row.seq) for row in latest_statements(spark, odd_dir, 99).collect()]
+    assert newest == sorted(newest, reverse=True) and newest[0][0] > newest[-1][0]
+
+
 def test_previews_are_rows_of_their_tables(spark):
     folder = data_dir("sf0.001")
     entries = set(views.filings_preview(spark, folder).collect())
@@ -100,18 +109,28 @@ def test_splits_are_undone_but_crashes_and_wrong_prices_stay(spark):
     true_prices = [30, 31, 30.5, 32, 33, 32, 34, 35]
     quoted = {
         "split twice": [p * f for p, f in zip(true_prices, [6, 6, 6, 3, 3, 3, 1, 1])],
-        "reverse split": [p / f for p, f in zip(true_prices, [10, 10, 10, 10, 10, 10, 10, 1])],
-        "crash": [100, 101, 68, 67, 69],
-        "wrong prices": [100, 101, 50, 102, 100, 1000, 99, 100],
+        "reverse split": [p / f for p, f in zip(true_prices, [10, 10, 10, 10, 10, 10, 1, 1])],
+        "three for two": [p * f for p, f in zip(true_prices, [1.5] * 4 + [1] * 4)],
+    }
+    unchanged = {
+        "crash": [100, 101, 55.5, 55, 56],
+        "crash with heavy trading": [100, 101, 68, 67, 69],
+        "wrong prices": [100, 101, 50, 102, 100, 1000, 1001, 99, 100],
+        "wrong first price": [1000, 101, 102, 101, 100],
+        "wrong last price": [100, 101, 102, 101, 10.1],
     }
-    rows = [row for ticker, prices in quoted.items() for row in series(ticker, CLOSE, prices)]
+    rows = series("crash with heavy trading", VOLUME, [10, 12, 90, 40, 15])
+    for ticker, prices in (quoted | unchanged).items():
+        rows += series(ticker, CLOSE, prices)
     adjusted = adjust_for_splits(frame(spark, "stock_price_timeseries", rows))
-    expected = quoted | {"split twice": true_prices, "reverse split": true_prices}
+    expected = dict.fromkeys(quoted, true_prices) | unchanged
     assert_rows(
         adjusted.select("ticker", "adjusted_close"),
         [(ticker, float(price)) for ticker, prices in expected.items() for price in prices],
     )
-    assert_rows(adjusted.select("split_factor").dropna(), [(2.0,), (3.0,), (0.1,)])
+    assert_rows(adjusted.select("split_factor").dropna(), [(2.0,), (3.0,), (0.1,), (1.5,)])
+    unconfirmed = [("wrong first price", 10.0), ("wrong last price", 10.0)]
+    assert_rows(adjusted.select("ticker", "unconfirmed_factor").dropna(), unconfirmed)
 
 
 def test_labels_are_harmonised_by_spelling_tag_and_category(spark):
@@ -125,16 +144,16 @@ def test_labels_are_harmonised_by_spelling_tag_and_category(spark):
     rows += [fact(None, None, None, "?"), fact("6", "Other", None, None)]
     labels = harmonise_labels(view(spark, ATTRIBUTES, "CIK MEASURE_DESCRIPTION TAG METADATA", rows))
     expected = [
-        ("measure", "Net sales", "Net sales", "same", 3),
-        ("measure", "NET SALES ", "Net sales", "spelling", 1),
-        ("measure", "Revenues", "Net sales", "tag", 2),
-        ("measure", "Net income", "Net income", "same", 1),
-        ("measure", "Other", "Other", "same", 1),
-        ("product", "Green teas", "Green teas", "same", 3),
-        ("product", " Green-teas\t", "Green teas", "spelling", 1),
-        ("product", "Acme green teas", "Green teas", "category", 2),
-        ("product", "Teas", "Teas", "same", 1),
-        ("product", "?", "?", "same", 1),
+        ("measure", "Net sales", "Net sales", "same", None, 3),
+        ("measure", "NET SALES ", "Net sales", "spelling", None, 1),
+        ("measure", "Revenues", "Net sales", "tag", None, 2),
+        ("measure", "Net income", "Net income", "same", None, 1),
+        ("measure", "Other", "Other", "same", None, 1),
+        ("product", "Green teas", "Green teas", "same", "Green teas", 3),
+        ("product", " Green-teas\t", "Green teas", "spelling", "Green teas", 1),
+        ("product", "Acme green teas", "Acme green teas", "same", "Green teas", 2),
+        ("product", "Teas", "Teas", "same", None, 1),
+        ("product", "?", "?", "same", None, 1),
     ]
     assert_rows(labels, expected)
 
