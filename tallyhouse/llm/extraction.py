@@ -92,7 +92,7 @@ def extract_main_text(pages: DataFrame, model: PageModel | None = None) -> DataF
 
 
 def train_page_model(labelled: DataFrame, max_pages: int = 2000) -> PageModel:
-    """Fit a model to at most ``max_pages`` rows of ``html`` and the ``text`` that it should give."""
+    """Fit a model to up to ``max_pages`` rows of ``html`` and the ``text`` that it should give."""
     examples = labelled.select("html", "text").dropna()
     return fit_pages(bounded_sample(examples, "html", max_pages).collect())
 

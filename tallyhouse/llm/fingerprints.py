@@ -105,7 +105,7 @@ def likeness(left: Column | str, right: Column | str) -> Column:
 
 
 def compare_texts(left: Column | str, right: Column | str) -> Column:
-    """The ``left`` and ``right`` fingerprints, their ``likeness``, and the exact ``common_prefix``."""
+    """Fingerprints ``left`` and ``right``, their ``likeness``, and the exact ``common_prefix``."""
     powers = Powers()
 
     def compare(*texts: str) -> tuple:

@@ -96,7 +96,7 @@ def repeat_as_mixed(documents: DataFrame, mix: DataFrame) -> DataFrame:
 
 
 def _targets(sized: DataFrame, weights: DataFrame, budget: int, max_epochs: int) -> DataFrame:
-    """``(source, source_size, target)``. Words per unit of weight rise until the budget is spent."""
+    """``(source, source_size, target)``: the words per weight rise until the budget is spent."""
     sizes = sized.groupBy("source").agg(F.sum("size").alias("source_size"))
     weights = weights.groupBy("source").agg(F.expr("double(max(weight)) AS weight"))
     sources = checkpoint(

@@ -112,8 +112,8 @@ def _describe_attributes(attributes: dict[str, str | None]) -> list[str]:
     words = {word.lower() for word in _NAME_WORD.findall(names)}
     parts = {_NAMED[word] for word in words if word in _NAMED}
     features = [f"word {word}" for word in sorted(words) if word not in _NAMED]
-    if parts - {"article"}:
-        features += ["named boilerplate", *(f"named {part}" for part in sorted(parts - {"article"}))]
+    if others := sorted(parts - {"article"}):
+        features += ["named boilerplate", *(f"named {part}" for part in others)]
     elif parts:
         features.append("named article")
     if "hidden" in attributes or _HIDING_STYLE.search(attributes.get("style") or ""):

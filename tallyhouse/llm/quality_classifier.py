@@ -139,13 +139,14 @@ def _boosted_paths(
                 growing += children
                 yield from (tuple(sorted(child)) for child in children)
             else:
-                log_odds += inside * _SHRINKAGE * residuals[rows].sum() / (curvature[rows].sum() + 1)
+                newton_step = residuals[rows].sum() / (curvature[rows].sum() + 1)
+                log_odds += inside * _SHRINKAGE * newton_step
 
 
 def _best_split(
     features: Features, orders: Features, residuals: np.ndarray, rows: np.ndarray
 ) -> Condition | None:
-    """The lower side of the cut that most reduces the squared residuals of ``rows``, if any does."""
+    """The lower side of the cut that most reduces the squared residuals of ``rows``, if any."""
     if (size := np.count_nonzero(rows)) < 2 * _MIN_LEAF:
         return None
     below = np.arange(1, size)

@@ -60,7 +60,8 @@ def group_near_duplicates(
     """
     fingerprint = per_text(partial(simhash, shingle_words=shingle_words), "bigint", "text")
     texts = spread(documents.select("doc_id", "text"), "doc_id")
-    return group_fingerprints(texts.select("doc_id", fingerprint.alias("fingerprint")), max_distance)
+    fingerprinted = texts.select("doc_id", fingerprint.alias("fingerprint"))
+    return group_fingerprints(fingerprinted, max_distance)
 
 
 def group_fingerprints(
@@ -96,9 +97,10 @@ def drop_near_duplicates(
     groups = group_near_duplicates(documents, shingle_words, max_distance)
     # An array is never null, so the join matches null ids and the window reuses its shuffle.
     firsts = groups.where("doc_id <=> component_id").selectExpr("array(doc_id) AS id")
-    rows = documents.selectExpr("array(doc_id) AS id", "struct(*) AS row").join(firsts, "id", "semi")
+    rows = documents.selectExpr("array(doc_id) AS id", "struct(*) AS row")
     place = F.row_number().over(Window.partitionBy("id").orderBy("row.text"))
-    return rows.withColumn("place", place).where("place = 1").select("row.*")
+    placed = rows.join(firsts, "id", "semi").withColumn("place", place)
+    return placed.where("place = 1").select("row.*")
 
 
 def _cells(fingerprints: DataFrame, max_distance: int, cell_size: int) -> DataFrame:

@@ -29,7 +29,8 @@ def labelled_pages(count: int, seed: int = 0) -> list[tuple[str, str]]:
 class _Writer(Prose):
     def page(self) -> tuple[str, str]:
         # How often this site uses the proper elements, and how much it puts around an article.
-        self.tidiness, self.clutter = self.choice([0, 0.5, 1, 1]), self.choice([0, 0.5, 1, 1, 1, 1.5])
+        self.tidiness = self.choice([0, 0.5, 1, 1])
+        self.clutter = self.choice([0, 0.5, 1, 1, 1, 1.5])
         self.lines, is_marked = [], self.tidiness or self.chance(0.7)
         body = self.article(is_marked) if self.chance(0.98) else ""
         # Text in an element without any name can only be told from an article that has one.
@@ -63,7 +64,8 @@ class _Writer(Prose):
                 tag = self.choice(["ul", "ol"])
                 return f"<{tag}>{''.join(self.line('li', 1) for _ in several)}</{tag}>"
             case 1:
-                rows = "".join(f"<tr>{self.line('th', 1)}{self.line('td', 1)}</tr>" for _ in several)
+                cells = (self.line("th", 1) + self.line("td", 1) for _ in several)
+                rows = "".join(map("<tr>{}</tr>".format, cells))
                 return f"<table>{self.choice([rows, f'<tbody>{rows}</tbody>'])}</table>"
             case 2:
                 tag = self.choice(["blockquote", "section", "div"])
@@ -87,11 +89,13 @@ class _Writer(Prose):
         return f"<{tag}><a href=x>{escape(text[:linked])}</a>{escape(text[linked:])}</{tag}>"
 
     def extras(self, parts: list[str], probability: float = 0.3) -> str:
-        return "".join(self.extra(part) for part in parts if self.chance(probability * self.clutter))
+        present = (part for part in parts if self.chance(probability * self.clutter))
+        return "".join(map(self.extra, present))
 
     def extra(self, part: str) -> str:
         """A part of the page that is not the article."""
-        links = [f"<a href=x>{self.words(self.randint(1, 4))}</a>" for _ in range(self.randint(2, 6))]
+        labels = (self.words(self.randint(1, 4)) for _ in range(self.randint(2, 6)))
+        links = [f"<a href=x>{label}</a>" for label in labels]
         menu = self.choice([" | ".join(links), f"<ul><li>{'<li>'.join(links)}</ul>"])
         heading = self.choice(["", f"<h2>{self.words(2)}</h2>", f"<h3>{self.words(2)}</h3>"])
         if self.chance(0.04):

@@ -36,7 +36,8 @@ class Prose(Random):
 
     def words(self, count: int) -> str:
         """Lower-case words with an occasional comma."""
-        words = (self.choice(_SHORT_WORDS) if self.chance(0.3) else self.word() for _ in range(count))
+        are_short = (self.chance(0.3) for _ in range(count))
+        words = (self.choice(_SHORT_WORDS) if is_short else self.word() for is_short in are_short)
         return " ".join(word + "," * self.chance(0.07) for word in words).rstrip(",")
 
     def sentences(self, count: int) -> str:
