@@ -12,7 +12,7 @@ from __future__ import annotations
 from bisect import bisect_right
 from collections.abc import Iterator, Mapping, Sequence
 from functools import partial
-from itertools import accumulate, islice
+from itertools import accumulate, chain, islice
 from typing import NamedTuple
 
 import numpy as np
@@ -56,6 +56,20 @@ class Phase(NamedTuple):
         """How many rounds the first ``tokens`` tokens of ``queue`` last for."""
         return bisect_right(range(1, self.windows + 1), tokens, key=partial(self.sent_by, queue))
 
+    def turns(self, queue: int, tokens: int) -> Iterator[tuple[int, int, int]]:
+        """The turns of ``queue`` after its first ``tokens`` tokens.
+
+        Each is a window, the place in it where the turn ends, and what the queue has sent by then.
+        """
+        rounds = self.rounds_within(queue, tokens)
+        whole, before = self.edges[-1], self.before[queue]
+        ahead, through = (self.size * edge for edge in self.edges[queue : queue + 2])
+        filled = rounds * through // whole
+        for rounds in range(rounds + 1, self.windows + 1):
+            earlier, filled = filled, rounds * through // whole
+            sent = before + filled - rounds * ahead // whole
+            yield self.first_window + rounds - 1, filled - earlier, sent
+
 
 def pack_documents(
     documents: DataFrame,
@@ -160,7 +174,7 @@ def _last_round(left: Sequence[int], shares: Sequence[int], length: int) -> list
 def _queues(
     encoded: DataFrame, weights: Mapping[str | None, float] | None, length: int
 ) -> tuple[list[str | None], list[int], list[int]]:
-    """The sources of queues 1, 2, ..., and the tokens and weight of each queue from the common 0."""
+    """The sources of queues 1, 2, ..., and the tokens and weights of all, from the common 0 on."""
     sizes = encoded.groupBy(F.expr("string(source) AS source"))
     sizes = checkpoint(sizes.agg(F.sum("doc_tokens").alias("tokens")))
     total = sizes.agg(F.sum("tokens")).first()[0] or 0
@@ -185,13 +199,10 @@ def _places(phases: Sequence[Phase], queue: int, first: int, tokens: int) -> Ite
     at, end = first, first + tokens
     opening = bisect_right(phases, at, key=lambda phase: phase.before[queue]) - 1
     for phase in islice(phases, opening, None):
-        for done in range(phase.rounds_within(queue, at), phase.windows):
-            stop = min(phase.sent_by(queue, done + 1), end)
-            if stop > at:
-                slot = phase.sent_ahead_of(queue, done + 1) - phase.sent_ahead_of(queue, done)
-                offset = slot + at - phase.sent_by(queue, done)
-                yield at - first, stop - at, phase.first_window + done, offset
-            if (at := stop) == end:
+        for window, turn_end, sent in phase.turns(queue, at):
+            if sent > at:
+                yield at - first, min(sent, end) - at, window, turn_end - (sent - at)
+            if (at := sent) >= end:
                 return
 
 
@@ -200,20 +211,20 @@ def _cut(
 ) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for rows in portions(batch["doc_tokens"].to_numpy(), _TOKENS_AT_ONCE):
-            documents = batch[rows]
-            spans = (documents[name].to_pylist() for name in ("queue", "queue_offset", "doc_tokens"))
-            owner, *numbers = np.array(
-                [
-                    (row, *place)
-                    for row, span in enumerate(zip(*spans))
-                    for place in _places(phases, *span)
-                ]
-            ).T
-            pieces = documents.select(_CARRIED).take(owner)
-            for name, values in zip(_NUMBERS, numbers):
-                pieces = pieces.append_column(name, pa.array(values))
-            # The pieces follow one another in the documents' ids, so only their bounds are new.
-            ids = np.frombuffer(b"".join(documents["ids"].to_pylist()), dtype).astype("<u4")
-            bounds = np.append(0, np.cumsum(pieces["length"]) * ids.itemsize).astype(np.int32)
-            buffers = [None, pa.py_buffer(bounds), pa.py_buffer(ids)]
-            yield pieces.append_column("ids", pa.Array.from_buffers(pa.binary(), len(owner), buffers))
+            yield _pieces(phases, dtype, batch[rows])
+
+
+def _pieces(phases: Sequence[Phase], dtype: np.dtype, documents: pa.RecordBatch) -> pa.RecordBatch:
+    spans = (documents[name].to_pylist() for name in ("queue", "queue_offset", "doc_tokens"))
+    places = chain.from_iterable(map(partial(_places, phases), *spans))
+    table = np.fromiter(chain.from_iterable(places), np.int64).reshape(-1, len(_NUMBERS))
+    numbers = dict(zip(_NUMBERS, table.T))
+    owners = np.cumsum(numbers["start"] == 0) - 1
+    carried = {name: documents[name].take(owners) for name in _CARRIED}
+
+    # The pieces follow one another in the documents' ids, so only their bounds are new.
+    ids = np.frombuffer(b"".join(documents["ids"].to_pylist()), dtype).astype("<u4")
+    bounds = np.append(0, np.cumsum(numbers["length"]) * ids.itemsize).astype(np.int32)
+    buffers = [None, pa.py_buffer(bounds), pa.py_buffer(ids)]
+    own_ids = pa.Array.from_buffers(pa.binary(), len(owners), buffers)
+    return pa.record_batch(carried | numbers | {"ids": own_ids})

@@ -2,24 +2,28 @@
 
 from __future__ import annotations
 
+import json
 import os
 import re
 from collections.abc import Iterator
-from functools import reduce
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column
 from tokenizers import Tokenizer
-from tokenizers.pre_tokenizers import ByteLevel
 
 from tallyhouse.llm.batches import over_arrays
 
-_PUNCTUATION = ".,;:!?"
-# Latin, Greek and Cyrillic end here. All recent Unicode versions agree on their letters.
-_SETTLED_LETTERS = "\u0530"
+# What a byte-level tokenizer surely takes as one word: Latin or Cyrillic letters, digits, signs
+# that start no contraction or added token, or a line feed.
+_ONE_WORD = r"^(?: ?(?:[A-Za-zÀ-ÖØ-öø-ɏЀ-џ]+|[0-9]+|[!-&(-/:;=?@\[-`{-~]+)|\n)$"
+_LONGEST_WORD = 32
 # The more text is seen together, the smaller the share of its words that are distinct.
-_BYTES_AT_ONCE = 16 << 20
+_BYTES_AT_ONCE = 12 << 20
+# Passes over arrays are several times faster on stretches that fit the processor's cache.
+_CACHED_BYTES, _CACHED_WORDS = 1 << 17, 1 << 14
 
 
 def tokenizer_file(name: str) -> str:
@@ -32,9 +36,10 @@ def tokenizer_file(name: str) -> str:
 class Encoder:
     """Turns texts into their ids and a closing ``end_id``, as the bytes of a ``dtype`` array.
 
-    The file is read where the job is submitted, and travels with the tasks. A plain byte-level
-    tokenizer never joins a word to the space or punctuation after it, so each distinct word is
-    encoded only once, which is many times faster. Other tokenizers are given whole texts.
+    The ids are those that the tokenizer itself gives. The file is read where the job is submitted,
+    and travels with the tasks. Plain byte-level BPE never joins a word to what follows it, so each
+    distinct word is encoded only once, and the ordinary ones side by side, which is over ten times
+    as fast. Other tokenizers are given whole texts.
     """
 
     def __init__(self, path: str, end_id: int) -> None:
@@ -44,71 +49,132 @@ class Encoder:
         greatest = max(end_id, *self._tokenizer.get_vocab().values())
         self.dtype = np.dtype("<u2" if greatest < 2**16 else "<u4")
         self._end = end_id.to_bytes(self.dtype.itemsize, "little")
-        self._by_word = _keeps_words_apart(self._tokenizer)
+        settings = json.loads(self._tokenizer.to_str())
+        self._merges = _Merges(settings["model"]) if _is_plain_byte_level(settings) else None
 
     def ids(self, text: Column | str) -> Column:
         """The ids of each text."""
         return over_arrays(self, "binary", text, bytes_at_once=_BYTES_AT_ONCE)
 
     def __call__(self, texts: pa.Array) -> pa.Array:
-        if self._by_word:
-            words, first_words = _cut_into_words(texts)
-            encoded, uses = self._encode_words(words.dictionary.to_pylist()), words.indices
+        if self._merges:
+            words, bounds = _cut_into_words(texts.cast(pa.string()))
+            ids = self._encode_words(words.dictionary).take(words.indices)
         else:
-            first_words = np.arange(len(texts) + 1)
-            encoded, uses = map(self._encode, texts.to_pylist()), first_words[:-1]
-        ids = pa.array(encoded, pa.list_(pa.from_numpy_dtype(self.dtype))).take(uses)
-        per_text = np.split(ids.values.to_numpy(), ids.offsets.to_numpy()[first_words[1:-1]])
+            ids, bounds = self._encode(texts), np.arange(len(texts) + 1)
+        per_text = np.split(ids.values.to_numpy(), ids.offsets.to_numpy()[bounds[1:-1]])
         return pa.array([own.tobytes() + self._end for own in per_text], pa.binary())
 
-    def _encode(self, text: str) -> list[int]:
-        return self._tokenizer.encode(text, add_special_tokens=False).ids
-
-    def _encode_words(self, words: list[str]) -> Iterator[list[int]]:
-        """A word of letters alone needs no splitting, so it goes straight to the model."""
-        unprintable = [byte for byte in range(256) if chr(byte) == " " or not chr(byte).isprintable()]
-        stand_ins = {byte: 256 + rank for rank, byte in enumerate(unprintable)}
-        tokenize = self._tokenizer.model.tokenize
-        for word in words:
-            if word.removeprefix(" ").isalpha() and (word.isascii() or max(word) < _SETTLED_LETTERS):
-                spelled = word.encode().decode("latin-1").translate(stand_ins)
-                yield [token.id for token in tokenize(spelled)]
-            else:
-                yield self._encode(word)
-
-
-def _keeps_words_apart(tokenizer: Tokenizer) -> bool:
-    splitter = tokenizer.pre_tokenizer
+    def _encode(self, texts: pa.Array) -> pa.ListArray:
+        ids = [self._tokenizer.encode(t, add_special_tokens=False).ids for t in texts.to_pylist()]
+        return pa.array(ids, pa.list_(pa.from_numpy_dtype(self.dtype)))
+
+    def _encode_words(self, words: pa.Array) -> pa.ListArray:
+        data, bounds = _bytes_of(words)
+        starts, lengths = bounds[:-1], np.diff(bounds)
+        is_word = np.array(pc.match_substring_regex(words, _ONE_WORD))
+        is_ordinary = is_word & (lengths <= _LONGEST_WORD)
+        ordinary, others = np.flatnonzero(is_ordinary), np.flatnonzero(~is_ordinary)
+        order, parts = [others], [self._encode(words.take(others))]
+        for first in range(0, len(ordinary), _CACHED_WORDS):
+            some = ordinary[first : first + _CACHED_WORDS]
+            for rows, ids in self._merges.apply(data, starts[some], lengths[some]):
+                order.append(some[rows])
+                offsets = np.arange(len(ids) + 1) * ids.shape[1]
+                parts.append(pa.ListArray.from_arrays(offsets, ids.ravel().astype(self.dtype)))
+        return pa.concat_arrays(parts).take(np.argsort(np.concatenate(order)))
+
+
+class _Merges:
+    """A byte-level BPE model's merges, as arrays."""
+
+    def __init__(self, model: dict) -> None:
+        ids = model["vocab"]
+        # In the vocabulary, invisible bytes are written as the characters from U+0100 on.
+        invisible = [byte for byte in range(256) if chr(byte) == " " or not chr(byte).isprintable()]
+        codes = (256 + invisible.index(byte) if byte in invisible else byte for byte in range(256))
+        self._byte_ids = np.array([ids[chr(code)] for code in codes])
+        self._pairs = pd.Index([ids[left] << 32 | ids[right] for left, right in model["merges"]])
+        self._joined = np.array([ids[left + right] for left, right in model["merges"]])
+
+    def apply(
+        self, data: np.ndarray, starts: np.ndarray, lengths: np.ndarray
+    ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Encode words; yield the numbers of those that end up equally long, and their ids.
+
+        Words of one length form a matrix. Each joins its best-ranked pair, the leftmost on a tie,
+        and so moves on to the matrix of the next length, or else is finished.
+        """
+        rows, ids = np.empty(0, int), np.empty((0, lengths.max()), int)
+        for length in range(lengths.max(), 0, -1):
+            columns, entering = np.arange(length), np.flatnonzero(lengths == length)
+            rows = np.append(rows, entering)
+            ids = np.vstack([ids, self._byte_ids[data[starts[entering, None] + columns]]])
+            if length == 1:
+                break
+            ranks = self._pairs.get_indexer((ids[:, :-1] << 32 | ids[:, 1:]).ravel())
+            ranks = ranks.reshape(-1, length - 1)
+            # A pair that never merges ranks -1, which is last when read as unsigned.
+            at = ranks.view(np.uint64).argmin(axis=1)
+            best = ranks[np.arange(len(at)), at]
+            yield rows[best < 0], ids[best < 0]
+            rows, ids, at, best = (values[best >= 0] for values in (rows, ids, at, best))
+            ids[np.arange(len(at)), at + 1] = self._joined[best]
+            ids = ids[columns != at[:, None]].reshape(-1, length - 1)
+        yield rows, ids
+
+
+def _is_plain_byte_level(settings: dict) -> bool:
+    model, splitter = settings["model"], settings["pre_tokenizer"] or {}
+    extras = ("dropout", "continuing_subword_prefix", "end_of_word_suffix", "ignore_merges")
     return (
-        tokenizer.normalizer is None
-        and isinstance(splitter, ByteLevel)
-        and splitter.use_regex
-        and not splitter.add_prefix_space
+        (model["type"], splitter.get("type"), settings["normalizer"]) == ("BPE", "ByteLevel", None)
+        and splitter["use_regex"]
+        and not splitter["add_prefix_space"]
+        and not any(map(model.get, extras))
+        and sum(len(token) == 1 for token in model["vocab"]) == 256
         and all(
-            re.fullmatch(r"<[\w|/]+>", token.content) and not token.rstrip
-            for token in tokenizer.get_added_tokens_decoder().values()
+            re.fullmatch(r"<[\w|/]+>", token["content"]) and not token["rstrip"]
+            for token in settings["added_tokens"]
         )
     )
 
 
-def _cut_into_words(texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
-    """The texts in pieces that no token spans, and the number of pieces before each text's bounds."""
-    _, bounds, content = (texts := texts.cast(pa.string())).buffers()
+def _bytes_of(texts: pa.StringArray) -> tuple[np.ndarray, np.ndarray]:
+    """The texts' UTF-8 bytes end to end, and the bounds between them."""
+    _, bounds, content = texts.buffers()
     bounds = np.frombuffer(bounds, np.int32, len(texts) + 1, 4 * texts.offset)
-    data = np.frombuffer(content or b"", np.uint8)[bounds[0] : bounds[-1]]
+    return np.frombuffer(content or b"", np.uint8)[bounds[0] : bounds[-1]], bounds - bounds[0]
 
-    # ASCII letters, and the last bytes of those of Latin-1, among which lie two signs.
-    letter = (data | 0x20) - np.uint8(ord("a")) < 26
-    letter[1:] |= (data[:-1] == 0xC3) & (data[1:] | 0x20 != 0xB7)
-    ends_word = reduce(np.logical_or, (data == mark for mark in f" \n{_PUNCTUATION}".encode()))
+
+def _cut_into_words(texts: pa.StringArray) -> tuple[pa.DictionaryArray, np.ndarray]:
+    """The texts in pieces that no token spans, and how many pieces precede each bound."""
+    data, bounds = _bytes_of(texts)
     is_cut = np.zeros(len(data) + 1, bool)
-    is_cut[1:-1] = letter[:-1] & ends_word[1:]
-    # After any visible ASCII character, a space starts a word, and a lone line feed stands alone.
-    visible = data - np.uint8(ord("!")) <= ord("~") - ord("!")
-    is_cut[1:-1] |= visible[:-1] & (data[1:] == ord(" "))
-    is_cut[2:-1] |= visible[:-2] & (data[1:-1] == ord("\n")) & visible[2:]
-    is_cut[bounds - bounds[0]] = True
-
-    cuts = np.flatnonzero(is_cut).astype(np.int32) + bounds[0]
-    words = pa.Array.from_buffers(pa.string(), len(cuts) - 1, [None, pa.py_buffer(cuts), content])
+    for first in range(2, len(data), _CACHED_BYTES):
+        stretch = data[first - 2 : first + _CACHED_BYTES]
+        is_cut[first : first + len(stretch) - 2] = _starts_word(stretch)
+    is_cut[bounds] = True
+    cuts = np.flatnonzero(is_cut).astype(np.int32)
+    words = pa.StringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(data))
     return words.dictionary_encode(), np.searchsorted(cuts, bounds)
+
+
+def _starts_word(data: np.ndarray) -> np.ndarray:
+    """For each byte from the third on, whether a word surely ends just before it."""
+    earlier, previous, own = data[:-2], data[1:-1], data[2:]
+    # A letter is one of ASCII or of Latin-1, where × and ÷ lie among them.
+    lowered = previous | 0x20
+    after_letter = _within(lowered, "a", "z") | (earlier == 0xC3) & (lowered != 0xB7)
+    is_space = (own == ord(" ")) | (own == ord("\n"))
+    is_sign = _within(own, "!", ".") | _within(own, ":", ";") | (own == ord("?"))
+    after_one_line_feed = _within(earlier, "!", "~") & (previous == ord("\n"))
+    return (
+        after_letter & (is_space | is_sign)
+        | _within(previous, "!", "~") & is_space
+        | after_one_line_feed & (_within(own, "!", "~") | (own == 0xC3))
+    )
+
+
+def _within(data: np.ndarray, first: str, last: str) -> np.ndarray:
+    return (data >= ord(first)) & (data <= ord(last))
