@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.batches import over_texts
-from tallyhouse.llm.starter.spans import TITLES, labelled_spans
+from tallyhouse.llm.starter.spans import HALLMARKS, labelled_spans
 from tallyhouse.llm.tagger import Span, Tagger
 from tallyhouse.llm.training import bounded_sample
 from tallyhouse.session import spread
@@ -64,7 +64,7 @@ def redact_personal_data(documents: DataFrame, tagger: Tagger | None = None) ->
 
 
 def train_tagger(labelled: DataFrame, max_texts: int = 10_000, steps: int = 700) -> Tagger:
-    """Fit a tagger to at most ``max_texts`` rows of ``text`` and ``(kind, start, end)`` ``spans``."""
+    """Fit a tagger to up to ``max_texts`` rows of ``text`` and ``(kind, start, end)`` ``spans``."""
     spans = "transform(spans, span -> struct(span.kind, span.start, span.end)) AS spans"
     rows = labelled.selectExpr("text", spans).dropna()
     examples = bounded_sample(rows, "text", max_texts).collect()
@@ -78,9 +78,7 @@ def starter_tagger() -> Tagger:
     """A tagger for common Western formats, trained on first use on generated text."""
     examples = labelled_spans(6000)
     kinds = sorted({span.kind for _, spans in examples for span in spans})
-    # So small a network takes some short words at the end of a sentence for titles.
-    titled = f"(?:{'|'.join(map(re.escape, TITLES))}) "
-    return Tagger(kinds, {"name": titled}).fit(examples)
+    return Tagger(kinds, HALLMARKS).fit(examples)
 
 
 def pattern_spans(text: str) -> Iterator[Span]:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import string
 
 from tallyhouse.llm.starter.prose import Prose
@@ -27,12 +28,20 @@ _HARMLESS_NUMBERS = (
     "|[#]|## ## ##|####-##-## ##:##:##|#, #, ##"
 ).split("|")
 
-TITLES = ("Mr.", "Mrs.", "Ms.", "Dr.", "Prof.", "Mr", "Mrs")
+_TITLES = ("Mr.", "Mrs.", "Ms.", "Dr.", "Prof.", "Mr", "Mrs")
 _STREETS = ("Street", "Avenue", "Road")
 _ENDINGS = ("com", "org", "net", "de", "fr", "co.uk")
 # Ways to write the "@" and the dots of an e-mail address.
 _SEPARATORS = (("@", "."), ("@", "."), (" [at] ", " [dot] "), ("(at)", "."), ("[at]", "[dot]"))
 
+# What every value of a kind holds. Checking for it keeps a small network off plain words.
+HALLMARKS = {
+    "email": r"@|[(\[]at[)\]]",
+    "name": f"^(?:{'|'.join(map(re.escape, _TITLES))}) ",
+    "address": r"^\d+ ",
+    **dict.fromkeys(["ip", "card", "phone", "id"], r"\d"),
+}
+
 
 def labelled_spans(count: int, seed: int = 0) -> list[tuple[str, list[Span]]]:
     """``count`` short texts, each with its spans."""
@@ -58,7 +67,8 @@ class _Writer(Prose):
         return text.rstrip(), spans
 
     def personal(self) -> tuple[str, str]:
-        match kind := self.choice(["email", "ip", "card", "phone", "phone", "id", "name", "address"]):
+        kind = self.choice(["email", "ip", "card", "phone", "phone", "id", "name", "address"])
+        match kind:
             case "email":
                 at, dot = self.choice(_SEPARATORS)
                 mailbox = self.choice(["", ".", "_"]).join(self.labels())
@@ -70,7 +80,7 @@ class _Writer(Prose):
                 return kind, ".".join(str(self.randrange(self.choice([12, 256]))) for _ in range(4))
             case "name":
                 names = (self.name() for _ in range(self.choice([1, 2, 2])))
-                return kind, " ".join([self.choice(TITLES), *names])
+                return kind, " ".join([self.choice(_TITLES), *names])
             case "address":
                 number = self.digits("#" * self.randint(1, 4))
                 return kind, f"{number} {self.name()} {self.choice(_STREETS)}"
@@ -90,7 +100,8 @@ class _Writer(Prose):
             case 3:
                 return " ".join([self.name() + self.choice(["", ".", ","])] * self.randint(2, 8))
             case 4:
-                junk = self.choice([" | ", "-", "/", self.choice("!#$%&*") * self.randint(1, 3) + " "])
+                signs = self.choice("!#$%&*") * self.randint(1, 3)
+                junk = self.choice([" | ", "-", "/", f"{signs} "])
                 return junk.join(self.choice([words, words.upper()]).split())
             case 5:
                 setting = f'{self.word()} = "{self.getrandbits(self.choice([32, 64, 160])):x}"'
@@ -106,11 +117,11 @@ class _Writer(Prose):
 
     def near_title(self) -> str:
         """A short word that is no title, though it may differ from one by a single letter."""
-        letters = list(self.choice(TITLES).rstrip("."))
+        letters = list(self.choice(_TITLES).rstrip("."))
         for at in self.sample(range(len(letters) + 1), self.choice([1, 1, 2, 3])):
             letters[at : at + 1] = self.choice([*string.ascii_lowercase, *"aeiouéü", "", "", ""])
         word = "".join(letters).capitalize()
-        return self.name() if f"{word}." in (*TITLES, ".") else word
+        return self.name() if f"{word}." in (*_TITLES, ".") else word
 
     def labels(self) -> list[str]:
         """The parts of a mailbox or a host name."""

@@ -48,7 +48,7 @@ class Step(NamedTuple):
 class Tagger:
     """Finds spans of the given ``kinds``, once it has been fitted.
 
-    A span is reported only if it starts with its kind's pattern in ``checks``, if there is one.
+    A span is reported only if its kind's pattern in ``checks``, if there is one, is found in it.
     """
 
     def __init__(
@@ -118,7 +118,7 @@ class Tagger:
                 at = np.searchsorted(origins, start, side="right") - 1
                 kind, origin = self.kinds[tags[start] - 1], origins[at]
                 span = Span(kind, int(start - origin), int(end - origin))
-                if re.match(self.checks.get(kind, ""), texts[at][span.start : span.end]):
+                if re.search(self.checks.get(kind, ""), texts[at][span.start : span.end]):
                     spans[at].append(span)
         return spans
 
