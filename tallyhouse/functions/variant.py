@@ -21,13 +21,11 @@ def parse_json(text: str) -> str:
     """The variant that the whole of ``text`` spells, or NULL if it is not valid JSON.
 
     Spark's own parser stops after the first value, so it accepts ``"A"]`` and ``{} oops``, which
-    is just what shifted CSV fields look like. Here the text is parsed as the first element of an
-    array whose second is an unguessable mark, and counts only if the mark is found in its place.
+    is just what shifted CSV fields look like. So the text is skimmed as the first member of an
+    object whose second is an unguessable mark, and counts only if the mark is found in its place.
     """
-    marked = f"""try_parse_json(concat('[', {text}, ',"{END_MARK}"]'))"""
-    complete = f"try_variant_get(parsed, '$[1]', 'string') = '{END_MARK}'"
-    value = f"if({complete}, try_variant_get(parsed, '$[0]'), NULL)"
-    return f"transform(array({marked}), parsed -> {value})[0]"
+    keys = f"""json_object_keys(concat('{{"":', {text}, ',"{END_MARK}":0}}'))"""
+    return f"if(get({keys}, 1) = '{END_MARK}', try_parse_json({text}), NULL)"
 
 
 def pick_members(text: str, keys: Sequence[str]) -> str:

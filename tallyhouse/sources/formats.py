@@ -162,18 +162,24 @@ class CsvFormat:
         options |= {"escape": self.quote, "columnNameOfCorruptRecord": "ragged"}
         settings = ", ".join(literal(part) for option in options.items() for part in option)
         schema = ", ".join(f"{name} string" for name in [*names, "ragged"])
-        marks = filter(None, [self.escape, "\r", "\0", "\ufeff", " " * self.trim_space])
-        unusual = " OR ".join(f"contains(_record, {literal(mark)})" for mark in marks)
-        parsed = f"from_csv(if({unusual}, NULL, _record), '{schema}', map({settings}))"
+        parsed = f"from_csv(if({self._is_unusual()}, NULL, _record), '{schema}', map({settings}))"
         ordinary = ", ".join(f"coalesce(_parsed.{name}, '')" for name in names)
         fields = f"""if(_parsed IS NOT NULL AND _parsed.ragged IS NULL,
             array({ordinary}), {self._split_by_pattern('_record')})"""
-        return (
-            # Filters are not pushed through a generator, so they cannot each split the text again.
-            records.selectExpr("*", f"explode(array({parsed})) AS _parsed")
-            .selectExpr("*", f"{fields} AS _fields")
-            .drop("_parsed")
-        )
+        records = records.selectExpr("*", f"{_once(parsed)} AS _parsed")
+        return records.selectExpr("* EXCEPT (_parsed)", f"{_once(fields)} AS _fields")
+
+    def _is_unusual(self) -> str:
+        """Whether Spark's CSV parser might read ``_record`` differently."""
+        marks = filter(None, ["\r", "\0", "\ufeff", " " * self.trim_space])
+        signs = [f"contains(_record, {literal(mark)})" for mark in marks]
+        if self.escape:
+            quote, escape, delimiter = map(re.escape, (self.quote, self.escape, self.delimiter))
+            quoted = f"(?<![^{delimiter}])(?:{quote}[^{quote}]*+{quote})++"
+            unescaped = literal(rf"\A(?:[^{quote}{escape}]++|{quoted})*+\z")
+            has_escape = f"contains(_record, {literal(self.escape)})"
+            signs.append(f"{has_escape} AND _record NOT RLIKE {unescaped}")
+        return " OR ".join(signs)
 
     def _split_by_pattern(self, record: str) -> str:
         pattern = rf"(?s)\G({self._field_pattern()}){re.escape(self.delimiter)}"
@@ -220,7 +226,7 @@ class JsonFormat:
         unfit = f"_record IS NOT NULL AND {identifier(name)} IS NULL"
         return (
             read_records(files, self.split, lines_mark=self.lines_mark)
-            .selectExpr("*", f"{variant.parse_json('_record')} AS {identifier(name)}")
+            .selectExpr("*", f"{_once(variant.parse_json('_record'))} AS {identifier(name)}")
             .selectExpr(
                 "*",
                 "if(_record IS NOT NULL, 1L, NULL) AS _field_count",
@@ -252,6 +258,11 @@ class JsonFormat:
         yield Piece([unfinished.rstrip(_JSON_SPACE)], "single")
 
 
+def _once(value: str) -> str:
+    """Filters are not pushed through a generator, so they cannot each compute ``value`` again."""
+    return f"explode(array({value}))"
+
+
 def _elements(unfinished: str, text: TextIO) -> Iterator[list[str]]:
     """The elements of an array whose opening bracket has been read."""
     has_commas = False
