@@ -13,7 +13,6 @@ import string
 from collections.abc import Iterable, Iterator
 from functools import cache, partial
 
-import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -32,10 +31,11 @@ _IP = re.compile(r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}")
 _CARD = re.compile(r"[0-9](?:[ -]?[0-9])++")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 _DIGIT = re.compile("[0-9]")
-_MID_WORD = re.compile("(?<=[A-Za-z0-9])[A-Za-z0-9]")
 
-# Anything shorter that the tagger marks identifies nobody.
-_SHORTEST_SPAN = 6
+_UNMATCHED = re.compile(b"\0+")
+_MID_WORD = re.compile("(?<=[A-Za-z0-9])[A-Za-z0-9]")
+# Under six characters identify nobody.
+_TRIMMED = re.compile(r"(?s)\S.{4,}\S")
 _SPANS = "array<struct<kind: string, start: int, end: int, by_pattern: boolean>>"
 
 
@@ -44,7 +44,7 @@ def find_personal_data(documents: DataFrame, tagger: Tagger | None = None) -> Da
 
     Each span is ``(kind, start, end, by_pattern)`` in code points, and they are ordered by kind and
     start. All pattern matches are there, even if they overlap. The spans of ``tagger``, by default
-    :func:`starter_tagger`, are added where they cover whole words and touch no match.
+    :func:`starter_tagger`, are added as far as they lie outside the matches.
 
     A null or empty text has no spans, and a long one is read in full. Repeated rows are each
     searched, and no documents give no rows.
@@ -117,21 +117,25 @@ def _find(tagger: Tagger, texts: list[str]) -> list[list[tuple]]:
     kinds = (*PATTERN_KINDS, *tagger.kinds)
     found = []
     for text, tagged in zip(texts, tagger(texts)):
-        spans = [(*span, True) for span in pattern_spans(text)]
-        matched = np.zeros(len(text), bool)
-        for _, start, end, _ in spans:
-            matched[start:end] = True
-        spans += [
-            (kind, start, end, False)
-            for kind, start, end in tagged
-            if end - start >= _SHORTEST_SPAN
-            and not (_MID_WORD.match(text, start) or _MID_WORD.match(text, end))
-            and not matched[start:end].any()
-        ]
+        matches = list(pattern_spans(text))
+        spans = [(*span, True) for span in matches]
+        spans += [(*span, False) for span in _beyond(matches, tagged, text)]
         found.append(sorted(spans, key=lambda span: (kinds.index(span[0]), span[1])))
     return found
 
 
+def _beyond(matches: list[Span], tagged: list[Span], text: str) -> Iterator[Span]:
+    """The whole words of ``tagged`` spans that lie outside all ``matches``."""
+    matched = bytearray(len(text))
+    for _, start, end in matches:
+        matched[start:end] = b"\1" * (end - start)
+    for kind, *bounds in tagged:
+        for gap in _UNMATCHED.finditer(matched, *bounds):
+            if rest := _TRIMMED.search(text, *gap.span()):
+                if not any(_MID_WORD.match(text, at) for at in rest.span()):
+                    yield Span(kind, *rest.span())
+
+
 def _redact(text: str, spans: Iterable[tuple]) -> str | None:
     """The text with marks for its spans; null without spans, which spares sending it back."""
     pieces, done = [], 0

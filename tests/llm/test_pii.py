@@ -71,7 +71,7 @@ def test_gradients_match_finite_differences():
             total -= path_score(scores, transitions, wanted)
         return total
 
-    transitions, before = tagger.parameters[-1], None
+    transitions = tagger.parameters[-1]
     for values, gradient in zip(tagger.parameters, tagger.gradients(symbols, tags)):
         step, before = 1e-6 * draw.normal(size=values.shape), loss()
         values += step
@@ -122,6 +122,15 @@ def test_redaction_goes_beyond_the_patterns_and_spares_ordinary_numbers(spark):
     assert_rows(redacted.select("doc_id", "text"), enumerate([*cases.values(), harmless]))
 
 
+def test_the_part_of_a_tagged_span_beyond_a_match_is_redacted_too(spark):
+    def tag_everything(texts):
+        return [[("phone", 0, len(text))] for text in texts]
+
+    tag_everything.kinds = ("phone",)
+    documents = corpus(spark, ["555-0132 10.0.0.7 ok"])
+    assert pii.redact_personal_data(documents, tag_everything).first().text == "[PHONE] [IP] ok"
+
+
 def test_the_supplied_documents_keep_their_matches_and_clean_ones_stay_clean(spark):
     texts = dict(zip(supplied("documents", "doc_id"), supplied("documents", "text")))
     for row in personal_data(spark, data_dir("sf0.01")).collect():
