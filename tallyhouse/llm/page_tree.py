@@ -173,7 +173,9 @@ class _Reader(HTMLParser):
         return self.parse_bogus_comment(i, report)
 
     def close(self) -> None:
-        super().close()
+        """Drop a tag or comment that never ends, as browsers do. Rereading it is quadratic."""
+        if not self.rawdata.startswith("<"):
+            super().close()
         self._end_block()
 
     def _add(self, tag: str, features: list[str]) -> Node:

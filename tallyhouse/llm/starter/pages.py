@@ -10,12 +10,18 @@ from tallyhouse.llm.starter.prose import Prose
 # The elements that HTML has for parts of a page.
 _ELEMENTS = {
     "article": ("article", "article", "main"),
-    "menu": ("nav",),
+    "menu": ("nav", "nav", "nav", "menu"),
     "header": ("header",),
     "footer": ("footer",),
     "sidebar": ("aside",),
     "form": ("form",),
 }
+_CONTROLS = (
+    "<label>{}</label><input>",
+    "<button>{}</button>",
+    "<select><option>{}</select>",
+    "<textarea>{}</textarea>",
+)
 # Class names that say nothing about what an element holds.
 _LAYOUT_CLASSES = "box col container grid inner page row section wrapper".split()
 
@@ -32,7 +38,7 @@ class _Writer(Prose):
         self.tidiness = self.choice([0, 0.5, 1, 1])
         self.clutter = self.choice([0, 0.5, 1, 1, 1, 1.5])
         self.lines, is_marked = [], self.tidiness or self.chance(0.7)
-        body = self.article(is_marked) if self.chance(0.98) else ""
+        body = self.article(is_marked) if self.chance(0.92) else ""
         # Text in an element without any name can only be told from an article that has one.
         strays = ["stray"] if is_marked and body else []
         for _ in range(self.randint(0, 2)):
@@ -110,8 +116,9 @@ class _Writer(Prose):
             case "header" if self.chance(0.25):
                 return self.part(part, f"<h1>{self.choice([links[0], self.name()])}</h1>{menu}")
             case "form":
-                controls = f"<label>{self.words(2)}</label><input><button>{self.name()}</button>"
-                return self.part(part, self.blurb() * self.chance(0.5) + controls)
+                controls = "".join(self.sample(_CONTROLS, 2)).format(self.words(2), self.name())
+                form = self.part(part, self.blurb() * self.chance(0.5) + controls)
+                return controls if self.chance(0.3) else form
             case "comments":
                 posts = (self.blurb() for _ in range(self.randint(1, 5)))
                 shape = self.choice(["{}", "<article>{}</article>", self.named(part, "{}")])

@@ -67,6 +67,12 @@ def test_the_article_is_found_in_a_hand_written_layout(layout):
     assert starter_model()([LAYOUTS[layout]])[0].split("\n") == expected
 
 
+@pytest.mark.parametrize(("article", "text"), [("", ""), ("<h1></h1>", ""), ("<p>No.</p>", "No.")])
+def test_a_tiny_article_is_found_and_a_missing_one_is_not_made_up(article, text):
+    around = f"<nav>{MENU}</nav><div class=ad>{STORY}</div>", f"<footer>{REMARK}</footer>"
+    assert starter_model()([(article and f"<article>{article}</article>").join(around)]) == [text]
+
+
 def test_unseen_generated_pages_come_out_exactly():
     pages, texts = zip(*labelled_pages(300, seed=1))
     assert np.mean(np.array(starter_model()(pages)) == texts) > 0.9
@@ -101,6 +107,7 @@ def test_odd_pages(spark):
         f"</div><article><![odd]><p>a < b &#{'9' * 5000};</span></p></p>": "a < b \ufffd",
         f"<article><p>{LONG_TEXT}</p>{'<p>Short.' * 5000}": LONG_TEXT + "\nShort." * 5000,
         f"<article>{'<div>' * 3000}<p>{STORY}": STORY,
+        f"<article><p>{STORY}{'<!-- <a ' * 50_000}": STORY,
     }
     rows = [(None, None, page) for page in [*cases, *cases]]
     pages = with_clashing(frame(spark, SCHEMAS["pages"], rows), ["text"])
