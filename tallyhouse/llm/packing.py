@@ -93,7 +93,7 @@ def pack_documents(
     queue gets less than a token a window, so all of them drain.
 
     A null or empty text is just ``end_id``, and a long one spans many windows. A null source is a
-    source. Rows that share a ``doc_id`` are each packed, and differ in ``queue_offset`` or source.
+    source. Rows that share a ``doc_id`` are packed one after another, at their ``queue_offset``.
     Other columns are ignored, and no documents give no pieces. Reruns agree.
     """
     encoder = Encoder(tokenizer_path, end_id)

@@ -56,7 +56,8 @@ RATIOS = {
     "dup_line_share": _ratio("n_dup_lines", "n_lines"),
     "repeat_share": _ratio("n_repeat_words", "n_words"),
     "doubled_share": _ratio("n_doubled_words", "n_words"),
-    "distinct_share": _ratio("n_distinct_words", "n_words"),
+    # The exponent of Heaps' law. Unlike the share of distinct words, it hardly falls with length.
+    "vocabulary_growth": _ratio("log2(n_distinct_words + 1)", "log2(n_words + 1)"),
 }
 
 

@@ -12,7 +12,10 @@ from tallyhouse.llm.ordering import shuffled_place
 
 def bounded_sample(rows: DataFrame, key: str, limit: int) -> DataFrame:
     """At most ``limit`` rows, chosen and ordered by a hash of ``key``, the same in every run."""
-    return rows.orderBy(shuffled_place(0, key), *rows.columns).limit(limit)
+    place = shuffled_place(0, key)
+    # Thinned first, or every task would send its own ``limit`` rows to the one that chooses.
+    thinned = rows.where(place <= (2 * limit + 100) / max(rows.count(), 1))
+    return thinned.orderBy(place, *rows.columns).limit(limit)
 
 
 def minimise(
