@@ -17,8 +17,8 @@ from tallyhouse.plans.prices.feed import BY_DATE, read_feed
 SPLIT_FACTORS = (5 / 4, 4 / 3, 3 / 2, 2, 5 / 2, 3, 4, 5, 6, 7, 8, 10, 15, 20, 25, 50, 100)
 # In units of a ticker's ordinary move: how far a split must stand out, and by how much it may miss.
 _LEAST_SPLIT, _LARGEST_MISS = 8, 4
-# Bounds on that miss on a log scale, for very calm and very wild tickers.
-_MISS_BOUNDS = 0.02, 0.08
+# On a log scale, that miss may always be 0.02, and never more than a tenth of the split itself.
+_EXCUSED_MISS, _MISS_SHARE = 0.02, 0.1
 # Trading this many times the usual volume, beyond what the new shares explain, means news.
 _NEWS_VOLUME = 3
 
@@ -110,7 +110,7 @@ def adjust_for_splits(feed: DataFrame, factors: Sequence[float] = SPLIT_FACTORS)
     """
     reverse = [1 / factor for factor in factors if factor == int(factor)]
     candidates = ", ".join(f"{float(factor)}D" for factor in [*factors, *reverse])
-    least_jump = math.log(min(factors)) - _MISS_BOUNDS[1]
+    least_jump = math.log(min(factors)) * (1 - _MISS_SHARE)
 
     def nearby(column: str, first: str, last: str) -> str:
         return f"collect_list({column}) OVER ({BY_DATE} ROWS BETWEEN {first} AND {last})"
@@ -134,11 +134,11 @@ def adjust_for_splits(feed: DataFrame, factors: Sequence[float] = SPLIT_FACTORS)
     volatility = f"1.4826 * sqrt(gap) * {median}"
     nearest = f"""array_min(transform(array({candidates}),
         factor -> struct(abs(fall - ln(factor)) AS miss, factor AS factor)))"""
-    tolerance = "least(greatest({} * volatility, {}D), {}D)".format(_LARGEST_MISS, *_MISS_BOUNDS)
+    tolerance = f"greatest({_LARGEST_MISS} * volatility, {_EXCUSED_MISS}D)"
     surge = f"volume > {_NEWS_VOLUME} * greatest(fit.factor, 1) * get(volumes, size(volumes) >> 1)"
     # How far a close lies from the new level towards the old one, from 0 to 1.
     height = "try_divide(level - ln(close), fall)"
-    is_split = f"""fit.miss <= {tolerance}
+    is_split = f"""fit.miss <= least({tolerance}, {_MISS_SHARE}D * abs(ln(fit.factor)))
         AND (abs(ln(fit.factor)) < {_LEAST_SPLIT} * volatility OR {surge}) IS NOT TRUE
         AND forall(earlier, level -> {height} > 0.5) AND forall(later, level -> {height} < 0.5)"""
     is_confirmed = "size(earlier) > 0 AND size(later) > 0"
