@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator, Mapping, Sequence
+from functools import reduce
 from typing import NamedTuple
 
 import numpy as np
@@ -112,7 +113,7 @@ class Tagger:
         tags[places] = best_paths(places, scores, self.parameters[-1])
 
         spans: list[list[Span]] = [[] for _ in texts]
-        changes = np.flatnonzero(np.diff(tags, prepend=0))
+        changes = np.flatnonzero(np.diff(tags, prepend=np.int8(0)) != 0)
         for start, end in zip(changes, changes[1:]):
             if tags[start]:
                 at = np.searchsorted(origins, start, side="right") - 1
@@ -125,22 +126,23 @@ class Tagger:
     def scores(self, symbols: np.ndarray, steps: Sequence[Step] | None = None) -> np.ndarray:
         """The score of each tag at each character, as (step, tag, window)."""
         _, _, readout, bias, _ = self.parameters
-        scores = np.tile(bias, (len(symbols), 1, symbols.shape[1]))
+        scores = np.empty((len(symbols), len(bias), symbols.shape[1]), bias.dtype)
+        scores[:] = bias
         for at, step in enumerate(steps or self._read(symbols)):
-            forward, backward = readout @ step.output
-            scores[at] += forward
-            scores[-1 - at] += backward
+            directed = readout @ step.output
+            scores[at] += directed[0]
+            scores[-1 - at] += directed[1]
         return scores
 
     def gradients(self, symbols: np.ndarray, tags: np.ndarray) -> list[np.ndarray]:
         """The gradient of the negative log-likelihood of ``tags``, back-propagated through time."""
         embedding, recurrent, readout, _, transitions = self.parameters
-        steps = list(self._read(symbols))
+        steps = [Step(*map(np.copy, step)) for step in self._read(symbols)]
         d_scores, d_transitions = _crf_gradients(self.scores(symbols, steps), tags, transitions)
         d_directed = np.stack([d_scores, d_scores[::-1]], axis=1)
 
         inputs, gates, memory, output = map(np.stack, zip(*steps))
-        admit, keep, show, candidate = np.split(gates, 4, axis=2)
+        admit, keep, show, candidate = gates.swapaxes(0, 1)
         previous = np.concatenate([np.zeros_like(memory[:1]), memory[:-1]])
         squashed = np.tanh(memory)
         output_by_memory = show * (1 - squashed**2)
@@ -182,26 +184,27 @@ class Tagger:
         return symbols
 
     def _read(self, symbols: np.ndarray) -> Iterator[Step]:
-        """Run both LSTMs over (step, window) symbols, one from each end."""
+        """Run both LSTMs over (step, window) symbols. Each step overwrites the one before."""
         embedding, recurrent, *_ = self.parameters
-        units = self.units
+        units, vectors = self.units, embedding.T.copy()
         # The logistic function is (1 + tanh(x / 2)) / 2, so one tanh serves all gates.
-        halved = recurrent.copy()
-        halved[:, : 3 * units] /= 2
-        output = memory = np.zeros((2, units, symbols.shape[1]), recurrent.dtype)
-        for ends in zip(symbols, symbols[::-1]):
-            inputs = np.empty((2, recurrent.shape[2], symbols.shape[1]), recurrent.dtype)
-            inputs[:, :units], inputs[:, -1] = output, 1
-            for direction, characters in enumerate(ends):
-                embedding.take(characters, axis=1, out=inputs[direction, units:-1], mode="clip")
-            gates = halved @ inputs
-            np.tanh(gates, out=gates)
-            gates[:, : 3 * units] += 1
-            gates[:, : 3 * units] *= 0.5
-            admit, keep, show, candidate = gates.reshape(2, 4, units, -1).swapaxes(0, 1)
-            memory = keep * memory + admit * candidate
-            output = show * np.tanh(memory)
-            yield Step(inputs, gates, memory, output)
+        halved = recurrent.reshape(2, 4, units, -1).swapaxes(0, 1).copy()
+        halved[:3] /= 2
+        shapes = (2, recurrent.shape[2]), (4, 2, units), (2, units), (2, units)
+        step = Step(*(np.zeros((*shape, symbols.shape[1]), recurrent.dtype) for shape in shapes))
+        inputs, gates, memory, output = step
+        (admit, keep, show, candidate), logistic = gates, gates[:3]
+        inputs[:, -1] = 1
+        for ends in np.stack([symbols, symbols[::-1]], axis=1):
+            inputs[:, :units] = output
+            inputs[:, units:-1] = vectors.take(ends, axis=0).mT
+            np.tanh(np.matmul(halved, inputs, out=gates), out=gates)
+            logistic += 1
+            logistic *= 0.5
+            memory *= keep
+            memory += np.multiply(admit, candidate, out=output)
+            np.multiply(np.tanh(memory, out=output), show, out=output)
+            yield step
 
     def _contested(self, windows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The places and scores of the characters that may lie inside a span.
@@ -211,13 +214,14 @@ class Tagger:
         """
         transitions = self.parameters[-1]
         entering = (transitions - transitions[:, :1]).max(axis=0)
-        leaving = (transitions - transitions[:1]).max(axis=1)
+        gains = entering + (transitions - transitions[:1]).max(axis=1)
         places, kept = [], []
         for first in range(0, len(windows), _WINDOWS_AT_ONCE):
-            symbols = windows[first : first + _WINDOWS_AT_ONCE].T.astype(np.intp, order="C")
+            symbols = windows[first : first + _WINDOWS_AT_ONCE].T.copy()
             scores = self.scores(symbols)[_MARGIN:-_MARGIN]
-            rival = (scores[:, 1:] + (entering + leaving)[1:, None]).max(axis=1)
-            contested = (rival >= scores[:, 0]) & (symbols[_MARGIN:-_MARGIN] != _PADDING)
+            rivals = (scores[:, tag] + gains[tag] for tag in range(1, len(gains)))
+            contested = reduce(np.maximum, rivals) >= scores[:, 0]
+            contested &= symbols[_MARGIN:-_MARGIN] != _PADDING
             window, step = np.nonzero(contested.T)
             places.append((first + window) * _STRETCH + step)
             kept.append(scores[step, :, window])
