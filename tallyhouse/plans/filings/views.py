@@ -99,10 +99,12 @@ def open_view(
 
     The files are listed on every use, so the view shows later changes without a refresh.
     """
-    is_small = has_few_splits(read_table(spark, data_dir, table))
-    hint = "/*+ REPARTITION(doc_id) */" if is_small else ""
+    rows = read_table(spark, data_dir, table)
+    hint = "/*+ REPARTITION(doc_id) */" if has_few_splits(rows) else ""
     source = f"(SELECT {hint} doc_id, v FROM parquet.{identifier(table_path(data_dir, table))})"
-    return documents.create_view(spark, view, source, fields, strict)
+    query = documents.view_query(rows, source, fields, strict)
+    spark.sql(f"CREATE OR REPLACE TEMP VIEW {view} AS {query}")
+    return spark.table(view)
 
 
 def filings_index_view(spark: SparkSession, data_dir: str) -> DataFrame:
