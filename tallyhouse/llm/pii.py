@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.batches import over_texts
+from tallyhouse.llm.identifiers import passes_luhn
 from tallyhouse.llm.starter.spans import HALLMARKS, labelled_spans
 from tallyhouse.llm.tagger import Span, Tagger
 from tallyhouse.llm.training import bounded_sample
@@ -104,9 +105,8 @@ def _is_ip(match: str) -> bool:
 
 
 def _is_card(match: str) -> bool:
-    digits = [int(digit) for digit in reversed(_DIGIT.findall(match))]
-    luhn_sum = sum(digits[::2]) + sum(sum(divmod(2 * digit, 10)) for digit in digits[1::2])
-    return 16 <= len(digits) <= 19 and luhn_sum % 10 == 0
+    digits = "".join(_DIGIT.findall(match))
+    return 16 <= len(digits) <= 19 and passes_luhn(digits)
 
 
 def _is_phone(match: str) -> bool:

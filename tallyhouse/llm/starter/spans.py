@@ -5,6 +5,7 @@ from __future__ import annotations
 import re
 import string
 
+from tallyhouse.llm.identifiers import holds_card, holds_ip, holds_number
 from tallyhouse.llm.starter.prose import Prose
 from tallyhouse.llm.tagger import Span
 
@@ -36,10 +37,13 @@ _SEPARATORS = (("@", "."), ("@", "."), (" [at] ", " [dot] "), ("(at)", "."), ("[
 
 # What every value of a kind holds. Checking for it keeps a small network off plain words.
 HALLMARKS = {
-    "email": r"@|[(\[]at[)\]]",
-    "name": f"^(?:{'|'.join(map(re.escape, _TITLES))}) ",
-    "address": r"^\d+ ",
-    **dict.fromkeys(["ip", "card", "phone", "id"], r"\d"),
+    "email": re.compile(r"@|[(\[]at[)\]]").search,
+    "name": re.compile(f"(?:{'|'.join(map(re.escape, _TITLES))}) ").match,
+    "address": re.compile(r"\d+ ").match,
+    "ip": holds_ip,
+    "card": holds_card,
+    "phone": holds_number,
+    "id": holds_number,
 }
 
 
@@ -84,7 +88,10 @@ class _Writer(Prose):
             case "address":
                 number = self.digits("#" * self.randint(1, 4))
                 return kind, f"{number} {self.name()} {self.choice(_STREETS)}"
-        formats = {"card": _CARDS, "phone": _PHONES, "id": _IDENTIFIERS}[kind]
+            case "card":
+                body = self.digits(self.choice(_CARDS))[:-1]
+                return kind, next(filter(holds_card, (body + digit for digit in string.digits)))
+        formats = {"phone": _PHONES, "id": _IDENTIFIERS}[kind]
         return kind, self.digits(self.choice(formats))
 
     def harmless(self) -> str:

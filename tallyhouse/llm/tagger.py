@@ -6,8 +6,7 @@ product. Tag 0 means "outside any span", and tag n is the n-th kind.
 
 from __future__ import annotations
 
-import re
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from functools import reduce
 from typing import NamedTuple
 
@@ -49,13 +48,14 @@ class Step(NamedTuple):
 class Tagger:
     """Finds spans of the given ``kinds``, once it has been fitted.
 
-    A span is reported only if its kind's pattern in ``checks``, if there is one, is found in it.
+    A span is reported only if its text passes its kind's test in ``checks``, if there is one. The
+    network reads all digits alike, so that is the place for check digits and ranges.
     """
 
     def __init__(
         self,
         kinds: Sequence[str],
-        checks: Mapping[str, str] | None = None,
+        checks: Mapping[str, Callable[[str], object]] | None = None,
         units: int = 12,
         width: int = 11,
     ) -> None:
@@ -119,7 +119,7 @@ class Tagger:
                 at = np.searchsorted(origins, start, side="right") - 1
                 kind, origin = self.kinds[tags[start] - 1], origins[at]
                 span = Span(kind, int(start - origin), int(end - origin))
-                if re.search(self.checks.get(kind, ""), texts[at][span.start : span.end]):
+                if self.checks.get(kind, bool)(texts[at][span.start : span.end]):
                     spans[at].append(span)
         return spans
 

@@ -122,6 +122,19 @@ def test_redaction_goes_beyond_the_patterns_and_spares_ordinary_numbers(spark):
     assert_rows(redacted.select("doc_id", "text"), enumerate([*cases.values(), harmless]))
 
 
+def test_numbers_that_only_have_the_shape_of_personal_data_are_not_tagged():
+    lookalikes = ["4111111111111112", "4111 1111 1111 1112", "310.456.7.999", "10.0.19045.3803"]
+    texts = [f"the parcel {number} left on time" for number in lookalikes]
+    assert pii.starter_tagger()(texts) == [[]] * len(texts)
+
+
+def test_valid_cards_that_the_pattern_passes_over_are_tagged():
+    numbers = ["3782 822463 10005", "4111111111111112 4111111111111111"]
+    texts = [f"paid with {number} last week" for number in numbers]
+    assert not any(list(pii.pattern_spans(text)) for text in texts)
+    assert pii.starter_tagger()(texts) == [[("card", 10, 10 + len(number))] for number in numbers]
+
+
 def test_the_part_of_a_tagged_span_beyond_a_match_is_redacted_too(spark):
     def tag_everything(texts):
         return [[("phone", 0, len(text))] for text in texts]
