@@ -23,12 +23,15 @@ from pyspark.sql import functions as F
 from tallyhouse.llm.batches import portions
 from tallyhouse.llm.ordering import shuffled_place, with_offsets
 from tallyhouse.llm.tokenizing import Encoder
+from tallyhouse.operators.windows import with_running_sum
 from tallyhouse.session import checkpoint, spread
 
 _NUMBERS = ("start", "length", "sequence_id", "offset")
 _CARRIED = ("doc_id", "source", "doc_tokens", "queue_offset")
 _TOKENS_AT_ONCE = 1 << 20
 _WEIGHT_SCALE = 1 << 48
+# Steps of this length around a circle stay far apart, however many are taken.
+_GOLDEN_STEP = (5**0.5 - 1) / 2
 
 
 class Phase(NamedTuple):
@@ -93,8 +96,9 @@ def pack_documents(
     queue gets less than a token a window, so all of them drain.
 
     A null or empty text is just ``end_id``, and a long one spans many windows. A null source is a
-    source. Rows that share a ``doc_id`` are packed one after another, at their ``queue_offset``.
-    Other columns are ignored, and no documents give no pieces. Reruns agree.
+    source. Rows that share a ``doc_id``, such as the repeats of a mix, are each packed, and lie far
+    apart in their queue; ``queue_offset`` tells their pieces apart. Other columns are ignored, and
+    no documents give no pieces. Reruns agree.
     """
     encoder = Encoder(tokenizer_path, end_id)
     texts = spread(documents.select("doc_id", "source", "text"), "doc_id")
@@ -107,10 +111,10 @@ def pack_documents(
     names = F.array(*(F.array(F.lit(source).cast("string")) for source in sources))
     queue = F.array_position(names.cast("array<array<string>>"), F.expr("array(string(source))"))
     queued = with_offsets(
-        encoded.withColumn("queue", queue),
+        _with_copy_numbers(encoded).withColumn("queue", queue),
         ["queue"],
-        shuffled_place(seed, "doc_id"),
-        ["doc_id", "source", "ids"],
+        (shuffled_place(seed, "doc_id") + (F.col("copy") - 1) * _GOLDEN_STEP) % 1,
+        ["doc_id", "copy"],
         size="doc_tokens",
         name="queue_offset",
     )
@@ -194,6 +198,15 @@ def _queues(
     return list(own), totals, [0, *(round(weights[source] * scale) for source in own)]
 
 
+def _with_copy_numbers(encoded: DataFrame) -> DataFrame:
+    """Add ``copy``, which counts the rows of a ``doc_id`` from 1. Unique rows need no shuffle."""
+    if encoded.groupBy("doc_id").count().where("count > 1").isEmpty():
+        return encoded.withColumn("copy", F.lit(1))
+    hashed = encoded.withColumn("digest", F.xxhash64("ids"))
+    numbered = with_running_sum(hashed, ["doc_id"], ["source", "digest"], "copy", F.lit(1))
+    return checkpoint(numbered.drop("digest"))
+
+
 def _places(phases: Sequence[Phase], queue: int, first: int, tokens: int) -> Iterator[tuple]:
     """Where the ``tokens`` tokens of a queue from ``first`` on go, as values of ``_NUMBERS``."""
     at, end = first, first + tokens

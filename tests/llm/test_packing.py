@@ -114,6 +114,18 @@ def test_every_window_has_the_mixture_of_the_corpus_however_it_is_partitioned(sp
         assert_rows(pack_documents(documents.repartition(5), vocabulary, length=128), pieces)
 
 
+def test_the_repeats_of_a_document_lie_far_apart(spark, vocabulary):
+    documents = corpus(spark, [Prose(seed).words(8) for seed in range(200)], ["only"])
+    thrice = documents.union(documents).union(documents)
+    pieces = pack_documents(thrice, vocabulary, length=128).collect()
+    starts = defaultdict(list)
+    for number, window in enumerate(windows := windows_of(pieces, 128)):
+        for piece in window:
+            starts[piece.doc_id] += [number] * (piece.start == 0)
+    assert np.shape([*starts.values()]) == (200, 3)
+    assert np.diff([*starts.values()]).min() > len(windows) / 6
+
+
 def test_weights_hold_until_a_source_runs_dry(spark, vocabulary):
     documents = corpus(spark, [" a" * 99] * 32, ["x", "y", None, "unlisted"])
     pieces = pack_documents(documents, vocabulary, 256, {"x": 0.6, "y": 0.3, None: 0.1, "z": 1})
