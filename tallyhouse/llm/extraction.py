@@ -100,11 +100,11 @@ def train_page_model(labelled: DataFrame, max_pages: int = 2000) -> PageModel:
 @cache
 def starter_model() -> PageModel:
     """A model of common page layouts, trained on first use on generated pages."""
-    return fit_pages(labelled_pages(600))
+    return fit_pages(labelled_pages(900))
 
 
 def fit_pages(
-    examples: Iterable[tuple[str, str]], steps: int = 120, penalty: float = 0.2
+    examples: Iterable[tuple[str, str]], steps: int = 120, penalty: float = 0.1
 ) -> PageModel:
     """Maximise the likelihood of ``(html, text)`` examples, less a ridge ``penalty``."""
     pages, states = [], []

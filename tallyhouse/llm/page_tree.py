@@ -11,14 +11,20 @@ from html.parser import HTMLParser
 _UNRENDERED = set("iframe noscript script style svg template title".split())
 # Elements that end a block and hold nothing.
 _BREAKS = {"br", "hr"}
+# Other elements without content or end tag.
+_VOID = set("area base col embed img input link meta param source track wbr".split())
+# Elements that stand for the page itself, whatever their attributes say.
+_WHOLE_PAGE = {"html", "head", "body"}
 # Form controls: they hold a block of their own, but do not end a paragraph around them.
 _CONTROLS = set("button label option select textarea".split())
-# Elements that start a block. All others only style the text that they hold.
+# Elements that start a block. Others only style their text, unless they are marked as boilerplate.
 _BLOCKS = _CONTROLS | set(
     "address article aside blockquote caption center dd details dialog div dl dt fieldset"
     " figcaption figure footer form h1 h2 h3 h4 h5 h6 header hgroup legend li main menu nav ol p"
     " pre section summary table tbody td tfoot th thead tr ul".split()
 )
+# Blocks that are read as one text, such as code with a span named "comment".
+_RUNNING_TEXT = set("h1 h2 h3 h4 h5 h6 p pre".split())
 # The open elements that a start tag ends, because their end tags are optional.
 _ENDS = {
     "li": {"li"},
@@ -32,7 +38,10 @@ _ENDS = {
 # Features whose presence above, below or beside a node says where the article is.
 _LANDMARKS = {"tag article", "tag main", "tag h1", "named article"}
 # Comments and teasers are often marked up as articles too, which says nothing about the page.
-_QUOTING_PARTS = {"named comments", "tag aside"}
+_QUOTING_PARTS = {"named comments", "named teasers", "tag aside"}
+# Features of the parts around an article, whose length says nothing about where the article is.
+_MARGIN_TAGS = _CONTROLS | set("dialog footer form header menu nav".split())
+_MARGINS = {"named boilerplate", "hidden", *(f"tag {tag}" for tag in _MARGIN_TAGS)}
 
 # Words that sites use in class, id and role attributes, by what they usually name.
 NAMING = {
@@ -40,7 +49,8 @@ NAMING = {
     "menu": "breadcrumb breadcrumbs menu nav navbar navigation pager pagination toolbar".split(),
     "header": "banner header masthead topbar".split(),
     "footer": "colophon contentinfo copyright footer legal".split(),
-    "sidebar": "aside complementary popular recommended related side sidebar widget".split(),
+    "sidebar": "aside complementary side sidebar widget".split(),
+    "teasers": "popular recommended related teaser teasers trending".split(),
     "notice": "alert consent cookie cookies disclaimer gdpr modal notice popup".split(),
     "advert": "ad ads advert advertisement promo share social sponsor sponsored".split(),
     "form": "form login newsletter search signup subscribe".split(),
@@ -48,6 +58,10 @@ NAMING = {
 }
 _NAMED = {word: part for part, words in NAMING.items() for word in words}
 
+_NAMING_ATTRIBUTES = ("class", "id", "role")
+_TELLING_ATTRIBUTES = {*_NAMING_ATTRIBUTES, "hidden", "style"}
+# Names such as has-sidebar, tag-social and comments-open give a state or a topic, not a part.
+_QUALIFIER = re.compile(r"(?:category|has|no|tag|with|without)[-_]|.*[-_](?:closed|enabled|open)$")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 # Far beyond any code point, and too long for Python to convert to a number.
@@ -65,7 +79,11 @@ class Node:
     text: str = ""
     chars: int = 0
     link_chars: int = 0
-    # The number of steps down to its deepest text block.
+    # The characters that are neither in a link nor in a margin below it.
+    plain_chars: int = 0
+    # Whether it is or lies in an empty part, or one marked as boilerplate that holds no landmark.
+    in_margin: bool = False
+    # The number of steps down to its deepest text block outside the margins.
     height: int = 0
     # The landmarks of itself and its ancestors, and those of its descendants.
     inside: frozenset[str] = frozenset()
@@ -79,24 +97,39 @@ def read_page(html: str) -> list[Node]:
     reader.close()
     nodes = reader.nodes
     for node in reversed(nodes[1:]):
-        if node.chars:
-            parent = nodes[node.parent]
-            parent.chars += node.chars
-            parent.link_chars += node.link_chars
-            parent.height = max(parent.height, node.height + 1)
-            if _QUOTING_PARTS.isdisjoint(node.features):
-                parent.holds |= node.holds | _LANDMARKS.intersection(node.features)
+        _pass_up(node, nodes[node.parent])
     for node in nodes:
+        node.in_margin |= nodes[node.parent].in_margin
         node.features += _describe(node, nodes[0])
     return nodes
 
 
+def _pass_up(node: Node, parent: Node) -> None:
+    """Add a finished node to its parent's sums."""
+    is_quoting = not _QUOTING_PARTS.isdisjoint(node.features)
+    is_marked = not _MARGINS.isdisjoint(node.features)
+    node.in_margin = not node.chars or is_quoting or is_marked and not node.holds
+    parent.chars += node.chars
+    parent.link_chars += node.link_chars
+    if node.in_margin:
+        # Counted once per child, so that many adverts do not drag an article down with them.
+        parent.features.append("margin child")
+    else:
+        parent.plain_chars += node.plain_chars
+        parent.height = max(parent.height, node.height + 1)
+        parent.holds |= node.holds | _LANDMARKS.intersection(node.features)
+
+
 def _describe(node: Node, root: Node) -> list[str]:
+    if node.in_margin:
+        return ["margin text" if node.text else "margin"]
     links = 4 * node.link_chars // max(node.chars, 1)
     if node.text:
         return [f"text size {node.chars.bit_length() // 2}", f"text links {links}"]
-    share = 5 * (node.chars - node.link_chars) // max(root.chars - root.link_chars, 1)
+    share = 5 * node.plain_chars // max(root.plain_chars, 1)
     features = [f"links {links}", f"share {share}", f"height {min(node.height, 3)}"]
+    place = "in an article" if node.inside else "in the open"
+    features += [f"{mark} {place}" for mark in sorted(_MARGINS.intersection(node.features))]
     for landmark in sorted(root.holds):
         if landmark in node.holds:
             features.append(f"above {landmark}")
@@ -107,9 +140,14 @@ def _describe(node: Node, root: Node) -> list[str]:
     return features
 
 
-def _describe_attributes(attributes: dict[str, str | None]) -> list[str]:
-    names = " ".join(attributes.get(name) or "" for name in ("class", "id", "role"))
-    words = {word.lower() for word in _NAME_WORD.findall(names)}
+def _describe_attributes(tag: str, attributes: dict[str, str | None]) -> list[str]:
+    """What an element's attributes say of it. The tag of a custom element counts as a name."""
+    names = [tag] if "-" in tag else []
+    if not names and _TELLING_ATTRIBUTES.isdisjoint(attributes):
+        return []
+    names += " ".join(attributes.get(name) or "" for name in _NAMING_ATTRIBUTES).split()
+    own_names = " ".join(name for name in names if not _QUALIFIER.match(name))
+    words = {word.lower() for word in _NAME_WORD.findall(own_names)}
     parts = {_NAMED[word] for word in words if word in _NAMED}
     features = [f"word {word}" for word in sorted(words) if word not in _NAMED]
     if others := sorted(parts - {"article"}):
@@ -133,13 +171,17 @@ class _Reader(HTMLParser):
         self._in_link = False
         self._pieces: list[str] = []
         self._link_chars = 0
+        # The text before each open inline node, which goes on after it.
+        self._interrupted: dict[int, tuple[list[str], int]] = {}
+        # The open elements inside an inline node that have the same tag as that node.
+        self._namesakes: Counter[str] = Counter()
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if self._unrendered:
             return
         if tag == "a":
             self._in_link = any(name == "href" for name, _ in attrs)
-        elif tag in _UNRENDERED:
+        if tag in _UNRENDERED:
             self._unrendered = tag
         elif tag in _BREAKS:
             self._end_block()
@@ -149,18 +191,22 @@ class _Reader(HTMLParser):
                 self._close("p")
             while (innermost := self.nodes[self._open[-1]].tag) in _ENDS.get(tag, ()):
                 self._close(innermost)
-            self._add(tag, _describe_attributes(dict(attrs)) if attrs else [])
-            self._open.append(len(self.nodes) - 1)
-            self._open_tags[tag] += 1
+            self._start(tag, _describe_attributes(tag, dict(attrs)))
+        elif self._open_tags[tag]:
+            self._namesakes[tag] += 1
+        elif tag not in _VOID and tag not in _WHOLE_PAGE:
+            self._start_inline(tag, _describe_attributes(tag, dict(attrs)))
 
     def handle_endtag(self, tag: str) -> None:
         if self._unrendered:
             if tag == self._unrendered:
                 self._unrendered = None
-        elif tag == "a":
+            return
+        if tag == "a":
             self._in_link = False
+        if self._namesakes[tag]:
+            self._namesakes[tag] -= 1
         elif self._open_tags[tag]:
-            self._end_block()
             self._close(tag)
 
     def handle_data(self, data: str) -> None:
@@ -184,11 +230,31 @@ class _Reader(HTMLParser):
         self.nodes.append(node)
         return node
 
+    def _start(self, tag: str, features: list[str]) -> None:
+        self._add(tag, features)
+        self._open.append(len(self.nodes) - 1)
+        self._open_tags[tag] += 1
+
+    def _start_inline(self, tag: str, features: list[str]) -> None:
+        """Give a node to what is hidden, or is named as boilerplate and is not in running text."""
+        if "hidden" in features or "named boilerplate" in features and not self._in_running_text():
+            self._interrupted[len(self.nodes)] = self._pieces, self._link_chars
+            self._pieces, self._link_chars = [], 0
+            self._start(tag, features)
+
+    def _in_running_text(self) -> bool:
+        follows_text = self._pieces and not self._pieces[-1].isspace()
+        return bool(follows_text) or self.nodes[self._open[-1]].tag in _RUNNING_TEXT
+
     def _close(self, tag: str) -> None:
         closed = None
         while closed != tag:
-            closed = self.nodes[self._open.pop()].tag
+            self._end_block()
+            closed = self.nodes[at := self._open.pop()].tag
             self._open_tags[closed] -= 1
+            if at in self._interrupted:
+                self._pieces, self._link_chars = self._interrupted.pop(at)
+                self._namesakes[closed] = 0
 
     def _end_block(self) -> None:
         if not self._pieces:
@@ -197,4 +263,5 @@ class _Reader(HTMLParser):
             block = self._add("text", [])
             block.text, block.chars = text, len(text)
             block.link_chars = min(self._link_chars, len(text))
+            block.plain_chars = block.chars - block.link_chars
         self._pieces, self._link_chars = [], 0

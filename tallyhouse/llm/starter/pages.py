@@ -22,6 +22,8 @@ _CONTROLS = (
     "<select><option>{}</select>",
     "<textarea>{}</textarea>",
 )
+# What may interrupt an article. A header inside it is its own, and holds its title.
+_INTERRUPTIONS = [part for part in NAMING if part not in ("article", "header")]
 # Class names that say nothing about what an element holds.
 _LAYOUT_CLASSES = "box col container grid inner page row section wrapper".split()
 
@@ -42,7 +44,7 @@ class _Writer(Prose):
         # Text in an element without any name can only be told from an article that has one.
         strays = ["stray"] if is_marked and body else []
         for _ in range(self.randint(0, 2)):
-            before, after = ["menu", "advert"], ["sidebar", "comments", "form"]
+            before, after = ["menu", "advert"], ["sidebar", "teasers", "comments", "form"]
             body = self.wrapper(self.extras(before) + body + self.extras(after))
         top = self.extras(["notice", "header", "menu", "advert", "sidebar", *strays], 0.45)
         bottom = self.extras([*strays, "comments", "sidebar", "advert", "footer", "notice"], 0.45)
@@ -51,10 +53,11 @@ class _Writer(Prose):
     def article(self, is_marked: bool) -> str:
         title = self.line("h1", 1) if self.chance(0.85) else ""
         if title and self.chance(0.15):
-            title = self.part("header", title)
+            named = f'<header class="{self.choice(NAMING["article"])}-header">{title}</header>'
+            title = self.choice([self.part("header", title), named])
         lengths = self.choice([[1], [1, 2, 4], [1, 3, 8, 20]])
         body = "".join(
-            self.passage(lengths) + self.extras(list(NAMING)[1:], 0.025)
+            self.passage(lengths) + self.extras(_INTERRUPTIONS, 0.03)
             for _ in range(self.choice([1, 1, 2, 3, 5, 9]))
         )
         if not is_marked:
@@ -92,7 +95,9 @@ class _Writer(Prose):
         """An element with a line of the article, part of which may be a link."""
         self.lines.append(text := self.sentences(sentences))
         linked = self.randint(1, 30) if self.chance(0.15) else 0
-        return f"<{tag}><a href=x>{escape(text[:linked])}</a>{escape(text[linked:])}</{tag}>"
+        unseen = f"<span hidden>{self.words(3)}</span>" if self.chance(0.02) else ""
+        shown = f"<a href=x>{escape(text[:linked])}</a>{escape(text[linked:])}"
+        return f"<{tag}>{shown}{unseen}</{tag}>"
 
     def extras(self, parts: list[str], probability: float = 0.3) -> str:
         present = (part for part in parts if self.chance(probability * self.clutter))
@@ -119,12 +124,15 @@ class _Writer(Prose):
                 controls = "".join(self.sample(_CONTROLS, 2)).format(self.words(2), self.name())
                 form = self.part(part, self.blurb() * self.chance(0.5) + controls)
                 return controls if self.chance(0.3) else form
-            case "comments":
+            case "comments" | "teasers":
                 posts = (self.blurb() for _ in range(self.randint(1, 5)))
                 shape = self.choice(["{}", "<article>{}</article>", self.named(part, "{}")])
                 return self.part(part, heading + "".join(map(shape.format, posts)))
+            case "sidebar" if self.chance(0.2):
+                return self.part(part, f"<article>{heading}{self.blurb()}</article>")
             case "notice" | "advert" if self.chance(0.25):
-                return f'<p class="{self.choice(NAMING[part])}">{self.sentences(2)}</p>'
+                tag = self.choice(["p", "p", "span"])
+                return f'<{tag} class="{self.choice(NAMING[part])}">{self.sentences(2)}</{tag}>'
         inner = self.choice([self.blurb(), self.blurb(), heading + menu, self.blurb() + menu])
         return self.part(part, inner)
 
@@ -145,5 +153,5 @@ class _Writer(Prose):
 
     def wrapper(self, inner: str) -> str:
         tag = self.choice(["div"] * 6 + ["section", "form", "main" if self.tidiness else "center"])
-        name = self.choice([*_LAYOUT_CLASSES, "", "", "main", "has-sidebar"])
+        name = self.choice([*_LAYOUT_CLASSES, "", "", "main", "sidebar-layout"])
         return f'<{tag} class="{name}">{inner}</{tag}>'

@@ -19,7 +19,9 @@ from tests.llm.helpers import LONG_TEXT, supplied, with_clashing
 STORY = "The harbour reopened on Monday, three weeks after the storm, and a ferry left at six."
 REMARK = "I was on that ferry and have a great deal to say about it, more than the article. " * 5
 MENU = "<ul><li><a href=/a>Home</a><li><a href=/b>World news</a><li><a href=/c>Sport</a></ul>"
-BODY = f"<h1>Harbour opens</h1><p>{STORY}<h2>Fares</h2><ul><li>Adults: 4<li>Dogs: 0</ul><p>End.</p>"
+TITLE = "<h1>Harbour opens</h1>"
+TEXT = f"<p>{STORY}<h2>Fares</h2><ul><li>Adults: 4<li>Dogs: 0</ul><p>End.</p>"
+BODY = TITLE + TEXT
 LAYOUTS = {
     "semantic": f"""<header><h1>The Daily</h1><nav>{MENU}</nav></header><main><article>{BODY}
         <footer>Filed under ports</footer></article><aside><p>{STORY}</p></aside></main>
@@ -37,6 +39,19 @@ LAYOUTS = {
     "table": f"<table><tr><td>{MENU}<td>{BODY}</table>",
     "one form": f"<form><nav>{MENU}</nav><div role=main>{BODY}</div></form>",
     "bare": BODY,
+    "blog": f"""<div id=page><header id=masthead><h1><a href=/>Blog</a></h1></header><main>
+        <article class="post tag-social comments-open"><header class=entry-header>{TITLE}</header>
+        <div class=entry-content>{TEXT}<div class=share-buttons><h3>Share</h3>{MENU}</div></div>
+        <footer class=entry-footer>Filed under ports</footer></article><ol class=comment-list>
+        <li><article class=comment-body><p>{REMARK}</article></ol></main></div>""",
+    "teasers": f"""<main><article>{BODY}</article><section class=related>
+        <article><h2><a href=/d>Storm</a></h2><p>{STORY}</article></section></main>""",
+    "misleading wrapper": f"""<div class=content-sidebar-wrap><div class=content>{BODY}</div>
+        <div class=sidebar><p>{REMARK}</div></div>""",
+    "outweighed": f"<div>{MENU}</div><div>{BODY}</div><div id=comments>{f'<p>{REMARK}' * 9}</div>",
+    "riddled": f"<article>{BODY}{'<div class=ad>Buy.</div><p><img src=x></p>' * 30}</article>",
+    "inline adverts": f"<article>{BODY}<ins class=ad>Buy boats.</ins><a class=share>Share</a>",
+    "custom elements": f"<cookie-banner>Agree?</cookie-banner><main>{BODY}<ad-slot>Buy</ad-slot>",
 }
 
 
@@ -61,6 +76,13 @@ def test_messages_give_the_marginals_of_the_joint_distribution():
     assert np.allclose(found_pairs, 2 * pairs / total)
 
 
+def test_an_elements_share_of_the_page_leaves_out_links_and_margins():
+    root, *nodes = read_page(f"{MENU}<section>{STORY}</section><div id=comments>{REMARK}</div>")
+    shares = {node.tag: name for node in nodes for name in node.features if "share" in name}
+    assert root.plain_chars == len(STORY)
+    assert shares == {"ul": "share 0", "li": "share 0", "section": "share 5"}
+
+
 @pytest.mark.parametrize("layout", LAYOUTS)
 def test_the_article_is_found_in_a_hand_written_layout(layout):
     expected = ["Harbour opens", STORY, "Fares", "Adults: 4", "Dogs: 0", "End."]
@@ -73,9 +95,24 @@ def test_a_tiny_article_is_found_and_a_missing_one_is_not_made_up(article, text)
     assert starter_model()([(article and f"<article>{article}</article>").join(around)]) == [text]
 
 
+@pytest.mark.parametrize(
+    "block",
+    [
+        "<p>One<span hidden>no <span>no</span> no</span> two.</p>",
+        "<p>One two.<span style='display: none'>never closed</p>",
+        "<p>One <input hidden><img class=ad>two.</p>",
+        "<pre><span class=comment>One</span> two.</pre>",
+        "<div>One <a class=search href=/s>two</a>.</div>",
+    ],
+)
+def test_a_line_stays_whole_and_loses_only_what_is_hidden(block):
+    page = f"<body class=sidebar-left><article><p>{STORY}</p>{block}<p>End.</article>"
+    assert starter_model()([page]) == [f"{STORY}\nOne two.\nEnd."]
+
+
 def test_unseen_generated_pages_come_out_exactly():
     pages, texts = zip(*labelled_pages(300, seed=1))
-    assert np.mean(np.array(starter_model()(pages)) == texts) > 0.9
+    assert np.mean(np.array(starter_model()(pages)) == texts) > 0.95
 
 
 def test_the_supplied_pages_give_the_blocks_of_their_article(spark):
