@@ -136,9 +136,7 @@ def _cells(fingerprints: DataFrame, max_distance: int, cell_size: int) -> DataFr
             break
         marked = checkpoint(lookup_join(members, crowded, ["cell"], "left"))
         settled.append(marked.where("masks IS NULL").drop("masks"))
-        members = marked.selectExpr("cell", "fingerprint", "explode(masks) AS mask").selectExpr(
-            "xxhash64(cell, mask, fingerprint & mask) AS cell", "fingerprint"
-        )
+        members = divide(marked)
     cells = reduce(DataFrame.unionByName, settled, members).repartition("cell").groupBy("cell")
     return cells.agg(F.collect_list("fingerprint").alias("members")).where("size(members) > 1")
 
