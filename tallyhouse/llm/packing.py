@@ -204,7 +204,7 @@ def _with_copy_numbers(encoded: DataFrame) -> DataFrame:
         return encoded.withColumn("copy", F.lit(1))
     hashed = encoded.withColumn("digest", F.xxhash64("ids"))
     numbered = with_running_sum(hashed, ["doc_id"], ["source", "digest"], "copy", F.lit(1))
-    return checkpoint(numbered.drop("digest"))
+    return numbered.drop("digest")
 
 
 def _places(phases: Sequence[Phase], queue: int, first: int, tokens: int) -> Iterator[tuple]:
