@@ -49,29 +49,34 @@ def segment_facts(
     other dimension as well is a part of one of these, and is left out.
     """
     keys = variant.object_keys("metadata")
+    parsed = f"struct({numbers.to_double('value')} AS value, metadata)"
+    product = f"trim({variant.text_of('metadata', segment_key)})"
     return (
         facts.where(f"lower(measure_description) = lower({literal(measure)})")
         .where("covered_qtrs IN (1, 4)")
-        .where(f"coalesce({keys} = array({literal(segment_key)}), metadata IS NULL)")
-        .selectExpr(
-            "* EXCEPT (value, metadata)",
-            f"{numbers.to_double('value')} AS value",
-            f"trim({variant.text_of('metadata', segment_key)}) AS product",
-        )
+        # Filters are not pushed through a generator, so they cannot each parse these again.
+        .selectExpr("* EXCEPT (value, metadata)", f"inline(array({parsed}))")
         .where("value > 0")
+        .where(f"coalesce({keys} = array({literal(segment_key)}), metadata IS NULL)")
+        .selectExpr("* EXCEPT (metadata)", f"{product} AS product")
     )
 
 
-def latest_segment_figures(
-    facts: DataFrame, entries: DataFrame, measure: str = NET_SALES, segment_key: str = PRODUCT_KEY
-) -> DataFrame:
-    """The most recently filed value per filer, period and segment."""
+def filed_figures(segments: DataFrame, entries: DataFrame) -> DataFrame:
+    """The rows of :func:`segment_facts` that have a periodic filing, with its name and date."""
     # Each filing enters once per name, so that repeated entries multiply no facts.
     named = [*FILING_KEY, "company_name"]
     filings = entries.where(IS_PERIODIC).select(*named, "filed_date", "form_type")
     filings = latest_per_key(filings, named, ["filed_date", "form_type"])
-    filed = lookup_join(segment_facts(facts, measure, segment_key), filings, FILING_KEY)
-    return latest_per_key(filed.select(*FIGURE_KEY, *FILING_ORDER), FIGURE_KEY, FILING_ORDER)
+    return lookup_join(segments, filings, FILING_KEY).select(*FIGURE_KEY, *FILING_ORDER)
+
+
+def latest_segment_figures(
+    facts: DataFrame, entries: DataFrame, measure: str = NET_SALES, segment_key: str = PRODUCT_KEY
+) -> DataFrame:
+    """The most recently filed value per filer, period and segment."""
+    filed = filed_figures(segment_facts(facts, measure, segment_key), entries)
+    return latest_per_key(filed, FIGURE_KEY, FILING_ORDER)
 
 
 def as_quarters(figures: DataFrame) -> DataFrame:

@@ -99,6 +99,16 @@ def mentioning(documents: DataFrame, digits: str) -> DataFrame:
     return documents.where(F.col("v").contains(digits) | F.col("v").contains("\\u003"))
 
 
+def mentioning_words(documents: DataFrame, words: str) -> DataFrame:
+    """Pass over, unparsed, the JSON texts in which no field can equal some words, in any case.
+
+    A text stays if it contains the words, or any character written as a Unicode escape.
+    """
+    if not re.fullmatch("[A-Za-z ]+", words):
+        return documents
+    return documents.where(F.lower("v").contains(words.lower()) | F.col("v").contains("\\u"))
+
+
 def as_variant(documents: DataFrame, columns: Sequence[str] = ("v",)) -> DataFrame:
     """A table with columns of JSON text parsed, ready to be stored. Invalid text becomes null."""
     variant.accept_repeated_keys(documents.sparkSession)

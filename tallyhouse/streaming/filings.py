@@ -3,14 +3,24 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from tallyhouse.plans.filings.revenue import FIGURE_KEY, FILING_ORDER, segment_facts
+from tallyhouse.plans.filings.revenue import (
+    FIGURE_KEY,
+    FILING_FIELDS,
+    FILING_ORDER,
+    filed_figures,
+    segment_facts,
+)
 from tallyhouse.plans.filings.views import FILING_KEY, IS_PERIODIC
 from tallyhouse.session import checkpoint
 from tallyhouse.streaming.sink import DEFAULT_BUCKETS, into_warehouse
 from tallyhouse.warehouse.merge import by_period_and_bucket, upsert_latest
-from tallyhouse.warehouse.tables import Warehouse
+from tallyhouse.warehouse.tables import Warehouse, partition_of
+
+_FACT, _ENTRY = "fact", "entry"
+_SALE = [*FILING_KEY, *(name for name in FIGURE_KEY + FILING_ORDER if name not in FILING_FIELDS)]
 
 
 def track_segment_figures(
@@ -18,35 +28,49 @@ def track_segment_figures(
     entries: DataFrame,
     warehouse: Warehouse,
     table: str,
-    salts: int = 8,
+    *,
     buckets: int = DEFAULT_BUCKETS,
 ) -> DataStreamWriter:
     """Keep the most recently filed net sales per filer, period and product, from typed streams.
 
     Either side may arrive any time after the other, and a later entry can still change a filing's
-    date or name, so the join has no watermark. Its state holds only the qualifying rows and the
-    columns needed; on a cluster, keep it on disk with Spark's RocksDB state store.
-
-    A stateful join cannot be rebalanced while it runs, so each filing's facts are spread over
-    ``salts`` keys by their ``doc_id``. That number must stay the same once the job has run.
+    date or name, so no qualifying row ever expires. They are held in ``<table>__held``, by side
+    and bucket of filings, where they take no executor's memory. Each side of a batch is joined to
+    the same buckets of the other. A replayed batch is held twice, which changes no winner.
     """
-    sales = segment_facts(facts).selectExpr("*", f"pmod(hash(doc_id), {salts:d}) AS salt")
-    filings = (
-        entries.where(IS_PERIODIC)
-        .select(*FILING_KEY, "company_name", "filed_date", "form_type")
-        .distinct()
-        .selectExpr("*", f"explode(sequence(0, {salts - 1:d})) AS salt")
-    )
-    filed = sales.join(filings, [*FILING_KEY, "salt"]).select(*FIGURE_KEY, *FILING_ORDER)
-    partition_by = by_period_and_bucket("year(period_end_date)", ["cik", "product"], buckets)
-    warehouse.create_if_missing(table, filed.schema, partition_by)
+    held = f"{table}__held"
+    sales = segment_facts(facts).select(F.lit(_FACT).alias("side"), *_SALE)
+    filings = entries.where(IS_PERIODIC).select(F.lit(_ENTRY).alias("side"), *FILING_FIELDS)
+    arrivals = sales.unionByName(filings, allowMissingColumns=True)
+    by_year = by_period_and_bucket("year(period_end_date)", ["cik", "product"], buckets)
+    by_side = by_period_and_bucket("side", FILING_KEY, buckets)
+    warehouse.create_if_missing(table, arrivals.select(*FIGURE_KEY, *FILING_ORDER).schema, by_year)
+    warehouse.create_if_missing(held, arrivals.schema, by_side)
+
+    def join(fact_paths: list[str], entry_paths: list[str]) -> DataFrame:
+        sides = _buckets_of(_FACT, fact_paths), _buckets_of(_ENTRY, entry_paths)
+        shared = set.intersection(*(set(side.values()) for side in sides))
+        needed = ([path for path in side if side[path] in shared] for side in sides)
+        schema = warehouse.current(held).schema_ddl
+        held_facts, held_entries = (warehouse.read_directories(paths, schema) for paths in needed)
+        return filed_figures(held_facts.select(*_SALE), held_entries)
 
     def merge(batch: DataFrame) -> None:
-        upsert_latest(warehouse, table, checkpoint(batch), FIGURE_KEY, FILING_ORDER)
+        earlier = warehouse.current(held).paths
+        if arrived := warehouse.write_for(held, batch.dropna(subset=FILING_KEY)):
+            warehouse.attach(held, arrived)
+            filed = checkpoint(join(arrived, earlier + arrived).union(join(earlier, arrived)))
+            upsert_latest(warehouse, table, filed, FIGURE_KEY, FILING_ORDER, unique_keys=True)
 
-    return into_warehouse(filed, warehouse, table, merge)
+    return into_warehouse(arrivals, warehouse, table, merge)
 
 
 def current_segment_figures(warehouse: Warehouse, table: str) -> DataFrame:
     """The result of :func:`track_segment_figures` so far."""
     return warehouse.read(table).drop("form_type")
+
+
+def _buckets_of(side: str, paths: list[str]) -> dict[str, str]:
+    """The bucket of each directory that holds rows of this side."""
+    labels = {path: partition_of(path).split("_") for path in paths}
+    return {path: bucket for path, (found, bucket) in labels.items() if found == side}

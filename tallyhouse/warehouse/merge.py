@@ -50,12 +50,16 @@ def merge_into(
     changes: DataFrame,
     keys: Sequence[str],
     combine: Callable[[DataFrame, DataFrame], DataFrame],
+    keeps_others: bool = False,
 ) -> None:
     """Replace the stored rows that share a key with ``changes`` by ``combine(those, changes)``.
 
     The other rows of the touched partitions are copied across, without a shuffle if the changes
     are few. Null keys match each other. A row's partition must follow from its key. ``changes``
     is read more than once, so checkpoint it if it is costly.
+
+    ``keeps_others`` says that ``combine`` returns stored rows without a change as they are. Many
+    changes are then combined with their whole partitions, which saves two joins.
     """
     with warehouse.statement(f"MERGE INTO {table}"):
         key_bytes = F.octet_length(F.concat_ws("", *keys)) + _BYTES_PER_KEY
@@ -63,11 +67,14 @@ def merge_into(
         partitions = dict(sizes.collect())
         stored, changed = warehouse.read(table, partitions), changes.select(*keys)
         are_few = sum(partitions.values()) <= BROADCAST_KEY_BYTES
-        changed = F.broadcast(changed) if are_few else changed.distinct()
-        matched = lookup_join(stored, changed, keys, "semi", match_nulls=True)
-        others = lookup_join(stored, changed, keys, "anti", match_nulls=True)
-        merged = combine(matched, changes).select(stored.columns)
-        _replace_partitions(warehouse, table, partitions, others.union(merged))
+        if keeps_others and not are_few:
+            merged = _rebalanced(warehouse, table, combine(stored, changes))
+        else:
+            changed = F.broadcast(changed) if are_few else changed.distinct()
+            matched = lookup_join(stored, changed, keys, "semi", match_nulls=True)
+            others = lookup_join(stored, changed, keys, "anti", match_nulls=True)
+            merged = others.union(combine(matched, changes).select(stored.columns))
+        _replace_partitions(warehouse, table, partitions, merged)
 
 
 def upsert(warehouse: Warehouse, table: str, changes: DataFrame, keys: Sequence[str]) -> None:
@@ -76,17 +83,23 @@ def upsert(warehouse: Warehouse, table: str, changes: DataFrame, keys: Sequence[
 
 
 def upsert_latest(
-    warehouse: Warehouse, table: str, changes: DataFrame, keys: Sequence[str], order: Sequence[str]
+    warehouse: Warehouse,
+    table: str,
+    changes: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    unique_keys: bool = False,
 ) -> None:
     """Keep, per key, whichever stored or new row is greatest in ``order``.
 
-    Neither repeating a merge nor reordering merges changes the outcome.
+    Neither repeating a merge nor reordering merges changes the outcome. Large merges are quicker
+    with ``unique_keys``, which says that the table holds no key twice.
     """
 
     def winners(stored: DataFrame, new: DataFrame) -> DataFrame:
         return latest_per_key(stored.unionByName(new), keys, order)
 
-    merge_into(warehouse, table, changes, keys, winners)
+    merge_into(warehouse, table, changes, keys, winners, keeps_others=unique_keys)
 
 
 def compact(warehouse: Warehouse, table: str) -> None:
@@ -131,15 +144,18 @@ def _gather(warehouse: Warehouse, table: str, paths: list[str]) -> None:
     if not paths:
         return
     state = warehouse.current(table)
-    rows = warehouse.read_directories(paths, state.schema_ddl)
-    if state.partition_by is None:
-        rows = rows.hint("rebalance")
-    else:
-        rows = rows.withColumn("_label", _label(warehouse, table)).hint("rebalance", "_label")
+    rows = _rebalanced(warehouse, table, warehouse.read_directories(paths, state.schema_ddl))
     kept = sorted(set(state.paths) - set(paths))
     warehouse.change(table, "update", kept + warehouse.write_for(table, rows, _next_tier(paths)))
 
 
+def _rebalanced(warehouse: Warehouse, table: str, rows: DataFrame) -> DataFrame:
+    """The rows in tasks that each write a few files of a good size."""
+    if warehouse.current(table).partition_by is None:
+        return rows.hint("rebalance")
+    return rows.withColumn("_label", _label(warehouse, table)).hint("rebalance", "_label")
+
+
 def _label(warehouse: Warehouse, table: str) -> Column:
     partition_by = warehouse.current(table).partition_by
     return F.lit("") if partition_by is None else partition_label(partition_by)

@@ -8,7 +8,7 @@ from tallyhouse.plans.deliveries.filings import validate_files
 from tallyhouse.plans.filings import views
 from tallyhouse.plans.filings.quality import key_profile
 from tallyhouse.plans.filings.views import ATTRIBUTES, INDEX
-from tallyhouse.sources.documents import Field, as_variant, typed, with_json_text
+from tallyhouse.sources.documents import Field, as_variant, mentioning_words, typed, with_json_text
 from tallyhouse.sources.formats import CsvFormat, JsonFormat
 from tallyhouse.sources.loading import query_files
 from tallyhouse.sources.stage import list_files
@@ -98,3 +98,10 @@ def test_a_reports_view_shows_rows_that_arrive_later(plain, tmp_path, report, ta
     assert report(plain, str(tmp_path)).count() == 1
     append(2)
     assert_rows(plain.sql(query), [("1",), ("2",)])
+
+
+def test_only_texts_that_cannot_hold_some_words_are_passed_over(spark):
+    kept = [('{"A":"NET Sales"}',), ('{"A":"net\\u0020sales"}',), ('{"É":1,"A":"net sales"}',)]
+    rows = frame(spark, "v string", [*kept, ('{"A":"net\\/income"}',)])
+    assert_rows(mentioning_words(rows, "Net sales"), kept)
+    assert mentioning_words(rows, "net/income").count() == 4

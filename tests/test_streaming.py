@@ -1,5 +1,6 @@
 """Each streaming job ends at the batch result, across restarts and a replayed batch."""
 
+import json
 import os
 from datetime import date
 from pathlib import Path
@@ -111,6 +112,41 @@ def test_segment_figures(spark, odd_dir, warehouse, replay):
     assert_matches_sql(found, sql.CURRENT_SEGMENT_FIGURES, odd_dir)
 
 
+@pytest.mark.parametrize("broadcast_bytes", [0, 1 << 20])
+def test_facts_wait_in_a_table_of_which_a_late_entry_reads_one_bucket(
+    spark, warehouse, tmp_path, monkeypatch, broadcast_bytes
+):
+    monkeypatch.setattr("tallyhouse.warehouse.merge.BROADCAST_KEY_BYTES", broadcast_bytes)
+    inboxes = {table: write_files(tmp_path / table, {}) for table in (ATTRIBUTES, INDEX)}
+    streams = (
+        typed(spark.readStream.schema("v string").parquet(inbox), FIELDS[table])
+        for table, inbox in inboxes.items()
+    )
+    job = filings.track_segment_figures(*streams, warehouse, "figures", buckets=4)
+
+    def deliver(table, *documents):
+        rows = frame(spark, "v string", [(json.dumps(document),) for document in documents])
+        rows.write.mode("append").parquet(inboxes[table])
+        catch_up(job)
+        return filings.current_segment_figures(warehouse, "figures").select("cik", "adsh", "value")
+
+    # The filings are made up for the test.
+    sale = {"MEASURE_DESCRIPTION": "Net sales", "COVERED_QTRS": 1}
+    keys = [{"CIK": str(n // 2), "ADSH": str(n)} for n in range(40)]
+    entries = [key | {"FORM_TYPE": "10-Q", "FILED_DATE": "2024-01-01"} for key in keys]
+    sales = (sale | key | {"VALUE": n + 1} for n, key in enumerate(keys))
+    assert_rows(deliver(ATTRIBUTES, *sales), [])
+    assert not list(tmp_path.glob("warehouse/progress/*/state"))
+    assert_rows(deliver(INDEX, *entries[:3]), [("0", "1", 2), ("1", "2", 3)])
+
+    scans = Mock(wraps=warehouse.read_directories)
+    monkeypatch.setattr(warehouse, "read_directories", scans)
+    redated = deliver(INDEX, entries[0] | {"FILED_DATE": "2024-02-01"})
+    assert_rows(redated, [("0", "0", 1), ("1", "2", 3)])
+    scanned = {partition_of(path) for call in scans.mock_calls for path in call.args[0]}
+    assert sum(name.startswith("fact_") for name in scanned) == 1
+
+
 def test_denials(spark, odd_dir, warehouse, replay):
     roles = read_roles(spark, odd_dir)
 
