@@ -11,9 +11,10 @@ from tallyhouse.functions import numbers
 from tallyhouse.functions.literals import literal
 from tallyhouse.operators.joins import lookup_join
 from tallyhouse.operators.ranking import latest_per_key
+from tallyhouse.operators.skew import HotKeys, find_hot_keys, no_hot_keys
 from tallyhouse.operators.windows import with_trailing_columns
 from tallyhouse.plans.filings.views import FILING_KEY, IS_PERIODIC, read_entries, read_facts
-from tallyhouse.session import checkpoint
+from tallyhouse.session import checkpoint, tasks_for
 
 # What makes two facts reports of the same figure, and which report stands.
 FIGURE = [
@@ -37,7 +38,8 @@ STATEMENT_LINES = {
 def with_filed_date(facts: DataFrame, entries: DataFrame) -> DataFrame:
     """The facts that have an entry, each once, with their filing's latest ``filed_date``."""
     filings = entries.groupBy(*FILING_KEY).agg(F.expr("max(filed_date) AS filed_date"))
-    return lookup_join(facts, filings, FILING_KEY)
+    # A task then holds only its filings, and lets the far more numerous facts pass unsorted.
+    return lookup_join(facts, filings.hint("shuffle_hash"), FILING_KEY)
 
 
 def known_on(facts: DataFrame, entries: DataFrame, day: date) -> DataFrame:
@@ -49,25 +51,13 @@ def known_on(facts: DataFrame, entries: DataFrame, day: date) -> DataFrame:
 
 def restatements(facts: DataFrame, entries: DataFrame) -> DataFrame:
     """The figures whose value differs between filings: how often, and from what to what."""
-    versions = checkpoint(
-        _numeric_reports(facts, entries.where("filed_date IS NOT NULL"))
-        .groupBy(*FIGURE, "filed_date", "adsh")
-        .agg(F.expr("max(value) AS value"))
-    )
-    compared = with_trailing_columns(
-        versions,
-        FIGURE,
-        ["filed_date", "adsh"],
-        lookback=1,
-        columns=lambda window: {"previous": F.lag("value").over(window)},
-    )
-    version = f"struct({', '.join(NEWEST_FILING)})"
-    histories = compared.groupBy(*FIGURE).agg(
-        F.expr("count(*) AS version_count"),
-        F.expr("count_if(value != previous) AS change_count"),
-        F.expr(f"min({version}) AS oldest"),
-        F.expr(f"max({version}) AS newest"),
-    )
+    reports = checkpoint(_numeric_reports(facts, entries.where("filed_date IS NOT NULL")))
+    hot = find_hot_keys(reports, FIGURE)
+    ordinary = reports.where(~hot.contain).repartition(tasks_for(reports), *FIGURE)
+    histories = _histories(_versions(ordinary), no_hot_keys())
+    if hot.rows:
+        versions = checkpoint(_versions(reports.where(hot.contain)))
+        histories = histories.union(_histories(versions, hot))
     return histories.where("change_count > 0").selectExpr(
         "* EXCEPT (oldest, newest)",
         "oldest.value AS first_value",
@@ -133,3 +123,25 @@ def _numeric_reports(facts: DataFrame, entries: DataFrame) -> DataFrame:
         "value IS NOT NULL AND measure_description IS NOT NULL AND period_end_date IS NOT NULL"
     )
     return with_filed_date(reports.select(*FIGURE, "adsh", "value"), entries)
+
+
+def _versions(reports: DataFrame) -> DataFrame:
+    return reports.groupBy(*FIGURE, "filed_date", "adsh").agg(F.expr("max(value) AS value"))
+
+
+def _histories(versions: DataFrame, hot: HotKeys) -> DataFrame:
+    compared = with_trailing_columns(
+        versions,
+        FIGURE,
+        ["filed_date", "adsh"],
+        lookback=1,
+        columns=lambda window: {"previous": F.lag("value").over(window)},
+        hot_keys=hot,
+    )
+    version = f"struct({', '.join(NEWEST_FILING)})"
+    return compared.groupBy(*FIGURE).agg(
+        F.expr("count(*) AS version_count"),
+        F.expr("count_if(value != previous) AS change_count"),
+        F.expr(f"min({version}) AS oldest"),
+        F.expr(f"max({version}) AS newest"),
+    )

@@ -1,5 +1,7 @@
 """The properties of the plans that matter on a large cluster."""
 
+import json
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -7,9 +9,10 @@ from tallyhouse.cli import reports
 from tallyhouse.operators.joins import lookup_join, many_to_many_join
 from tallyhouse.operators.skew import HOT_KEY_ROWS_SETTING, find_hot_keys
 from tallyhouse.operators.windows import with_trailing_columns
-from tallyhouse.plans.filings.views import ATTRIBUTES, FIELDS
+from tallyhouse.plans.filings.views import ATTRIBUTES, FIELDS, INDEX
 from tallyhouse.plans.prices.feed import FEED
-from tests.helpers import configured, data_dir, final_plan
+from tallyhouse.session import TASK_ROWS_SETTING
+from tests.helpers import assert_rows, configured, data_dir, final_plan, frame
 
 NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": -1}
 
@@ -98,3 +101,26 @@ def test_a_window_shares_out_even_identical_rows(spark):
         )
         sizes = lagged.groupBy(F.spark_partition_id()).agg(F.count("before")).collect()
     assert sum(size for _, size in sizes) == 19_999 and max(size for _, size in sizes) < 6000
+
+
+@pytest.fixture
+def twice_filed(spark, tmp_path):
+    """A folder with 4000 made-up figures, each reported as 1 and then as 2."""
+    filings = [{"CIK": "1", "ADSH": str(n), "FILED_DATE": f"2024-0{n}-01"} for n in (1, 2)]
+    figures = [{"MEASURE_DESCRIPTION": n, "PERIOD_END_DATE": "2023-12-31"} for n in range(4000)]
+    facts = [entry | figure | {"VALUE": entry["ADSH"]} for entry in filings for figure in figures]
+    for table, documents in {INDEX: filings, ATTRIBUTES: facts}.items():
+        rows = frame(spark, "doc_id bigint, v string", enumerate(map(json.dumps, documents)))
+        rows.write.parquet(f"{tmp_path}/{table}.parquet")
+    return str(tmp_path)
+
+
+def most_rows_in_a_task(rows):
+    return max(rows.rdd.glom().map(len).collect())
+
+
+def test_restatements_sort_few_facts_per_task_however_well_they_compress(spark, twice_filed):
+    with configured(spark, NO_BROADCAST | {TASK_ROWS_SETTING: 250}):
+        found = reports()["fact_restatements"](spark, twice_filed)
+        assert most_rows_in_a_task(found) < 250
+        assert_rows(found.select("version_count", "first_value", "last_value"), [(2, 1, 2)] * 4000)
