@@ -1,4 +1,4 @@
-"""The best rows of each key. Both operators discard losers before the shuffle."""
+"""The best rows of each key. Losers are discarded before the rows of a key meet."""
 
 from __future__ import annotations
 
@@ -22,6 +22,18 @@ def latest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -
     return rows.groupBy(*keys).agg(winner).selectExpr(*map(identifier, keys), "_winner.*")
 
 
+def latest_per_key_in_tasks(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], tasks: int
+) -> DataFrame:
+    """:func:`latest_per_key` in even ``tasks``, for input partitions too large to sort in memory.
+
+    What each partition holds of a key is first reduced apart, so even a hot key is shared out.
+    """
+    shares = rows.withColumn("_share", F.spark_partition_id()).repartition(tasks, *keys, "_share")
+    winners = latest_per_key(shares, [*keys, "_share"], order).drop("_share")
+    return latest_per_key(winners.repartition(tasks, *keys), keys, order)
+
+
 def top_per_key(
     rows: DataFrame, keys: Sequence[str], order: str, limit: int, place: str = "place"
 ) -> DataFrame:

@@ -10,11 +10,18 @@ from pyspark.sql import functions as F
 from tallyhouse.functions import numbers
 from tallyhouse.functions.literals import literal
 from tallyhouse.operators.joins import lookup_join
-from tallyhouse.operators.ranking import latest_per_key
+from tallyhouse.operators.ranking import latest_per_key_in_tasks
 from tallyhouse.operators.skew import HotKeys, find_hot_keys, no_hot_keys
 from tallyhouse.operators.windows import with_trailing_columns
-from tallyhouse.plans.filings.views import FILING_KEY, IS_PERIODIC, read_entries, read_facts
+from tallyhouse.plans.filings.views import (
+    ATTRIBUTES,
+    FILING_KEY,
+    IS_PERIODIC,
+    read_entries,
+    read_facts,
+)
 from tallyhouse.session import checkpoint, tasks_for
+from tallyhouse.sources.tables import read_table
 
 # What makes two facts reports of the same figure, and which report stands.
 FIGURE = [
@@ -42,10 +49,15 @@ def with_filed_date(facts: DataFrame, entries: DataFrame) -> DataFrame:
     return lookup_join(facts, filings.hint("shuffle_hash"), FILING_KEY)
 
 
-def known_on(facts: DataFrame, entries: DataFrame, day: date) -> DataFrame:
-    """Every figure as last filed on or before a day, so that a back-test cannot see the future."""
+def known_on(
+    facts: DataFrame, entries: DataFrame, day: date, tasks: int | None = None
+) -> DataFrame:
+    """Every figure as last filed on or before a day, so that a back-test cannot see the future.
+
+    The facts are counted to choose the number of ``tasks``, unless it is given.
+    """
     reports = _numeric_reports(facts, entries.where(f"filed_date <= {literal(day)}"))
-    latest = latest_per_key(reports, FIGURE, NEWEST_FILING)
+    latest = latest_per_key_in_tasks(reports, FIGURE, NEWEST_FILING, tasks or tasks_for(facts))
     return latest.select(*FIGURE, "value", "adsh", "filed_date")
 
 
@@ -100,7 +112,8 @@ def facts_as_known_on(
     spark: SparkSession, data_dir: str, day: date = date(2024, 6, 30)
 ) -> DataFrame:
     """Every reported figure as it was known on a past day."""
-    return known_on(*_read_inputs(spark, data_dir), day)
+    tasks = tasks_for(read_table(spark, data_dir, ATTRIBUTES))
+    return known_on(*_read_inputs(spark, data_dir), day, tasks)
 
 
 def fact_restatements(spark: SparkSession, data_dir: str) -> DataFrame:

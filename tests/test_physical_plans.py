@@ -124,3 +124,11 @@ def test_restatements_sort_few_facts_per_task_however_well_they_compress(spark,
         found = reports()["fact_restatements"](spark, twice_filed)
         assert most_rows_in_a_task(found) < 250
         assert_rows(found.select("version_count", "first_value", "last_value"), [(2, 1, 2)] * 4000)
+
+
+def test_past_figures_sort_few_facts_per_task_and_none_for_the_join(spark, twice_filed):
+    with configured(spark, NO_BROADCAST | {TASK_ROWS_SETTING: 250}):
+        found = reports()["facts_as_known_on"](spark, twice_filed)
+        assert most_rows_in_a_task(found) < 250
+        assert "SortMergeJoin" not in final_plan(found)
+        assert_rows(found.select("adsh", "value"), [("2", 2)] * 4000)
