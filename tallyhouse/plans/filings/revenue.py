@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -62,13 +64,16 @@ def segment_facts(
     )
 
 
-def filed_figures(segments: DataFrame, entries: DataFrame) -> DataFrame:
-    """The rows of :func:`segment_facts` that have a periodic filing, with its name and date."""
+def filed_figures(segments: DataFrame, entries: DataFrame, extra: Sequence[str] = ()) -> DataFrame:
+    """The rows of :func:`segment_facts` that have a periodic filing, with its name and date.
+
+    ``extra`` columns of either side are kept too. Among equal entries, the greatest in them stands.
+    """
     # Each filing enters once per name, so that repeated entries multiply no facts.
     named = [*FILING_KEY, "company_name"]
-    filings = entries.where(IS_PERIODIC).select(*named, "filed_date", "form_type")
-    filings = latest_per_key(filings, named, ["filed_date", "form_type"])
-    return lookup_join(segments, filings, FILING_KEY).select(*FIGURE_KEY, *FILING_ORDER)
+    order = ["filed_date", "form_type", *(name for name in extra if name in entries.columns)]
+    filings = latest_per_key(entries.where(IS_PERIODIC).select(*named, *order), named, order)
+    return lookup_join(segments, filings, FILING_KEY).select(*FIGURE_KEY, *FILING_ORDER, *extra)
 
 
 def latest_segment_figures(

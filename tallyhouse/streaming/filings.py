@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import posixpath
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
@@ -14,7 +16,7 @@ from tallyhouse.plans.filings.revenue import (
     segment_facts,
 )
 from tallyhouse.plans.filings.views import FILING_KEY, IS_PERIODIC
-from tallyhouse.session import checkpoint
+from tallyhouse.session import can_broadcast
 from tallyhouse.streaming.sink import DEFAULT_BUCKETS, into_warehouse
 from tallyhouse.warehouse.merge import by_period_and_bucket, upsert_latest
 from tallyhouse.warehouse.tables import Warehouse, partition_of
@@ -47,20 +49,14 @@ def track_segment_figures(
     warehouse.create_if_missing(table, arrivals.select(*FIGURE_KEY, *FILING_ORDER).schema, by_year)
     warehouse.create_if_missing(held, arrivals.schema, by_side)
 
-    def join(fact_paths: list[str], entry_paths: list[str]) -> DataFrame:
-        sides = _buckets_of(_FACT, fact_paths), _buckets_of(_ENTRY, entry_paths)
-        shared = set.intersection(*(set(side.values()) for side in sides))
-        needed = ([path for path in side if side[path] in shared] for side in sides)
-        schema = warehouse.current(held).schema_ddl
-        held_facts, held_entries = (warehouse.read_directories(paths, schema) for paths in needed)
-        return filed_figures(held_facts.select(*_SALE), held_entries)
-
     def merge(batch: DataFrame) -> None:
         earlier = warehouse.current(held).paths
         if arrived := warehouse.write_for(held, batch.dropna(subset=FILING_KEY)):
             warehouse.attach(held, arrived)
-            filed = checkpoint(join(arrived, earlier + arrived).union(join(earlier, arrived)))
-            upsert_latest(warehouse, table, filed, FIGURE_KEY, FILING_ORDER, unique_keys=True)
+            filed = _newly_filed(warehouse, held, earlier, arrived)
+            upsert_latest(
+                warehouse, table, filed, FIGURE_KEY, FILING_ORDER, unique_keys=True, costly=True
+            )
 
     return into_warehouse(arrivals, warehouse, table, merge)
 
@@ -70,6 +66,38 @@ def current_segment_figures(warehouse: Warehouse, table: str) -> DataFrame:
     return warehouse.read(table).drop("form_type")
 
 
+def _newly_filed(
+    warehouse: Warehouse, held: str, earlier: list[str], arrived: list[str]
+) -> DataFrame:
+    """The filed figures whose fact or entry lies in ``arrived``, the directories of one write."""
+    is_old = ~F.col("_metadata.file_path").contains(posixpath.dirname(arrived[0]))
+
+    def read(paths: set[str]) -> DataFrame:
+        return warehouse.read_directories(sorted(paths), warehouse.current(held).schema_ddl)
+
+    def join(fact_paths: set[str], entry_paths: set[str], hashed: bool = False) -> DataFrame:
+        facts = read(fact_paths).select(*_SALE, is_old.alias("old_fact"))
+        entries = read(entry_paths).select(*FILING_FIELDS, is_old.alias("old_entry"))
+        entries = entries.hint("shuffle_hash") if hashed else entries
+        filed = filed_figures(facts, entries, extra=["old_fact", "old_entry"])
+        return filed.where("NOT (old_fact AND old_entry)").drop("old_fact", "old_entry")
+
+    new_facts, all_entries = _in_shared_buckets(arrived, earlier + arrived)
+    old_facts, new_entries = _in_shared_buckets(earlier, arrived)
+    if can_broadcast(read(new_entries).select(*FILING_FIELDS)):
+        # Reading a few entries twice spares all the earlier facts a shuffle.
+        return join(new_facts, all_entries).union(join(old_facts, new_entries))
+    # A task holds only its filings, and lets even a huge filing's facts pass unsorted.
+    return join(new_facts | old_facts, all_entries | new_entries, hashed=True)
+
+
+def _in_shared_buckets(fact_paths: list[str], entry_paths: list[str]) -> list[set[str]]:
+    """The directories of facts and those of entries, in the buckets that hold some of both."""
+    sides = _buckets_of(_FACT, fact_paths), _buckets_of(_ENTRY, entry_paths)
+    shared = set.intersection(*(set(side.values()) for side in sides))
+    return [{path for path in side if side[path] in shared} for side in sides]
+
+
 def _buckets_of(side: str, paths: list[str]) -> dict[str, str]:
     """The bucket of each directory that holds rows of this side."""
     labels = {path: partition_of(path).split("_") for path in paths}

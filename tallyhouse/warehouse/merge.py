@@ -5,11 +5,12 @@ from __future__ import annotations
 from collections import Counter
 from collections.abc import Callable, Collection, Hashable, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.joins import lookup_join
 from tallyhouse.operators.ranking import latest_per_key
+from tallyhouse.session import checkpoint, estimated_bytes
 from tallyhouse.warehouse.tables import (
     NULL_PARTITION,
     Warehouse,
@@ -51,24 +52,37 @@ def merge_into(
     keys: Sequence[str],
     combine: Callable[[DataFrame, DataFrame], DataFrame],
     keeps_others: bool = False,
+    costly: bool = False,
 ) -> None:
     """Replace the stored rows that share a key with ``changes`` by ``combine(those, changes)``.
 
     The other rows of the touched partitions are copied across, without a shuffle if the changes
     are few. Null keys match each other. A row's partition must follow from its key. ``changes``
-    is read more than once, so checkpoint it if it is costly.
+    is read more than once, so if it is ``costly`` it is checkpointed, and measured on the way.
 
-    ``keeps_others`` says that ``combine`` returns stored rows without a change as they are. Many
-    changes are then combined with their whole partitions, which saves two joins.
+    ``keeps_others`` says that ``combine`` returns stored rows without a change as they are. Changes
+    that are many, or outweigh what is stored, are then combined with their whole partitions, which
+    saves two joins and a second scan.
     """
     with warehouse.statement(f"MERGE INTO {table}"):
         key_bytes = F.octet_length(F.concat_ws("", *keys)) + _BYTES_PER_KEY
-        sizes = changes.groupBy(_label(warehouse, table)).agg(F.sum(key_bytes))
-        partitions = dict(sizes.collect())
+        measures = (
+            F.collect_set(_label(warehouse, table)).alias("partitions"),
+            F.sum(key_bytes).alias("size"),
+        )
+        if costly:
+            observation = Observation()
+            changes = checkpoint(changes.observe(observation, *measures))
+            measured = observation.get
+        else:
+            measured = changes.agg(*measures).first()
+        partitions, size = set(measured["partitions"]), measured["size"] or 0
         stored, changed = warehouse.read(table, partitions), changes.select(*keys)
-        are_few = sum(partitions.values()) <= BROADCAST_KEY_BYTES
+        are_few = size <= BROADCAST_KEY_BYTES
         if keeps_others and not are_few:
             merged = _rebalanced(warehouse, table, combine(stored, changes))
+        elif keeps_others and size > estimated_bytes(stored):
+            merged = combine(stored, changes)
         else:
             changed = F.broadcast(changed) if are_few else changed.distinct()
             matched = lookup_join(stored, changed, keys, "semi", match_nulls=True)
@@ -89,17 +103,19 @@ def upsert_latest(
     keys: Sequence[str],
     order: Sequence[str],
     unique_keys: bool = False,
+    costly: bool = False,
 ) -> None:
     """Keep, per key, whichever stored or new row is greatest in ``order``.
 
     Neither repeating a merge nor reordering merges changes the outcome. Large merges are quicker
-    with ``unique_keys``, which says that the table holds no key twice.
+    with ``unique_keys``, which says that the table holds no key twice. ``costly`` changes are
+    computed only once.
     """
 
     def winners(stored: DataFrame, new: DataFrame) -> DataFrame:
         return latest_per_key(stored.unionByName(new), keys, order)
 
-    merge_into(warehouse, table, changes, keys, winners, keeps_others=unique_keys)
+    merge_into(warehouse, table, changes, keys, winners, keeps_others=unique_keys, costly=costly)
 
 
 def compact(warehouse: Warehouse, table: str) -> None:

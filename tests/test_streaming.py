@@ -20,7 +20,9 @@ from tallyhouse.streaming import access, filings, prices, sql
 from tallyhouse.streaming.autoload import autoload, watch_stage
 from tallyhouse.streaming.sink import catch_up
 from tallyhouse.warehouse.tables import Warehouse, partition_of
-from tests.helpers import assert_matches_sql, assert_rows, frame, write_files
+from tests.helpers import assert_matches_sql, assert_rows, configured, frame, write_files
+
+NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": -1}
 
 
 def die_after_next_commit(job, monkeypatch):
@@ -102,12 +104,14 @@ def test_one_late_row_rewrites_one_bucket(spark, warehouse, tmp_path):
     assert (len(before), len(after), len(after - before)) == (4, 4, 1)
 
 
-def test_segment_figures(spark, odd_dir, warehouse, replay):
+@pytest.mark.parametrize("settings", [{}, NO_BROADCAST])
+def test_segment_figures(spark, odd_dir, warehouse, replay, settings):
     def job(facts, entries):
         streams = typed(facts, FIELDS[ATTRIBUTES]), typed(entries, FIELDS[INDEX])
         return filings.track_segment_figures(*streams, warehouse, "figures")
 
-    replay([ATTRIBUTES, INDEX], job)
+    with configured(spark, settings):
+        replay([ATTRIBUTES, INDEX], job)
     found = filings.current_segment_figures(warehouse, "figures")
     assert_matches_sql(found, sql.CURRENT_SEGMENT_FIGURES, odd_dir)
 
@@ -147,6 +151,89 @@ def test_facts_wait_in_a_table_of_which_a_late_entry_reads_one_bucket(
     assert sum(name.startswith("fact_") for name in scanned) == 1
 
 
+@pytest.fixture
+def deliver_filings(spark, warehouse, tmp_path):
+    """Runs one batch of facts (cik, adsh, value) and entries (cik, adsh, name, filed date)."""
+    inboxes = {table: write_files(tmp_path / table, {}) for table in (ATTRIBUTES, INDEX)}
+    streams = (
+        typed(spark.readStream.schema("v string").parquet(inbox), FIELDS[table])
+        for table, inbox in inboxes.items()
+    )
+    job = filings.track_segment_figures(*streams, warehouse, "figures", buckets=1)
+    # The filings are made up for the tests.
+    common = {"MEASURE_DESCRIPTION": "Net sales", "COVERED_QTRS": 1, "FORM_TYPE": "10-Q"}
+    details = {ATTRIBUTES: ["VALUE"], INDEX: ["COMPANY_NAME", "FILED_DATE"]}
+
+    def deliver(facts, entries):
+        for table, rows in {ATTRIBUTES: facts, INDEX: entries}.items():
+            keys = ["CIK", "ADSH", *details[table]]
+            documents = [(json.dumps(common | dict(zip(keys, row))),) for row in rows]
+            frame(spark, "v string", documents).write.mode("append").parquet(inboxes[table])
+        catch_up(job)
+        found = filings.current_segment_figures(warehouse, "figures")
+        return found.select("cik", "company_name", "adsh", "value")
+
+    return deliver
+
+
+def one_filing_each(filers):
+    facts = [(str(n), "a", 1) for n in filers]
+    return facts, [(cik, adsh, "Acme", "2024-01-01") for cik, adsh, _ in facts]
+
+
+def record_plans(monkeypatch, owner, method, rows_at=0):
+    """A list that gets the plan of the DataFrame that each call of a method is given."""
+    plans, original = [], getattr(owner, method)
+
+    def record(*args, **options):
+        plans.append(args[rows_at]._jdf.queryExecution().sparkPlan().toString())
+        return original(*args, **options)
+
+    monkeypatch.setattr(owner, method, record)
+    return plans
+
+
+def test_a_large_batch_scans_held_and_stored_rows_once(
+    spark, warehouse, deliver_filings, monkeypatch
+):
+    deliver_filings(*one_filing_each(range(10)))
+    with configured(spark, NO_BROADCAST), monkeypatch.context() as patch:
+        joined = record_plans(patch, type(spark.range(0)), "checkpoint")
+        collected = record_plans(patch, type(spark.range(0)), "collect")
+        written = record_plans(patch, warehouse, "write_for", rows_at=1)
+        found = deliver_filings(*one_filing_each(range(10, 500)))
+    assert [plan.count("FileScan") for plan in joined] == [2]
+    assert "ShuffledHashJoin" in joined[0] and "BuildRight" in joined[0]
+    assert (written[-1].count("FileScan"), written[-1].count("Scan ExistingRDD")) == (1, 1)
+    assert collected == []
+    assert_rows(found, [(str(n), "Acme", "a", 1) for n in range(500)])
+
+
+def test_a_small_batch_shuffles_no_earlier_facts_or_untouched_figures(
+    spark, warehouse, deliver_filings, monkeypatch
+):
+    deliver_filings(*one_filing_each(range(500)))
+    joined = record_plans(monkeypatch, type(spark.range(0)), "checkpoint")
+    written = record_plans(monkeypatch, warehouse, "write_for", rows_at=1)
+    assert deliver_filings(*one_filing_each([500])).count() == 501
+    assert joined[0].count("BroadcastHashJoin") == 2 and "LeftAnti" in written[-1]
+
+
+@pytest.mark.parametrize("settings", [{}, NO_BROADCAST])
+def test_held_facts_follow_repeated_redated_and_renamed_entries(spark, deliver_filings, settings):
+    facts = [("1", "a", 5), ("1", "b", 7), ("2", "c", 9), (None, "d", 1), ("3", None, 1)]
+    entries = [("1", "a", "Acme", "2024-01-01"), ("1", "b", "Acme", "2024-02-01")]
+    keyless = [(None, "d", "Acme", "2024-01-01"), ("3", None, "Acme", "2024-01-01")]
+    changed = [("1", "a", "Acme", "2024-03-01"), ("1", "b", None, None), ("2", "c", "", None)]
+    with configured(spark, settings):
+        assert_rows(deliver_filings([], []), [])
+        assert_rows(deliver_filings(facts, keyless), [])
+        assert_rows(deliver_filings([], entries * 2), [("1", "Acme", "b", 7)])
+        assert_rows(deliver_filings([("4", "e", 1)], entries), [("1", "Acme", "b", 7)])
+        found = deliver_filings([("2", "c", 8)], entries + changed)
+    assert_rows(found, [("1", "Acme", "a", 5), ("1", None, "b", 7), ("2", "", "c", 9)])
+
+
 def test_denials(spark, odd_dir, warehouse, replay):
     roles = read_roles(spark, odd_dir)
 
