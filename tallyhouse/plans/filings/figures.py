fact_restatements: drop steady figures before the join

Symptom: The report shuffled 178 MB for 62 MB of input.
Evidence: All facts were shuffled to get their filing date (67 MB), as hashes to find hot figures (23 MB) and again by figure (84 MB), though only 16% belong to a figure with more than one value.
Fix: Shuffle the facts once by filer and period, and join and order only the figures whose values differ. Crowded periods keep the earlier route, and hot figures are sought only there.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1093 -> 1096 s, shuffle 1.98 -> 1.11 GB, spill 0.00 -> 0.00 GB, read 0.53 -> 0.53 GB, longest task 54 -> 56 s, peak JVM execution memory of a task 193 -> 106 MB; at 6 GB of input CPU 4883 -> 4956 s, shuffle 12.30 -> 6.72 GB, spill 0.00 -> 0.00 GB, read 3.21 -> 3.21 GB, longest task 84 -> 95 s, peak JVM execution memory of a task 369 -> 537 MB; with hot keys, at 1 GB of input CPU 1082 -> 1142 s, shuffle 1.98 -> 1.11 GB, spill 0.00 -> 0.00 GB, read 0.53 -> 0.53 GB, longest task 54 -> 57 s, peak JVM execution memory of a task 193 -> 106 MB.

@@ -4,14 +4,14 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions import numbers
 from tallyhouse.functions.literals import literal
 from tallyhouse.operators.joins import lookup_join
 from tallyhouse.operators.ranking import latest_per_key_in_tasks
-from tallyhouse.operators.skew import HotKeys, find_hot_keys, no_hot_keys
+from tallyhouse.operators.skew import HotKeys, find_hot_keys, hot_key_rows, no_hot_keys
 from tallyhouse.operators.windows import with_trailing_columns
 from tallyhouse.plans.filings.views import (
     ATTRIBUTES,
@@ -20,7 +20,7 @@ from tallyhouse.plans.filings.views import (
     read_entries,
     read_facts,
 )
-from tallyhouse.session import checkpoint, tasks_for
+from tallyhouse.session import checkpoint, rows_per_task, tasks_for
 from tallyhouse.sources.tables import read_table
 
 # What makes two facts reports of the same figure, and which report stands.
@@ -34,6 +34,10 @@ FIGURE = [
 ]
 NEWEST_FILING = ["filed_date", "adsh", "value"]
 
+# A filer's period is crowded if its facts would fill more than this part of a task.
+_FILER_PERIOD = ["cik", "period_end_date"]
+_LARGEST_SHARE = 0.05
+
 # The columns of an income statement, and the lower-cased measures that fill them.
 STATEMENT_LINES = {
     "net_sales": "net sales",
@@ -56,19 +60,30 @@ def known_on(
 
     The facts are counted to choose the number of ``tasks``, unless it is given.
     """
-    reports = _numeric_reports(facts, entries.where(f"filed_date <= {literal(day)}"))
+    filed = entries.where(f"filed_date <= {literal(day)}")
+    reports = with_filed_date(_numeric_reports(facts), filed)
     latest = latest_per_key_in_tasks(reports, FIGURE, NEWEST_FILING, tasks or tasks_for(facts))
     return latest.select(*FIGURE, "value", "adsh", "filed_date")
 
 
 def restatements(facts: DataFrame, entries: DataFrame) -> DataFrame:
-    """The figures whose value differs between filings: how often, and from what to what."""
-    reports = checkpoint(_numeric_reports(facts, entries.where("filed_date IS NOT NULL")))
-    hot = find_hot_keys(reports, FIGURE)
-    ordinary = reports.where(~hot.contain).repartition(tasks_for(reports), *FIGURE)
+    """The figures whose value differs between filings: how often, and from what to what.
+
+    A figure that is always reported alike was never restated, and is dropped before the join.
+    Crowded periods skip that step, which would sort all their facts in one task.
+    """
+    reports, dated = checkpoint(_numeric_reports(facts)), entries.where("filed_date IS NOT NULL")
+    spark, tasks = reports.sparkSession, tasks_for(reports)
+    limit = min(int(rows_per_task(spark) * _LARGEST_SHARE), hot_key_rows(spark))
+    crowded = find_hot_keys(reports, _FILER_PERIOD, limit).contain
+    # Only a crowded period can hold a hot figure, so no other figures are counted.
+    hot = find_hot_keys(reports.where(crowded), FIGURE)
+    others = reports.where(~hot.contain)
+    candidates = _of_varying_figures(others.where(~crowded), tasks).union(others.where(crowded))
+    ordinary = with_filed_date(candidates, dated).repartition(tasks, *FIGURE)
     histories = _histories(_versions(ordinary), no_hot_keys())
     if hot.rows:
-        versions = checkpoint(_versions(reports.where(hot.contain)))
+        versions = checkpoint(_versions(with_filed_date(reports.where(hot.contain), dated)))
         histories = histories.union(_histories(versions, hot))
     return histories.where("change_count > 0").selectExpr(
         "* EXCEPT (oldest, newest)",
@@ -130,12 +145,21 @@ def _read_inputs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFra
     return read_facts(spark, data_dir, *FIGURE, "adsh", "value"), read_filing_dates(spark, data_dir)
 
 
-def _numeric_reports(facts: DataFrame, entries: DataFrame) -> DataFrame:
+def _numeric_reports(facts: DataFrame) -> DataFrame:
     comparable = {"value": F.expr(numbers.to_double("value")), "metadata": F.to_json("metadata")}
     reports = facts.withColumns(comparable).where(
         "value IS NOT NULL AND measure_description IS NOT NULL AND period_end_date IS NOT NULL"
     )
-    return with_filed_date(reports.select(*FIGURE, "adsh", "value"), entries)
+    return reports.select(*FIGURE, "adsh", "value")
+
+
+def _of_varying_figures(reports: DataFrame, tasks: int) -> DataFrame:
+    """The reports of the figures that have more than one value."""
+    # A filer's facts on one period are much alike, and compress well if they travel together.
+    periods = reports.repartition(tasks, *_FILER_PERIOD)
+    figure = Window.partitionBy(*FIGURE)
+    varies = F.min("value").over(figure) < F.max("value").over(figure)
+    return periods.withColumn("_varies", varies).where("_varies").drop("_varies")
 
 
 def _versions(reports: DataFrame) -> DataFrame:

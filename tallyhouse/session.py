@@ -93,6 +93,11 @@ def spread(rows: DataFrame, key: str) -> DataFrame:
     return rows.repartition(cores, key) if has_few_splits(rows) else rows
 
 
+def rows_per_task(spark: SparkSession) -> int:
+    """The number of rows that one task should sort or group."""
+    return int(spark.conf.get(TASK_ROWS_SETTING, str(DEFAULT_TASK_ROWS)))
+
+
 def tasks_for(rows: DataFrame) -> int:
     """How many tasks should share the sorting or grouping of these rows, which are counted.
 
@@ -100,5 +105,4 @@ def tasks_for(rows: DataFrame) -> int:
     """
     spark = rows.sparkSession
     cores = spark.sparkContext.defaultParallelism
-    task_rows = int(spark.conf.get(TASK_ROWS_SETTING, str(DEFAULT_TASK_ROWS)))
-    return cores * max(math.ceil(rows.count() / (cores * task_rows)), 1)
+    return cores * max(math.ceil(rows.count() / (cores * rows_per_task(spark))), 1)

@@ -1,6 +1,8 @@
 """The properties of the plans that matter on a large cluster."""
 
 import json
+from datetime import date
+from unittest.mock import Mock
 
 import pytest
 from pyspark.sql import functions as F
@@ -9,6 +11,7 @@ from tallyhouse.cli import reports
 from tallyhouse.operators.joins import lookup_join, many_to_many_join
 from tallyhouse.operators.skew import HOT_KEY_ROWS_SETTING, find_hot_keys
 from tallyhouse.operators.windows import with_trailing_columns
+from tallyhouse.plans.filings import figures
 from tallyhouse.plans.filings.views import ATTRIBUTES, FIELDS, INDEX
 from tallyhouse.plans.prices.feed import FEED
 from tallyhouse.session import TASK_ROWS_SETTING
@@ -126,6 +129,58 @@ def test_restatements_sort_few_facts_per_task_however_well_they_compress(spark,
         assert_rows(found.select("version_count", "first_value", "last_value"), [(2, 1, 2)] * 4000)
 
 
+def restated(spark, reports):
+    """The restatements among made-up (cik, measure, adsh, value); filing n is from month n."""
+    schema = """cik string, measure_description string, adsh string, value string,
+        period_end_date date, unit_of_measure string, covered_qtrs bigint"""
+    facts = frame(spark, schema, [(*report, date(2023, 12, 31), None, None) for report in reports])
+    days = {str(n): date(2024, n, 1) for n in (1, 2, 3)} | {"undated": None, None: date(2024, 4, 1)}
+    filings = [(cik, *filing) for cik in ("1", "2", None) for filing in days.items()]
+    entries = frame(spark, "cik string, adsh string, filed_date date", filings * 2)
+    found = figures.restatements(facts.selectExpr("*", "parse_json(NULL) AS metadata"), entries)
+    return found.select("measure_description", "version_count", "change_count", "last_value")
+
+
+def test_steady_figures_are_neither_joined_nor_counted_one_by_one(spark, monkeypatch):
+    join, count = Mock(wraps=figures.with_filed_date), Mock(wraps=find_hot_keys)
+    monkeypatch.setattr(figures, "with_filed_date", join)
+    monkeypatch.setattr(figures, "find_hot_keys", count)
+    steady = [("1", f"steady {n}", adsh, "5") for n in range(100) for adsh in "12"]
+    found = restated(spark, [*steady, ("1", "sales", "1", "5"), ("1", "sales", "2", "6")])
+    assert_rows(found, [("sales", 2, 1, 6)])
+    assert sum(call.args[0].count() for call in join.mock_calls) == 2
+    keys = (call.args[0].select(call.args[1]).distinct() for call in count.mock_calls)
+    assert sum(counted.count() for counted in keys) == 1
+
+
+def test_a_crowded_period_is_not_sorted_in_one_task(spark, monkeypatch):
+    sort = Mock(wraps=figures._of_varying_figures)
+    monkeypatch.setattr(figures, "_of_varying_figures", sort)
+    copies = [("1", "sales", "1", "5")] * 100 + [("1", "sales", "2", "6")]
+    with configured(spark, {TASK_ROWS_SETTING: 250}):
+        assert_rows(restated(spark, [*copies, ("2", "cost", "1", "5")]), [("sales", 2, 1, 6)])
+    assert_rows(sort.call_args.args[0].select("cik"), [("2",)])
+
+
+@pytest.mark.parametrize("settings", [{}, {TASK_ROWS_SETTING: 100}, {HOT_KEY_ROWS_SETTING: 4}])
+def test_values_that_make_no_version_restate_nothing(spark, settings):
+    values = {
+        "and back": [("1", "5"), ("2", "6"), ("3", "5")],
+        "late": [("1", "5"), ("2", "5.0"), ("3", "7"), ("unfiled", "9")],
+        "lesser": [("1", "5"), ("2", "4"), ("2", "5")],
+        "unfiled": [("1", "5"), ("unfiled", "6"), ("undated", "7"), (None, "8")],
+        "unreadable": [("1", "5"), ("2", "n/a"), ("3", None)],
+        "zero": [("1", "0"), ("2", "-0.0")],
+        "": [("1", "1"), ("2", "2")],
+        None: [("1", "1"), ("2", "2")],
+    }
+    reports = [(cik, name, *row) for cik in ("1", None) for name in values for row in values[name]]
+    with configured(spark, settings):
+        found = restated(spark, reports * 2)
+        assert_rows(found, [("and back", 3, 2, 5), ("late", 3, 1, 7), ("", 2, 1, 2)])
+        assert_rows(restated(spark, []), [])
+
+
 def test_past_figures_sort_few_facts_per_task_and_none_for_the_join(spark, twice_filed):
     with configured(spark, NO_BROADCAST | {TASK_ROWS_SETTING: 250}):
         found = reports()["facts_as_known_on"](spark, twice_filed)
